@@ -1,0 +1 @@
+"""Invented data sized like the real tables."""

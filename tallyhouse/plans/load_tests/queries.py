@@ -1,0 +1,32 @@
+"""Named queries that invent data of the same size and tenant mix as the stored tables.
+
+The result holds no real user's data, so it can be used for load tests outside production.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators import synthetic
+from tallyhouse.plans import AS_OF
+from tallyhouse.sources.dataset import open_tables
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import EVENTS, USERS
+
+
+def generate_users(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """As many invented profiles as each tenant has real ones, plus a few shared between tenants."""
+    sizes = _rows_per_tenant(open_tables(spark, folder).read(USERS), "user_count")
+    return synthetic.generate_users(sizes, as_of)
+
+
+def generate_events(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """As many invented events, of the invented users, as each tenant with profiles has real ones."""
+    users = Scratch(spark).keep(generate_users(spark, folder, as_of).select(*USERS.key))
+    sizes = _rows_per_tenant(open_tables(spark, folder).read(EVENTS), "event_count")
+    return synthetic.generate_events(users, sizes, as_of)
+
+
+def _rows_per_tenant(rows: DataFrame, name: str) -> DataFrame:
+    return Scratch(rows.sparkSession).keep(rows.groupBy("tenant_id").agg(F.count("*").alias(name)))
