@@ -45,7 +45,8 @@ def protect_numbers(text: Column) -> Column:
 
 def restore_numbers(text: Column) -> Column:
     """Undo :func:`protect_numbers` in JSON text, or in a single value read as text."""
-    return F.regexp_replace(text, rf'"{_NUMBER_TAG}([^"]*)"|\A{_NUMBER_TAG}', "$1")
+    untagged = F.regexp_replace(text, rf'"{_NUMBER_TAG}([^"]*)"|\A{_NUMBER_TAG}', "$1")
+    return F.when(text.contains(_NUMBER_TAG), untagged).otherwise(text)
 
 
 def member(document: Column, name: str, as_type: str = "variant") -> Column:

@@ -25,6 +25,7 @@ MANIFEST = "manifest.json"
 # Everything that cannot be rebuilt from the rest. Rollups can, so they are left out.
 _SAVED_TABLES = (*CORE_TABLES, BATCH_RECEIPTS, *QUARANTINES)
 _RESTORED_FROM = "restore.snapshot"
+_SPARK_FAILURES = (Py4JJavaError, PySparkException)
 
 
 class Snapshot:
@@ -86,11 +87,16 @@ def restore_snapshot(snapshot: Snapshot, target: str) -> Warehouse:
     """
     warehouse = Warehouse(snapshot.spark, target)
     if warehouse.is_new:
-        warehouse.commit(
-            replace={table: snapshot.read(table) for table in snapshot.tables},
-            marks={_RESTORED_FROM: snapshot.folder.location},
-            check=snapshot.verify,
-        )
+        try:
+            warehouse.commit(
+                replace={table: snapshot.read(table) for table in snapshot.tables},
+                marks={_RESTORED_FROM: snapshot.folder.location},
+                check=snapshot.verify,
+            )
+        except _SPARK_FAILURES:
+            # Name the damaged table if that was the cause.
+            snapshot.verify()
+            raise
     elif warehouse.mark(_RESTORED_FROM) != snapshot.folder.location:
         raise WriteConflictError(f"{target} already holds a warehouse; restore into a new folder")
     refresh(warehouse)
@@ -109,5 +115,5 @@ def _fingerprints(spark: SparkSession, copies: Mapping[Table, DataFrame]) -> dic
 def _fingerprint(table: Table, rows: DataFrame) -> dict:
     try:
         return rows.agg(*fingerprint(table)).first().asDict()
-    except (Py4JJavaError, PySparkException) as failure:
+    except _SPARK_FAILURES as failure:
         raise IntegrityError(f"{table.name} cannot be read back") from failure

@@ -27,7 +27,7 @@ from tallyhouse.operators.profiles import sync_user_activity
 from tallyhouse.operators.tenants import holds_at, tenant_history
 from tallyhouse.operators.validation import reject_reason
 from tallyhouse.policy import DEDUP_HOURS
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.frames import small_frame, union_all
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
@@ -64,7 +64,7 @@ class _Due(NamedTuple):
 
 
 def catch_up(
-    warehouse: Warehouse, inbox: Dataset, down_since: datetime, every_refresh: bool = False
+    warehouse: Warehouse, inbox: Tables, down_since: datetime, every_refresh: bool = False
 ) -> DataFrame:
     """Apply the calls, batches and tenant changes in ``inbox``, and the jobs due between them.
 

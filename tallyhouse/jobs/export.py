@@ -6,7 +6,8 @@ stopped one is never seen. ``locations`` and ``partitions`` name the folders to
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.history import full_history
+from tallyhouse.operators.history import all_rows, full_history
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.scope import Caller
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.tables import (
@@ -31,14 +32,14 @@ EXPORTS_BY_TENANT = Table(
     TENANT_EXPORT.columns,
     key=EVENT_KEY,
     partitioning=Partitioning("tenant", "string", "tenant_id"),
-    sort_by=("event_time",),
 )
 
 
 def export_tenant(source: Tables, tenant_id: str, destination: str) -> Warehouse:
     """Export one tenant's hot events as the table ``TENANT_EXPORT`` under ``destination``."""
     tenant = Caller(tenant_id)
-    rows = _with_profiles(tenant.visible(source.read(EVENTS)), tenant.visible(source.read(USERS)))
+    events, users = tenant.visible(source.read(EVENTS)), tenant.visible(source.read(USERS))
+    rows = _with_profiles(events, users, HotKeys.find(events, USER_KEY))
     return _publish(TENANT_EXPORT, rows, destination)
 
 
@@ -47,15 +48,15 @@ def export_all_tenants(source: Tables, destination: str) -> Warehouse:
 
     All tenants are written by one job, with a large tenant spread over many tasks and files.
     """
-    events = full_history(source.read(EVENTS), source.read(ARCHIVE))
-    known = events.join(source.read(TENANTS), "tenant_id", "left_semi")
-    return _publish(EXPORTS_BY_TENANT, _with_profiles(known, source.read(USERS)), destination)
+    hot, archive = source.read(EVENTS), source.read(ARCHIVE)
+    known = full_history(hot, archive).join(source.read(TENANTS), "tenant_id", "left_semi")
+    rows = _with_profiles(known, source.read(USERS), HotKeys.find(all_rows(hot, archive), USER_KEY))
+    return _publish(EXPORTS_BY_TENANT, rows, destination)
 
 
-def _with_profiles(events: DataFrame, users: DataFrame) -> DataFrame:
-    # Both sides are plain scans, so adaptive execution splits a busy user's share of this join.
-    profiles = users.select(*USER_KEY, "email", "display_name", users.metadata.alias("user_metadata"))
-    return events.join(profiles, ["user_id", "tenant_id"], "left")
+def _with_profiles(events: DataFrame, users: DataFrame, busy_users: HotKeys) -> DataFrame:
+    profiles = users.withColumnRenamed("metadata", "user_metadata")
+    return busy_users.join(events, profiles, "left", spread_by="event_id")
 
 
 def _publish(table: Table, rows: DataFrame, destination: str) -> Warehouse:

@@ -41,9 +41,9 @@ def bulk_load(warehouse: Warehouse, source: Tables, as_of: datetime) -> None:
     Events are validated against ``as_of``, and the invalid ones set aside. Activity bounds come
     from the stored events alone. A rerun skips the tables if they were already committed.
     """
-    origin = ",".join(source.locations(TENANTS))
+    tenants = source.read(TENANTS)
+    origin = ",".join(sorted(tenants.inputFiles()))
     if warehouse.is_new:
-        tenants = source.read(TENANTS)
         checked = validate_events(source.read(EVENTS), tenants, instant(as_of))
         is_valid = F.col("reject_reason").isNull()
         unset = F.lit(None).cast("timestamp")

@@ -63,21 +63,20 @@ def settle_claims(
     number of passes is the longest chain of turns that wait for each other, not their number.
     """
     verdict = F.col("verdict")
-    holders = log.join(claims.select("event_id").distinct(), "event_id", "left_semi")
-    claims = scratch.keep(_not_held(claims, holders, forgotten_at))
+    claims = scratch.keep(claims)
     hot_ids = HotKeys.find(claims, ["event_id"])
+    holders = log.join(claims.select("event_id").distinct(), "event_id", "left_semi")
     passes = []
-    while True:
-        judged = scratch.keep(_judge(claims, hot_ids))
+    while not (passes and claims.isEmpty()):
+        judged = scratch.keep(_judge(_not_held(claims, holders, forgotten_at), hot_ids))
         passes.append(judged)
-        undecided = judged.where(verdict.isNull()).drop("verdict")
-        claims = scratch.keep(_not_held(undecided, judged.where(verdict == "accepted"), forgotten_at))
-        if claims.isEmpty():
-            judged = union_all(passes)
-            return Settlement(
-                accepted=judged.where(verdict == "accepted").drop("verdict"),
-                failed_turns=judged.where(verdict == "failed").select("turn").distinct(),
-            )
+        claims = judged.where(verdict.isNull()).drop("verdict")
+        holders = judged.where(verdict == "accepted")
+    judged = union_all(passes)
+    return Settlement(
+        accepted=judged.where(verdict == "accepted").drop("verdict"),
+        failed_turns=judged.where(verdict == "failed").select("turn").distinct(),
+    )
 
 
 def _judge(claims: DataFrame, hot_ids: HotKeys) -> DataFrame:

@@ -46,17 +46,17 @@ def parse_envelopes(rows: DataFrame) -> DataFrame:
         document.isNotNull(),
         F.coalesce(F.to_json(member(document, "properties")), F.lit(EMPTY_OBJECT)),
     )
-    fields = {name: F.col(f"{name}_text") for name in EVENT_FIELDS}
+    fields = {name: _READERS.get(name, restore_numbers)(F.col(f"{name}_text")) for name in texts}
     error = F.when(document.isNull(), "not an object")
-    for name, read in _READERS.items():
-        error = error.when(fields[name].isNotNull() & F.col(name).isNull(), f"bad {name}")
-        fields[name] = read(fields[name])
+    for name in _READERS:
+        error = error.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"bad {name}")
 
     is_object = F.col("envelope").rlike(r"\A\s*\{")
     return (
-        rows.withColumn("parsed", parse_strictly(protect_numbers(F.col("envelope"))))
+        rows.withColumn("protected", protect_numbers(F.col("envelope")))
+        .withColumn("parsed", parse_strictly(F.col("protected")))
         .withColumn("document", F.when(is_object, unsealed(F.col("parsed"))))
-        .withColumns({f"{name}_text": restore_numbers(text) for name, text in texts.items()})
+        .withColumns({f"{name}_text": text for name, text in texts.items()})
         .withColumns(fields)
         .select(*rows.columns, *EVENT_FIELDS, error.alias("parse_error"))
     )

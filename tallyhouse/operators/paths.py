@@ -11,7 +11,7 @@ from tallyhouse.operators.ranking import top_per_tenant
 from tallyhouse.operators.timelines import with_previous
 from tallyhouse.policy import PURCHASE, SESSION_GAP
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import USER_KEY
+from tallyhouse.sources.tables import EVENT_KEY, USER_KEY
 
 # A tenant with this many event names needs an 8 MB matrix to be solved in one task.
 MAX_DENSE_NAMES = 1000
@@ -72,13 +72,12 @@ def _runs(events: DataFrame, steps: list[str], gap: timedelta) -> DataFrame:
     A step is null where a session ends between it and the next.
     """
     depth = len(steps) - 1
-    order = ["event_time", "event_id"]
     linked = with_previous(
-        events.select(*USER_KEY, *order, "event_name"),
+        events.select(*USER_KEY, *EVENT_KEY, "event_name"),
         USER_KEY,
-        order,
         ["event_time", "event_name"],
         depth,
+        reach=depth * gap,
     ).withColumnRenamed("event_time", "event_time_0")
     earlier = [
         F.when(

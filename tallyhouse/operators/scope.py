@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TenantScopeError
+from tallyhouse.sources.dataset import Filtered, Tables
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class Caller:
         """The rows this caller may read, of any table or rollup with a ``tenant_id``."""
         return rows if self.is_admin else rows.where(F.col("tenant_id") == self.tenant_id)
 
+    def view(self, tables: Tables) -> Filtered:
+        """``tables`` as this caller sees them. Named queries take it in place of a folder."""
+        return Filtered(tables, self.visible)
+
     def writable(self, rows: DataFrame) -> DataFrame:
         """``rows`` unchanged if this caller may write them all. One stray row refuses the lot."""
         violation = write_violation(F.lit(self.is_admin), F.lit(self.tenant_id))

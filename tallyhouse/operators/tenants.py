@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.defaults import apply_defaults
+from tallyhouse.operators.joins import flag_present
 from tallyhouse.operators.validation import any_null
 from tallyhouse.policy import PLAN_TYPES
 from tallyhouse.sources.frames import union_all
@@ -115,26 +116,30 @@ def _lives(tenants: DataFrame, changes: DataFrame, deletions: DataFrame | None)
     flaw = F.when(any_null("name", "slug"), "missing name or slug").when(
         _has_unknown_plan(), "unknown plan"
     )
-    completed = apply_defaults(
-        requests.where(flaw.isNull()), TENANTS, F.col("requested_at"), ["turn", "slug"]
-    )
-    candidates = _with_until(
-        completed.select(*TENANTS.columns, F.col("turn").alias("since")), deletions
-    )
+    well_formed = requests.where(flaw.isNull()).drop("updated_at")
+    completed = apply_defaults(well_formed, TENANTS, F.col("requested_at"), ["turn", "slug"])
+    candidates = completed.select(*TENANTS.columns, F.col("turn").alias("since"))
     # A turn of nulls sorts before every real one.
     before_all = F.struct(
         F.lit(None).cast("timestamp").alias("requested_at"),
         F.lit(None).cast("bigint").alias("change_id"),
     )
-    lives = _admit(candidates, _with_until(tenants.withColumn("since", before_all), deletions))
-
-    def turns_of(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("since").alias("turn"))
+    stored = tenants.withColumn("since", before_all)
+    lives = _admit(_with_until(candidates, deletions), _with_until(stored, deletions))
 
-    id_is_free = turns_of(_unclaimed(candidates, lives, "tenant_id")).withColumn("free", F.lit(True))
-    clash = F.when(F.col("free"), "slug taken").otherwise("tenant_id taken")
-    refused = requests.join(turns_of(lives), "turn", "left_anti").join(id_is_free, "turn", "left")
-    return Applied(lives, _refusal(refused, F.coalesce(flaw, clash)))
+    # A request that an earlier run already granted is not refused for clashing with itself.
+    is_free = F.col("is_free")
+    outbid = candidates.join(lives, "since", "left_anti").join(
+        tenants, [*_UNIQUE, "created_at"], "left_anti"
+    )
+    clashes = flag_present(outbid, _unclaimed(candidates, lives, "tenant_id"), ["since"], "is_free")
+    refused = _refusal(requests.where(flaw.isNotNull()), flaw).unionByName(
+        _refusal(
+            requests.join(clashes.select(F.col("since").alias("turn"), is_free), "turn"),
+            F.when(is_free, "slug taken").otherwise("tenant_id taken"),
+        )
+    )
+    return Applied(lives, refused)
 
 
 def _with_until(lives: DataFrame, deletions: DataFrame | None) -> DataFrame:

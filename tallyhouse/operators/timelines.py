@@ -6,6 +6,7 @@ handed the little it needs to know about the pieces before it.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -16,33 +17,40 @@ from tallyhouse.sources.scratch import Scratch
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], depth: int = 1
+    events: DataFrame, key: Sequence[str], columns: Sequence[str], depth: int, reach: timedelta
 ) -> DataFrame:
-    """``rows`` with ``<column>_<n>``: the value ``n`` rows earlier, for ``n`` up to ``depth``.
+    """``events`` with ``<column>_<n>``: its value ``n`` events earlier, for ``n`` up to ``depth``.
 
-    ``order`` must tell apart all rows of one ``key``.
+    Events are ordered by time and id. The value may be null if that event lies further back than
+    ``reach``. This lets each key's timeline be taken a day at a time, with the end of one day
+    repeated at the start of the next, so that only a burst within one day needs cutting up.
     """
-
-    def last_rows(pieces: DataFrame) -> DataFrame:
-        backwards = Window.partitionBy("piece", *key).orderBy(*map(F.desc, order))
+    group, order = [*key, "day"], ["event_time", "event_id"]
+    own_day, last_day = F.to_date("event_time"), F.to_date(F.col("event_time") + F.lit(reach))
+    by_day = events.withColumn(
+        "day", F.explode(F.sequence(F.unix_date(own_day), F.unix_date(last_day)))
+    ).withColumn("is_own", F.col("day") == F.unix_date(own_day))
+
+    def last_events(pieces: DataFrame) -> DataFrame:
+        backwards = Window.partitionBy("piece", *group).orderBy(*map(F.desc, order))
         following = F.sequence(F.col("piece") + 1, F.col("piece") + depth)
         return (
             pieces.withColumn("from_end", F.row_number().over(backwards))
             .where(F.col("from_end") <= depth)
-            .select(*rows.columns, F.explode(following).alias("piece"))
+            .select(*events.columns, "day", F.explode(following).alias("piece"))
         )
 
-    timeline = Window.partitionBy("lane", *key, "piece").orderBy(*order)
+    timeline = Window.partitionBy("lane", *group, "piece").orderBy(*order)
     earlier = {
         f"{column}_{back}": F.lag(column, back).over(timeline)
         for back in range(1, depth + 1)
         for column in columns
     }
     return (
-        _in_pieces(rows.withColumn("is_own", F.lit(True)), key, order, last_rows)
+        _in_pieces(by_day, group, order, last_events)
         .withColumns(earlier)
         .where("is_own")
-        .select(*rows.columns, *earlier)
+        .select(*events.columns, *earlier)
     )
 
 

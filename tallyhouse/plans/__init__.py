@@ -6,14 +6,7 @@ Where plain SQL can say what a query returns, a ``.sql`` file of its name lies b
 """
 
 from datetime import UTC, datetime
-from pathlib import Path
 
 # Defaults that make the named queries repeatable. Each query takes them as arguments too.
 AS_OF = datetime(2026, 6, 15, 3, tzinfo=UTC)
 TENANT_ID = "7c1e5a90-3b42-4d68-9f07-52a8c4e1b6d3"
-
-
-def sql_definitions() -> dict[str, str]:
-    """The queries that are also written in DuckDB's SQL, by name."""
-    files = sorted(Path(__file__).parent.glob("*/*.sql"))
-    return {file.stem: file.read_text(encoding="utf-8") for file in files}

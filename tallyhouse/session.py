@@ -23,6 +23,10 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Join by hashing rather than sorting whenever the smaller side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # With a file open for each of its months, a task need not sort its rows again by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
 }
 
 

@@ -1,6 +1,6 @@
 """Folders of plain Parquet tables, and working copies that jobs can change."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +30,30 @@ class Dataset:
         return scan_parquet(self.spark, table, self.locations(table))
 
 
-Tables = Dataset | Warehouse
+class Filtered:
+    """Other tables as seen through ``visible``, such as the scope of one tenant."""
 
+    def __init__(self, source: "Tables", visible: Callable[[DataFrame], DataFrame]):
+        self.spark = source.spark
+        self._source = source
+        self._visible = visible
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables at ``location``, which may be a warehouse or a folder of plain Parquet."""
+    def read(self, table: Table) -> DataFrame:
+        """The visible rows of ``table``."""
+        return self._visible(self._source.read(table))
+
+    def scan(self, table: Table) -> DataFrame:
+        """The visible rows of ``table`` with its partition column."""
+        return self._visible(self._source.scan(table))
+
+
+Tables = Dataset | Warehouse | Filtered
+
+
+def open_tables(spark: SparkSession, location: str | Tables) -> Tables:
+    """The warehouse or folder of plain Parquet at ``location``, unless that is already open."""
+    if isinstance(location, Tables):
+        return location
     warehouse = Warehouse(spark, location)
     return Dataset(spark, location) if warehouse.is_new else warehouse
 
@@ -52,6 +71,8 @@ def working_copy(
     Jobs never change a file in place, so a table can be ``linked`` without moving a byte. Only a
     table whose month folders are to be measured or dropped has to be ``copied``.
     """
+    if isinstance(source, Filtered):
+        linked, copied = (), (*linked, *copied)
     warehouse = scratch_warehouse(source.spark)
     warehouse.commit(
         link={table: source.locations(table) for table in linked},

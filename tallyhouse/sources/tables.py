@@ -6,26 +6,28 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A column, derived from the others by a SQL expression, that divides a table into folders."""
+    """A column, derived from the others by a SQL expression, that divides a table into folders.
+
+    The expression ``order`` sorts the rows of a folder, so that Parquet statistics can skip them.
+    """
 
     column: str
     data_type: str
     expression: str
+    order: str | None = None
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Tables of the same name are the same table.
 
-    ``sort_by`` orders rows within files so that Parquet statistics can skip them. A ``derived``
-    table is an error to read before it was built; any other starts out empty.
+    A ``derived`` table is an error to read before it was built; any other starts out empty.
     """
 
     name: str
     columns: Mapping[str, str] = field(compare=False)
     key: tuple[str, ...] = field(compare=False)
     partitioning: Partitioning | None = field(default=None, compare=False)
-    sort_by: tuple[str, ...] = field(default=(), compare=False)
     derived: bool = field(default=False, compare=False)
 
     @property
@@ -38,7 +40,14 @@ USER_KEY = ("tenant_id", "user_id")
 EVENT_KEY = ("event_id", "event_time")
 TENANT_DAY = ("tenant_id", "event_date")
 
-BY_MONTH = Partitioning("event_month", "date", "trunc(event_time, 'month')")
+BY_MONTH = Partitioning(
+    "event_month",
+    "date",
+    "trunc(event_time, 'month')",
+    # By tenant, then time. Packed into one number, which Spark sorts far faster than two columns.
+    order="shiftleft(try_cast(conv(left(tenant_id, 7), 16, 10) AS bigint), 34)"
+    " + unix_seconds(event_time)",
+)
 
 # What a sender supplies about an event.
 EVENT_FIELDS = {
@@ -81,18 +90,13 @@ USERS = Table(
     key=USER_KEY,
 )
 EVENTS = Table(
-    "events_hot",
-    {**EVENT_FIELDS, "ingested_at": "timestamp"},
-    key=EVENT_KEY,
-    partitioning=BY_MONTH,
-    sort_by=("tenant_id", "event_time"),
+    "events_hot", {**EVENT_FIELDS, "ingested_at": "timestamp"}, key=EVENT_KEY, partitioning=BY_MONTH
 )
 ARCHIVE = Table(
     "events_archive",
     {**EVENTS.columns, "archived_at": "timestamp"},
     key=EVENT_KEY,
     partitioning=BY_MONTH,
-    sort_by=EVENTS.sort_by,
 )
 DEDUP_LOG = Table(
     "event_dedup",

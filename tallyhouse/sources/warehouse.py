@@ -184,13 +184,9 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, load: str) -> list[str]:
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
         if layout := table.partitioning:
-            # Ranges spread a busy month or tenant over many tasks, yet give few files per month.
-            order = [layout.column, *table.sort_by]
             (
-                rows.withColumn(layout.column, F.expr(layout.expression))
-                .repartitionByRange(*dict.fromkeys([*order, *table.key]))
+                _arranged(rows, table)
                 .withColumn("load", F.lit(load))
-                .sortWithinPartitions(layout.column, "load", *table.sort_by)
                 .write.partitionBy(layout.column, "load")
                 .parquet(self.root / table.name, mode="append", compression=COMPRESSION)
             )
@@ -238,5 +234,15 @@ def scan_parquet(spark: SparkSession, table: Table, paths: list[str]) -> DataFra
     return rows.withColumn(layout.column, F.expr(layout.expression)) if layout else rows
 
 
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle ``rows`` so that a large partition is written by many tasks and a small one by few."""
+    layout = table.partitioning
+    rows = rows.withColumn(layout.column, F.expr(layout.expression))
+    if layout.order is None:
+        return rows.hint("rebalance", layout.column).sortWithinPartitions(layout.column)
+    order = F.expr(layout.order)
+    return rows.repartitionByRange(layout.column, order, *table.key).sortWithinPartitions(order)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"

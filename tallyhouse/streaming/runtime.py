@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ STREAM_SETTINGS = {
     # A busy user's events merge into sessions where they are read, before they meet in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A query copies the session's settings as it starts, so they must hold still until it has.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -87,7 +90,7 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle_once)
     )
-    with preferring(rows.sparkSession, STREAM_SETTINGS):
+    with _starting, preferring(rows.sparkSession, STREAM_SETTINGS):
         return writer.start()
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import as_utc
@@ -76,5 +77,14 @@ def assert_same_result(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert found == wanted, f"extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 
 
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` of each test in this run that uses the fixture being set up.
+
+    Small Spark jobs leave most cores idle, so such a fixture runs the work of its tests together.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in users))
+
+
 def _comparable(value: object) -> object:
     return float(f"{value:.12g}") if isinstance(value, float) else value

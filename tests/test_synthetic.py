@@ -1,0 +1,65 @@
+"""Invented data has the sizes and shapes asked for, and passes validation."""
+
+import json
+from collections import Counter
+
+import pytest
+
+from tallyhouse.functions.dates import instant
+from tallyhouse.operators import synthetic
+from tallyhouse.operators.validation import validate_events
+from tallyhouse.plans.load_tests import queries
+from tallyhouse.session import configure
+from tallyhouse.sources.tables import EVENTS, USER_KEY, USERS
+from tests.builders import NOW
+from tests.support import bag, records, stored
+
+
+def demo(spark, events):
+    tenants = synthetic.demo_tenants(spark, NOW, events=events)
+    users = synthetic.generate_users(tenants, NOW)
+    return tenants, users, synthetic.generate_events(users, tenants, NOW)
+
+
+def shares(values) -> dict:
+    counts = Counter(values)
+    return {value: count / counts.total() for value, count in counts.items()}
+
+
+def test_the_demo_data_has_the_stated_distributions(spark):
+    tenants, users, generated = demo(spark, 40_000)
+    profiles, events = bag(users, *USER_KEY), records(generated)
+    assert (len(profiles), profiles.total(), len({key[1] for key in profiles})) == (1224, 1224, 1200)
+    assert len(events) == len({row["event_id"] for row in events}) == 40_000
+    assert bag(validate_events(generated, tenants, instant(NOW)), "reject_reason").keys() == {(None,)}
+
+    assert sorted(shares(row["tenant_id"] for row in events).values()) == [0.05, 0.1, 0.2, 0.25, 0.4]
+    assert shares(row["event_name"] for row in events) == pytest.approx(synthetic.EVENT_SHARES, abs=0.01)
+    assert shares(bool(row["session_id"]) for row in events)[True] == pytest.approx(0.3, abs=0.01)
+    payloads = [json.loads(row["properties"]) for row in events]
+    assert shares(p["device"] for p in payloads) == pytest.approx(synthetic.DEVICE_SHARES, abs=0.01)
+    for row, payload in zip(events, payloads, strict=True):
+        assert (row["event_name"] == "purchase") == (9.99 <= payload.get("amount", 0) <= 999.99)
+
+    hours = shares(row["event_time"].hour for row in events)
+    assert hours[9] / hours[21] == pytest.approx(5, rel=0.15)
+    activity = bag(events, *USER_KEY)
+    assert activity.keys() <= profiles.keys()
+    busiest = 16_000 / sum(rank**-0.7 for rank in range(1, 481))
+    assert max(activity.values()) == pytest.approx(busiest, rel=0.15)
+
+
+def test_the_output_does_not_depend_on_the_partitioning(spark):
+    other = configure(spark.newSession())
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.adaptive.enabled", "false")
+    assert bag(demo(spark, 500)[2]) == bag(demo(other, 500)[2])
+
+
+def test_load_test_data_is_as_large_as_the_real_tables(spark, sample):
+    real_users, real_events = (bag(stored(sample, table), "tenant_id") for table in (USERS, EVENTS))
+    users = bag(queries.generate_users(spark, sample), "tenant_id")
+    assert users >= real_users
+    assert users.total() - real_users.total() == max(real_users.values()) // 20
+    expected = {tenant: size for tenant, size in real_events.items() if tenant in real_users}
+    assert bag(queries.generate_events(spark, sample), "tenant_id") == expected
