@@ -1,10 +1,11 @@
 """The command line: one subcommand for each job, to be run by hand or by any scheduler."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,11 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import as_utc
 from tallyhouse.jobs import backup, export, ingest, lifecycle, load, maintenance, rollups, tenants
 from tallyhouse.jobs.catch_up import catch_up
+from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.integrity import Health, verify_integrity
+from tallyhouse.models.features import HORIZON_DAYS
+from tallyhouse.models.propensity import PropensityModel, quality_table, train_and_test
+from tallyhouse.models.segments import segment_users
 from tallyhouse.operators import synthetic
 from tallyhouse.operators.scope import Caller
 from tallyhouse.plans.catalog import named_queries
@@ -78,6 +83,7 @@ _ARGUMENTS = {
     "rollups": {"choices": _ROLLUP_SETS},
     "requests": {"choices": _TENANT_JOBS},
     "stream": {"choices": _STREAMS},
+    "outcome": {"choices": ["lapsed", "purchased"]},
 }
 
 
@@ -99,6 +105,9 @@ class _Run(Namespace):
     def pending(self, table: tables.Table) -> DataFrame:
         return Dataset(self.spark, self.input).read(table)
 
+    def deliver(self, result: DataFrame) -> DataFrame | None:
+        return result.write.parquet(self.save_to) if self.save_to else result
+
 
 _Command = Callable[[_Run], object]
 _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {}
@@ -114,6 +123,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     run = parser.parse_args(argv, _Run())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         _show(run.command(run))
     except TallyhouseError as error:
@@ -164,7 +175,28 @@ def _query(run: _Run) -> DataFrame | None:
         Caller(run.tenant).view(source) if run.tenant is not None else source,
         **{name: value for name, value in given.items() if name in wanted},
     )
-    return result.write.parquet(run.save_to) if run.save_to else result
+    return run.deliver(result)
+
+
+@_command("train", "outcome", "--warehouse", "--as-of")
+def _train(run: _Run) -> DataFrame:
+    """Train and keep a model of who will lapse or buy, and show how it did in the last 30 days."""
+    cutoff = run.now - timedelta(days=HORIZON_DAYS)
+    train_and_test(run.warehouse.read(tables.EVENTS), cutoff, run.outcome, run.warehouse)
+    return run.warehouse.read(quality_table(run.outcome))
+
+
+@_command("score", "outcome", "--warehouse", "--as-of", "--save-to")
+def _score(run: _Run) -> DataFrame | None:
+    """Score the active users with the model that was kept."""
+    model = PropensityModel.load(run.warehouse, run.outcome)
+    return run.deliver(model.score(run.warehouse.read(tables.EVENTS), run.now))
+
+
+@_command("segment", "--warehouse", "--save-to")
+def _segment(run: _Run) -> DataFrame | None:
+    """Group the users by behavior, and keep each segment's center and size."""
+    return run.deliver(segment_users(run.warehouse.read(tables.EVENTS), run.warehouse))
 
 
 @_command("generate", "--output", "--users", "--events", "--as-of")
@@ -300,8 +332,8 @@ def _verify(run: _Run) -> None:
 @_command("compact", "--warehouse")
 def _compact(run: _Run) -> str:
     """Merge the small files that frequent writes have left."""
-    merged = sum(maintenance.compact(run.warehouse, table) for table in tables.WAREHOUSE_TABLES)
-    return f"{merged} partitions rewritten"
+    merged = sum(compact(run.warehouse, table) for table in tables.WAREHOUSE_TABLES)
+    return f"{merged} folders merged"
 
 
 @_command("retired", "--warehouse")

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# The smallest step between two timestamps.
+TICK = timedelta(microseconds=1)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -18,9 +20,15 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def within(column: str, start: datetime | None, end: datetime | None = None) -> Column:
+    """Whether ``column`` lies from ``start`` up to, not including, ``end``. None is an open end."""
+    has_started = F.col(column) >= instant(start) if start else F.lit(True)
+    return has_started & (F.col(column) < instant(end)) if end else has_started
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // TICK
 
 
 def from_micros(since_epoch: int) -> datetime:

@@ -17,8 +17,9 @@ from tallyhouse.operators.quality import fingerprint
 from tallyhouse.session import concurrently, configure
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.frames import small_frame
+from tallyhouse.sources.parquet import COMPRESSION
 from tallyhouse.sources.tables import BATCH_RECEIPTS, CORE_TABLES, QUARANTINES, Table
-from tallyhouse.sources.warehouse import COMPRESSION, Warehouse
+from tallyhouse.sources.warehouse import Warehouse
 
 MANIFEST = "manifest.json"
 

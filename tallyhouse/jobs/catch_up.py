@@ -1,244 +1,87 @@
-"""Working off the backlog of an outage, as if the warehouse had never been down.
+"""Working off the backlog of an outage, so that the warehouse ends as if it had never been down."""
 
-Replaying weeks of requests and hourly purges one by one would take thousands of Spark jobs.
-Instead the tenant changes become a history that each event looks its tenant up in, and the purges
-become the time at which each log entry is forgotten. All calls and batches are then settled
-together, and stored in a few stretches that end where a refresh or a lifecycle run fell due.
-
-At one instant, scheduled jobs come first, then tenant changes, then calls, then batches.
-"""
-
-from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import as_utc, from_micros, instant
-from tallyhouse.jobs.ingest import batch_receipts, flag_stored, new_events, set_aside
+from tallyhouse.functions.dates import TICK, as_utc, from_micros, within
+from tallyhouse.jobs.backlog import ARRIVAL, Backlog
 from tallyhouse.jobs.lifecycle import COMPLETED, run_lifecycle
 from tallyhouse.jobs.rollups import refresh
-from tallyhouse.operators.admission import admit_whole_batches
-from tallyhouse.operators.dedup import log_entries
-from tallyhouse.operators.envelopes import parse_batches
-from tallyhouse.operators.joins import absent_from, flag_present
-from tallyhouse.operators.profiles import sync_user_activity
-from tallyhouse.operators.tenants import holds_at, tenant_history
-from tallyhouse.operators.validation import reject_reason
-from tallyhouse.policy import DEDUP_HOURS
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.frames import small_frame, union_all
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import (
-    BATCH_RECEIPTS,
-    BATCHES,
-    CALLS,
-    DAILY_ROLLUPS,
-    DEDUP_LOG,
-    EVENT_KEY,
-    EVENTS,
-    REJECTED_CALLS,
-    REJECTED_CHANGES,
-    TENANT_CHANGES,
-    TENANTS,
-    USERS,
-    WEEKLY_ROLLUPS,
-)
-from tallyhouse.sources.warehouse import Mark, Warehouse
+from tallyhouse.sources.tables import DAILY_ROLLUPS, WEEKLY_ROLLUPS
+from tallyhouse.sources.warehouse import TableRows, Warehouse
 
+PURGE = "purge_dedup_log"
 DAILY_REFRESH = "refresh_daily_views"
 WEEKLY_REFRESH = "refresh_weekly_views"
 LIFECYCLE = "run_lifecycle"
-PURGE = "purge_dedup_log"
 SUPERSEDED = "SUPERSEDED"
 
 _HOUR = timedelta(hours=1)
-_TICK = timedelta(microseconds=1)
 _REPORT = "hour_start timestamp, step string, outcome string, row_count bigint"
 
 
-class _Due(NamedTuple):
-    time: datetime
-    job: str
-
-
 def catch_up(
     warehouse: Warehouse, inbox: Tables, down_since: datetime, every_refresh: bool = False
 ) -> DataFrame:
     """Apply the calls, batches and tenant changes in ``inbox``, and the jobs due between them.
 
-    A refresh that a later one overwrites is skipped unless ``every_refresh`` is set; the tables
-    end the same either way. A restart carries on after the last stretch that was committed.
+    The backlog is stored in stretches that end where a refresh or a lifecycle run fell due, so
+    each of those sees the warehouse of its time. A refresh that a later one overwrites is skipped
+    unless ``every_refresh`` is set; the tables end the same either way. A restart carries on
+    after the last stretch that was committed.
 
-    Returns a log with a row per hour, ``step`` and ``outcome``.
+    Returns a log with one row per hour, ``step`` and ``outcome``.
     """
     down_since = as_utc(down_since)
     progress = f"catch_up.{down_since.isoformat()}"
-    done_until = warehouse.mark(progress) and datetime.fromisoformat(warehouse.mark(progress))
+    reached = warehouse.mark(progress)
+    start = datetime.fromisoformat(reached) if reached else None
 
-    calls = inbox.read(CALLS).where(_between("received_at", done_until))
-    batches = inbox.read(BATCHES).where(_between("received_at", done_until))
-    changes = inbox.read(TENANT_CHANGES).where(_between("requested_at", done_until))
-    times = [calls.received_at, batches.received_at, changes.requested_at]
-    arrivals = union_all(
-        rows.select(F.unix_micros(time).alias("micros"))
-        for rows, time in zip([calls, batches, changes], times, strict=True)
-    )
-    newest = arrivals.agg(F.max("micros")).first()[0]
-    if newest is None:
+    pending = {table: inbox.read(table).where(within(at, start)) for table, at in ARRIVAL.items()}
+    last_arrival = _last_arrival(pending)
+    if last_arrival is None:
         return small_frame(warehouse.spark, [], _REPORT)
-
-    last_arrival = from_micros(newest)
-    hours = [h for h in _hours(down_since, last_arrival) if not done_until or h >= done_until]
-    due = [_Due(hour, job) for hour in hours if (job := _job_due_at(hour))]
-    last_run = {each.job: each for each in due}
-    runs = [each for each in due if every_refresh or each.job == LIFECYCLE or each == last_run[each.job]]
+    hours = [hour for hour in _hours(down_since, last_arrival) if hour >= (start or hour)]
+    due = {hour: job for hour in hours if (job := _job_due_at(hour))}
+    last_due = {job: hour for hour, job in due.items()}
+    runs = {
+        hour: job
+        for hour, job in due.items()
+        if every_refresh or job == LIFECYCLE or hour == last_due[job]
+    }
 
     with Scratch(warehouse.spark) as scratch:
-        backlog = _settle(warehouse, calls, batches, changes, down_since, scratch)
-        outcomes = [(*each, COMPLETED if each in runs else SUPERSEDED, None) for each in due]
-        report = Scratch(warehouse.spark).keep(backlog.report(warehouse, hours, outcomes))
-        for time, job in [*runs, _Due(last_arrival + _TICK, "")]:
-            purged_at = min(time, last_arrival)
-            backlog.store(warehouse, done_until, time, purged_at, {progress: time.isoformat()})
-            done_until = time
+        backlog = Backlog(warehouse, pending, down_since, scratch)
+        jobs = [(hour, job, COMPLETED if hour in runs else SUPERSEDED) for hour, job in due.items()]
+        report = Scratch(warehouse.spark).keep(_report(warehouse.spark, backlog, hours, jobs))
+        for end, job in [*runs.items(), (last_arrival + TICK, None)]:
+            backlog.store(start, end, min(end, last_arrival), {progress: end.isoformat()})
+            start = end
             if job == LIFECYCLE:
-                run_lifecycle(warehouse, time)
+                run_lifecycle(warehouse, end)
             elif job:
                 refresh(warehouse, DAILY_ROLLUPS if job == DAILY_REFRESH else WEEKLY_ROLLUPS)
     return report.orderBy("hour_start", "step", "outcome")
 
 
-@dataclass(frozen=True)
-class _Backlog:
-    """A backlog in which the fate of every request has been decided, but nothing stored yet."""
-
-    batches: DataFrame
-    changes: DataFrame
-    refused_changes: DataFrame
-    tenant_states: DataFrame
-    envelopes: DataFrame
-    accepted: DataFrame
-    failed_turns: DataFrame
-    forgotten_at: Column
-
-    def store(
-        self,
-        warehouse: Warehouse,
-        start: datetime | None,
-        end: datetime,
-        purged_at: datetime,
-        marks: dict[str, Mark],
-    ) -> None:
-        """Take the warehouse from its state just before ``start`` to that just before ``end``."""
-        in_stretch = _between("received_at", start, end)
-        accepted = self.accepted.where(in_stretch)
-        events = new_events(accepted)
-        log = warehouse.read(DEDUP_LOG).unionByName(log_entries(accepted))
-        tenants = self.tenant_states.where(holds_at(instant(end - _TICK)))
-
-        # Deleting a tenant deletes its users, even if its id is registered again afterwards.
-        registered = F.col("registered_at")
-        unbroken = tenants.where(registered.isNull() | ~_between("registered_at", start))
-        users = sync_user_activity(
-            warehouse.read(USERS).join(unbroken, "tenant_id", "left_semi"),
-            events.join(tenants.select("tenant_id", registered), "tenant_id").where(
-                registered.isNull() | (registered <= F.col("ingested_at"))
-            ),
-        )
-        failed_calls = self.envelopes.where(in_stretch & F.col("call_id").isNotNull()).join(
-            self.failed_turns, "turn", "left_semi"
-        )
-        failed_batches = self.failed_turns.select("turn.batch_id").dropna()
-        refused = self.refused_changes.where(_between("requested_at", start, end))
-        warehouse.commit(
-            append={
-                EVENTS: events,
-                BATCH_RECEIPTS: batch_receipts(self.batches.where(in_stretch), accepted, failed_batches),
-                **set_aside(warehouse, REJECTED_CALLS, failed_calls),
-                **set_aside(warehouse, REJECTED_CHANGES, refused),
-            },
-            replace={
-                TENANTS: tenants,
-                USERS: users,
-                DEDUP_LOG: log.where(self.forgotten_at > instant(purged_at)),
-            },
-            marks=marks,
-        )
-
-    def report(self, warehouse: Warehouse, purges: list[datetime], jobs: list[tuple]) -> DataFrame:
-        """What happens in each hour, worked out before the warehouse changes."""
-
-        def tally(rows: DataFrame, time: Column, step: Column, outcome: Column, count: int = 1):
-            entries = rows.select(F.date_trunc("hour", time), step, outcome, F.lit(count))
-            return entries.toDF("hour_start", "step", "outcome", "row_count")
-
-        arrival = F.col("received_at")
-        channel = F.when(F.col("call_id").isNull(), BATCHES.name).otherwise(CALLS.name)
-        inserted = self.accepted.where(~F.col("is_stored"))
-        envelopes = flag_present(self.envelopes, self.failed_turns, ["turn"], "failed")
-        envelopes = flag_present(envelopes, inserted, ["turn", "envelope_index"], "inserted")
-        fate = F.when(F.col("failed"), "failed").when(F.col("inserted"), "inserted").otherwise("skipped")
-        changes = flag_present(self.changes.distinct(), self.refused_changes, ["change_id"], "refused")
-        answer = F.when(F.col("refused"), "refused").otherwise("processed")
-        log = warehouse.read(DEDUP_LOG).unionByName(log_entries(self.accepted))
-        forgotten = log.where(self.forgotten_at <= instant(purges[-1])) if purges else log.limit(0)
-        scheduled = [*((hour, PURGE, COMPLETED, 0) for hour in purges), *jobs]
-        entries = [
-            tally(envelopes, arrival, channel, fate),
-            tally(changes, F.col("requested_at"), F.lit(TENANT_CHANGES.name), answer),
-            tally(forgotten, self.forgotten_at, F.lit(PURGE), F.lit(COMPLETED)),
-            small_frame(warehouse.spark, scheduled, _REPORT),
-        ]
-        by_step = union_all(entries).groupBy("hour_start", "step", "outcome")
-        return by_step.agg(F.sum("row_count").alias("row_count"))
-
+def _last_arrival(pending: TableRows) -> datetime | None:
+    times = union_all(rows.select(ARRIVAL[table]).toDF("time") for table, rows in pending.items())
+    newest = times.agg(F.unix_micros(F.max("time"))).first()[0]
+    return None if newest is None else from_micros(newest)
 
-def _settle(
-    warehouse: Warehouse,
-    calls: DataFrame,
-    batches: DataFrame,
-    changes: DataFrame,
-    down_since: datetime,
-    scratch: Scratch,
-) -> _Backlog:
-    states, refused_changes = map(scratch.keep, tenant_history(warehouse.read(TENANTS), changes))
-    batches = absent_from(batches, warehouse.read(BATCH_RECEIPTS), ["batch_id"])
-    active = states.where("is_active").select(
-        F.col("tenant_id").alias("active_id"), "valid_from", "valid_to"
-    )
-    was_active = (F.col("tenant_id") == F.col("active_id")) & holds_at(F.col("received_at"))
-    # A call behaves as a batch of one envelope. Its batch id is null, which sorts first.
-    envelopes = scratch.keep(
-        calls.distinct()
-        .withColumn("envelope_index", F.lit(0))
-        .unionByName(parse_batches(batches), allowMissingColumns=True)
-        .join(active, was_active, "left")
-        .withColumn("reject_reason", reject_reason(F.col("active_id").isNotNull()))
-        .withColumn("turn", F.struct("received_at", "batch_id", "call_id"))
-        .drop("envelope", "parse_error", *active.columns)
-    )
 
-    # An entry goes at the first purge after it has expired, and no purge ran before the outage.
-    expired_at = F.col("received_at") + F.lit(timedelta(hours=DEDUP_HOURS))
-    forgotten_at = F.date_trunc("hour", F.greatest(expired_at, instant(down_since))) + F.lit(_HOUR)
-    log = warehouse.read(DEDUP_LOG)
-    accepted, failed_turns = map(
-        scratch.keep, admit_whole_batches(envelopes, log, scratch, forgotten_at)
-    )
-    # An id that was forgotten and accepted again may repeat a key from this very backlog.
-    is_repeat = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("turn")) > 1
-    accepted = scratch.keep(
-        flag_stored(warehouse, accepted, scratch).withColumn("is_stored", F.col("is_stored") | is_repeat)
-    )
-    return _Backlog(
-        batches, changes, refused_changes, states, envelopes, accepted, failed_turns, forgotten_at
-    )
+def _hours(after: datetime, through: datetime) -> list[datetime]:
+    start = after.replace(minute=0, second=0, microsecond=0)
+    return [start + _HOUR * step for step in range(1, (through - start) // _HOUR + 1)]
 
 
 def _job_due_at(hour: datetime) -> str | None:
-    """The job scheduled for this UTC hour besides the purge, which runs every hour."""
+    """The job that runs at this UTC hour besides the purge, which runs every hour."""
     if hour.hour == 1:
         return DAILY_REFRESH
     if hour.hour == 2 and hour.weekday() == 0:
@@ -248,11 +91,14 @@ def _job_due_at(hour: datetime) -> str | None:
     return None
 
 
-def _hours(after: datetime, through: datetime) -> list[datetime]:
-    start = after.replace(minute=0, second=0, microsecond=0)
-    return [start + _HOUR * step for step in range(1, (through - start) // _HOUR + 1)]
-
-
-def _between(column: str, start: datetime | None, end: datetime | None = None) -> Column:
-    after_start = F.col(column) >= instant(start) if start else F.lit(True)
-    return after_start & (F.col(column) < instant(end)) if end else after_start
+def _report(
+    spark: SparkSession, backlog: Backlog, hours: list[datetime], jobs: list[tuple]
+) -> DataFrame:
+    purges = (
+        small_frame(spark, [(hour, PURGE, COMPLETED, None) for hour in hours], _REPORT)
+        .drop("row_count")
+        .join(backlog.forgotten_by_hour(), "hour_start", "left")
+        .fillna(0)
+    )
+    others = small_frame(spark, [(*job, None) for job in jobs], _REPORT)
+    return union_all([backlog.requests_by_hour(), purges, others])

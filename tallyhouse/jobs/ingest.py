@@ -46,10 +46,9 @@ def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
             .withColumn("turn", F.struct("received_at", "batch_id"))
             .drop("envelope", "parse_error")
         )
-        accepted, failed_turns = admit_whole_batches(envelopes, warehouse.read(DEDUP_LOG), scratch)
-        accepted = flag_stored(warehouse, scratch.keep(accepted), scratch)
-        receipts = batch_receipts(pending, accepted, failed_turns.select("turn.batch_id"))
-        _commit(warehouse, accepted, {BATCH_RECEIPTS: receipts})
+        judged = admit_whole_batches(envelopes, warehouse.read(DEDUP_LOG), scratch)
+        outcomes = with_outcomes(warehouse, judged, scratch)
+        _commit(warehouse, outcomes, {BATCH_RECEIPTS: batch_receipts(pending, outcomes)})
     return warehouse.read(BATCH_RECEIPTS).join(batches, "batch_id", "left_semi")
 
 
@@ -59,7 +58,6 @@ def ingest_batches_with_quarantine(warehouse: Warehouse, batches: DataFrame) ->
     Returns every envelope's ``outcome``: ``inserted``, ``skipped`` or ``rejected``. A rejected
     id is not logged, so its sender can mend the event and send it again.
     """
-    verdict = F.col("verdict")
     with Scratch(warehouse.spark) as scratch:
         envelopes = scratch.keep(
             validate_events(parse_batches(batches), warehouse.read(TENANTS))
@@ -67,18 +65,14 @@ def ingest_batches_with_quarantine(warehouse: Warehouse, batches: DataFrame) ->
             # Only an envelope that may be rejected needs its text from here on.
             .withColumn("envelope", F.when(F.col("reject_reason").isNotNull(), F.col("envelope")))
         )
-        judged = scratch.keep(admit_each_envelope(envelopes, warehouse.read(DEDUP_LOG)))
-        accepted = flag_stored(warehouse, judged.where(verdict == "accepted"), scratch)
-        reported = ["batch_id", "envelope_index", "event_id"]
-        stored_as = F.when(F.col("is_stored"), "skipped").otherwise("inserted")
-        outcomes = Scratch(warehouse.spark).keep(
-            accepted.select(*reported, stored_as.alias("outcome")).unionByName(
-                judged.where(verdict != "accepted").select(*reported, verdict.alias("outcome"))
-            )
+        judged = admit_each_envelope(envelopes, warehouse.read(DEDUP_LOG))
+        outcomes = with_outcomes(warehouse, judged, scratch)
+        report = Scratch(warehouse.spark).keep(
+            outcomes.select("batch_id", "envelope_index", "event_id", "outcome")
         )
-        rejected = judged.where(verdict == "rejected")
-        _commit(warehouse, accepted, set_aside(warehouse, REJECTED_ENVELOPES, rejected))
-    return outcomes
+        rejected = outcomes.where(F.col("verdict") == "rejected")
+        _commit(warehouse, outcomes, set_aside(warehouse, REJECTED_ENVELOPES, rejected))
+    return report
 
 
 def ingest_calls(
@@ -87,14 +81,10 @@ def ingest_calls(
     """Ingest single typed events. Repeated ids are dropped, and invalid calls are set aside."""
     with Scratch(warehouse.spark) as scratch:
         checked = scratch.keep(validate_events(calls, warehouse.read(TENANTS)))
-        accepted = scratch.keep(admit_calls(checked, warehouse.read(DEDUP_LOG)))
+        accepted = admit_calls(checked, warehouse.read(DEDUP_LOG))
+        outcomes = with_outcomes(warehouse, accepted, scratch)
         rejected = checked.where(F.col("reject_reason").isNotNull())
-        _commit(
-            warehouse,
-            flag_stored(warehouse, accepted, scratch),
-            set_aside(warehouse, REJECTED_CALLS, rejected),
-            marks,
-        )
+        _commit(warehouse, outcomes, set_aside(warehouse, REJECTED_CALLS, rejected), marks)
 
 
 def set_aside(warehouse: Warehouse, quarantine: Table, rejected: DataFrame) -> TableRows:
@@ -103,51 +93,59 @@ def set_aside(warehouse: Warehouse, quarantine: Table, rejected: DataFrame) -> T
     return {quarantine: absent_from(fresh, warehouse.read(quarantine), quarantine.key)}
 
 
-def flag_stored(warehouse: Warehouse, accepted: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``is_stored``: whether the event's key is in hot storage though its id was not logged.
+def with_outcomes(warehouse: Warehouse, judged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each row's ``outcome``: its ``verdict``, but ``inserted`` or ``skipped`` if accepted.
 
-    That happens to replays of events that were loaded directly or have left the log. Only the
-    keys of the months that the accepted events can fall in are read.
+    An accepted event is skipped if its key is in hot storage, as with a replay of an event that
+    was loaded directly or has left the log. Only the keys of the months in question are read.
     """
+    judged = scratch.keep(judged)
+    is_accepted = F.col("verdict") == "accepted"
+    accepted = judged.where(is_accepted)
     first_month = accepted.agg(month_of(F.min("event_time"))).scalar()
     recent = warehouse.scan(EVENTS).where(F.col("event_month") >= first_month)
     replays = scratch.keep(stored_keys(accepted, recent, EVENT_KEY))
-    return flag_present(accepted, replays, EVENT_KEY, "is_stored")
+    outcome = F.when(~is_accepted, F.col("verdict")).when(F.col("is_stored"), "skipped")
+    return flag_present(judged, replays, EVENT_KEY, "is_stored").select(
+        *judged.columns, outcome.otherwise("inserted").alias("outcome")
+    )
+
 
+def new_events(outcomes: DataFrame) -> DataFrame:
+    """The rows to add to the event table."""
+    inserted = outcomes.where(F.col("outcome") == "inserted")
+    return apply_defaults(inserted, EVENTS, F.col("received_at")).select(*EVENTS.columns)
 
-def new_events(accepted: DataFrame) -> DataFrame:
-    """The event rows to store for those ``accepted`` rows that are not stored yet."""
-    completed = apply_defaults(accepted.where(~F.col("is_stored")), EVENTS, F.col("received_at"))
-    return completed.select(*EVENTS.columns)
 
+def new_log_entries(outcomes: DataFrame) -> DataFrame:
+    """The rows to add to the log: every accepted id, whether or not its event was inserted."""
+    return log_entries(outcomes.where(F.col("verdict") == "accepted"))
 
-def batch_receipts(batches: DataFrame, accepted: DataFrame, failed: DataFrame) -> DataFrame:
-    """The answer to each batch, given the ``accepted`` envelopes and the ``failed`` batch ids."""
-    sizes = batches.select("batch_id", F.array_size("envelopes").alias("size")).distinct()
-    inserts = accepted.groupBy("batch_id").agg(F.count_if(~F.col("is_stored")).alias("inserted"))
-    has_failed = F.col("has_failed")
+
+def batch_receipts(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The answer to each of ``batches``, empty ones included, with its ``received_at``."""
+    outcome = F.col("outcome")
+    counts = outcomes.groupBy("batch_id").agg(
+        *(F.count_if(outcome == name).alias(name) for name in ("failed", "inserted", "skipped"))
+    )
     return (
-        flag_present(sizes, failed, ["batch_id"], "has_failed")
-        .join(inserts, "batch_id", "left")
+        batches.select("batch_id", "received_at")
+        .distinct()
+        .join(counts, "batch_id", "left")
         .fillna(0)
-        .select(
-            "batch_id",
-            F.when(has_failed, "failed").otherwise("committed").alias("status"),
-            "inserted",
-            F.when(has_failed, 0).otherwise(F.col("size") - F.col("inserted")).alias("skipped"),
-        )
+        .withColumn("status", F.when(F.col("failed") > 0, "failed").otherwise("committed"))
     )
 
 
 def _commit(
     warehouse: Warehouse,
-    accepted: DataFrame,
+    outcomes: DataFrame,
     also_append: TableRows,
     marks: Mapping[str, Mark] | None = None,
 ) -> None:
-    events = new_events(accepted)
+    events = new_events(outcomes)
     warehouse.commit(
-        append={EVENTS: events, DEDUP_LOG: log_entries(accepted), **also_append},
+        append={EVENTS: events, DEDUP_LOG: new_log_entries(outcomes), **also_append},
         replace={USERS: sync_user_activity(warehouse.read(USERS), events)},
         marks=marks,
     )

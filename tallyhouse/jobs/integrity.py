@@ -1,8 +1,10 @@
 """The health check of a warehouse. It only reads."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError
 from tallyhouse.operators.quality import SHORT_NAMES, key_health
@@ -15,6 +17,8 @@ _CHECKED_TABLES = (TENANTS, USERS, EVENTS, ARCHIVE)
 _MUST_BE_POSITIVE = ("tenants", "partitions")
 _MUST_BE_ZERO = ("duplicate_keys", "null_tenant_ids", "unbuilt_rollups")
 
+_log = logging.getLogger(__name__)
+
 
 class Health(NamedTuple):
     """What each check observed."""
@@ -46,17 +50,23 @@ class Health(NamedTuple):
 def verify_integrity(warehouse: Warehouse) -> Health:
     """Count rows, months, repeated keys, untagged rows and rollups that were never built."""
     measurements = {
-        SHORT_NAMES[table]: key_health(warehouse.read(table), table.key) for table in _CHECKED_TABLES
+        SHORT_NAMES[table]: key_health(warehouse.read(table), table.key)
+        for table in _CHECKED_TABLES
     }
-    measurements["months"] = warehouse.scan(EVENTS).select("event_month").distinct().groupBy().count()
+    measurements["months"] = warehouse.scan(EVENTS).agg(F.count_distinct("event_month"))
     tables = concurrently(warehouse.spark, lambda name: measurements[name].first(), measurements)
-    months = tables.pop("months")["count"]
-    return Health(
+    (months,) = tables.pop("months")
+    health = Health(
         {
-            **{name: health.row_count for name, health in tables.items()},
+            **{name: table.row_count for name, table in tables.items()},
             "partitions": months,
-            "duplicate_keys": sum(health.duplicate_keys for health in tables.values()),
-            "null_tenant_ids": sum(health.null_tenant_ids for health in tables.values()),
+            "duplicate_keys": sum(table.duplicate_keys for table in tables.values()),
+            "null_tenant_ids": sum(table.null_tenant_ids for table in tables.values()),
             "unbuilt_rollups": sum(not warehouse.has(rollup) for rollup in ROLLUPS),
         }
     )
+    if health.failures:
+        _log.warning("integrity check: FAIL (%s)", ", ".join(health.failures))
+    else:
+        _log.info("integrity check: PASS")
+    return health

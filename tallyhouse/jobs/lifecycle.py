@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import IntegrityError, MissingTableError
 from tallyhouse.functions.dates import instant, month_start
 from tallyhouse.operators.dedup import is_expired
-from tallyhouse.operators.months import (
-    list_partitions,
-    named_month,
-    partition_name,
-    retention_standing,
-)
+from tallyhouse.operators.months import named_month, partition_name, retention_standing
 from tallyhouse.policy import DEDUP_HOURS, RETAIN_MONTHS
 from tallyhouse.sources.frames import small_frame
 from tallyhouse.sources.tables import ARCHIVE, DEDUP_LOG, EVENT_KEY, EVENTS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import TableRows, Warehouse
 
 # The actions that lifecycle reports show.
 ARCHIVED = "ARCHIVED AND DROPPED"
@@ -41,17 +36,16 @@ def lifecycle_status(
     warehouse: Warehouse, as_of: datetime, retain_months: int = RETAIN_MONTHS
 ) -> DataFrame:
     """Each hot month's rows, bytes on disk, age and standing under retention, oldest first."""
-    sizes = [
-        (date.fromisoformat(month), sum(map(warehouse.root.size, folders)))
-        for month, folders in warehouse.partitions(EVENTS).items()
+    measured = [
+        (partition_name(month), month, rows, _bytes_stored(warehouse, month))
+        for month, rows in _month_sizes(warehouse, F.lit(True)).items()
     ]
-    months = (
-        list_partitions(warehouse.scan(EVENTS))
-        .join(small_frame(warehouse.spark, sizes, "range_start date, size_bytes bigint"), "range_start")
-        .withColumnRenamed("range_start", "partition_month")
-        .select("partition_name", "partition_month", "estimated_rows", "size_bytes")
+    months = small_frame(
+        warehouse.spark,
+        measured,
+        "partition_name string, partition_month date, estimated_rows bigint, size_bytes bigint",
     )
-    return retention_standing(months, as_of, retain_months).orderBy("partition_month")
+    return retention_standing(months, as_of, retain_months)
 
 
 def drop_old_partitions(
@@ -81,7 +75,8 @@ def archive_partition(
         return ArchivedMonth(name, sizes[month], _unarchived(warehouse, sizes).count(), DRY_RUN)
     before = warehouse.version
     _archive(warehouse, sizes, as_of)
-    return ArchivedMonth(name, sizes[month], warehouse.read_added(ARCHIVE, before).count(), ARCHIVED)
+    copied = warehouse.read_added(ARCHIVE, before).count()
+    return ArchivedMonth(name, sizes[month], copied, ARCHIVED)
 
 
 def purge_dedup_log(
@@ -91,7 +86,11 @@ def purge_dedup_log(
     log = warehouse.read(DEDUP_LOG)
     expired = log.where(is_expired(as_of, retain_hours)).count()
     if expired and not dry_run:
-        warehouse.commit(replace={DEDUP_LOG: log.where(~is_expired(as_of, retain_hours))})
+        # Only the folders that were read make way, so a running stream may go on adding others.
+        warehouse.commit(
+            drop={DEDUP_LOG: warehouse.version.of(DEDUP_LOG)},
+            append={DEDUP_LOG: log.where(~is_expired(as_of, retain_hours))},
+        )
     return expired
 
 
@@ -142,6 +141,10 @@ def _month_sizes(warehouse: Warehouse, condition: Column) -> dict[date, int]:
     return dict(sorted(counts.collect()))
 
 
+def _bytes_stored(warehouse: Warehouse, month: date) -> int:
+    return sum(map(warehouse.root.size, warehouse.folders_of(EVENTS, [month])))
+
+
 def _unarchived(warehouse: Warehouse, months: Collection[date]) -> DataFrame:
     in_months = F.col("event_month").isin(*months)
     archived = warehouse.scan(ARCHIVE).where(in_months)
@@ -152,18 +155,18 @@ def _archive(warehouse: Warehouse, months: Collection[date], as_of: datetime) ->
     """Copy what the archive lacks, prove it from the written files, and only then let go."""
     missing = _unarchived(warehouse, months)
 
-    def require_all(written: dict) -> None:
+    def require_all(written: TableRows) -> None:
         if not missing.join(written[ARCHIVE], list(EVENT_KEY), "left_anti").isEmpty():
             raise IntegrityError("the archive lacks some events, so their months stay hot")
 
     warehouse.commit(
         append={ARCHIVE: missing.withColumn("archived_at", instant(as_of))},
-        drop={EVENTS: months},
+        drop={EVENTS: warehouse.folders_of(EVENTS, months)},
         check=require_all,
     )
     warehouse.reclaim()
 
 
 def _drop(warehouse: Warehouse, months: Collection[date]) -> None:
-    warehouse.commit(drop={EVENTS: months})
+    warehouse.commit(drop={EVENTS: warehouse.folders_of(EVENTS, months)})
     warehouse.reclaim()

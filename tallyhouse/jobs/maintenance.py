@@ -1,21 +1,14 @@
-"""Routine upkeep: all scheduled jobs in one run, and merging small files."""
+"""All scheduled jobs in one run, in their order."""
 
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from tallyhouse.functions.dates import as_utc
 from tallyhouse.jobs.integrity import Health, verify_integrity
 from tallyhouse.jobs.lifecycle import run_lifecycle
 from tallyhouse.jobs.rollups import refresh
 from tallyhouse.policy import RETAIN_MONTHS
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-MAX_LOADS = 24
-
 _REFRESHED_FOR = "maintenance.refreshed_for"
 
 
@@ -32,29 +25,3 @@ def run_maintenance(
         refresh(warehouse, marks={_REFRESHED_FOR: run})
     run_lifecycle(warehouse, as_of, retain_months)
     return verify_integrity(warehouse)
-
-
-def compact(
-    warehouse: Warehouse,
-    table: Table,
-    max_loads: int = MAX_LOADS,
-    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> int:
-    """Rewrite each partition that was appended to more than ``max_loads`` times as one load.
-
-    Frequent small writes, as from a stream, would otherwise slow every reader down. ``condense``
-    can merge rows on the way. Returns the number of partitions rewritten.
-    """
-    if not warehouse.is_divided(table):
-        if len(warehouse.locations(table)) <= max_loads:
-            return 0
-        warehouse.commit(replace={table: condense(warehouse.read(table)).hint("rebalance")})
-        return 1
-    partitions = warehouse.partitions(table)
-    crowded = [value for value, folders in partitions.items() if len(folders) > max_loads]
-    if crowded:
-        layout = table.partitioning
-        values = [F.lit(value).cast(layout.data_type) for value in crowded]
-        rows = warehouse.scan(table).where(F.col(layout.column).isin(*values))
-        warehouse.commit(drop={table: crowded}, append={table: condense(rows)})
-    return len(crowded)

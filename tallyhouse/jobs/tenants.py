@@ -1,5 +1,7 @@
 """Adding, changing, deleting and erasing the tenants of a warehouse."""
 
+import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import REJECTED_CHANGES, TENANTS, USERS, WAREHOUSE_TABLES, Table
 from tallyhouse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class Erasure(NamedTuple):
     """The rows an erasure removed from each table, and the old folders it could not remove."""
@@ -50,30 +54,38 @@ def erase_tenants(warehouse: Warehouse, changes: DataFrame) -> Erasure:
     tables = [t for t in WAREHOUSE_TABLES if warehouse.has(t) and "tenant_id" in t.columns]
     with Scratch(warehouse.spark) as scratch:
         remaining = scratch.keep(requests.without_deleted(warehouse.read(TENANTS), changes))
-        is_erased = F.col("tenant_id").isNotNull() & ~F.col("remains")
+        counts = concurrently(warehouse.spark, partial(_erased_rows, warehouse, remaining), tables)
+        affected = {
+            table: warehouse.version.of(table)
+            if None in partitions
+            else warehouse.folders_of(table, partitions)
+            for table, partitions in counts.items()
+            if partitions
+        }
+        kept = {
+            table: _flag_erased(warehouse.read(table, folders), remaining).where("NOT is_erased")
+            for table, folders in affected.items()
+        }
+        warehouse.commit(drop=affected, append=kept)
+    erasure = Erasure(
+        {table: sum(partitions.values()) for table, partitions in counts.items()},
+        left_on_disk=warehouse.reclaim(),
+    )
+    if erasure.left_on_disk:
+        _log.warning("%d retired folders may still hold erased rows", len(erasure.left_on_disk))
+    return erasure
 
-        def flagged(table: Table) -> DataFrame:
-            rows = flag_present(warehouse.scan(table), remaining, ["tenant_id"], "remains")
-            divided = warehouse.is_divided(table)
-            return rows.withColumn("part", F.col(table.partitioning.column) if divided else F.lit(0))
 
-        def erased_by_part(table: Table) -> dict[object, int]:
-            return dict(flagged(table).where(is_erased).groupBy("part").count().collect())
+def _erased_rows(warehouse: Warehouse, remaining: DataFrame, table: Table) -> dict[object, int]:
+    """The number of rows to erase in each partition, or under None if the table is not divided."""
+    partition = table.partitioning.column if warehouse.is_divided(table) else F.lit(None)
+    erased = _flag_erased(warehouse.scan(table), remaining).where("is_erased")
+    return dict(erased.groupBy(partition).count().collect())
 
-        erased = concurrently(warehouse.spark, erased_by_part, tables)
-        rewritten = {
-            table: flagged(table).where(F.col("part").isin(*parts) & ~is_erased)
-            for table, parts in erased.items()
-            if parts
-        }
-        in_parts = {table for table in rewritten if warehouse.is_divided(table)}
-        warehouse.commit(
-            drop={table: erased[table] for table in in_parts},
-            append={table: rewritten[table] for table in in_parts},
-            replace={table: rows for table, rows in rewritten.items() if table not in in_parts},
-        )
-    rows_removed = {table: sum(parts.values()) for table, parts in erased.items()}
-    return Erasure(rows_removed, warehouse.reclaim())
+
+def _flag_erased(rows: DataFrame, remaining: DataFrame) -> DataFrame:
+    flagged = flag_present(rows, remaining, ["tenant_id"], "remains")
+    return flagged.withColumn("is_erased", F.col("tenant_id").isNotNull() & ~F.col("remains"))
 
 
 def _publish(warehouse: Warehouse, applied: requests.Applied) -> None:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import instant
+from tallyhouse.functions.dates import within
 from tallyhouse.operators.activity import daily_active_users
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import TENANT_DAY
@@ -28,10 +28,7 @@ def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFram
     Every tenant with an earlier event gets a forecast, and only earlier events shape it.
     """
     start = datetime.combine(first_day, time.min, UTC)
-    happened = F.col("event_time")
-    in_view = (happened >= instant(start - timedelta(days=HISTORY_DAYS))) & (
-        happened < instant(start + timedelta(days=days))
-    )
+    in_view = within("event_time", start - timedelta(HISTORY_DAYS), start + timedelta(days))
     daily = Scratch(events.sparkSession).keep(
         daily_active_users(events.where(in_view)).withColumn(
             "day", F.datediff("event_date", F.lit(first_day))
@@ -54,12 +51,13 @@ def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFram
     )
 
     usual_visits = F.col("share") * F.get(F.lit(platform_visits.tolist()), day % 7)
-    leaning = (F.get("visits", day % 7) + WEEKDAY_PRIOR_VISITS) / (usual_visits + WEEKDAY_PRIOR_VISITS)
+    own_visits = F.get("visits", day % 7)
+    leaning = (own_visits + WEEKDAY_PRIOR_VISITS) / (usual_visits + WEEKDAY_PRIOR_VISITS)
     expected = F.get(F.lit(_project(totals, days).tolist()), day) * F.col("share") * leaning
     # The median of a Poisson count, which has a smaller absolute error than its mean.
     median = F.floor(expected + 1 / 3).cast("double")
     return (
-        events.where(happened < instant(start))
+        events.where(within("event_time", None, start))
         .select("tenant_id")
         .distinct()
         .join(shares, "tenant_id", "left")

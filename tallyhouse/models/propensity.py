@@ -47,11 +47,12 @@ class PropensityModel:
     @classmethod
     def fit(cls, examples: DataFrame, outcome: Outcome) -> Self:
         """Learn ``outcome`` from rows of :func:`user_snapshots`."""
-        positives, negatives = examples.agg(F.count_if(outcome), F.count_if(~F.col(outcome))).first()
+        label = F.col(outcome)
+        positives, negatives = examples.agg(F.count_if(label), F.count_if(~label)).first()
         if min(positives, negatives) < MIN_EXAMPLES:
             return cls({_INTERCEPT: math.log((positives + 1) / (negatives + 1))})
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-            examples.withColumn("label", F.col(outcome).cast("double"))
+            examples.withColumn("label", label.cast("double"))
         )
         # With few features, reweighted least squares needs a handful of passes, not a hundred.
         fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-4).fit(vectors)

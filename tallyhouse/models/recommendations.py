@@ -6,10 +6,11 @@ tenant's. No pairs of products or shoppers are formed, so the work is linear in
 Nothing is learned across tenants.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.funnels import PRODUCT_CHOICE, product_choices
+from tallyhouse.operators.joins import HotKeys
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import USER_KEY
 
@@ -25,44 +26,27 @@ def recommend_products(events: DataFrame, k: int = 5, refinements: int = 1) -> D
     """
     scratch = Scratch(events.sparkSession)
     choices = scratch.keep(product_choices(events).select(*PRODUCT_CHOICE).distinct())
-    products = scratch.keep(choices.groupBy(*_PRODUCT).agg(F.count("*").alias("shoppers")))
+    hits = HotKeys.find(choices, _PRODUCT)
+    products = choices.groupBy(*_PRODUCT).agg(F.count("*").alias("shoppers"))
 
     # To begin with, a shopper's taste is named after the most popular product they chose.
     shoppers = scratch.keep(
-        choices.join(products, _PRODUCT)
-        .groupBy(*USER_KEY)
+        hits.join(choices, products, "inner", spread_by="user_id")
+        .groupBy("user_id", "tenant_id")
         .agg(_strongest("product_id", "shoppers"), F.count("*").alias("chosen"))
     )
     for _ in range(refinements):
-        shoppers = scratch.keep(_revote(choices, _affinities(choices, shoppers)))
+        votes = _votes(_affinities(choices, shoppers))
+        shoppers = scratch.keep(_elect(hits.join(choices, votes, "inner", spread_by="user_id")))
 
-    # Each product is listed under the tastes it belongs to, and once more under no taste.
-    listed = _affinities(choices, shoppers).join(products, _PRODUCT)
-    by_merit = [F.desc_nulls_last("affinity"), F.desc("shoppers"), "product_id"]
+    # Each product is on the chart of every taste it belongs to, and on its tenant's, with no taste.
     charts = scratch.keep(
-        listed.unionByName(products, allowMissingColumns=True)
-        .withColumn("place", F.row_number().over(Window.partitionBy("tenant_id", "taste").orderBy(*by_merit)))
-        .withColumn("chart", F.struct("taste"))
-    )
-    # At most `chosen` entries of a chart are a shopper's own, so that many more always suffice.
-    own_charts = F.array(F.struct("taste"), F.struct(F.lit(None).cast("string").alias("taste")))
-    return (
-        shoppers.withColumn("chart", F.explode(own_charts))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("chosen").cast("int") + k)))
-        .join(charts, ["place", "tenant_id", "chart"])
-        .select(*PRODUCT_CHOICE, "affinity", "shoppers")
-        .unionByName(choices.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*PRODUCT_CHOICE)
-        .agg(*(F.max(name).alias(name) for name in ("affinity", "shoppers", "is_own")))
-        .where(F.col("is_own").isNull())
-        .withColumn("rnk", F.row_number().over(Window.partitionBy("user_id", "tenant_id").orderBy(*by_merit)))
-        .where(F.col("rnk") <= k)
-        .select(*USER_KEY, "rnk", "product_id")
+        _affinities(choices, shoppers)
+        .join(products, _PRODUCT)
+        .unionByName(products, allowMissingColumns=True)
+        .withColumns({"chart": F.struct("taste"), "place": _place_within("tenant_id", "taste")})
     )
-
-
-def _strongest(label: str, strength: str):
-    return F.max(F.struct(strength, label))[label].alias("taste")
+    return _best_unchosen(shoppers, charts, choices, k)
 
 
 def _affinities(choices: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -77,14 +61,45 @@ def _affinities(choices: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
-def _revote(choices: DataFrame, affinities: DataFrame) -> DataFrame:
-    """Give each shopper the taste their products vote for, each as firmly as it belongs to it."""
-    firmness = (F.max("affinity") / F.sum("affinity")).cast("decimal(7,6)")
-    votes = affinities.groupBy(*_PRODUCT).agg(_strongest("taste", "affinity"), firmness.alias("vote"))
+def _votes(affinities: DataFrame) -> DataFrame:
+    """The taste each product votes for, with a ``vote`` as firm as it belongs to that taste."""
+    firmness = (F.max("affinity") / F.sum("affinity")).cast("decimal(7,6)").alias("vote")
+    return affinities.groupBy(*_PRODUCT).agg(_strongest("taste", "affinity"), firmness)
+
+
+def _elect(voting_choices: DataFrame) -> DataFrame:
+    """Give each shopper the taste that their products vote for most."""
     return (
-        choices.join(votes, _PRODUCT)
-        .groupBy(*USER_KEY, "taste")
+        voting_choices.groupBy(*USER_KEY, "taste")
         .agg(F.sum("vote").alias("votes"), F.count("*").alias("chosen"))
-        .groupBy(*USER_KEY)
+        .groupBy("user_id", "tenant_id")
         .agg(_strongest("taste", "votes"), F.sum("chosen").alias("chosen"))
     )
+
+
+def _best_unchosen(shoppers: DataFrame, charts: DataFrame, choices: DataFrame, k: int) -> DataFrame:
+    """At most ``chosen`` entries of a chart are a shopper's own, so ``k`` more always suffice."""
+    own_charts = F.array(F.struct("taste"), F.struct(F.lit(None).cast("string").alias("taste")))
+    return (
+        shoppers.withColumn("chart", F.explode(own_charts))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("chosen").cast("int") + k)))
+        # Spark misjudges the size of exploded rows; the left side of this join is never broadcast.
+        .join(charts, ["place", "tenant_id", "chart"], "left")
+        .select(*PRODUCT_CHOICE, "affinity", "shoppers")
+        .unionByName(choices.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*PRODUCT_CHOICE)
+        .agg(*(F.max(name).alias(name) for name in ("affinity", "shoppers", "is_own")))
+        .where(F.col("is_own").isNull() & F.col("shoppers").isNotNull())
+        .withColumn("rnk", _place_within("user_id", "tenant_id"))
+        .where(F.col("rnk") <= k)
+        .select(*USER_KEY, "rnk", "product_id")
+    )
+
+
+def _strongest(label: str, strength: str) -> Column:
+    return F.max(F.struct(strength, label))[label].alias("taste")
+
+
+def _place_within(*group: str) -> Column:
+    by_merit = [F.desc_nulls_last("affinity"), F.desc("shoppers"), "product_id"]
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*by_merit))

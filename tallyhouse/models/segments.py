@@ -43,17 +43,18 @@ def segment_users(events: DataFrame, warehouse: Warehouse, segments: int = 5) ->
     # Most users share their measures with many others, so each distinct point stands for all.
     points = scratch.keep(users.groupBy(*MEASURES).count().orderBy(*MEASURES))
     segmented = users.withColumn("segment", _nearest(_fit_centers(points, segments)))
-    centers = segmented.groupBy("segment").agg(
-        F.count("*").alias("users"), *(F.avg(F.log1p(name)).alias(f"log_{name}") for name in MEASURES)
-    )
+    means = [F.avg(F.log1p(name)).alias(f"log_{name}") for name in MEASURES]
+    centers = segmented.groupBy("segment").agg(F.count("*").alias("users"), *means)
     warehouse.commit(replace={SEGMENT_CENTERS: centers})
     return segmented
 
 
 def _fit_centers(points: DataFrame, segments: int) -> list[list[float]]:
-    if points.isEmpty():
-        return [[0.0] * len(MEASURES)]
-    vectors = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
+    position = F.array(*map(F.log1p, MEASURES))
+    few = sorted(point for (point,) in points.select(position).take(segments + 1))
+    if len(few) <= segments:
+        return few or [[0.0] * len(MEASURES)]
+    vectors = points.withColumn("features", array_to_vector(position))
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(vectors)

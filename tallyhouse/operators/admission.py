@@ -1,12 +1,13 @@
 """Which incoming events get in: batch by batch, envelope by envelope, or call by call.
 
-The rows given to these functions have been validated, so each has its ``reject_reason``.
+Each function takes validated rows, which have a ``reject_reason``, and adds a ``verdict``. It is
+``accepted`` for the rows that win their event id.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import Settlement, settle_claims
+from tallyhouse.operators.dedup import settle_claims
 from tallyhouse.operators.joins import HotKeys, absent_from, flag_present, stored_keys
 from tallyhouse.operators.validation import any_null
 from tallyhouse.sources.scratch import Scratch
@@ -14,32 +15,35 @@ from tallyhouse.sources.scratch import Scratch
 
 def admit_whole_batches(
     envelopes: DataFrame, log: DataFrame, scratch: Scratch, forgotten_at: Column | None = None
-) -> Settlement:
-    """Apply batches in the order of their ``turn`` column, each all or nothing.
+) -> DataFrame:
+    """Apply batches in the order of their ``turn``: ``accepted``, ``skipped`` or ``failed``.
 
-    An envelope without a readable event and tenant id fails its batch. Logged ids are skipped
-    unchecked. Of every other id the envelope with the earliest time is checked, and fails the
-    batch if it is invalid. The accepted rows are whole envelopes.
+    An envelope without a readable event and tenant id fails its whole batch. Logged ids are
+    skipped unchecked. Of every other id the envelope with the earliest time is checked, and
+    fails the batch if it is invalid.
     """
     earliest_first = Window.partitionBy("event_id", "turn").orderBy(
         F.asc_nulls_last("event_time"), "envelope_index"
     )
+    position = ["received_at", "turn", "envelope_index"]
     unreadable = envelopes.where(_is_anonymous()).select("turn")
     claims = (
         envelopes.join(unreadable, "turn", "left_anti")
         .withColumn("copy", F.row_number().over(earliest_first))
         .where(F.col("copy") == 1)
-        .select("turn", "envelope_index", "received_at", "event_id", _is_valid().alias("is_valid"))
-    )
-    won, failed_turns = settle_claims(claims, log, scratch, forgotten_at)
-    return Settlement(
-        accepted=envelopes.join(won, ["received_at", "turn", "envelope_index"], "left_semi"),
-        failed_turns=failed_turns.unionByName(unreadable).distinct(),
+        .select(*position, "event_id", _is_valid().alias("is_valid"))
     )
+    accepted, failed_turns = settle_claims(claims, log, scratch, forgotten_at)
+    failed_turns = failed_turns.unionByName(unreadable).distinct()
+
+    flagged = flag_present(envelopes, accepted, position, "is_accepted")
+    flagged = flag_present(flagged, failed_turns, ["turn"], "has_failed")
+    verdict = F.when(F.col("has_failed"), "failed").when(F.col("is_accepted"), "accepted")
+    return flagged.select(*envelopes.columns, verdict.otherwise("skipped").alias("verdict"))
 
 
 def admit_each_envelope(envelopes: DataFrame, log: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to envelopes applied singly: ``accepted``, ``skipped`` or ``rejected``.
+    """Apply envelopes singly: ``accepted``, ``skipped`` or ``rejected``.
 
     An id goes to its first valid envelope. Invalid ones before that are rejected, and everything
     after it, like everything for a logged id, is skipped unchecked.
@@ -69,13 +73,13 @@ def admit_each_envelope(envelopes: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def admit_calls(calls: DataFrame, log: DataFrame) -> DataFrame:
-    """The first valid call for each event id that is not logged."""
+    """Only the ``accepted`` calls: the first valid one for each event id that is not logged."""
     details = [column for column in calls.columns if column != "event_id"]
     first = (
         calls.where(_is_valid())
         .groupBy("event_id")
         .agg(F.min_by(F.struct(*details), F.struct("received_at", "call_id")).alias("call"))
-        .select("event_id", "call.*")
+        .select("event_id", "call.*", F.lit("accepted").alias("verdict"))
     )
     return absent_from(first, log, ["event_id"])
 

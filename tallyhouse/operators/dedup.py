@@ -66,12 +66,15 @@ def settle_claims(
     claims = scratch.keep(claims)
     hot_ids = HotKeys.find(claims, ["event_id"])
     holders = log.join(claims.select("event_id").distinct(), "event_id", "left_semi")
+    waiting, invalid = _census(claims)
     passes = []
-    while not (passes and claims.isEmpty()):
-        judged = scratch.keep(_judge(_not_held(claims, holders, forgotten_at), hot_ids))
+    while waiting or not passes:
+        claims = _not_held(claims, holders, forgotten_at)
+        judged = scratch.keep(_judge(claims, hot_ids, can_fail=invalid > 0))
         passes.append(judged)
         claims = judged.where(verdict.isNull()).drop("verdict")
         holders = judged.where(verdict == "accepted")
+        waiting, invalid = _census(claims)
     judged = union_all(passes)
     return Settlement(
         accepted=judged.where(verdict == "accepted").drop("verdict"),
@@ -79,15 +82,21 @@ def settle_claims(
     )
 
 
-def _judge(claims: DataFrame, hot_ids: HotKeys) -> DataFrame:
+def _census(claims: DataFrame) -> tuple[int, int]:
+    """The number of claims, and of invalid ones."""
+    return claims.agg(F.count("*"), F.count_if(~F.col("is_valid"))).first()
+
+
+def _judge(claims: DataFrame, hot_ids: HotKeys, can_fail: bool) -> DataFrame:
     """Add the ``verdict`` of the claims that wait for no other; it stays null for the rest."""
-    turn, is_valid = F.col("turn"), F.col("is_valid")
-    first_valid = F.col("first_valid")
-    is_hopeless = first_valid.isNull() | (turn < first_valid)
-    whole_turn = Window.partitionBy("received_at", turn)
-    verdict = F.when(F.bool_or(is_hopeless).over(whole_turn), "failed").when(
-        F.bool_and(is_valid).over(whole_turn) & (turn == first_valid), "accepted"
-    )
+    turn, is_valid, first_valid = F.col("turn"), F.col("is_valid"), F.col("first_valid")
+    verdict = F.when(turn == first_valid, "accepted")
+    if can_fail:
+        is_hopeless = first_valid.isNull() | (turn < first_valid)
+        whole_turn = Window.partitionBy("received_at", turn)
+        verdict = F.when(F.bool_or(is_hopeless).over(whole_turn), "failed").when(
+            F.bool_and(is_valid).over(whole_turn), verdict
+        )
     ranked = hot_ids.with_aggregate(claims, "first_valid", F.min(F.when(is_valid, turn)))
     return ranked.select(*claims.columns, verdict.alias("verdict"))
 

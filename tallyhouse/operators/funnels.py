@@ -35,7 +35,8 @@ def furthest_stage(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Da
     """
     took = [F.bool_or(F.col("event_name") == step) for step in steps]
     stage = reduce(add, (took_all.cast("int") for took_all in accumulate(took, and_)))
-    return events.where(F.col("event_name").isin(*steps)).groupBy(*USER_KEY).agg(stage.alias("stage"))
+    taken = events.where(F.col("event_name").isin(*steps))
+    return taken.groupBy(*USER_KEY).agg(stage.alias("stage"))
 
 
 def funnel(events: DataFrame, tenants: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:

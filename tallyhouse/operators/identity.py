@@ -54,7 +54,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.keep(_both_ways(edges))
     while not edges.isEmpty():
         contender = F.explode(F.array("node", "neighbor")).alias("contender")
-        lowest = F.min_by("contender", F.xxhash64("contender", F.lit(len(renamings))))
+        shuffled = F.xxhash64("contender", F.lit(len(renamings)))
+        # The first pass goes by name, so that a star around its least node collapses at once.
+        lowest = F.min_by("contender", shuffled) if renamings else F.min("contender")
         names = scratch.keep(
             edges.select("node", contender).groupBy("node").agg(lowest.alias("component"))
         )

@@ -123,20 +123,19 @@ def _solve_in_tasks(counts: DataFrame, goal: str) -> DataFrame:
 
 def _solve_by_joins(counts: DataFrame, goal: str, scratch: Scratch) -> DataFrame:
     """Add up the chances of arriving in 1, 2, 3... moves until a further move adds nothing."""
+    # A name that follows itself only delays the walk, so such steps are left out of its shares.
+    is_repeat = F.col("previous").eqNullSafe(F.col("event_name"))
     totals = counts.groupBy(*_NAME).agg(
         F.sum("steps").alias("event_count"),
-        # A name that repeats only delays the walk, so such steps are left out of its shares.
-        F.sum(F.when(~F.col("previous").eqNullSafe(F.col("event_name")), F.col("steps"))).alias(
-            "departures"
-        ),
+        F.sum(F.when(~is_repeat, F.col("steps"))).alias("departures"),
     )
     moves = scratch.keep(
-        counts.where((F.col("previous") != goal) & (F.col("previous") != F.col("event_name")))
+        counts.where((F.col("previous") != goal) & ~is_repeat)
         .join(totals.withColumnRenamed("event_name", "previous"), ["tenant_id", "previous"])
         .select(*_NAME, "previous", (F.col("steps") / F.col("departures")).alias("share"))
     )
     arrived = (F.col("event_name") == goal).cast("double")
-    state = totals.select(*_NAME, "event_count", arrived.alias("probability"), arrived.alias("gain"))
+    state = totals.drop("departures").withColumns({"probability": arrived, "gain": arrived})
     while not state.where(F.col("gain") > _TOLERANCE).isEmpty():
         gains = (
             moves.join(state.where(F.col("gain") > 0), _NAME)

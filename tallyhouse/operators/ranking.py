@@ -30,8 +30,8 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     tallies = rows.where(F.col(value).isNotNull()).groupBy(*key, band, value).count()
 
     def holding_the_middle(steps: DataFrame, size: str) -> DataFrame:
-        before = F.col("through") - F.col(size)
-        return steps.where((F.col("through") * 2 >= F.col("total")) & (before * 2 <= F.col("total")))
+        through, total = F.col("through"), F.col("total")
+        return steps.where((through * 2 >= total) & ((through - F.col(size)) * 2 <= total))
 
     group = Window.partitionBy(*key)
     bands = (

@@ -52,10 +52,10 @@ def ingest_lag(events: DataFrame) -> DataFrame:
 def heavy_users(events: DataFrame, one_in: int = 100) -> DataFrame:
     """The users who send at least one in ``one_in`` of their tenant's events.
 
-    A frequent-items sketch never underestimates a user it reports, so no heavy user is missed.
-    It overestimates by under a twentieth of the threshold.
+    The counts come from a frequent-items sketch and are off by under 4% of that threshold. Users
+    are reported from 96% of it, so no heavy user is missed.
     """
-    # Room for every user whose estimate can reach the threshold.
+    # Room for every user whose estimate can get that far.
     reported = ceil(1.25 * one_in)
     frequent = F.call_function("approx_top_k", "user_id", F.lit(reported), F.lit(100 * one_in))
     return (
@@ -64,5 +64,5 @@ def heavy_users(events: DataFrame, one_in: int = 100) -> DataFrame:
         .select(
             "tenant_id", F.inline("frequent").alias("user_id", "estimated_events"), "tenant_events"
         )
-        .where(F.col("estimated_events") * one_in >= F.col("tenant_events"))
+        .where(F.col("estimated_events") * one_in >= 0.96 * F.col("tenant_events"))
     )

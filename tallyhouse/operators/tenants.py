@@ -1,7 +1,8 @@
 """Applying requests to add, change and delete tenants.
 
 Requests take their turn by ``(requested_at, change_id)``. A tenant holds its id and slug from the
-turn ``since`` until the turn ``until``, which is null while it lives.
+turn ``since`` until the turn ``until``, which is null while it lives. Tenants and their requests
+come from administrators and do not grow with traffic, so windows over them need no splitting.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.defaults import apply_defaults
-from tallyhouse.operators.joins import flag_present
 from tallyhouse.operators.validation import any_null
 from tallyhouse.policy import PLAN_TYPES
 from tallyhouse.sources.frames import union_all
@@ -20,6 +20,10 @@ from tallyhouse.sources.tables import TENANT_CHANGES, TENANTS
 _UNIQUE = ("tenant_id", "slug")
 _EDITABLE = ("name", "plan_type", "is_active")
 
+# The verdicts on an insert request that are no refusal.
+_ADMITTED = "admitted"
+_GRANTED_EARLIER = "granted by an earlier run"
+
 
 class Applied(NamedTuple):
     """The tenants after some requests, and the requests refused, with their ``reject_reason``."""
@@ -85,6 +89,17 @@ def holds_at(time: Column) -> Column:
     return _is_within(time, F.col("valid_from"), F.col("valid_to"))
 
 
+def with_call_counts(states: DataFrame, calls: DataFrame) -> DataFrame:
+    """The rows of :func:`tenant_history` with ``call_count``: the calls that arrived meanwhile."""
+    arrivals = calls.select("call_id", "tenant_id", "received_at").distinct()
+    met = arrivals.join(states, "tenant_id").where(holds_at(F.col("received_at")))
+    return (
+        states.unionByName(met, allowMissingColumns=True)
+        .groupBy(*states.columns)
+        .agg(F.count("call_id").alias("call_count"))
+    )
+
+
 def _is_within(point: Column, start: Column, end: Column) -> Column:
     return (start.isNull() | (start <= point)) & (end.isNull() | (point < end))
 
@@ -98,86 +113,94 @@ def _has_unknown_plan() -> Column:
     return F.col("plan_type").isNotNull() & ~F.col("plan_type").isin(*PLAN_TYPES)
 
 
-def _refusal(requests: DataFrame, reason: Column) -> DataFrame:
-    return requests.select(*TENANT_CHANGES.columns, reason.alias("reject_reason"))
-
-
 def _updates(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The update requests that may be applied, and the refused ones."""
     requests = _requests(changes, "update")
     allowed = requests.where(~_has_unknown_plan()).select(
         "tenant_id", "turn", *_EDITABLE, F.col("requested_at").alias("updated_at")
     )
-    return allowed, _refusal(requests.where(_has_unknown_plan()), F.lit("unknown plan"))
+    refused = requests.where(_has_unknown_plan()).select(
+        *TENANT_CHANGES.columns, F.lit("unknown plan").alias("reject_reason")
+    )
+    return allowed, refused
 
 
 def _lives(tenants: DataFrame, changes: DataFrame, deletions: DataFrame | None) -> Applied:
     """The stored and the admitted tenants, each with its ``since`` and ``until``."""
-    requests = _requests(changes, "insert")
     flaw = F.when(any_null("name", "slug"), "missing name or slug").when(
         _has_unknown_plan(), "unknown plan"
     )
-    well_formed = requests.where(flaw.isNull()).drop("updated_at")
-    completed = apply_defaults(well_formed, TENANTS, F.col("requested_at"), ["turn", "slug"])
-    candidates = completed.select(*TENANTS.columns, F.col("turn").alias("since"))
+    requests = _requests(changes, "insert").select(
+        *_UNIQUE,
+        *_EDITABLE,
+        F.col("turn").alias("since"),
+        F.struct(*TENANT_CHANGES.columns).alias("request"),
+        flaw.alias("verdict"),
+    )
+    candidates = apply_defaults(requests, TENANTS, F.col("since.requested_at"), ["since", "slug"])
     # A turn of nulls sorts before every real one.
     before_all = F.struct(
         F.lit(None).cast("timestamp").alias("requested_at"),
         F.lit(None).cast("bigint").alias("change_id"),
     )
-    stored = tenants.withColumn("since", before_all)
-    lives = _admit(_with_until(candidates, deletions), _with_until(stored, deletions))
-
-    # A request that an earlier run already granted is not refused for clashing with itself.
-    is_free = F.col("is_free")
-    outbid = candidates.join(lives, "since", "left_anti").join(
-        tenants, [*_UNIQUE, "created_at"], "left_anti"
-    )
-    clashes = flag_present(outbid, _unclaimed(candidates, lives, "tenant_id"), ["since"], "is_free")
-    refused = _refusal(requests.where(flaw.isNotNull()), flaw).unionByName(
-        _refusal(
-            requests.join(clashes.select(F.col("since").alias("turn"), is_free), "turn"),
-            F.when(is_free, "slug taken").otherwise("tenant_id taken"),
-        )
+    stored = _with_until(tenants.withColumn("since", before_all), deletions)
+    judged = _judge_inserts(_with_until(candidates, deletions), stored)
+
+    verdict = F.col("verdict")
+    refused = judged.where(~verdict.isin(_ADMITTED, _GRANTED_EARLIER))
+    return Applied(
+        stored.unionByName(judged.where(verdict == _ADMITTED).select(*stored.columns)),
+        refused.select("request.*", verdict.alias("reject_reason")),
     )
-    return Applied(lives, refused)
 
 
 def _with_until(lives: DataFrame, deletions: DataFrame | None) -> DataFrame:
+    """Add the turn of each life's first deletion."""
     if deletions is None:
         return lives.withColumn("until", F.lit(None).cast(lives.schema["since"].dataType))
-    ends = (
-        lives.join(deletions.select("tenant_id", "turn"), "tenant_id")
-        .where(F.col("turn") > F.col("since"))
-        .groupBy("tenant_id", "since")
-        .agg(F.min("turn").alias("until"))
+    ends = deletions.select("tenant_id", F.col("turn").alias("since"), F.col("turn").alias("end"))
+    later_turns = Window.partitionBy("tenant_id").orderBy(F.desc("since"))
+    return (
+        lives.unionByName(ends, allowMissingColumns=True)
+        .withColumn("until", F.min("end").over(later_turns))
+        .where(F.col("end").isNull())
+        .drop("end")
     )
-    return lives.join(ends, ["tenant_id", "since"], "left")
 
 
-def _admit(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """``stored`` plus the candidates whose id and slug are both free at their turn.
+def _judge_inserts(candidates: DataFrame, holders: DataFrame) -> DataFrame:
+    """``candidates`` with a ``verdict`` each: admitted if id and slug are free at their turn.
 
     A candidate that is first in line for both gets in. That knocks out its rivals, which may put
     others first in line, and so on until nobody is waiting.
     """
-    scratch = Scratch(stored.sparkSession)
-    admitted = [stored]
-    while True:
-        for column in _UNIQUE:
-            candidates = _unclaimed(candidates, admitted[-1], column)
-        candidates = scratch.keep(candidates)
-        if candidates.isEmpty():
-            return union_all(admitted)
-        winners = candidates
+    scratch = Scratch(holders.sparkSession)
+    verdict, since = F.col("verdict"), F.col("since")
+    first_for_id, first_for_slug = (
+        F.min(F.when(verdict.isNull(), since)).over(Window.partitionBy(column)) == since
+        for column in _UNIQUE
+    )
+    admission = F.when(first_for_id & first_for_slug, _ADMITTED).otherwise(verdict)
+    passes = []
+    while not (passes and candidates.isEmpty()):
         for column in _UNIQUE:
-            first_in_line = candidates.groupBy(column).agg(F.min("since").alias("since"))
-            winners = winners.join(first_in_line, [column, "since"], "left_semi")
-        admitted.append(winners)
+            candidates = _refuse_if_taken(candidates, holders, column)
+        judged = scratch.keep(candidates.withColumn("verdict", admission))
+        passes.append(judged.where(verdict.isNotNull()))
+        holders, candidates = judged.where(verdict == _ADMITTED), judged.where(verdict.isNull())
+    return union_all(passes)
 
 
-def _unclaimed(candidates: DataFrame, holders: DataFrame, column: str) -> DataFrame:
-    held = holders.select(F.struct(column, "since", "until").alias("holder"))
+def _refuse_if_taken(candidates: DataFrame, holders: DataFrame, column: str) -> DataFrame:
+    registration = F.struct(*_UNIQUE, "created_at")
+    held = holders.select(registration.alias("holder"), F.struct("since", "until").alias("term"))
     is_taken = (F.col(column) == F.col(f"holder.{column}")) & _is_within(
-        F.col("since"), F.col("holder.since"), F.col("holder.until")
+        F.col("since"), F.col("term.since"), F.col("term.until")
+    )
+    is_own = (F.col("holder") == registration) & F.col("term.since.change_id").isNull()
+    clash = F.when(is_own, _GRANTED_EARLIER).when(F.col("holder").isNotNull(), f"{column} taken")
+    return (
+        candidates.join(held, is_taken, "left")
+        .withColumn("verdict", F.coalesce("verdict", clash))
+        .select(*candidates.columns)
     )
-    return candidates.join(held, is_taken, "left_anti")

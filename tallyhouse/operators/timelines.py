@@ -83,7 +83,8 @@ def asof_join(
     order = ["position", "row_hash"]
 
     def best_earlier_offer(pieces: DataFrame) -> DataFrame:
-        before = Window.partitionBy(*key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*key).orderBy("piece")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
         best = pieces.groupBy(*key, "piece").agg(F.min("offer").alias("offer"))
         return best.withColumn("offer", F.min("offer").over(before))
 

@@ -1,11 +1,11 @@
 """What the events are made of: names, properties, segments and daily volume."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import event_date, instant, month_start
+from tallyhouse.functions.dates import TICK, event_date, month_start, within
 from tallyhouse.functions.json_text import json_type, member, members, string_value
 from tallyhouse.functions.payloads import is_purchase, string_property
 from tallyhouse.functions.ratios import percentage
@@ -37,12 +37,8 @@ def events_between(events: DataFrame, start: datetime, end: datetime) -> DataFra
 
     ``events`` must carry ``event_month``: Spark skips folders only for a filter on that column.
     """
-    last_month = month_start(end - timedelta(microseconds=1))
-    return events.where(
-        F.col("event_month").between(month_start(start), last_month)
-        & (F.col("event_time") >= instant(start))
-        & (F.col("event_time") < instant(end))
-    )
+    in_months = F.col("event_month").between(month_start(start), month_start(end - TICK))
+    return events.where(in_months & within("event_time", start, end))
 
 
 def property_key_profile(events: DataFrame) -> DataFrame:

@@ -96,5 +96,8 @@ def tenant_overview(
         total_or_zero("revenue").alias("recent_revenue"),
         F.max("last_event_time").alias("last_event_time"),
     )
-    named = tenants.select("tenant_id", F.col("name").alias("tenant_name"), "plan_type", "is_active")
-    return named.join(per_tenant, "tenant_id", "left").fillna(0)
+    return (
+        tenants.select("tenant_id", F.col("name").alias("tenant_name"), "plan_type", "is_active")
+        .join(per_tenant, "tenant_id", "left")
+        .fillna(0)
+    )

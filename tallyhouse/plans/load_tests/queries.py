@@ -22,7 +22,7 @@ def generate_users(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 
 def generate_events(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """As many invented events, of the invented users, as each tenant with profiles has real ones."""
+    """As many invented events as each tenant with profiles has real ones."""
     users = Scratch(spark).keep(generate_users(spark, folder, as_of).select(*USERS.key))
     sizes = _rows_per_tenant(open_tables(spark, folder).read(EVENTS), "event_count")
     return synthetic.generate_events(users, sizes, as_of)

@@ -1,6 +1,7 @@
 """Named queries that replay a stored table through a stream and return its final result."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +36,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     warehouse = working_copy(tables, [TENANTS, USERS, EVENTS, DEDUP_LOG])
     before = warehouse.version
-    replay(tables.read(CALLS), _ARRIVAL[CALLS], lambda calls: intake.stream_ingest(calls, warehouse))
+    replay(tables.read(CALLS), _ARRIVAL[CALLS], partial(intake.stream_ingest, warehouse=warehouse))
     return warehouse.read_added(EVENTS, before)
 
 
@@ -102,5 +103,5 @@ def _run(
     warehouse = working_copy(tables, lookups)
     arrival = _ARRIVAL[source]
     rows = tables.read(source).select(*dict.fromkeys([*columns, arrival]))
-    replay(rows, arrival, lambda arriving: stream(arriving, warehouse))
+    replay(rows, arrival, partial(stream, warehouse=warehouse))
     return warehouse

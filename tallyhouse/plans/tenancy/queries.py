@@ -13,7 +13,15 @@ from tallyhouse.plans import AS_OF, TENANT_ID
 from tallyhouse.sources.dataset import open_tables, working_copy
 from tallyhouse.sources.frames import union_all
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import CALLS, CORE_TABLES, EVENTS, TENANT_CHANGES, TENANTS, USERS
+from tallyhouse.sources.tables import (
+    CALLS,
+    CORE_TABLES,
+    EVENTS,
+    TENANT_CHANGES,
+    TENANTS,
+    USERS,
+    Table,
+)
 
 
 def register_tenants(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,27 +43,31 @@ def update_tenants(spark: SparkSession, folder: str) -> DataFrame:
 def delete_tenants(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every tenant after the pending deletions: its row, profiles and events."""
     tables = open_tables(spark, folder)
-    measured = {TENANTS: "tenant_rows", USERS: "user_count", EVENTS: "event_count"}
-    warehouse = working_copy(tables, measured)
-    before = [warehouse.read(table).select("tenant_id", F.lit(None).alias("kind")) for table in (TENANTS, USERS)]
+    warehouse = working_copy(tables, [TENANTS, USERS, EVENTS])
+
+    def ids_in(table: Table, label: str) -> DataFrame:
+        return warehouse.read(table).select("tenant_id", F.lit(label).alias("label"))
+
+    before = [ids_in(TENANTS, "before"), ids_in(USERS, "before")]
     jobs.delete_tenants(warehouse, tables.read(TENANT_CHANGES))
-    after = [
-        warehouse.read(table).select("tenant_id", F.lit(kind).alias("kind"))
-        for table, kind in measured.items()
-    ]
+    after = [ids_in(TENANTS, "tenant"), ids_in(USERS, "user"), ids_in(EVENTS, "event")]
+    label = F.col("label")
     return (
         union_all(before + after)
         .groupBy("tenant_id")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in measured.values()))
-        .withColumn("tenant_exists", F.col("tenant_rows") > 0)
-        .select("tenant_id", "tenant_exists", "user_count", "event_count")
+        .agg(
+            F.bool_or(label == "tenant").alias("tenant_exists"),
+            F.count_if(label == "user").alias("user_count"),
+            F.count_if(label == "event").alias("event_count"),
+        )
     )
 
 
 def tenant_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every state each tenant passes through when all pending requests apply in order."""
+    """Every state the pending requests take each tenant through, with the calls sent during it."""
     tables = open_tables(spark, folder)
-    return tenants.tenant_history(tables.read(TENANTS), tables.read(TENANT_CHANGES)).tenants
+    states, _ = tenants.tenant_history(tables.read(TENANTS), tables.read(TENANT_CHANGES))
+    return tenants.with_call_counts(Scratch(spark).keep(states), tables.read(CALLS))
 
 
 def erase_tenant_data(spark: SparkSession, folder: str) -> DataFrame:

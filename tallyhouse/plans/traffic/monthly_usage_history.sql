@@ -7,7 +7,8 @@ WITH history AS (
 SELECT tenant_id, CAST(date_trunc('month', event_time AT TIME ZONE 'UTC') AS DATE) AS event_month,
     count(*) AS event_count, count(DISTINCT user_id) AS active_users,
     count(*) FILTER (event_name = 'purchase') AS purchases,
-    coalesce(sum(if(event_name = 'purchase', CAST(properties ->> 'amount' AS DECIMAL(38, 6)), 0)), 0)
-        AS revenue
+    coalesce(
+        sum(if(event_name = 'purchase', CAST(properties ->> 'amount' AS DECIMAL(38, 6)), 0)), 0
+    ) AS revenue
 FROM history
 GROUP BY ALL

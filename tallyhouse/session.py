@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 # Results depend on these, so they are set on every session the library is given.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +42,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            CLEAN_CHECKPOINTS: "true",
             **(settings or {}),
         }
     )
@@ -55,6 +58,11 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use those of ``settings`` that the session's owner has not set."""

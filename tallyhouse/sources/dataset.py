@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import configure
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.parquet import read_plain
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import EVENTS, Table
-from tallyhouse.sources.warehouse import Warehouse, scan_parquet
+from tallyhouse.sources.warehouse import Warehouse
 
 
 class Dataset:
@@ -15,11 +17,11 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
-        self.location = str(location).rstrip("/")
+        self.root = Folder(spark, location)
 
     def locations(self, table: Table) -> list[str]:
         """The Parquet paths that make up ``table``."""
-        return [f"{self.location}/{table.name}.parquet"]
+        return [self.root / f"{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table``, read with its declared schema."""
@@ -27,7 +29,7 @@ class Dataset:
 
     def scan(self, table: Table) -> DataFrame:
         """The rows of ``table`` with its partition column."""
-        return scan_parquet(self.spark, table, self.locations(table))
+        return read_plain(self.spark, table, self.locations(table))
 
 
 class Filtered:

@@ -42,14 +42,20 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all, and never replaces one."""
-        draft = self._path(f"{name}.{uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._file_system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, self._path(name)):
-            raise WriteConflictError(f"{self / name} was written by another job")
+        self.move(draft, name)
+
+    def move(self, source: str, target: str) -> None:
+        """Give something just written its final name, which must be free."""
+        path = self._path(target)
+        self._file_system.mkdirs(path.getParent())
+        if self._file_system.exists(path) or not self._file_system.rename(self._path(source), path):
+            raise WriteConflictError(f"{self / target} was written by another job")
 
     def remove(self, name: str) -> None:
         """Remove a subfolder. Callers pass only folders they named and wrote in this run."""

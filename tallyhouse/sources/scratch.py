@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import atexit
 import tempfile
 from typing import Self
 from uuid import uuid4
@@ -7,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.session import CLEAN_CHECKPOINTS, is_local
 from tallyhouse.sources.files import Folder
 
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise TallyhouseError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -26,19 +28,23 @@ class Scratch:
     """A new, uniquely named subfolder of the shared folder.
 
     Used in a ``with`` block, it is removed at the end. Otherwise it stays, so that DataFrames
-    handed back to the caller remain readable.
+    handed back to the caller remain readable: until the program ends if the session has Spark's
+    ``cleanCheckpoints`` setting on, and for good if not.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._parent = Folder(spark, shared_folder(spark))
         self._name = f"tallyhouse-{uuid4().hex}"
+        if spark.conf.get(CLEAN_CHECKPOINTS, "false") == "true":
+            atexit.register(self._remove)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._parent.remove(self._name)
+        atexit.unregister(self._remove)
+        self._remove()
 
     def new_path(self, label: str) -> str:
         """A path inside this folder that nothing uses yet."""
@@ -53,3 +59,6 @@ class Scratch:
         path = self.new_path("rows")
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _remove(self) -> None:
+        self._parent.remove(self._name)

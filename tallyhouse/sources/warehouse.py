@@ -12,8 +12,9 @@ A job that stops before that file appears has changed nothing.
 """
 
 import json
+import logging
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from uuid import uuid4
@@ -24,31 +25,30 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import MissingTableError, WriteConflictError
 from tallyhouse.session import concurrently, configure
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.frames import small_frame, union_all
+from tallyhouse.sources.parquet import read_divided, read_plain, write_table
 from tallyhouse.sources.tables import Table
 
-COMPRESSION = "zstd"
-
 Mark = int | str
 TableRows = Mapping[Table, DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
     """What a warehouse held after one commit.
 
-    ``folders`` are each table's own folders. ``links`` are Parquet paths elsewhere that count as
-    part of a table and are only ever read. ``marks`` record how far repeatable jobs have come.
+    A table's ``folders`` are named relative to the warehouse. A full URI among them is a link to
+    Parquet elsewhere, which is only ever read. ``marks`` record how far repeatable jobs have come.
     """
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    links: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Mark] = field(default_factory=dict)
 
-    def contents(self, table: Table) -> tuple[list[str], list[str]]:
-        """The folders and links of ``table``."""
-        return self.folders.get(table.name, []), self.links.get(table.name, [])
+    def of(self, table: Table) -> list[str]:
+        """The folders of ``table``."""
+        return self.folders.get(table.name, [])
 
 
 class Warehouse:
@@ -82,84 +82,91 @@ class Warehouse:
         """Whether ``table`` was ever written, even if with no rows."""
         return table.name in self.version.folders
 
-    def is_divided(self, table: Table) -> bool:
-        """Whether every row of ``table`` lies in the folder of its partition."""
-        return table.partitioning is not None and not self.version.contents(table)[1]
-
     def mark(self, name: str) -> Mark | None:
         """The progress last committed under ``name``."""
         return self.version.marks.get(name)
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``."""
-        return self.scan(table).select(*table.columns)
-
-    def scan(self, table: Table) -> DataFrame:
-        """The rows of ``table`` with its partition column, which filters can skip folders by."""
-        if table.derived and not self.has(table):
-            raise MissingTableError(f"{table.name} has never been built")
-        return self._scan(table, *self.version.contents(table))
+    def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of ``table``, or of only some of its ``folders``."""
+        return self.scan(table, folders).select(*table.columns)
 
     def read_added(self, table: Table, since: Version) -> DataFrame:
-        """The rows written to ``table`` after the version ``since``."""
-        added = set(self.version.contents(table)[0]) - set(since.contents(table)[0])
-        return self._scan(table, sorted(added), []).select(*table.columns)
+        """The rows of ``table`` that were written, or rewritten, after the version ``since``."""
+        return self.read(table, sorted(set(self.version.of(table)) - set(since.of(table))))
+
+    def scan(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, plus the partition column, by which filters can skip folders."""
+        if folders is None:
+            if table.derived and not self.has(table):
+                raise MissingTableError(f"{table.name} has never been built")
+            folders = self.version.of(table)
+        own = [self.root / name for name in folders if not _is_link(name)]
+        links = list(filter(_is_link, folders))
+        if not (own and table.partitioning):
+            return read_plain(self.spark, table, own + links)
+        divided = read_divided(self.spark, table, own, self.root / table.name)
+        return divided.unionByName(read_plain(self.spark, table, links)) if links else divided
 
     def locations(self, table: Table) -> list[str]:
         """The Parquet paths that make up ``table``, for readers outside this library."""
-        folders, links = self.version.contents(table)
-        return [self.root / folder for folder in folders] + links
+        return [name if _is_link(name) else self.root / name for name in self.version.of(table)]
+
+    def is_divided(self, table: Table) -> bool:
+        """Whether every row of ``table`` lies in a folder of its partition."""
+        return bool(table.partitioning) and not any(map(_is_link, self.version.of(table)))
 
     def partitions(self, table: Table) -> dict[str, list[str]]:
-        """The folders of a divided ``table`` by partition value, as text."""
-        if not self.is_divided(table):
-            raise MissingTableError(f"{table.name} is not divided into partitions here")
+        """The table's own folders by partition value as text; all under ``""`` if undivided."""
         by_value: dict[str, list[str]] = {}
-        for folder in self.version.contents(table)[0]:
-            by_value.setdefault(folder.split("/")[1].partition("=")[2], []).append(folder)
+        for name in self.version.of(table):
+            if not _is_link(name):
+                value = name.split("/")[1].partition("=")[2] if table.partitioning else ""
+                by_value.setdefault(value, []).append(name)
         return by_value
 
+    def folders_of(self, table: Table, values: Iterable[object]) -> list[str]:
+        """The folders that hold all rows of the given partitions, and no others."""
+        if not self.is_divided(table):
+            raise MissingTableError(f"{table.name} is not divided into partitions here")
+        partitions = self.partitions(table)
+        return [name for value in values for name in partitions.get(str(value), [])]
+
     def commit(
         self,
         *,
         append: TableRows | None = None,
         replace: TableRows | None = None,
-        drop: Mapping[Table, Collection[object]] | None = None,
+        drop: Mapping[Table, Collection[str]] | None = None,
         link: Mapping[Table, list[str]] | None = None,
         marks: Mapping[str, Mark] | None = None,
         check: Callable[[TableRows], object] | None = None,
     ) -> None:
         """Write several tables at once and publish all of it as one new version.
 
-        ``drop`` names partition values that leave their table before ``append`` is added.
-        ``check`` sees the written rows as read back, and can raise to keep them unpublished.
-        Another job may have committed meanwhile, as long as it changed other tables.
+        ``drop`` names folders that leave their table, and ``link`` URIs that join it. ``check``
+        sees the written rows as read back, and can raise to keep them unpublished. Another job
+        may have committed meanwhile, unless it changed something that is replaced or dropped.
         """
         replace, drop, link = replace or {}, drop or {}, link or {}
         rows = {**(append or {}), **replace}
-        changed = {table: self.version.contents(table) for table in (*rows, *drop, *link)}
-        changed.update({table: ([], link.get(table, [])) for table in (*replace, *link)})
-        for table, values in drop.items():
-            partitions = self.partitions(table)
-            staying = partitions.keys() - {str(value) for value in values}
-            changed[table] = (sorted(name for value in staying for name in partitions[value]), [])
-
-        load = f"v{self.version.number + 1}-{uuid4().hex[:8]}"
+        load = f"load=v{self.version.number + 1}-{uuid4().hex[:8]}"
         written = concurrently(self.spark, lambda each: self._write(each, rows[each], load), rows)
         if check:
-            check({table: self._scan(table, folders, []) for table, folders in written.items()})
+            check({table: self.read(table, folders) for table, folders in written.items()})
 
         newest = self._newest_version()
-        for table, (folders, links) in changed.items():
-            if newest.contents(table) != self.version.contents(table):
+        folders = dict(newest.folders)
+        for table in (*rows, *drop, *link):
+            present = newest.of(table)
+            leaving = set(self.version.of(table) if table in replace else drop.get(table, ()))
+            staying = [name for name in present if name not in leaving]
+            if not leaving.issubset(present) or (staying and table in replace):
                 raise WriteConflictError(f"{table.name} was changed by another job; run again")
-            newest.folders[table.name] = folders + written.get(table, [])
-            newest.links[table.name] = links
-        version = Version(
-            newest.number + 1, newest.folders, newest.links, {**newest.marks, **(marks or {})}
-        )
+            folders[table.name] = staying + link.get(table, []) + written.get(table, [])
+        version = Version(newest.number + 1, folders, {**newest.marks, **(marks or {})})
         self.root.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         self.version = version
+        _log.info("committed version %d of %s", version.number, self.root.location)
 
     def retired_folders(self) -> list[str]:
         """The folders on disk that the newest version does not use.
@@ -182,34 +189,20 @@ class Warehouse:
         return [self.root / name for name in retired if name not in self._written_here]
 
     def _write(self, table: Table, rows: DataFrame, load: str) -> list[str]:
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
-        if layout := table.partitioning:
-            (
-                _arranged(rows, table)
-                .withColumn("load", F.lit(load))
-                .write.partitionBy(layout.column, "load")
-                .parquet(self.root / table.name, mode="append", compression=COMPRESSION)
-            )
-            folders = self.root.glob(f"{table.name}/{layout.column}=*/load={load}")
-        else:
-            folders = [f"{table.name}/load={load}"]
-            rows.write.parquet(self.root / folders[0], compression=COMPRESSION)
+        # Spark jobs that write under one path can lose each other's files, so each has its own.
+        private = f"{table.name}/{load}"
+        declared = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
+        write_table(declared, table, self.root / private)
+        folders = [private]
+        if table.partitioning:
+            parts = [name.rpartition("/")[2] for name in self.root.glob(f"{private}/*=*")]
+            folders = [f"{table.name}/{part}/{load}" for part in parts]
+            for part, folder in zip(parts, folders, strict=True):
+                self.root.move(f"{private}/{part}", folder)
+            self.root.remove(private)
         self._written_here.update(folders)
         return folders
 
-    def _scan(self, table: Table, folders: list[str], links: list[str]) -> DataFrame:
-        paths = [self.root / folder for folder in folders]
-        layout = table.partitioning
-        if not (layout and paths):
-            return scan_parquet(self.spark, table, paths + links)
-        divided = (
-            self.spark.read.schema(f"{table.schema}, {layout.column} {layout.data_type}")
-            .option("basePath", self.root / table.name)
-            .parquet(*paths)
-            .drop("load")
-        )
-        return union_all([divided, scan_parquet(self.spark, table, links)]) if links else divided
-
     def _newest_version(self) -> Version:
         def is_unused(number: int) -> bool:
             return not self.root.exists(_version_file(number))
@@ -224,24 +217,8 @@ class Warehouse:
         return Version(**json.loads(self.root.read_text(_version_file(newest))))
 
 
-def scan_parquet(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
-    """Plain Parquet ``paths`` read as ``table``, with its partition column computed."""
-    if paths:
-        rows = spark.read.schema(table.schema).parquet(*paths)
-    else:
-        rows = small_frame(spark, [], table.schema)
-    layout = table.partitioning
-    return rows.withColumn(layout.column, F.expr(layout.expression)) if layout else rows
-
-
-def _arranged(rows: DataFrame, table: Table) -> DataFrame:
-    """Shuffle ``rows`` so that a large partition is written by many tasks and a small one by few."""
-    layout = table.partitioning
-    rows = rows.withColumn(layout.column, F.expr(layout.expression))
-    if layout.order is None:
-        return rows.hint("rebalance", layout.column).sortWithinPartitions(layout.column)
-    order = F.expr(layout.order)
-    return rows.repartitionByRange(layout.column, order, *table.key).sortWithinPartitions(order)
+def _is_link(folder: str) -> bool:
+    return ":/" in folder
 
 
 def _version_file(number: int) -> str:

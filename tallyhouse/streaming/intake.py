@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import from_micros
+from tallyhouse.functions.dates import TICK, from_micros
+from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.ingest import ingest_calls
-from tallyhouse.jobs.maintenance import compact
 from tallyhouse.operators.dedup import is_expired, settle_claims
 from tallyhouse.operators.profiles import activity_bounds
 from tallyhouse.operators.validation import validate_events
@@ -16,6 +16,7 @@ from tallyhouse.policy import DEDUP_HOURS
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
     DEDUP_LOG,
+    EVENTS,
     LIVE_INGEST_HEALTH,
     LIVE_USER_ACTIVITY,
     PASSED_CALLS,
@@ -27,7 +28,9 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runtime import MicroBatch, keep_current, start_stream
 
 
-def stream_ingest(calls: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_ingest(
+    calls: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Ingest single events continuously, judging each micro-batch by the tenants of its time.
 
     Ids are checked against the warehouse's own log rather than stream state, so that this stream
@@ -36,14 +39,17 @@ def stream_ingest(calls: DataFrame, warehouse: Warehouse, every: str | None = No
 
     def ingest(batch: MicroBatch) -> None:
         ingest_calls(warehouse, batch.rows, batch.marks)
-        for table in (DEDUP_LOG, REJECTED_CALLS):
+        for table in (EVENTS, DEDUP_LOG, REJECTED_CALLS):
             compact(warehouse, table)
 
     return start_stream("ingest", calls, warehouse, ingest, every, "append")
 
 
 def stream_dedup(
-    calls: DataFrame, warehouse: Warehouse, every: str | None = None, retain_hours: int = DEDUP_HOURS
+    calls: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    retain_hours: int = DEDUP_HOURS,
 ) -> StreamingQuery:
     """Append to ``passed_calls`` each call whose id has not passed in the last ``retain_hours``.
 
@@ -52,7 +58,7 @@ def stream_dedup(
     last passed. Those times are kept by day, and a day is dropped once all its ids have expired.
     """
     retention = timedelta(hours=retain_hours)
-    forgotten_at = F.col("received_at") + F.lit(retention + timedelta(microseconds=1))
+    forgotten_at = F.col("received_at") + F.lit(retention + TICK)
     claims = calls.where(F.col("event_id").isNotNull()).select(
         *PASSED_CALLS.columns,
         F.struct("received_at", "call_id").alias("turn"),
@@ -62,18 +68,19 @@ def stream_dedup(
     def drop_repeats(batch: MicroBatch) -> None:
         with Scratch(warehouse.spark) as scratch:
             remembered = warehouse.read(REMEMBERED_IDS)
-            passed = settle_claims(batch.rows.distinct(), remembered, scratch, forgotten_at).accepted
+            passed, _ = settle_claims(batch.rows.distinct(), remembered, scratch, forgotten_at)
             latest = passed.agg(F.unix_micros(F.max("received_at"))).first()[0]
             if latest is None:
                 return
             now = from_micros(latest)
             days = map(date.fromisoformat, warehouse.partitions(REMEMBERED_IDS))
+            over = [day for day in days if day < (now - retention).date()]
             warehouse.commit(
                 append={
                     PASSED_CALLS: passed,
                     REMEMBERED_IDS: passed.where(~is_expired(now, retain_hours)),
                 },
-                drop={REMEMBERED_IDS: [day for day in days if day < (now - retention).date()]},
+                drop={REMEMBERED_IDS: warehouse.folders_of(REMEMBERED_IDS, over)},
                 marks=batch.marks,
             )
         for table in (PASSED_CALLS, REMEMBERED_IDS):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import event_date, micros
 from tallyhouse.functions.payloads import is_purchase
-from tallyhouse.jobs.maintenance import compact
+from tallyhouse.jobs.compaction import compact
 from tallyhouse.operators.funnels import (
     CART_PATIENCE,
     PRODUCT_CHOICE,
@@ -59,7 +59,7 @@ def stream_sessions(
         warehouse.commit(
             append={CLOSED_SESSIONS: _session_rows(batch.rows, gap)},
             # Sessions published as open may have closed since, and must not count twice.
-            link={OPEN_SESSIONS: []},
+            drop={OPEN_SESSIONS: warehouse.version.of(OPEN_SESSIONS)},
             marks=batch.marks,
         )
         compact(warehouse, CLOSED_SESSIONS)
@@ -164,8 +164,12 @@ def _session_rows(sessions: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _near(stored: DataFrame, fresh: DataFrame, reach: timedelta) -> DataFrame:
-    """The ``stored`` rows of a ``fresh`` row's user and product, on a day within ``reach`` of it."""
-    days = F.sequence(F.to_date("event_time"), F.to_date(F.col("event_time") + F.lit(reach)))
+    """The ``stored`` rows of a ``fresh`` row's user and product, on the days in its ``reach``."""
+    time = F.col("event_time")
+    reached = time + F.lit(reach)
+    days = F.sequence(F.to_date(time), F.to_date(reached))
     wanted = fresh.select(*PRODUCT_CHOICE, F.explode(days).alias("event_date")).distinct()
-    dated = stored.withColumn("event_date", event_date())
+    # The bound lets Parquet statistics skip all older history.
+    recent = stored.where(time >= fresh.agg(F.min(F.least(time, reached))).scalar())
+    dated = recent.withColumn("event_date", event_date())
     return dated.join(wanted, wanted.columns, "left_semi").select(*stored.columns)

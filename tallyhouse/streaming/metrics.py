@@ -42,7 +42,9 @@ def stream_dau(events: DataFrame, warehouse: Warehouse, every: str | None = None
     return keep_current(LIVE_DAU, _dated(counts), warehouse, every)
 
 
-def stream_revenue(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_revenue(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each tenant's daily purchases and exact revenue in ``live_revenue``."""
     totals = (
         purchases(_by_day(events))

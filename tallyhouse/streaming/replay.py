@@ -36,7 +36,8 @@ def _stretches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """``rows`` cut by time into ``count`` parts of similar size. Equal times stay together."""
     shares = [part / count for part in range(1, count)]
     times = rows.select(F.unix_micros(arrival).alias("micros"))
-    cuts = [F.timestamp_micros(F.lit(int(cut))) for cut in times.approxQuantile("micros", shares, 0.01)]
+    quantiles = times.approxQuantile("micros", shares, 0.01)
+    cuts = [F.timestamp_micros(F.lit(int(micros))) for micros in quantiles]
     stretches = []
     for start, end in pairwise([None, *cuts, None]):
         stretch = rows if start is None else rows.where(F.col(arrival) > start)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.jobs.maintenance import compact
-from tallyhouse.session import configure, preferring
+from tallyhouse.jobs.compaction import compact
+from tallyhouse.session import configure, is_local, preferring
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Mark, TableRows, Warehouse
 
@@ -44,7 +44,9 @@ class MicroBatch:
         """The record that this batch is done."""
         return {progress_mark(self.stream): self.number}
 
-    def upsert(self, table: Table, changes: DataFrame, also_append: TableRows | None = None) -> None:
+    def upsert(
+        self, table: Table, changes: DataFrame, also_append: TableRows | None = None
+    ) -> None:
         """Commit new versions of some rows of a live table, at a cost that follows their number."""
         versions = changes.withColumn("batch_no", F.lit(self.number))
         self.warehouse.commit(append={table: versions, **(also_append or {})}, marks=self.marks)
@@ -90,7 +92,11 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle_once)
     )
-    with _starting, preferring(rows.sparkSession, STREAM_SETTINGS):
+    spark, settings = rows.sparkSession, dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Every partition is a state store of its own, and Spark's default would open 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting, preferring(spark, settings):
         return writer.start()
 
 
@@ -110,8 +116,10 @@ def current(warehouse: Warehouse, table: Table) -> DataFrame:
 
 def newest_versions(rows: DataFrame, table: Table) -> DataFrame:
     """Of the ``rows`` of a live table, the one with the highest ``batch_no`` for each key."""
-    values = [name for name in table.columns if name not in table.key]
-    return rows.groupBy(*table.key).agg(*(F.max_by(name, "batch_no").alias(name) for name in values))
+    newest = [
+        F.max_by(name, "batch_no").alias(name) for name in table.columns if name not in table.key
+    ]
+    return rows.groupBy(*table.key).agg(*newest)
 
 
 def checkpoint_location(warehouse: Warehouse, stream: str) -> str:

@@ -40,7 +40,9 @@ def awkward_tables(seed: int) -> dict[tables.Table, list[dict]]:
     random = Random(seed)
     events = list({(e["event_id"], e["event_time"]): e for e in _events(random, 900)}.values())
     hot, old = events[:800], [e for e in events if e["event_time"] < at("2025-04-02")]
-    archive = [row | {"archived_at": at("2026-04-01"), "event_name": "purchase"} for row in old[::2]]
+    archive = [
+        row | {"archived_at": at("2026-04-01"), "event_name": "purchase"} for row in old[::2]
+    ]
     return {
         tables.TENANTS: [make.tenant(TENANT_ID), *make.three_tenants(), make.tenant(uuid(5))],
         tables.USERS: _users(random),
@@ -181,7 +183,8 @@ def _batch(random: Random, batch_id: int, hot: list[dict]) -> dict:
         return random.choice([None, "", text[:-1], f"[{text}]"]) if random.random() < 0.02 else text
 
     size = random.choice([None, 0, 1, 1, 2, 2, 3, 3, 5])
-    return make.batch(batch_id, None if size is None else [envelope() for _ in range(size)], arrival)
+    envelopes = None if size is None else [envelope() for _ in range(size)]
+    return make.batch(batch_id, envelopes, arrival)
 
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:

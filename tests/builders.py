@@ -57,10 +57,13 @@ def three_tenants() -> list[dict]:
 
 def user(user_id: str = "ann", **overrides) -> dict:
     row = {"tenant_id": SHOP, "user_id": user_id, "metadata": "{}", "created_at": at("2024-01-01")}
-    return dict.fromkeys(["email", "display_name", "first_seen_at", "last_seen_at"]) | row | overrides
+    unset = dict.fromkeys(["email", "display_name", "first_seen_at", "last_seen_at"])
+    return unset | row | overrides
 
 
-def fields(event_time: datetime | None = NOW, event_name: str | None = "click", **overrides) -> dict:
+def fields(
+    event_time: datetime | None = NOW, event_name: str | None = "click", **overrides
+) -> dict:
     return {
         "event_id": uuid(next(_serial)),
         "tenant_id": SHOP,

@@ -73,9 +73,10 @@ class Lived:
 
 def live_through(folder: str) -> Lived:
     lived = Lived(PlainWarehouse(folder), set(bag(stored(folder, ARCHIVE), *EVENT_KEY)))
+    arrival = {TENANT_CHANGES: "requested_at", CALLS: "received_at", BATCHES: "received_at"}
     requests = [
         (row[time], table, row)
-        for table, time in [(TENANT_CHANGES, "requested_at"), (CALLS, "received_at"), (BATCHES, "received_at")]
+        for table, time in arrival.items()
         for row in in_order(stored(folder, table), time, *table.key)
     ]
     last = max(time for time, _, _ in requests)

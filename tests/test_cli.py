@@ -93,7 +93,7 @@ def test_retention_and_exports(run, warehouse_of, tmp_path):
     assert "events_2025_02" in run(f"drop-expired {where} {AS_OF}")
     assert len(run(f"retired {where}").split()) == 2
     assert run(f"purge {where} {AS_OF} --retain-hours 1") == "1 ids forgotten\n"
-    assert run(f"compact {where}") == "0 partitions rewritten\n"
+    assert run(f"compact {where}") == "0 folders merged\n"
 
     assert SHOP not in run(f"query tenant_overview --input {location} --tenant {BLOG}")
     assert "tenant id is required" in run(f"export {where} --output {tmp_path}/one", status=1)
@@ -101,6 +101,14 @@ def test_retention_and_exports(run, warehouse_of, tmp_path):
     assert f"tenant={SHOP}" in run(f"export-all {where} --output {tmp_path}/all")
 
 
+def test_a_model_can_score_only_after_it_was_trained(run, warehouse_of):
+    where = f"--warehouse {warehouse_of({tables.EVENTS: [event(NOW - DAY)]}).root.location}"
+    assert "never been built" in run(f"score lapsed {where} {AS_OF}", status=1)
+    assert "brier_score" in run(f"train lapsed {where} {AS_OF}")
+    assert "0.5" in run(f"score lapsed {where} {AS_OF}")
+    assert "ann" in run(f"segment {where}")
+
+
 def test_mistakes_are_reported_plainly(run, tmp_path):
     assert "dau_live: " in run("queries")
     assert "no query named" in run(f"query nonsense --input {tmp_path}", status=1)

@@ -92,7 +92,9 @@ def test_the_first_unreadable_member_is_named_and_missing_ones_are_not(spark):
 
 
 def test_members_are_read_as_text_and_the_last_of_a_key_counts(spark):
-    (row,) = parsed(spark, ['{"user_id": "a", "user_id": 7, "event_name": true, "session_id": 1.50}'])
+    (row,) = parsed(
+        spark, ['{"user_id": "a", "user_id": 7, "event_name": true, "session_id": 1.50}']
+    )
     assert (row["user_id"], row["event_name"], row["session_id"]) == ("7", "true", "1.50")
 
 

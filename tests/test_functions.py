@@ -105,5 +105,6 @@ def test_slices_are_half_open_on_both_sides_of_the_epoch(spark):
 def test_months_are_counted_in_utc():
     assert month_start(NOW, 12) == date(2025, 6, 1)
     assert month_start(NOW, 6) == date(2025, 12, 1)
-    assert month_start(datetime(2026, 1, 1, tzinfo=timezone(timedelta(hours=2)))) == date(2025, 12, 1)
+    new_year_in_the_east = datetime(2026, 1, 1, tzinfo=timezone(timedelta(hours=2)))
+    assert month_start(new_year_in_the_east) == date(2025, 12, 1)
     assert as_utc(datetime(2026, 1, 1)) == at("2026-01-01")

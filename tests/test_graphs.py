@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -33,8 +34,8 @@ def plain_clusters(profiles: list[dict]) -> list[tuple]:
 def plain_chances(events: list[dict]) -> dict[tuple, float]:
     steps = defaultdict(Counter)
     order = ["tenant_id", "user_id", "event_time", "event_id"]
-    in_order = sorted(events, key=lambda row: [row[name] for name in order])
-    for (tenant_id, _), timeline in groupby(in_order, lambda row: (row["tenant_id"], row["user_id"])):
+    in_order = sorted(events, key=itemgetter(*order))
+    for (tenant_id, _), timeline in groupby(in_order, itemgetter("tenant_id", "user_id")):
         rows = list(timeline)
         for row, following in zip(rows, [*rows[1:], None], strict=True):
             goes_on = following and following["event_time"] - row["event_time"] <= 30 * MINUTE

@@ -59,7 +59,9 @@ def test_batches_end_as_if_applied_one_at_a_time(spark, request, small_keys_are_
     for row in in_order(stored(folder, BATCHES), "received_at", "batch_id"):
         sent = [parse(text) for text in row["envelopes"] or []]
         inserted = plain.send(sent, row["received_at"])
-        answer = ("failed", 0, 0) if inserted is None else ("committed", inserted, len(sent) - inserted)
+        answer = ("failed", 0, 0) if inserted is None else (
+            "committed", inserted, len(sent) - inserted
+        )
         expected.append((row["batch_id"], *answer))
 
     source = Dataset(spark, folder)

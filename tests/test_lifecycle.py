@@ -38,9 +38,8 @@ def test_expired_months_move_and_the_others_keep_their_files(warehouse):
         (4, "purge_dedup", "event_dedup", 1, "Purged 48h"),
     ]
     assert warehouse.partitions(EVENTS) == kept
-    assert bag(warehouse.read(ARCHIVE)) == bag(
-        [HALF_MOVED | {"archived_at": FIRST_MOVE}, *(e | {"archived_at": NOW} for e in (MARCH, MAY))]
-    )
+    copied = [row | {"archived_at": NOW} for row in (MARCH, MAY)]
+    assert bag(warehouse.read(ARCHIVE)) == bag([HALF_MOVED | {"archived_at": FIRST_MOVE}, *copied])
     assert sorted(tuples(warehouse.read(DEDUP_LOG), "event_id")) == [(uuid(1),), (uuid(2),)]
 
 
@@ -56,7 +55,9 @@ def test_dry_runs_report_but_change_no_file(warehouse):
     before = files_in(warehouse)
     for archive in (True, False):
         report = lifecycle.run_lifecycle(warehouse, NOW, archive=archive, dry_run=True)
-        assert tuples(report, "rows_affected", "action") == [(n, "DRY RUN") for n in (None, 2, 1, 1)]
+        assert tuples(report, "rows_affected", "action") == [
+            (n, "DRY RUN") for n in (None, 2, 1, 1)
+        ]
     assert tuples(lifecycle.drop_old_partitions(warehouse, NOW, 14, dry_run=True)) == [
         ("events_2025_03", 2, "DRY RUN")
     ]

@@ -40,7 +40,8 @@ def namesakes(spark):
 def test_namesakes_stay_apart_and_unknown_tenants_have_no_name(events, namesakes):
     daily = activity.daily_active_users(events(event(tenant_id=t) for t in (SHOP, BLOG, UNKNOWN)))
     assert daily.count() == 3
-    assert tuples(activity.named_daily_active_users(daily, namesakes), "tenant_id") == [(SHOP,), (BLOG,)]
+    named = activity.named_daily_active_users(daily, namesakes)
+    assert tuples(named, "tenant_id") == [(SHOP,), (BLOG,)]
 
 
 def test_the_rolling_average_skips_idle_days(events):
@@ -87,19 +88,23 @@ def test_retention_counts_exact_calendar_days(spark, events):
 def test_users_tied_for_fifth_are_all_shown(events, namesakes):
     sizes = [9, 8, 7, 6, 5, 5, 4]
     rows = events(event(user_id=str(n)) for n, size in enumerate(sizes) for _ in range(size))
-    assert sorted(tuples(users.top_users(rows, namesakes), "rnk")) == [(1,), (2,), (3,), (4,), (5,), (5,)]
+    ranks = [rank for (rank,) in tuples(users.top_users(rows, namesakes), "rnk")]
+    assert sorted(ranks) == [1, 2, 3, 4, 5, 5]
 
 
 def test_a_session_survives_a_gap_of_exactly_30_minutes(events):
     rows = events(map(event, [NOW, NOW + 30 * MINUTE, NOW + 60 * MINUTE + TICK]))
     flags = sorted(tuples(sessions.session_gap_flags(rows), "event_time", "session_flag"))
     assert [flag for _, flag in flags] == ["same_session", "same_session", "new_session"]
-    assert sorted(tuples(sessions.user_sessions(rows), "session_no", "event_count")) == [(1, 2), (2, 1)]
+    sizes = tuples(sessions.user_sessions(rows), "session_no", "event_count")
+    assert sorted(sizes) == [(1, 2), (2, 1)]
     assert sessions.user_sessions(rows, gap=5 * MINUTE).count() == 3
 
 
 def test_the_lowest_id_is_first_among_equal_times(events):
-    rows = events([event(event_id=uuid(2)), event(event_id=uuid(1)), event(NOW + TICK, event_id=uuid(0))])
+    rows = events(
+        [event(event_id=uuid(2)), event(event_id=uuid(1)), event(NOW + TICK, event_id=uuid(0))]
+    )
     assert tuples(users.first_event_per_user(rows), "event_id") == [(uuid(1),)]
 
 
@@ -115,12 +120,16 @@ def test_a_bad_amount_fails_even_a_purchase_that_names_no_product(events):
 
 def test_an_event_exactly_30_days_old_keeps_a_user_active(spark, events, namesakes):
     profiles = frame(spark, USERS, [user("edge"), user("gone", last_seen_at=NOW), user("never")])
-    rows = events([event(NOW - 30 * DAY, user_id="edge"), event(NOW - 30 * DAY - TICK, user_id="gone")])
+    rows = events(
+        [event(NOW - 30 * DAY, user_id="edge"), event(NOW - 30 * DAY - TICK, user_id="gone")]
+    )
     lapsed = users.lapsed_users(profiles, rows, namesakes, NOW)
     assert sorted(tuples(lapsed, "user_id", "last_seen_at")) == [("gone", NOW), ("never", None)]
 
 
-@pytest.mark.parametrize(("volume", "flagged"), [(8, []), (9, [(9, 4.0)]), (2, []), (0, [(0, -5.0)])])
+@pytest.mark.parametrize(
+    ("volume", "flagged"), [(8, []), (9, [(9, 4.0)]), (2, []), (0, [(0, -5.0)])]
+)
 def test_a_day_must_be_over_three_deviations_off(events, volume, flagged):
     volumes = [4, 6] * 14 + [volume, 5]
     rows = events(event(NOW + day * DAY) for day, size in enumerate(volumes) for _ in range(size))

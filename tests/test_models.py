@@ -12,6 +12,7 @@ from tallyhouse.models.forecast import forecast_dau
 from tallyhouse.models.propensity import PropensityModel, quality_table, train_and_test
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.segments import MEASURES, SEGMENT_CENTERS, segment_users
+from tallyhouse.plans.catalog import sql_definitions
 from tallyhouse.plans.predictions import queries
 from tallyhouse.sources.dataset import Filtered, scratch_warehouse
 from tallyhouse.sources.tables import EVENTS, TENANT_DAY, USER_KEY
@@ -44,7 +45,10 @@ def auc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 @pytest.mark.parametrize(
     ("query", "outcome", "rule"),
-    [(queries.lapse_prediction, "lapsed", "idle"), (queries.purchase_propensity, "purchased", "bought")],
+    [
+        (queries.lapse_prediction, "lapsed", "idle"),
+        (queries.purchase_propensity, "purchased", "bought"),
+    ],
 )
 def test_propensities(spark, large_sample, query, outcome, rule):
     facts = per_user(
@@ -116,7 +120,7 @@ def test_segments_are_settled_and_tighter_than_equal_cuts(spark, request, tables
 
 
 def test_the_forecast_beats_repeating_last_week(spark, large_sample):
-    sql = "SELECT tenant_id, CAST(event_time AS DATE), count(DISTINCT user_id) FROM events_hot GROUP BY ALL"
+    sql = sql_definitions()["mv_daily_active_users"]
     counted = Counter({row[:2]: row[2] for row in duckdb_over(large_sample).sql(sql).fetchall()})
     start = at("2026-06-01")
     tenants = {tenant_id for tenant_id, day in counted if day < start.date()}
@@ -125,11 +129,14 @@ def test_the_forecast_beats_repeating_last_week(spark, large_sample):
     days = {(t, start.date() + n * DAY): n for t in tenants for n in range(14)}
     assert found.actual_dau.to_dict() == {key: counted[key] for key in days}
     repeated = sum(
-        abs(counted[t, day] - counted[t, start.date() + (n % 7 - 7) * DAY]) for (t, day), n in days.items()
+        abs(counted[t, day] - counted[t, start.date() + (n % 7 - 7) * DAY])
+        for (t, day), n in days.items()
     )
     assert (found.forecast_dau >= 0).all()
     assert (found.forecast_dau - found.actual_dau).abs().sum() < 0.8 * repeated
-    blind = indexed(queries.dau_forecast(spark, only_before(spark, large_sample, start)), TENANT_DAY)
+    blind = indexed(
+        queries.dau_forecast(spark, only_before(spark, large_sample, start)), TENANT_DAY
+    )
     assert blind.forecast_dau.equals(found.forecast_dau)
 
 
@@ -139,7 +146,8 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_a_campaign(spark):
 
     rows = [event(NOW - n * DAY, user_id=str(u)) for n in range(1, 43) for u in range(visitors(n))]
     rows.append(event(NOW - 400 * DAY, tenant_id=BLOG))
-    found = indexed(forecast_dau(frame(spark, EVENTS, rows), NOW.date(), 7), TENANT_DAY).forecast_dau
+    forecast = forecast_dau(frame(spark, EVENTS, rows), NOW.date(), 7)
+    found = indexed(forecast, TENANT_DAY).forecast_dau
     assert found[SHOP].tolist() == [20] * 5 + [5] * 2
     assert found[BLOG].tolist() == [0] * 7
 
@@ -184,5 +192,9 @@ def test_taste_outranks_popularity_and_tenants_stay_apart(spark):
         for product in basket.split()
     ]
     rows.append(event(NOW, "purchase", tenant_id=BLOG, properties='{"product_id": "mug"}'))
-    found = sorted(tuples(recommend_products(frame(spark, EVENTS, rows)), "user_id", "rnk", "product_id"))
-    assert [row for row in found if row[0] in ("2", "8", "ann")] == [("2", 1, "stove"), ("2", 2, "novel")]
+    found = sorted(
+        tuples(recommend_products(frame(spark, EVENTS, rows)), "user_id", "rnk", "product_id")
+    )
+    assert [row for row in found if row[0] in ("2", "8", "ann")] == [
+        ("2", 1, "stove"), ("2", 2, "novel")
+    ]

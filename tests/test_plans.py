@@ -49,7 +49,9 @@ def plan(spark, sample):
 @pytest.mark.parametrize("name", READS)
 def test_a_report_reads_what_it_needs_and_stays_parallel(plan, name):
     text, (columns, scans) = plan(name), READS[name]
-    read = re.findall(r"Location: .*events_\w+\.parquet.*\n(?:.+\n)*?ReadSchema: struct<(.*)>", text)
+    read = re.findall(
+        r"Location: .*events_\w+\.parquet.*\n(?:.+\n)*?ReadSchema: struct<(.*)>", text
+    )
     assert len(read) == scans
     assert {column for schema in read for column in re.findall(r"(\w+):", schema)} == columns
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", text)
@@ -66,7 +68,9 @@ def test_rankings_are_trimmed_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit\n.*\n.*, Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["mv_revenue_summary", "parse_event_batch", "property_key_profile"])
+@pytest.mark.parametrize(
+    "name", ["mv_revenue_summary", "parse_event_batch", "property_key_profile"]
+)
 def test_json_is_parsed_once(plan, name):
     assert plan(name).count("parseJson") == 1
 

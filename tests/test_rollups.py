@@ -51,4 +51,6 @@ def test_merging_arrivals_equals_a_full_refresh_however_often_it_runs(spark, awk
     for since in ("2026-05-01", "2026-05-01", "2030-01-01"):
         merge_arrivals(warehouse, at(since), DAILY_ROLLUPS)
     for rollup in DAILY_ROLLUPS:
-        assert_same_result(warehouse.read(rollup), duckdb_over(awkward), sql_definitions()[rollup.name])
+        assert_same_result(
+            warehouse.read(rollup), duckdb_over(awkward), sql_definitions()[rollup.name]
+        )

@@ -59,7 +59,9 @@ def test_lag_percentiles_are_real_lags_of_nearly_the_right_rank(spark, tables):
         ordered = sorted(lags[tenant_id])
         assert (size, longest) == (len(ordered), ordered[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            positions = range(bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate) + 1)
+            positions = range(
+                bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate) + 1
+            )
             assert any(abs(position - share * size) <= 0.001 * size + 1 for position in positions)
 
 

@@ -1,7 +1,7 @@
 """Streams across restarts, repeated batches and different ways of cutting their input."""
 
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
+from itertools import chain, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +12,6 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.dataset import working_copy
 from tallyhouse.sources.frames import small_frame
 from tallyhouse.sources.tables import CALLS, EVENTS, TENANTS
-from tallyhouse.sources.warehouse import Version
 from tallyhouse.streaming import intake, journeys, metrics
 from tallyhouse.streaming.runtime import MicroBatch, current, read_stream
 from tests.builders import (
@@ -34,7 +33,11 @@ from tests.support import assert_same_result, duckdb_over, selected, stored, tup
 
 ARRIVAL = {CALLS: ("received_at", "call_id"), EVENTS: ("ingested_at",)}
 STREAMS = {
-    "stream_ingest": (CALLS, intake.stream_ingest, lambda w: w.read_added(EVENTS, Version())),
+    "stream_ingest": (
+        CALLS,
+        intake.stream_ingest,
+        lambda w: w.read(EVENTS, list(chain(*w.partitions(EVENTS).values()))),
+    ),
     "stream_dedup": (CALLS, intake.stream_dedup, lambda w: w.read(tables.PASSED_CALLS)),
     "stream_user_activity": (
         CALLS,
@@ -156,7 +159,8 @@ def test_a_cart_takes_the_earliest_purchase_whenever_that_arrives(feed):
 
     carts = feed("stream_cart_conversion")
     carts.deliver(did("purchase", DAY))
-    assert waits(carts.deliver(did("add_to_cart", -TICK), did("add_to_cart", 0 * DAY))) == [None, DAY]
+    matched = carts.deliver(did("add_to_cart", -TICK), did("add_to_cart", 0 * DAY))
+    assert waits(matched) == [None, DAY]
     assert waits(carts.deliver(did("purchase", 0 * DAY))) == [TICK, 0 * DAY]
 
 
@@ -164,7 +168,9 @@ def test_a_running_ingest_stream_sees_a_tenant_being_switched_off(spark, warehou
     warehouse = warehouse_of({TENANTS: [tenant()]})
     inbox = tmp_path / "inbox"
     write_rows(inbox / "0.parquet", CALLS, [call()])
-    query = intake.stream_ingest(read_stream(spark, inbox, CALLS.schema), warehouse, "100 milliseconds")
+    query = intake.stream_ingest(
+        read_stream(spark, inbox, CALLS.schema), warehouse, "100 milliseconds"
+    )
     try:
         query.processAllAvailable()
         other_job = Warehouse.open(spark, warehouse.root.location)

@@ -29,12 +29,16 @@ def shares(values) -> dict:
 def test_the_demo_data_has_the_stated_distributions(spark):
     tenants, users, generated = demo(spark, 40_000)
     profiles, events = bag(users, *USER_KEY), records(generated)
-    assert (len(profiles), profiles.total(), len({key[1] for key in profiles})) == (1224, 1224, 1200)
+    assert len(profiles) == profiles.total() == 1224
+    assert len({user_id for _, user_id in profiles}) == 1200
     assert len(events) == len({row["event_id"] for row in events}) == 40_000
-    assert bag(validate_events(generated, tenants, instant(NOW)), "reject_reason").keys() == {(None,)}
+    checked = validate_events(generated, tenants, instant(NOW))
+    assert bag(checked, "reject_reason").keys() == {(None,)}
 
-    assert sorted(shares(row["tenant_id"] for row in events).values()) == [0.05, 0.1, 0.2, 0.25, 0.4]
-    assert shares(row["event_name"] for row in events) == pytest.approx(synthetic.EVENT_SHARES, abs=0.01)
+    by_tenant = shares(row["tenant_id"] for row in events)
+    assert sorted(by_tenant.values()) == [0.05, 0.1, 0.2, 0.25, 0.4]
+    by_name = shares(row["event_name"] for row in events)
+    assert by_name == pytest.approx(synthetic.EVENT_SHARES, abs=0.01)
     assert shares(bool(row["session_id"]) for row in events)[True] == pytest.approx(0.3, abs=0.01)
     payloads = [json.loads(row["properties"]) for row in events]
     assert shares(p["device"] for p in payloads) == pytest.approx(synthetic.DEVICE_SHARES, abs=0.01)

@@ -5,10 +5,15 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse import Dataset, Warehouse
+from tallyhouse import Warehouse
 from tallyhouse.errors import TenantScopeError
 from tallyhouse.jobs import tenants as jobs
-from tallyhouse.jobs.export import EXPORTS_BY_TENANT, TENANT_EXPORT, export_all_tenants, export_tenant
+from tallyhouse.jobs.export import (
+    EXPORTS_BY_TENANT,
+    TENANT_EXPORT,
+    export_all_tenants,
+    export_tenant,
+)
 from tallyhouse.jobs.load import write_events
 from tallyhouse.jobs.rollups import refresh
 from tallyhouse.operators.scope import Caller
@@ -16,6 +21,7 @@ from tallyhouse.plans.activity.queries import dau_from_rollup
 from tallyhouse.plans.tenancy import queries
 from tallyhouse.plans.users.queries import cross_tenant_users
 from tallyhouse.sources.tables import (
+    CALLS,
     DAILY_ACTIVE_USERS,
     DEDUP_LOG,
     EVENTS,
@@ -44,13 +50,23 @@ from tests.support import bag, contents, local_path, records, stored, tuples
 
 
 def without_new_ids(tenants, folder) -> Counter:
-    known = {row["tenant_id"] for table in (TENANTS, TENANT_CHANGES) for row in stored(folder, table)}
-    return bag([row if row["tenant_id"] in known else row | {"tenant_id": "new"} for row in tenants])
+    known = {
+        row["tenant_id"] for table in (TENANTS, TENANT_CHANGES) for row in stored(folder, table)
+    }
+    return bag(
+        [row if row["tenant_id"] in known else row | {"tenant_id": "new"} for row in tenants]
+    )
+
+
+def holds(state: dict, time) -> bool:
+    return (state["valid_from"] or time) <= time < (state["valid_to"] or time + DAY)
 
 
 def tenants_in_files(location: str) -> set[str]:
     files = local_path(location).rglob("*.parquet")
-    return {value for file in files for value in pq.ParquetFile(file).read()["tenant_id"].to_pylist()}
+    return {
+        value for file in files for value in pq.ParquetFile(file).read()["tenant_id"].to_pylist()
+    }
 
 
 @pytest.fixture
@@ -59,7 +75,9 @@ def warehouse(warehouse_of) -> Warehouse:
         {
             TENANTS: [tenant(SHOP), tenant(BLOG)],
             USERS: [user(display_name="Shopper"), user(tenant_id=BLOG, display_name="Reader")],
-            EVENTS: [event(NOW - 40 * DAY), event(), event(tenant_id=BLOG), event(tenant_id=UNKNOWN)],
+            EVENTS: [
+                event(NOW - 40 * DAY), event(), event(tenant_id=BLOG), event(tenant_id=UNKNOWN)
+            ],
             DEDUP_LOG: [logged(uuid(1)), logged(uuid(2)) | {"tenant_id": BLOG}],
         }
     )
@@ -89,10 +107,15 @@ def test_history_gives_the_tenants_at_every_moment(spark, request, tables):
         states = [
             {name: state[name] for name in TENANTS.columns}
             for state in history
-            if (state["valid_from"] or time) <= time < (state["valid_to"] or time + DAY)
+            if holds(state, time)
         ]
         assert without_new_ids(states, folder) == tenants
 
+    calls = in_order(stored(folder, CALLS), "call_id")
+    for state in history:
+        own = [row for row in calls if row["tenant_id"] == state["tenant_id"]]
+        assert state["call_count"] == sum(holds(state, row["received_at"]) for row in own)
+
 
 def test_a_refused_request_is_reported_and_claims_nothing(spark, warehouse_of):
     changes = [
@@ -159,7 +182,9 @@ def test_one_stray_row_refuses_a_scoped_write(spark, warehouse_of, stray):
     warehouse = warehouse_of({TENANTS: three_tenants()})
     before = contents(warehouse)
     with pytest.raises(TenantScopeError):
-        write_events(warehouse, frame(spark, EVENTS, [event(), event(tenant_id=stray)]), Caller(SHOP))
+        write_events(
+            warehouse, frame(spark, EVENTS, [event(), event(tenant_id=stray)]), Caller(SHOP)
+        )
     assert contents(warehouse) == before
     write_events(warehouse, frame(spark, EVENTS, [event()]), Caller(SHOP))
     assert warehouse.read(EVENTS).count() == 1
@@ -186,5 +211,8 @@ def test_each_tenant_gets_a_folder_with_only_its_own_events(spark, warehouse, tm
     for tenant_id, (folder,) in folders.items():
         assert tenants_in_files(exports.root / folder) == {tenant_id}
 
-    jobs.delete_tenants(warehouse, frame(spark, TENANT_CHANGES, [change(1, "delete", tenant_id=BLOG)]))
-    assert export_all_tenants(warehouse, str(tmp_path)).partitions(EXPORTS_BY_TENANT).keys() == {SHOP}
+    jobs.delete_tenants(
+        warehouse, frame(spark, TENANT_CHANGES, [change(1, "delete", tenant_id=BLOG)])
+    )
+    exports = export_all_tenants(warehouse, str(tmp_path))
+    assert exports.partitions(EXPORTS_BY_TENANT).keys() == {SHOP}

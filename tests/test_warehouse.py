@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse, open_tables
 from tallyhouse.errors import MissingTableError, WriteConflictError
+from tallyhouse.jobs.compaction import compact
+from tallyhouse.jobs.lifecycle import drop_old_partitions, purge_dedup_log
 from tallyhouse.jobs.load import write_events
-from tallyhouse.jobs.maintenance import compact
 from tallyhouse.plans.traffic.queries import tenant_range_count
 from tallyhouse.session import PREFERRED_SETTINGS, configure
 from tallyhouse.sources.dataset import working_copy
@@ -46,7 +47,9 @@ def test_events_go_to_their_half_open_month_and_later_writes_add_to_it(spark, wa
 
 
 def test_files_are_sorted_by_tenant_and_time(warehouse_of):
-    events = [event(NOW - n * 7 % 50 * 30 * HOUR, tenant_id=[SHOP, BLOG][n % 2]) for n in range(200)]
+    events = [
+        event(NOW - n * 7 % 50 * 30 * HOUR, tenant_id=[SHOP, BLOG][n % 2]) for n in range(200)
+    ]
     for file in local_path(warehouse_of({EVENTS: events}).root.location).rglob("*.parquet"):
         rows = [(r["tenant_id"], r["event_time"]) for r in records(pq.ParquetFile(file).read())]
         assert rows == sorted(rows)
@@ -79,7 +82,7 @@ def test_if_one_table_fails_none_is_published(spark, warehouse_of):
     assert any(name.startswith(EVENTS.name) for name in warehouse.retired_folders())
 
 
-def test_jobs_may_overlap_only_if_they_change_different_tables(spark, warehouse_of):
+def test_two_jobs_cannot_both_replace_a_table(spark, warehouse_of):
     first = warehouse_of({USERS: []})
     second, third = (Warehouse.open(spark, first.root.location) for _ in range(2))
     first.commit(replace={USERS: frame(spark, USERS, [user("first")])})
@@ -90,6 +93,17 @@ def test_jobs_may_overlap_only_if_they_change_different_tables(spark, warehouse_
     assert third.read(TENANTS).count() == 1
 
 
+def test_a_purge_keeps_what_a_stream_logs_meanwhile(spark, warehouse_of):
+    stream = warehouse_of({DEDUP_LOG: [logged(uuid(0), NOW - 99 * HOUR), logged(uuid(1))]})
+    purge, second_purge = (Warehouse.open(spark, stream.root.location) for _ in range(2))
+    stream.commit(append={DEDUP_LOG: frame(spark, DEDUP_LOG, [logged(uuid(2))])})
+    purge_dedup_log(purge, NOW)
+    stream.commit(append={DEDUP_LOG: frame(spark, DEDUP_LOG, [logged(uuid(3))])})
+    with pytest.raises(WriteConflictError):
+        purge_dedup_log(second_purge, NOW)
+    assert sorted(tuples(stream.read(DEDUP_LOG), "event_id")) == [(uuid(n),) for n in (1, 2, 3)]
+
+
 def test_the_newest_version_is_found_whatever_its_number(spark, tmp_path):
     with pytest.raises(MissingTableError):
         Warehouse.open(spark, str(tmp_path))
@@ -121,7 +135,7 @@ def test_a_working_copy_never_touches_its_source(spark, tmp_path):
     assert (warehouse.read(EVENTS).count(), warehouse.read(USERS).count()) == (2, 0)
     assert {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")} == before
     with pytest.raises(MissingTableError):
-        warehouse.commit(drop={EVENTS: [date(2026, 6, 1)]})
+        drop_old_partitions(warehouse, at("2030-01-01"))
 
 
 def test_a_working_copy_can_link_to_another_warehouse(warehouse_of):
@@ -129,18 +143,19 @@ def test_a_working_copy_can_link_to_another_warehouse(warehouse_of):
     assert bag(working_copy(warehouse_of({EVENTS: events}), [EVENTS]).read(EVENTS)) == bag(events)
 
 
-def test_compaction_merges_only_crowded_partitions(spark, warehouse_of):
-    events = [event(at("2026-01-01")), event(), event(), event()]
-    warehouse = warehouse_of({EVENTS: events[:2], DEDUP_LOG: [logged(uuid(0))]})
-    for n in (2, 3):
+def test_compaction_merges_only_the_small_folders_of_crowded_partitions(spark, warehouse_of):
+    events = [event(at("2026-01-01")), *(event(user_id=uuid(n**3)) for n in range(3000))]
+    warehouse = warehouse_of({EVENTS: events})
+    first_load = set(warehouse.locations(EVENTS))
+    for n in range(3):
+        events.append(event())
         log = frame(spark, DEDUP_LOG, [logged(uuid(n))])
-        warehouse.commit(append={EVENTS: frame(spark, EVENTS, [events[n]]), DEDUP_LOG: log})
-    january = warehouse.partitions(EVENTS)["2026-01-01"]
+        warehouse.commit(append={EVENTS: frame(spark, EVENTS, events[-1:]), DEDUP_LOG: log})
 
-    assert [compact(warehouse, table, max_loads=3) for table in (EVENTS, DEDUP_LOG)] == [0, 0]
-    assert [compact(warehouse, table, max_loads=2) for table in (EVENTS, DEDUP_LOG)] == [1, 1]
-    assert warehouse.partitions(EVENTS)["2026-01-01"] == january
-    assert (len(warehouse.locations(EVENTS)), len(warehouse.locations(DEDUP_LOG))) == (2, 1)
+    assert [compact(warehouse, table, max_loads=4) for table in (EVENTS, DEDUP_LOG)] == [0, 0]
+    assert [compact(warehouse, table, max_loads=2) for table in (EVENTS, DEDUP_LOG)] == [3, 3]
+    assert first_load < set(warehouse.locations(EVENTS))
+    assert (len(warehouse.locations(EVENTS)), len(warehouse.locations(DEDUP_LOG))) == (3, 1)
     assert bag(warehouse.read(EVENTS)) == bag(events)
     assert warehouse.read(DEDUP_LOG).count() == 3
 
