@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import event_date, instant, month_of
+from tallyhouse.functions.dates import event_date, instant
 from tallyhouse.operators.activity import daily_active_users
 from tallyhouse.operators.retention import cohort_retention
 from tallyhouse.operators.revenue import revenue_summary
 from tallyhouse.operators.sketches import daily_user_sketches
 from tallyhouse.operators.traffic import event_type_summary
 from tallyhouse.sources.frames import union_all
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
     COHORT_RETENTION,
     DAILY_ACTIVE_USERS,
@@ -78,17 +79,17 @@ def merge_arrivals(
     """
     events = warehouse.scan(EVENTS).withColumn("event_date", event_date())
     arrivals = events.where(F.col("ingested_at") >= instant(since))
-    touched = arrivals.select(*TENANT_DAY).distinct()
-    first_month = touched.agg(month_of(F.min("event_date"))).scalar()
-    affected = events.where(F.col("event_month") >= first_month).join(
-        touched, list(TENANT_DAY), "left_semi"
-    )
+    with Scratch(warehouse.spark) as scratch:
+        touched = scratch.keep(arrivals.select(*TENANT_DAY, "event_month").distinct())
+        months = touched.agg(F.collect_set("event_month")).first()[0]
+        in_months = events.where(F.col("event_month").isin(months))
+        affected = in_months.join(touched, list(TENANT_DAY), "left_semi")
 
-    def upserted(rollup: Table) -> DataFrame:
-        untouched = warehouse.read(rollup).join(touched, list(TENANT_DAY), "left_anti")
-        return untouched.unionByName(_BY_DAY[rollup](affected))
+        def upserted(rollup: Table) -> DataFrame:
+            untouched = warehouse.read(rollup).join(touched, list(TENANT_DAY), "left_anti")
+            return untouched.unionByName(_BY_DAY[rollup](affected))
 
-    warehouse.commit(replace={rollup: upserted(rollup) for rollup in rollups})
+        warehouse.commit(replace={rollup: upserted(rollup) for rollup in rollups})
 
 
 def rollup_report(warehouse: Warehouse, rollups: Iterable[Table] = ROLLUPS) -> DataFrame:

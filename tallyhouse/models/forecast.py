@@ -8,7 +8,7 @@ campaign that lifts everyone.
 from datetime import UTC, date, datetime, time, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import within
@@ -18,6 +18,8 @@ from tallyhouse.sources.tables import TENANT_DAY
 
 HISTORY_DAYS = 12 * 7
 SHARE_HALF_LIFE_DAYS = 21
+# A last week this many standard deviations from a tenant's usual share is taken as a real change.
+CHANGE_DEVIATIONS = 3
 # A tenant's own figures for a weekday outweigh the platform's once it has this many visits on it.
 WEEKDAY_PRIOR_VISITS = 500
 
@@ -40,27 +42,14 @@ def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFram
     for offset, total in history.groupBy(day).agg(F.sum("dau")).collect():
         totals[offset] = total
 
-    # Weighted visits by weekday, counted from the weekday of first_day: the platform's, a tenant's.
-    recency = 0.5 ** (-np.arange(-HISTORY_DAYS, 0) / SHARE_HALF_LIFE_DAYS)
-    platform_visits = (totals * recency).reshape(-1, 7).sum(axis=0)
-    weighted = F.col("dau") * F.pow(F.lit(0.5), -day / SHARE_HALF_LIFE_DAYS)
-    on_weekday = [F.sum(F.when(F.pmod(day, 7) == n, weighted).otherwise(0.0)) for n in range(7)]
-    shares = history.groupBy("tenant_id").agg(
-        F.array(*on_weekday).alias("visits"),
-        F.try_divide(F.sum(weighted), F.lit(float(platform_visits.sum()))).alias("share"),
-    )
-
-    usual_visits = F.col("share") * F.get(F.lit(platform_visits.tolist()), day % 7)
-    own_visits = F.get("visits", day % 7)
-    leaning = (own_visits + WEEKDAY_PRIOR_VISITS) / (usual_visits + WEEKDAY_PRIOR_VISITS)
-    expected = F.get(F.lit(_project(totals, days).tolist()), day) * F.col("share") * leaning
+    expected = F.get(F.lit(_project(totals, days).tolist()), day) * F.get("shares", day % 7)
     # The median of a Poisson count, which has a smaller absolute error than its mean.
     median = F.floor(expected + 1 / 3).cast("double")
     return (
         events.where(within("event_time", None, start))
         .select("tenant_id")
         .distinct()
-        .join(shares, "tenant_id", "left")
+        .join(_weekday_shares(history, totals), "tenant_id", "left")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily.drop("event_date"), ["tenant_id", "day"], "left")
         .withColumn("event_date", F.date_add(F.lit(first_day), day))
@@ -69,6 +58,33 @@ def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFram
     )
 
 
+def _weekday_shares(history: DataFrame, totals: np.ndarray) -> DataFrame:
+    """Each tenant's expected ``shares`` of the platform on the next seven days."""
+    day, dau = F.col("day"), F.col("dau")
+    recency = 0.5 ** (np.arange(HISTORY_DAYS, 0, -1) / SHARE_HALF_LIFE_DAYS)
+    platform_visits = (totals * recency).reshape(-1, 7).sum(axis=0).tolist()
+    visits = dau * F.pow(F.lit(0.5), -day / SHARE_HALF_LIFE_DAYS)
+    usual = F.try_divide(F.sum(visits), F.lit(sum(platform_visits)))
+
+    # A tenant that has just joined, grown or left moves to last week's share.
+    platform_week = max(float(totals[-7:].sum()), 1.0)
+    surplus = F.sum(F.when(day >= -7, dau).otherwise(0)) - usual * platform_week
+    noise = CHANGE_DEVIATIONS**2 * (usual * platform_week + 1)
+    belief = 1 - noise / F.greatest(surplus * surplus, noise)
+    share = usual + belief * surplus / platform_week
+
+    def leaning(weekday: int) -> Column:
+        own = F.sum(F.when(F.pmod(day, 7) == weekday, visits).otherwise(0.0))
+        typical = usual * platform_visits[weekday]
+        return (own + WEEKDAY_PRIOR_VISITS) / (typical + WEEKDAY_PRIOR_VISITS)
+
+    return (
+        history.groupBy("tenant_id")
+        .agg(share.alias("share"), F.array(*map(leaning, range(7))).alias("leanings"))
+        .select("tenant_id", F.transform("leanings", lambda x: x * F.col("share")).alias("shares"))
+    )
+
+
 def _project(totals: np.ndarray, days: int) -> np.ndarray:
     """Continue whole weeks of daily ``totals`` by their growth and weekly rhythm.
 

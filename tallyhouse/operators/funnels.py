@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_of
-from tallyhouse.functions.payloads import string_property
+from tallyhouse.functions.json_text import member, string_value
 from tallyhouse.functions.ratios import percentage
 from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.ranking import exact_median
@@ -105,9 +105,12 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Da
 
 def product_choices(events: DataFrame) -> DataFrame:
     """The cart additions and purchases that name a ``product_id``."""
+    product = member(F.try_parse_json("properties"), "product_id")
     return (
         events.where(F.col("event_name").isin(ADD_TO_CART, PURCHASE))
-        .withColumn("product_id", string_property("product_id"))
+        # A filter cannot be pushed below a generator, where it would parse the JSON again.
+        .withColumn("named", F.explode(F.array(product)))
+        .withColumn("product_id", string_value(F.col("named")))
         .where(F.col("product_id").isNotNull())
         .select(*EVENT_KEY, *PRODUCT_CHOICE, "event_name")
     )

@@ -152,6 +152,17 @@ def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_a_campaign(spark):
     assert found[BLOG].tolist() == [0] * 7
 
 
+def test_the_forecast_lets_go_of_a_tenant_that_has_left(spark):
+    rows = [
+        event(NOW - days_ago * DAY, tenant_id=tenant_id, user_id=str(n))
+        for tenant_id, last_seen in ((SHOP, 1), (BLOG, 8))
+        for days_ago in range(last_seen, 29)
+        for n in range(60)
+    ]
+    forecast = forecast_dau(frame(spark, EVENTS, rows), NOW.date(), 7)
+    assert indexed(forecast, TENANT_DAY).forecast_dau[BLOG].max() <= 2
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_sample):
     sql = f"""
         SELECT DISTINCT tenant_id, user_id, properties ->> 'product_id' AS product_id,
