@@ -87,8 +87,8 @@ class HotKeys:
 def stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys of ``rows`` that the much larger ``stored`` holds.
 
-    Only the right side of a semi or anti join can be broadcast. Asking the question this way
-    round lets a small load be checked against a huge table without shuffling the table.
+    Only the right side of a semi or anti join can be broadcast. Putting the load there lets a
+    small one be checked against a huge table without shuffling the table.
     """
     return stored.select(*key).join(rows.select(*key).distinct(), list(key), "left_semi")
 

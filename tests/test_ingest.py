@@ -140,6 +140,15 @@ def test_quarantine_keeps_text_and_reason_and_leaves_the_id_free(spark, warehous
     assert tuples(warehouse.read(USERS), "user_id", "last_seen_at") == [("bob", NOW)]
 
 
+def test_times_at_the_ends_of_the_calendar_are_rejected_like_any_other(spark, warehouse_of):
+    times = ["0001-01-01T00:00:00+18:00", "1582-10-10T00:00:00", "9999-12-31T23:59:59-18:00"]
+    warehouse = warehouse_of({TENANTS: three_tenants()})
+    sent = batch(1, [envelope(event_time=time) for time in times])
+    ingest_batches_with_quarantine(warehouse, frame(spark, BATCHES, [sent]))
+    reasons = sorted(tuples(warehouse.read(REJECTED_ENVELOPES), "reject_reason"))
+    assert reasons == [("event too old",), ("event too old",), ("future event",)]
+
+
 def test_invalid_calls_are_set_aside_once(spark, warehouse_of):
     late = call(event_time=NOW - 91 * DAY)
     warehouse = warehouse_of({TENANTS: three_tenants()})
