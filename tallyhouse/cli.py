@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +45,7 @@ _TENANT_JOBS = {
 }
 _STREAMS = {
     "ingest": (tables.CALLS, intake.stream_ingest),
+    "ingest-deferred": (tables.CALLS, partial(intake.stream_ingest, defer_users=True)),
     "dedup": (tables.CALLS, intake.stream_dedup),
     "user-activity": (tables.CALLS, intake.stream_user_activity),
     "health": (tables.CALLS, intake.stream_ingest_health),
@@ -242,6 +243,12 @@ def _stream(run: _Run) -> None:
         journeys.publish_sessions(run.warehouse)
 
 
+@_command("sync-users", "--warehouse")
+def _sync_users(run: _Run) -> None:
+    """Apply to the users the activity that the ingest-deferred stream has noted."""
+    ingest.sync_users(run.warehouse)
+
+
 @_command("catch-up", "--input", "--warehouse", "--since")
 def _catch_up(run: _Run) -> DataFrame:
     """Work off the backlog of an outage, with the jobs that fell due during it."""

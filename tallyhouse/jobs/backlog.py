@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import TICK, instant, within
-from tallyhouse.jobs.ingest import batch_receipts, new_events, new_log_entries, with_outcomes
+from tallyhouse.jobs.ingest import (
+    batch_receipts,
+    ingest_mark,
+    new_events,
+    new_log_entries,
+    with_outcomes,
+)
 from tallyhouse.operators.admission import admit_whole_batches
 from tallyhouse.operators.envelopes import parse_batches
 from tallyhouse.operators.joins import absent_from, flag_present
@@ -99,7 +105,7 @@ class Backlog:
                 USERS: users,
                 DEDUP_LOG: log.where(self._forgotten_at > instant(purged_at)),
             },
-            marks=marks,
+            marks={**ingest_mark(warehouse), **marks},
         )
 
     def requests_by_hour(self) -> DataFrame:

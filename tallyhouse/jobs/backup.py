@@ -18,13 +18,19 @@ from tallyhouse.session import concurrently, configure
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.frames import small_frame
 from tallyhouse.sources.parquet import COMPRESSION
-from tallyhouse.sources.tables import BATCH_RECEIPTS, CORE_TABLES, QUARANTINES, Table
+from tallyhouse.sources.tables import (
+    BATCH_RECEIPTS,
+    CORE_TABLES,
+    QUARANTINES,
+    UNSYNCED_ACTIVITY,
+    Table,
+)
 from tallyhouse.sources.warehouse import Warehouse
 
 MANIFEST = "manifest.json"
 
 # Everything that cannot be rebuilt from the rest. Rollups can, so they are left out.
-_SAVED_TABLES = (*CORE_TABLES, BATCH_RECEIPTS, *QUARANTINES)
+_SAVED_TABLES = (*CORE_TABLES, UNSYNCED_ACTIVITY, BATCH_RECEIPTS, *QUARANTINES)
 _RESTORED_FROM = "restore.snapshot"
 _SPARK_FAILURES = (Py4JJavaError, PySparkException)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import TICK, as_utc, from_micros, within
 from tallyhouse.jobs.backlog import ARRIVAL, Backlog
+from tallyhouse.jobs.ingest import sync_users
 from tallyhouse.jobs.lifecycle import COMPLETED, run_lifecycle
 from tallyhouse.jobs.rollups import refresh
 from tallyhouse.sources.dataset import Tables
@@ -55,6 +56,7 @@ def catch_up(
         if every_refresh or job == LIFECYCLE or hour == last_due[job]
     }
 
+    sync_users(warehouse)
     with Scratch(warehouse.spark) as scratch:
         backlog = Backlog(warehouse, pending, down_since, scratch)
         jobs = [(hour, job, COMPLETED if hour in runs else SUPERSEDED) for hour, job in due.items()]

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.errors import WriteConflictError
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -29,8 +30,13 @@ def compact(
             while sizes and 2 * max(sizes.values()) > sum(sizes.values()):
                 del sizes[max(sizes, key=sizes.get)]
             merged += sizes
-    if merged:
-        rows = condense(warehouse.read(table, merged))
-        rows = rows if table.partitioning else rows.hint("rebalance")
+    if not merged:
+        return 0
+    rows = condense(warehouse.read(table, merged))
+    rows = rows if table.partitioning else rows.hint("rebalance")
+    try:
         warehouse.commit(drop={table: merged}, append={table: rows})
+    except WriteConflictError:
+        # Another job has just rewritten these folders, which is no reason to stop a stream.
+        return 0
     return len(merged)

@@ -26,6 +26,7 @@ from tallyhouse.sources.tables import (
     REJECTED_CALLS,
     REJECTED_ENVELOPES,
     TENANTS,
+    UNSYNCED_ACTIVITY,
     USERS,
     Table,
 )
@@ -76,15 +77,39 @@ def ingest_batches_with_quarantine(warehouse: Warehouse, batches: DataFrame) ->
 
 
 def ingest_calls(
-    warehouse: Warehouse, calls: DataFrame, marks: Mapping[str, Mark] | None = None
+    warehouse: Warehouse,
+    calls: DataFrame,
+    marks: Mapping[str, Mark] | None = None,
+    defer_users: bool = False,
 ) -> None:
-    """Ingest single typed events. Repeated ids are dropped, and invalid calls are set aside."""
+    """Ingest single typed events. Repeated ids are dropped, and invalid calls are set aside.
+
+    Updating the users rewrites their whole table, which can dwarf a small load. ``defer_users``
+    only notes the activity, for one later :func:`sync_users` to apply that of many loads.
+    """
     with Scratch(warehouse.spark) as scratch:
         checked = scratch.keep(validate_events(calls, warehouse.read(TENANTS)))
         accepted = admit_calls(checked, warehouse.read(DEDUP_LOG))
         outcomes = with_outcomes(warehouse, accepted, scratch)
         rejected = checked.where(F.col("reject_reason").isNotNull())
-        _commit(warehouse, outcomes, set_aside(warehouse, REJECTED_CALLS, rejected), marks)
+        quarantined = set_aside(warehouse, REJECTED_CALLS, rejected)
+        _commit(warehouse, outcomes, quarantined, marks, defer_users)
+
+
+def sync_users(warehouse: Warehouse) -> None:
+    """Apply any deferred activity to the users, except that of tenants deleted since."""
+    if folders := warehouse.version.of(UNSYNCED_ACTIVITY):
+        tenants = warehouse.read(TENANTS)
+        activity = warehouse.read(UNSYNCED_ACTIVITY).join(tenants, "tenant_id", "left_semi")
+        warehouse.commit(
+            replace={USERS: sync_user_activity(warehouse.read(USERS), activity)},
+            drop={UNSYNCED_ACTIVITY: folders},
+        )
+
+
+def ingest_mark(warehouse: Warehouse) -> dict[str, Mark]:
+    """Every ingest moves this mark, so that two running at once cannot both accept an id."""
+    return {"ingest.after_version": warehouse.version.number}
 
 
 def set_aside(warehouse: Warehouse, quarantine: Table, rejected: DataFrame) -> TableRows:
@@ -142,10 +167,13 @@ def _commit(
     outcomes: DataFrame,
     also_append: TableRows,
     marks: Mapping[str, Mark] | None = None,
+    defer_users: bool = False,
 ) -> None:
     events = new_events(outcomes)
-    warehouse.commit(
-        append={EVENTS: events, DEDUP_LOG: new_log_entries(outcomes), **also_append},
-        replace={USERS: sync_user_activity(warehouse.read(USERS), events)},
-        marks=marks,
-    )
+    append = {EVENTS: events, DEDUP_LOG: new_log_entries(outcomes), **also_append}
+    marks = {**ingest_mark(warehouse), **(marks or {})}
+    if defer_users:
+        warehouse.commit(append={**append, UNSYNCED_ACTIVITY: events}, marks=marks)
+    else:
+        users = sync_user_activity(warehouse.read(USERS), events)
+        warehouse.commit(append=append, replace={USERS: users}, marks=marks)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from tallyhouse.functions.dates import as_utc
+from tallyhouse.jobs.ingest import sync_users
 from tallyhouse.jobs.integrity import Health, verify_integrity
 from tallyhouse.jobs.lifecycle import run_lifecycle
 from tallyhouse.jobs.rollups import refresh
@@ -22,6 +23,7 @@ def run_maintenance(
     """
     run = as_utc(as_of).isoformat()
     if warehouse.mark(_REFRESHED_FOR) != run:
+        sync_users(warehouse)
         refresh(warehouse, marks={_REFRESHED_FOR: run})
     run_lifecycle(warehouse, as_of, retain_months)
     return verify_integrity(warehouse)

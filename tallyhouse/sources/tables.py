@@ -105,6 +105,13 @@ DEDUP_LOG = Table(
 )
 CORE_TABLES = (TENANTS, USERS, EVENTS, ARCHIVE, DEDUP_LOG)
 
+# Ingested events that have not been applied to the users' activity bounds yet.
+UNSYNCED_ACTIVITY = Table(
+    "unsynced_activity",
+    {name: EVENTS.columns[name] for name in (*USER_KEY, "event_time", "ingested_at")},
+    key=(),
+)
+
 # Raw input. The collector may deliver a row more than once; rows with equal keys are copies.
 
 TENANT_CHANGES = Table(
@@ -298,6 +305,7 @@ REMEMBERED_IDS = Table(
 
 WAREHOUSE_TABLES = (
     *CORE_TABLES,
+    UNSYNCED_ACTIVITY,
     BATCH_RECEIPTS,
     *QUARANTINES,
     *ROLLUPS,

@@ -145,9 +145,9 @@ class Warehouse:
 
         ``drop`` names folders that leave their table, and ``link`` URIs that join it. ``check``
         sees the written rows as read back, and can raise to keep them unpublished. Another job
-        may have committed meanwhile, unless it changed something that is replaced or dropped.
+        may have committed meanwhile, unless it changed what is replaced, dropped or marked.
         """
-        replace, drop, link = replace or {}, drop or {}, link or {}
+        replace, drop, link, marks = replace or {}, drop or {}, link or {}, marks or {}
         rows = {**(append or {}), **replace}
         load = f"load=v{self.version.number + 1}-{uuid4().hex[:8]}"
         written = concurrently(self.spark, lambda each: self._write(each, rows[each], load), rows)
@@ -155,6 +155,9 @@ class Warehouse:
             check({table: self.read(table, folders) for table, folders in written.items()})
 
         newest = self._newest_version()
+        for name in marks:
+            if newest.marks.get(name) != self.mark(name):
+                raise WriteConflictError(f"{name} was moved on by another job; run again")
         folders = dict(newest.folders)
         for table in (*rows, *drop, *link):
             present = newest.of(table)
@@ -163,7 +166,7 @@ class Warehouse:
             if not leaving.issubset(present) or (staying and table in replace):
                 raise WriteConflictError(f"{table.name} was changed by another job; run again")
             folders[table.name] = staying + link.get(table, []) + written.get(table, [])
-        version = Version(newest.number + 1, folders, {**newest.marks, **(marks or {})})
+        version = Version(newest.number + 1, folders, {**newest.marks, **marks})
         self.root.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=1))
         self.version = version
         _log.info("committed version %d of %s", version.number, self.root.location)

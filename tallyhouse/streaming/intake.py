@@ -23,23 +23,25 @@ from tallyhouse.sources.tables import (
     REJECTED_CALLS,
     REMEMBERED_IDS,
     TENANTS,
+    UNSYNCED_ACTIVITY,
 )
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runtime import MicroBatch, keep_current, start_stream
 
 
 def stream_ingest(
-    calls: DataFrame, warehouse: Warehouse, every: str | None = None
+    calls: DataFrame, warehouse: Warehouse, every: str | None = None, defer_users: bool = False
 ) -> StreamingQuery:
     """Ingest single events continuously, judging each micro-batch by the tenants of its time.
 
     Ids are checked against the warehouse's own log rather than stream state, so that this stream
-    and the batch jobs recognize each other's events.
+    and the batch jobs recognize each other's events. With ``defer_users`` a micro-batch only
+    appends, and the users catch up whenever ``sync_users`` runs beside the stream.
     """
 
     def ingest(batch: MicroBatch) -> None:
-        ingest_calls(warehouse, batch.rows, batch.marks)
-        for table in (EVENTS, DEDUP_LOG, REJECTED_CALLS):
+        ingest_calls(warehouse, batch.rows, batch.marks, defer_users)
+        for table in (EVENTS, DEDUP_LOG, REJECTED_CALLS, UNSYNCED_ACTIVITY):
             compact(warehouse, table)
 
     return start_stream("ingest", calls, warehouse, ingest, every, "append")

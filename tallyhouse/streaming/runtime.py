@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import IntegrityError
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.session import configure, is_local, preferring
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Mark, TableRows, Warehouse
 
+_CHECKPOINTS = "_streams"
+
 STREAM_SETTINGS = {
     # State for months of users does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -77,6 +80,10 @@ def start_stream(
     has caught up. Spark repeats a batch whose end it did not record, but the batch number is
     committed together with the data, so a repeat is recognized.
     """
+    has_run = warehouse.reload().mark(progress_mark(name)) is not None
+    if has_run and not warehouse.root.exists(f"{_CHECKPOINTS}/{name}"):
+        # Spark would count from zero again, and new batches would be taken for repeats.
+        raise IntegrityError(f"the stream {name} has run here before, but its checkpoint is gone")
 
     def handle_once(batch_rows: DataFrame, number: int) -> None:
         done = warehouse.reload().mark(progress_mark(name))
@@ -124,7 +131,7 @@ def newest_versions(rows: DataFrame, table: Table) -> DataFrame:
 
 def checkpoint_location(warehouse: Warehouse, stream: str) -> str:
     """Where a stream keeps its offsets and state: with its tables, so they cannot drift apart."""
-    return warehouse.root / f"_streams/{stream}"
+    return warehouse.root / f"{_CHECKPOINTS}/{stream}"
 
 
 def progress_mark(stream: str) -> str:

@@ -6,8 +6,13 @@ import pytest
 
 from tallyhouse import Dataset, Warehouse
 from tallyhouse.errors import WriteConflictError
-from tallyhouse.functions.dates import instant
-from tallyhouse.jobs.ingest import ingest_batches, ingest_batches_with_quarantine, ingest_calls
+from tallyhouse.functions.dates import instant, within
+from tallyhouse.jobs.ingest import (
+    ingest_batches,
+    ingest_batches_with_quarantine,
+    ingest_calls,
+    sync_users,
+)
 from tallyhouse.jobs.load import bulk_load, import_profiles
 from tallyhouse.operators.defaults import apply_defaults
 from tallyhouse.operators.validation import validate_events
@@ -26,6 +31,7 @@ from tallyhouse.sources.tables import (
     REJECTED_IMPORTS,
     REVENUE_SUMMARY,
     TENANTS,
+    UNSYNCED_ACTIVITY,
     USER_IMPORTS,
     USERS,
 )
@@ -80,6 +86,29 @@ def test_calls_end_as_if_applied_one_at_a_time(spark, awkward):
     plain.assert_matches(warehouse)
 
 
+def test_deferred_users_end_the_same_once_synced(spark, awkward):
+    source = Dataset(spark, awkward)
+    prompt, deferred = (working_copy(source, CORE_TABLES) for _ in range(2))
+    ingest_calls(prompt, source.read(CALLS))
+    for span in ((None, NOW + 3 * DAY), (NOW + 3 * DAY, None)):
+        calls = source.read(CALLS).where(within("received_at", *span))
+        ingest_calls(deferred, calls, defer_users=True)
+    assert deferred.locations(USERS) == source.locations(USERS)
+
+    sync_users(deferred)
+    assert contents(deferred) == contents(prompt) | {UNSYNCED_ACTIVITY.name: {}}
+
+
+def test_two_ingests_at_once_cannot_both_accept_an_id(spark, warehouse_of):
+    first = warehouse_of({TENANTS: three_tenants()})
+    second = Warehouse.open(spark, first.root.location)
+    calls = frame(spark, CALLS, [call()])
+    ingest_calls(first, calls, defer_users=True)
+    with pytest.raises(WriteConflictError):
+        ingest_calls(second, calls, defer_users=True)
+    assert second.reload().read(EVENTS).count() == 1
+
+
 def test_each_batch_of_a_chain_stands_or_falls_with_the_one_before(spark, warehouse_of):
     def chain(first_id):
         return [

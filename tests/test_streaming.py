@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Dataset, Warehouse
+from tallyhouse.errors import IntegrityError
 from tallyhouse.plans.catalog import sql_definitions
 from tallyhouse.sources import tables
 from tallyhouse.sources.dataset import working_copy
 from tallyhouse.sources.frames import small_frame
 from tallyhouse.sources.tables import CALLS, EVENTS, TENANTS
 from tallyhouse.streaming import intake, journeys, metrics
-from tallyhouse.streaming.runtime import MicroBatch, current, read_stream
+from tallyhouse.streaming.runtime import MicroBatch, current, progress_mark, read_stream
 from tests.builders import (
     DAY,
     HOUR,
@@ -184,6 +185,13 @@ def test_a_running_ingest_stream_sees_a_tenant_being_switched_off(spark, warehou
     assert tuples(warehouse.read(tables.REJECTED_CALLS), "reject_reason") == [("invalid tenant",)]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(feed):
+    daily = feed("stream_dau")
+    daily.warehouse.commit(marks={progress_mark(tables.LIVE_DAU.name): 7})
+    with pytest.raises(IntegrityError):
+        daily.deliver(event())
+
+
 def test_old_versions_of_a_live_row_are_compacted_away(spark, warehouse_of):
     warehouse, schema = warehouse_of({}), "tenant_id string, event_date date, dau bigint"
     for number in range(26):
