@@ -1,12 +1,14 @@
 """Adding, changing, deleting and erasing the tenants of a warehouse."""
 
 import logging
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.jobs.ingest import set_aside
 from tallyhouse.operators import tenants as requests
 from tallyhouse.operators.joins import flag_present
@@ -51,17 +53,13 @@ def erase_tenants(warehouse: Warehouse, changes: DataFrame) -> Erasure:
     Only the tables and months that hold such rows are rewritten. Replaced folders are removed if
     this run wrote them. The erasure is not complete until those ``left_on_disk`` are removed too.
     """
+    if not warehouse.has(TENANTS):
+        raise MissingTableError("without a tenant table, every tenant would count as deleted")
     tables = [t for t in WAREHOUSE_TABLES if warehouse.has(t) and "tenant_id" in t.columns]
     with Scratch(warehouse.spark) as scratch:
         remaining = scratch.keep(requests.without_deleted(warehouse.read(TENANTS), changes))
         counts = concurrently(warehouse.spark, partial(_erased_rows, warehouse, remaining), tables)
-        affected = {
-            table: warehouse.version.of(table)
-            if None in partitions
-            else warehouse.folders_of(table, partitions)
-            for table, partitions in counts.items()
-            if partitions
-        }
+        affected = {t: _folders_holding(warehouse, t, counts[t]) for t in tables if counts[t]}
         kept = {
             table: _flag_erased(warehouse.read(table, folders), remaining).where("NOT is_erased")
             for table, folders in affected.items()
@@ -83,6 +81,12 @@ def _erased_rows(warehouse: Warehouse, remaining: DataFrame, table: Table) -> di
     return dict(erased.groupBy(partition).count().collect())
 
 
+def _folders_holding(warehouse: Warehouse, table: Table, partitions: Iterable[object]) -> list[str]:
+    if warehouse.is_divided(table):
+        return warehouse.folders_of(table, partitions)
+    return warehouse.version.of(table)
+
+
 def _flag_erased(rows: DataFrame, remaining: DataFrame) -> DataFrame:
     flagged = flag_present(rows, remaining, ["tenant_id"], "remains")
     return flagged.withColumn("is_erased", F.col("tenant_id").isNotNull() & ~F.col("remains"))

@@ -7,7 +7,7 @@ Each function takes validated rows, which have a ``reject_reason``, and adds a `
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import settle_claims
+from tallyhouse.operators.claims import settle_claims
 from tallyhouse.operators.joins import HotKeys, absent_from, flag_present, stored_keys
 from tallyhouse.operators.validation import any_null
 from tallyhouse.sources.scratch import Scratch

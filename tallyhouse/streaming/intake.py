@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import TICK, from_micros
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.ingest import ingest_calls
-from tallyhouse.operators.dedup import is_expired, settle_claims
+from tallyhouse.operators.claims import settle_claims
+from tallyhouse.operators.dedup import is_expired
 from tallyhouse.operators.profiles import activity_bounds
 from tallyhouse.operators.validation import validate_events
 from tallyhouse.policy import DEDUP_HOURS

@@ -113,14 +113,14 @@ def test_each_batch_of_a_chain_stands_or_falls_with_the_one_before(spark, wareho
     def chain(first_id):
         return [
             batch(n, [envelope(event_id=uuid(n), event_name=""), envelope(event_id=uuid(n + 1))])
-            for n in range(first_id, first_id + 4)
+            for n in range(first_id, first_id + 300)
         ]
 
-    warehouse = warehouse_of({TENANTS: three_tenants(), DEDUP_LOG: [logged(uuid(10))]})
-    receipts = ingest_batches(warehouse, frame(spark, BATCHES, chain(10) + chain(20)))
+    warehouse = warehouse_of({TENANTS: three_tenants(), DEDUP_LOG: [logged(uuid(1000))]})
+    receipts = ingest_batches(warehouse, frame(spark, BATCHES, chain(1000) + chain(2000)))
     assert sorted(tuples(receipts)) == [
-        *((n, "committed", 1, 1) for n in range(10, 14)),
-        *((n, "failed", 0, 0) for n in range(20, 24)),
+        *((n, "committed", 1, 1) for n in range(1000, 1300)),
+        *((n, "failed", 0, 0) for n in range(2000, 2300)),
     ]
 
 

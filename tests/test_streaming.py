@@ -131,6 +131,12 @@ def test_an_id_passes_again_only_after_48_hours_and_is_then_forgotten(feed):
     assert tuples(dedup.warehouse.read(tables.REMEMBERED_IDS), "received_at") == [(times[2],)]
 
 
+def test_an_id_repeated_daily_for_a_year_passes_every_third_day(feed):
+    calls = [call(NOW + day * DAY, event_id=uuid(1)) for day in range(365)]
+    passed = feed("stream_dedup").deliver(*calls)
+    assert sorted(tuples(passed, "call_id")) == [(row["call_id"],) for row in calls[::3]]
+
+
 def test_a_late_event_joins_two_sessions(feed):
     sessions, shown = feed("stream_sessions"), ["session_start", "session_end", "event_count"]
     assert sessions.deliver(event(NOW), event(NOW + HOUR)).count() == 2

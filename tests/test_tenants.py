@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.errors import TenantScopeError
+from tallyhouse.errors import MissingTableError, TenantScopeError
 from tallyhouse.jobs import tenants as jobs
 from tallyhouse.jobs.export import (
     EXPORTS_BY_TENANT,
@@ -161,6 +161,11 @@ def test_erasure_names_the_folders_of_earlier_runs_instead_of_removing_them(spar
     assert all(UNKNOWN not in tenants_in_files(path) for path in later_run.locations(EVENTS))
 
 
+def test_erasure_refuses_a_warehouse_that_has_no_tenant_table(spark, warehouse_of):
+    with pytest.raises(MissingTableError):
+        jobs.erase_tenants(warehouse_of({USERS: [user()]}), frame(spark, TENANT_CHANGES, []))
+
+
 def test_a_caller_needs_a_tenant_unless_an_administrator():
     for tenant_id in (None, ""):
         with pytest.raises(TenantScopeError):
