@@ -70,6 +70,7 @@ _ARGUMENTS = {
     "--save-to": {"metavar": "FOLDER", "help": "write the whole result here instead of showing it"},
     "--tenant": {"metavar": "ID", "help": "the tenant to act for"},
     "--as-of": {"type": _time, "metavar": "TIME", "help": "the job's clock (default: now)"},
+    "--set": {"nargs": 2, "action": "append", "default": [], "metavar": ("PARAMETER", "VALUE")},
     "--since": {"type": _time, "metavar": "TIME", "required": True},
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes' (default: catch up and stop)"},
     "--retain-months": {"type": int, "default": RETAIN_MONTHS},
@@ -162,21 +163,23 @@ def _queries(run: _Run) -> list[str]:
     return [f"{name}: {query.__doc__}" for name, query in sorted(named_queries().items())]
 
 
-@_command("query", "name", "--input", "--tenant", "--as-of", "--save-to")
+@_command("query", "name", "--input", "--tenant", "--as-of", "--set", "--save-to")
 def _query(run: _Run) -> DataFrame | None:
     """Run a named query on a warehouse or a folder of tables, leaving it unchanged."""
     query = named_queries().get(run.name)
     if query is None:
         raise TallyhouseError(f"there is no query named {run.name}")
+    parameters = inspect.signature(query).parameters
+    implied = {"as_of": run.now, "tenant_id": run.tenant}
+    arguments = {name: value for name, value in implied.items() if name in parameters}
+    for name, text in run.set:
+        if name not in parameters:
+            raise TallyhouseError(f"{run.name} has no parameter {name}")
+        arguments[name] = _time(text) if parameters[name].annotation is datetime else text
     source = open_tables(run.spark, run.input)
-    given = {"as_of": run.now, "tenant_id": run.tenant}
-    wanted = inspect.signature(query).parameters
-    result = query(
-        run.spark,
-        Caller(run.tenant).view(source) if run.tenant is not None else source,
-        **{name: value for name, value in given.items() if name in wanted},
-    )
-    return run.deliver(result)
+    if run.tenant is not None:
+        source = Caller(run.tenant).view(source)
+    return run.deliver(query(run.spark, source, **arguments))
 
 
 @_command("train", "outcome", "--warehouse", "--as-of")

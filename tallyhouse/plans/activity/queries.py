@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs.rollups import refresh
 from tallyhouse.operators import activity, history, sketches
 from tallyhouse.plans import AS_OF
-from tallyhouse.sources.dataset import open_tables, working_copy
-from tallyhouse.sources.tables import ARCHIVE, DAILY_ACTIVE_USERS, EVENTS, TENANTS, USER_SKETCHES
+from tallyhouse.sources.dataset import Tables, open_tables, working_copy
+from tallyhouse.sources.tables import (
+    ARCHIVE,
+    DAILY_ACTIVE_USERS,
+    EVENTS,
+    TENANTS,
+    USER_SKETCHES,
+    Table,
+)
 
 LAST_REFRESH = AS_OF.replace(hour=1)
 
@@ -29,10 +36,9 @@ def dau_from_rollup(
     spark: SparkSession, folder: str, refreshed_at: datetime = LAST_REFRESH
 ) -> DataFrame:
     """Daily active users of each named tenant, served from the rollup of the last refresh."""
-    warehouse = working_copy(open_tables(spark, folder), [EVENTS, TENANTS])
-    refresh(warehouse, [DAILY_ACTIVE_USERS], arrived_before=refreshed_at)
-    stored = warehouse.read(DAILY_ACTIVE_USERS)
-    return activity.named_daily_active_users(stored, warehouse.read(TENANTS))
+    tables = open_tables(spark, folder)
+    stored = _stored_rollup(tables, DAILY_ACTIVE_USERS, refreshed_at)
+    return activity.named_daily_active_users(stored, tables.read(TENANTS))
 
 
 def dau_rolling_avg(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +59,13 @@ def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active users per day, week and month, merged from stored daily sketches."""
-    warehouse = working_copy(open_tables(spark, folder), [EVENTS])
-    refresh(warehouse, [USER_SKETCHES])
-    return sketches.active_users_from_sketches(warehouse.read(USER_SKETCHES))
+    stored = _stored_rollup(open_tables(spark, folder), USER_SKETCHES)
+    return sketches.active_users_from_sketches(stored)
+
+
+def _stored_rollup(tables: Tables, rollup: Table, built_at: datetime | None = None) -> DataFrame:
+    """``rollup`` as stored. If it never was, it is stored in a working copy as of ``built_at``."""
+    if not tables.has(rollup):
+        tables = working_copy(tables, [EVENTS])
+        refresh(tables, [rollup], arrived_before=built_at)
+    return tables.read(rollup)

@@ -19,6 +19,10 @@ class Dataset:
         self.spark = configure(spark)
         self.root = Folder(spark, location)
 
+    def has(self, table: Table) -> bool:
+        """Whether the folder holds ``table``."""
+        return self.root.exists(f"{table.name}.parquet")
+
     def locations(self, table: Table) -> list[str]:
         """The Parquet paths that make up ``table``."""
         return [self.root / f"{table.name}.parquet"]
@@ -40,6 +44,10 @@ class Filtered:
         self._source = source
         self._visible = visible
 
+    def has(self, table: Table) -> bool:
+        """Whether ``table`` exists, visible rows or not."""
+        return self._source.has(table)
+
     def read(self, table: Table) -> DataFrame:
         """The visible rows of ``table``."""
         return self._visible(self._source.read(table))

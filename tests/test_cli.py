@@ -96,6 +96,8 @@ def test_retention_and_exports(run, warehouse_of, tmp_path):
     assert run(f"compact {where}") == "0 folders merged\n"
 
     assert SHOP not in run(f"query tenant_overview --input {location} --tenant {BLOG}")
+    june = "--set start 2026-06-01 --set end 2026-07-01"
+    assert "|1 " in run(f"query tenant_range_count --input {location} --tenant {BLOG} {june}")
     assert "tenant id is required" in run(f"export {where} --output {tmp_path}/one", status=1)
     assert str(tmp_path) in run(f"export {where} --tenant {BLOG} --output {tmp_path}/one")
     assert f"tenant={SHOP}" in run(f"export-all {where} --output {tmp_path}/all")
@@ -112,4 +114,5 @@ def test_a_model_can_score_only_after_it_was_trained(run, warehouse_of):
 def test_mistakes_are_reported_plainly(run, tmp_path):
     assert "dau_live: " in run("queries")
     assert "no query named" in run(f"query nonsense --input {tmp_path}", status=1)
+    assert "no parameter" in run(f"query funnel --input {tmp_path} --set colour red", status=1)
     assert "no warehouse" in run(f"refresh all --warehouse {tmp_path}", status=1)

@@ -8,10 +8,19 @@ from tallyhouse import Dataset
 from tallyhouse.errors import MissingTableError
 from tallyhouse.jobs.load import write_events
 from tallyhouse.jobs.rollups import merge_arrivals, refresh, rollup_report
+from tallyhouse.plans.activity.queries import dau_from_rollup, dau_live
 from tallyhouse.plans.catalog import sql_definitions
 from tallyhouse.sources.dataset import working_copy
-from tallyhouse.sources.tables import DAILY_ROLLUPS, EVENTS, REVENUE_SUMMARY, ROLLUPS, USERS
-from tests.builders import at, frame, purchase
+from tallyhouse.sources.tables import (
+    DAILY_ACTIVE_USERS,
+    DAILY_ROLLUPS,
+    EVENTS,
+    REVENUE_SUMMARY,
+    ROLLUPS,
+    TENANTS,
+    USERS,
+)
+from tests.builders import at, event, frame, purchase, tenant
 from tests.support import assert_same_result, contents, duckdb_over, tuples
 
 
@@ -29,6 +38,14 @@ def test_a_rollup_is_missing_then_stale_then_current(spark, warehouse_of):
     assert tuples(warehouse.read(REVENUE_SUMMARY), *measures) == [(2, Decimal("12.01"), 1)]
 
 
+def test_a_warehouse_serves_its_stored_rollup_however_stale(spark, warehouse_of):
+    warehouse = warehouse_of({TENANTS: [tenant()], EVENTS: [event()]})
+    refresh(warehouse, [DAILY_ACTIVE_USERS])
+    write_events(warehouse, frame(spark, EVENTS, [event(user_id="bob")]))
+    assert tuples(dau_from_rollup(spark, warehouse.root.location), "dau") == [(1,)]
+    assert tuples(dau_live(spark, warehouse.root.location), "dau") == [(2,)]
+
+
 def test_a_failed_refresh_leaves_every_rollup_as_it_was(spark, warehouse_of):
     warehouse = warehouse_of({EVENTS: [purchase("1")]})
     refresh(warehouse, DAILY_ROLLUPS)
