@@ -1,20 +1,21 @@
 """How tables are laid out, committed and read, and what may be removed."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse, open_tables
-from tallyhouse.errors import MissingTableError, WriteConflictError
+from tallyhouse.errors import MissingTableError, TallyhouseError, WriteConflictError
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.lifecycle import drop_old_partitions, purge_dedup_log
 from tallyhouse.jobs.load import write_events
 from tallyhouse.plans.traffic.queries import tenant_range_count
 from tallyhouse.session import PREFERRED_SETTINGS, configure
 from tallyhouse.sources.dataset import working_copy
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, shared_folder
 from tallyhouse.sources.tables import DEDUP_LOG, EVENTS, TENANTS, USERS
 from tests.builders import (
     BLOG,
@@ -168,6 +169,18 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_goes_with_its_block(spa
     assert shared.exists() and not file.exists()
 
 
+def test_only_a_local_session_may_leave_the_checkpoint_folder_unset():
+    def session(master: str) -> Mock:
+        unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+        return Mock(**unset, **{"sparkContext.master": master})
+
+    with pytest.raises(TallyhouseError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+    laptop = session("local[2]")
+    shared_folder(laptop)
+    laptop.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session, setting = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     session.conf.set(setting, "9")
