@@ -3,7 +3,17 @@ WITH envelopes AS (
         CAST(generate_subscripts(envelopes, 1) - 1 AS INTEGER) AS envelope_index
     FROM (SELECT DISTINCT * FROM ingest_batches)
 ), documents AS (
-    SELECT *, if(json_valid(envelope), envelope, NULL) AS document FROM envelopes
+    -- Of a repeated key the last value counts, where DuckDB would read the first.
+    SELECT *, (
+        SELECT to_json(map(list(key), list(value)))
+        FROM (
+            SELECT key, last(value ORDER BY id) AS value
+            FROM json_each(if(json_valid(envelope), envelope, NULL))
+            WHERE key IS NOT NULL
+            GROUP BY key
+        )
+    ) AS document
+    FROM envelopes
 ), digits AS (
     SELECT *,
         regexp_replace(lower(replace(document ->> 'event_id', '-', '')), '^\{(.*)\}$', '\1')

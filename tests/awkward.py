@@ -180,6 +180,8 @@ def _batch(random: Random, batch_id: int, hot: list[dict]) -> dict:
         if random.random() < 0.03:
             sent[random.choice(["event_id", "tenant_id", "event_time"])] = "garbled"
         text = json.dumps(sent, default=datetime.isoformat)
+        if batch_id % 4 == 0:
+            text = '{"event_name": "", ' + text[1:]
         return random.choice([None, "", text[:-1], f"[{text}]"]) if random.random() < 0.02 else text
 
     size = random.choice([None, 0, 1, 1, 2, 2, 3, 3, 5])
