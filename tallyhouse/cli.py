@@ -19,7 +19,6 @@ from tallyhouse.jobs.integrity import Health, verify_integrity
 from tallyhouse.models.features import HORIZON_DAYS
 from tallyhouse.models.propensity import PropensityModel, quality_table, train_and_test
 from tallyhouse.models.segments import segment_users
-from tallyhouse.operators import synthetic
 from tallyhouse.operators.scope import Caller
 from tallyhouse.plans.catalog import named_queries
 from tallyhouse.policy import DEDUP_HOURS, RETAIN_MONTHS
@@ -75,8 +74,6 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes' (default: catch up and stop)"},
     "--retain-months": {"type": int, "default": RETAIN_MONTHS},
     "--retain-hours": {"type": int, "default": DEDUP_HOURS},
-    "--users": {"type": int, "default": 1000},
-    "--events": {"type": int, "default": 1_000_000},
     "--dry-run": {"action": "store_true", "help": "report, but change nothing"},
     "--no-archive": {"action": "store_true", "help": "discard expired months"},
     "--quarantine": {"action": "store_true", "help": "set bad envelopes aside, keep the others"},
@@ -203,21 +200,6 @@ def _segment(run: _Run) -> DataFrame | None:
     return run.deliver(segment_users(run.warehouse.read(tables.EVENTS), run.warehouse))
 
 
-@_command("generate", "--output", "--users", "--events", "--as-of")
-def _generate(run: _Run) -> None:
-    """Invent tenants, users and events as input for the load command."""
-    output = Dataset(run.spark, run.output)
-
-    def save(table: tables.Table, rows: DataFrame) -> DataFrame:
-        rows.select(*table.columns).write.parquet(*output.locations(table))
-        return output.read(table)
-
-    sizes = synthetic.demo_tenants(run.spark, run.now, run.users, run.events)
-    save(tables.TENANTS, sizes)
-    users = save(tables.USERS, synthetic.generate_users(sizes, run.now))
-    save(tables.EVENTS, synthetic.generate_events(users, sizes, run.now))
-
-
 @_command("load", "--input", "--warehouse", "--as-of")
 def _load(run: _Run) -> DataFrame:
     """Fill a new warehouse from tenant, user and event files."""

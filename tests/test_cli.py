@@ -39,13 +39,15 @@ def run(spark, capsys):
     return command
 
 
-def test_from_invented_data_to_a_restored_backup(spark, run, tmp_path):
+def test_from_plain_files_to_a_restored_backup(spark, run, tmp_path):
     live, restored = tmp_path / "live", tmp_path / "restored"
-    run(f"generate --output {tmp_path}/demo --events 300 {AS_OF}")
+    events = [event(NOW - n * DAY / 4, user_id=f"user{n % 9}") for n in range(300)]
+    files = {tables.TENANTS: three_tenants(), tables.USERS: [], tables.EVENTS: events}
+    write_tables(tmp_path / "demo", files)
     run(f"load --input {tmp_path}/demo --warehouse {live} {AS_OF}")
     assert "unbuilt_rollups" in run(f"verify --warehouse {live}", status=1).splitlines()[-1]
     assert "FAIL" not in run(f"maintain --warehouse {live} {AS_OF}")
-    assert "Juniper Labs" in run(f"query funnel --input {live}")
+    assert "Some name" in run(f"query funnel --input {live}")
 
     snapshot = run(f"backup --warehouse {live} --output {tmp_path}/backups").strip()
     assert "300" in run(f"verify-backup --snapshot {snapshot}")
