@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 EMPTY_OBJECT = "{}"
 
-# A variant respells fractions and rounds exponents and very long numbers. Where every digit
-# matters, such numbers pass through it as strings that start with this tag.
-_NUMBER_TAG = "number-5d1f0c7be2a9:"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SHORT_INTEGER = r"-?\d{1,38}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -38,15 +35,20 @@ def is_valid_json(text: Column) -> Column:
     return unsealed(parse_strictly(text)).isNotNull()
 
 
-def protect_numbers(text: Column) -> Column:
-    """Quote and tag the numbers in ``text`` that a variant would not give back as written."""
-    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+def number_tag(text: Column) -> Column:
+    """A marker that ``text`` cannot hold, in any spelling, because it is the text's own digest."""
+    return F.md5(text)
 
 
-def restore_numbers(text: Column) -> Column:
+def protect_numbers(text: Column, tag: Column) -> Column:
+    """Turn the numbers that a variant would respell or round into strings starting with ``tag``."""
+    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, F.concat(F.lit('$1"'), tag, F.lit('$2"')))
+
+
+def restore_numbers(text: Column, tag: Column) -> Column:
     """Undo :func:`protect_numbers` in JSON text, or in a single value read as text."""
-    untagged = F.regexp_replace(text, rf'"{_NUMBER_TAG}([^"]*)"|\A{_NUMBER_TAG}', "$1")
-    return F.when(text.contains(_NUMBER_TAG), untagged).otherwise(text)
+    tagged = F.concat(F.lit('"'), tag, F.lit(r'([^"]*)"|\A'), tag)
+    return F.when(text.contains(tag), F.regexp_replace(text, tagged, "$1")).otherwise(text)
 
 
 def member(document: Column, name: str, as_type: str = "variant") -> Column:

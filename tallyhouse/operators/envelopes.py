@@ -1,5 +1,7 @@
 """Turning batches of JSON envelopes into typed event rows."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tallyhouse.functions.identifiers import canonical_uuid
 from tallyhouse.functions.json_text import (
     EMPTY_OBJECT,
     member,
+    number_tag,
     parse_strictly,
     protect_numbers,
     restore_numbers,
@@ -46,14 +49,16 @@ def parse_envelopes(rows: DataFrame) -> DataFrame:
         document.isNotNull(),
         F.coalesce(F.to_json(member(document, "properties")), F.lit(EMPTY_OBJECT)),
     )
-    fields = {name: _READERS.get(name, restore_numbers)(F.col(f"{name}_text")) for name in texts}
+    as_sent = partial(restore_numbers, tag=F.col("tag"))
+    fields = {name: _READERS.get(name, as_sent)(F.col(f"{name}_text")) for name in texts}
     error = F.when(document.isNull(), "not an object")
     for name in _READERS:
         error = error.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"bad {name}")
 
     is_object = F.col("envelope").rlike(r"\A\s*\{")
     return (
-        rows.withColumn("protected", protect_numbers(F.col("envelope")))
+        rows.withColumn("tag", number_tag(F.col("envelope")))
+        .withColumn("protected", protect_numbers(F.col("envelope"), F.col("tag")))
         .withColumn("parsed", parse_strictly(F.col("protected")))
         .withColumn("document", F.when(is_object, unsealed(F.col("parsed"))))
         .withColumns({f"{name}_text": text for name, text in texts.items()})

@@ -1,5 +1,6 @@
 """Parsing JSON envelopes. The broken ones are corrupted on purpose."""
 
+import hashlib
 import json
 from decimal import Decimal
 
@@ -112,3 +113,11 @@ def test_any_properties_survive(spark, values):
 
     rows = parsed(spark, [envelope(properties=value) for value in values])
     assert [exact(row["properties"]) for row in rows] == [exact(json.dumps(v)) for v in values]
+
+
+def test_strings_that_look_like_protected_numbers_come_through_unchanged(spark):
+    # Made up to resemble the markers that numbers travel under.
+    lookalikes = ["number-5d1f0c7be2a9:abc", f"{hashlib.md5(b'{}').hexdigest()}1.5"]
+    sent = [envelope(user_id=text, properties={text: text, "n": 1.5}) for text in lookalikes]
+    for text, row in zip(lookalikes, parsed(spark, sent), strict=True):
+        assert (row["user_id"], json.loads(row["properties"])) == (text, {text: text, "n": 1.5})
