@@ -48,8 +48,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     takes the name of whichever of itself and its neighbors hashes lowest, and nodes of one name
     merge. The graph shrinks by a constant factor each time, so even a long chain takes a
-    logarithmic number of passes.
+    logarithmic number of passes. Only the result stays in ``scratch``.
     """
+    with type(scratch)(scratch.spark) as passes:
+        return scratch.keep(_contract(edges, passes))
+
+
+def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
     renamings = []
     edges = scratch.keep(_both_ways(edges))
     while not edges.isEmpty():

@@ -1,5 +1,6 @@
 """The steps users take from one event to the next within a session."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
@@ -13,9 +14,9 @@ from tallyhouse.policy import PURCHASE, SESSION_GAP
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import EVENT_KEY, USER_KEY
 
-# A tenant with this many event names needs an 8 MB matrix to be solved in one task.
-MAX_DENSE_NAMES = 1000
-_TOLERANCE = 1e-13
+# The solver's search directions between restarts. It is direct for a tenant with fewer names.
+_DIRECTIONS = 64
+_PRECISION = 1e-15
 
 _NAME = ["tenant_id", "event_name"]
 
@@ -41,28 +42,27 @@ def transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def reach_probability(
-    events: DataFrame,
-    goal: str = PURCHASE,
-    gap: timedelta = SESSION_GAP,
-    max_dense_names: int = MAX_DENSE_NAMES,
+    events: DataFrame, goal: str = PURCHASE, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
     """For each event name, the chance that a session goes on from it to ``goal``.
 
-    Each tenant's observed steps form an absorbing Markov chain. Spark reduces the events to step
-    counts. A tenant with few names is then solved exactly in one task, and a tenant with more
-    than ``max_dense_names`` by joins.
+    Each tenant's observed steps form an absorbing Markov chain. Spark reduces the events to counts
+    of moves between different names, and each tenant's moves are solved as one sparse system. The
+    memory that takes follows the distinct moves, not the events or the square of the names.
     """
-    scratch = Scratch(events.sparkSession)
-    counts = scratch.keep(transitions(events, gap))
-    sprawling = (
-        counts.groupBy("tenant_id")
-        .agg(F.count_distinct("event_name").alias("names"))
-        .where(F.col("names") > max_dense_names)
+    counts = Scratch(events.sparkSession).keep(transitions(events, gap))
+    # A name that follows itself only delays the walk, so such steps are left out of its shares.
+    is_repeat = F.col("previous").eqNullSafe(F.col("event_name"))
+    totals = counts.groupBy(*_NAME).agg(
+        F.sum("steps").alias("event_count"),
+        F.sum(F.when(~is_repeat, F.col("steps"))).alias("departures"),
     )
-    if sprawling.isEmpty():
-        return _solve_in_tasks(counts, goal)
-    return _solve_in_tasks(counts.join(sprawling, "tenant_id", "left_anti"), goal).unionByName(
-        _solve_by_joins(counts.join(sprawling, "tenant_id", "left_semi"), goal, scratch)
+    moves = counts.where((F.col("previous") != goal) & ~is_repeat).join(
+        totals.withColumnRenamed("event_name", "previous"), ["tenant_id", "previous"]
+    )
+    probability = F.coalesce("probability", (F.col("event_name") == goal).cast("double"))
+    return totals.join(_solve_chains(moves, goal), _NAME, "left").select(
+        *_NAME, "event_count", probability.alias("probability")
     )
 
 
@@ -89,63 +89,50 @@ def _runs(events: DataFrame, steps: list[str], gap: timedelta) -> DataFrame:
     return linked.select(*USER_KEY, *earlier, "event_name").toDF(*USER_KEY, *steps)
 
 
-def _solve_in_tasks(counts: DataFrame, goal: str) -> DataFrame:
+def _solve_chains(moves: DataFrame, goal: str) -> DataFrame:
+    """The ``probability`` of each name that has a way to ``goal``. The others are left out."""
+
+    def leading_to_goal(tenant: pd.DataFrame) -> pd.Index:
+        origins = tenant.groupby("event_name")["previous"].agg(list).to_dict()
+        found, frontier = set(), {goal}
+        while frontier:
+            frontier = {origin for name in frontier for origin in origins.get(name, ())} - found
+            found |= frontier
+        return pd.Index(sorted(found), dtype=object)
+
+    def minimal_residual(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray):
+        """Restarted GMRES (Saad and Schultz, 1986), run until rounding stops its progress."""
+        solution, residual, last = np.zeros_like(wanted), wanted, np.inf
+        while _PRECISION * np.linalg.norm(wanted) < (size := np.linalg.norm(residual)) < last:
+            basis, images = [residual / size], []
+            while len(images) < len(basis):
+                images.append(direction := apply(basis[-1]))
+                for earlier in basis * 2:
+                    direction = direction - (earlier @ direction) * earlier
+                length = np.linalg.norm(direction)
+                if len(basis) < min(_DIRECTIONS, len(wanted)) and length > _PRECISION:
+                    basis.append(direction / length)
+            solution = solution + np.linalg.lstsq(np.transpose(images), residual)[0] @ basis
+            residual, last = wanted - apply(solution), size
+        return solution
+
     def solve(tenant: pd.DataFrame) -> pd.DataFrame:
-        totals = tenant.groupby("event_name")["steps"].sum()
-        moves = tenant[tenant["previous"].notna() & (tenant["previous"] != goal)]
-        origin = totals.index.get_indexer(moves["previous"])
-        target = totals.index.get_indexer(moves["event_name"])
-        shares = np.zeros((len(totals), len(totals)))
-        shares[origin, target] = moves["steps"].to_numpy() / totals.to_numpy()[origin]
-
-        # Names with no way to the goal are left out of the system, so they come to exactly zero.
-        is_goal = np.asarray(totals.index == goal)
-        leads, frontier = np.zeros_like(is_goal), is_goal
-        while frontier.any():
-            frontier = shares[:, frontier].any(axis=1) & ~leads
-            leads |= frontier
-        chance = is_goal.astype(float)
-        chance[leads] = np.linalg.solve(
-            np.eye(leads.sum()) - shares[np.ix_(leads, leads)], shares[leads] @ chance
-        )
+        tenant_id, names = tenant["tenant_id"].iloc[0], leading_to_goal(tenant)
+        tenant = tenant[tenant["previous"].isin(names)].sort_values(["previous", "event_name"])
+        origin, target = (names.get_indexer(tenant[end]) for end in ("previous", "event_name"))
+        share = (tenant["steps"] / tenant["departures"]).to_numpy()
+        onward, arriving = share * (target >= 0), share * (tenant["event_name"] == goal).to_numpy()
+        # Scaled so, the system is positive definite, and restarts cannot stall.
+        scale = np.zeros(len(names))
+        scale[origin] = np.sqrt(tenant["departures"])
+
+        def apply(scaled: np.ndarray) -> np.ndarray:
+            return scaled - scale * np.bincount(origin, onward * (scaled / scale)[target])
+
+        chances = minimal_residual(apply, scale * np.bincount(origin, arriving)) / scale
         return pd.DataFrame(
-            {
-                "tenant_id": tenant["tenant_id"].iloc[0],
-                "event_name": totals.index,
-                "event_count": totals.to_numpy(),
-                "probability": chance.clip(0, 1),
-            }
+            {"tenant_id": tenant_id, "event_name": names, "probability": chances.clip(0, 1)}
         )
 
-    schema = "tenant_id string, event_name string, event_count bigint, probability double"
-    return counts.groupBy("tenant_id").applyInPandas(solve, schema)
-
-
-def _solve_by_joins(counts: DataFrame, goal: str, scratch: Scratch) -> DataFrame:
-    """Add up the chances of arriving in 1, 2, 3... moves until a further move adds nothing."""
-    # A name that follows itself only delays the walk, so such steps are left out of its shares.
-    is_repeat = F.col("previous").eqNullSafe(F.col("event_name"))
-    totals = counts.groupBy(*_NAME).agg(
-        F.sum("steps").alias("event_count"),
-        F.sum(F.when(~is_repeat, F.col("steps"))).alias("departures"),
-    )
-    moves = scratch.keep(
-        counts.where((F.col("previous") != goal) & ~is_repeat)
-        .join(totals.withColumnRenamed("event_name", "previous"), ["tenant_id", "previous"])
-        .select(*_NAME, "previous", (F.col("steps") / F.col("departures")).alias("share"))
-    )
-    arrived = (F.col("event_name") == goal).cast("double")
-    state = totals.drop("departures").withColumns({"probability": arrived, "gain": arrived})
-    while not state.where(F.col("gain") > _TOLERANCE).isEmpty():
-        gains = (
-            moves.join(state.where(F.col("gain") > 0), _NAME)
-            .groupBy("tenant_id", F.col("previous").alias("event_name"))
-            .agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
-        )
-        state = scratch.keep(
-            state.drop("gain")
-            .join(gains, _NAME, "left")
-            .fillna({"gain": 0.0})
-            .withColumn("probability", F.least(F.col("probability") + F.col("gain"), F.lit(1.0)))
-        )
-    return state.drop("gain")
+    schema = "tenant_id string, event_name string, probability double"
+    return moves.groupBy("tenant_id").applyInPandas(solve, schema)

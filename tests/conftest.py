@@ -4,11 +4,12 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import Warehouse, build_session
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import preferring
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Table
 from tests.awkward import awkward_tables
 from tests.builders import frame, write_tables
@@ -38,13 +39,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """Ten times as many rows: enough to judge models and estimates by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +71,22 @@ def warehouse_of(spark, tmp_path_factory) -> Callable[[dict[Table, list[dict]]],
         return warehouse
 
     return make
+
+
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[DataFrame]:
+    """Collects the intermediate results written during a test, one for each pass over the data."""
+    steps, keep = [], Scratch.keep
+
+    def recording(self, rows):
+        steps.append(rows)
+        return keep(self, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording)
+    return steps
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}/", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -12,7 +12,7 @@ from tallyhouse.operators.paths import reach_probability
 from tallyhouse.plans.journeys.queries import purchase_reach_probability
 from tallyhouse.plans.users import queries
 from tallyhouse.sources.tables import EVENTS, USERS
-from tests.builders import BLOG, DAY, MINUTE, NOW, SHOP, event, frame, user
+from tests.builders import BLOG, CLOSED, DAY, MINUTE, NOW, SHOP, UNKNOWN, event, frame, user
 from tests.support import stored, tuples
 
 
@@ -82,10 +82,14 @@ def test_chances_match_repeated_averaging(spark, request, tables):
     assert_chances(purchase_reach_probability(spark, folder), stored(folder, EVENTS))
 
 
-def test_a_tenant_with_too_many_names_is_solved_by_joins(spark):
+def test_a_thousand_more_names_add_no_pass(spark, stored_steps):
+    chance = Random(0)
+    rare = [f"rare{n}" for n in range(150)] + ["purchase"] * 10
     visits = {
         SHOP: ["a a a b purchase a", "b c", "c c", "b d b", *["d"] * 300],
-        BLOG: ["a purchase", "a a"],
+        BLOG: ["a purchase", "a a", *(f"once{n} a" for n in range(1001))],
+        CLOSED: [" ".join(chance.choices(rare, k=6)) for _ in range(200)],
+        UNKNOWN: ["a b a", "b"],
     }
     events = [
         event(NOW + day * DAY + step * MINUTE, name, tenant_id=tenant_id)
@@ -93,4 +97,5 @@ def test_a_tenant_with_too_many_names_is_solved_by_joins(spark):
         for day, names in enumerate(sessions)
         for step, name in enumerate(names.split())
     ]
-    assert_chances(reach_probability(frame(spark, EVENTS, events), max_dense_names=2), events)
+    assert_chances(reach_probability(frame(spark, EVENTS, events)), events)
+    assert len(stored_steps) == 1
