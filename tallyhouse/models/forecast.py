@@ -16,8 +16,11 @@ from tallyhouse.operators.activity import daily_active_users
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import TENANT_DAY
 
-HISTORY_DAYS = 12 * 7
+# All history counts, with a weight that halves every so often.
 SHARE_HALF_LIFE_DAYS = 21
+TOTAL_HALF_LIFE_WEEKS = 6
+# Growth is measured between weeks this far apart, or half the history if that is shorter.
+GROWTH_SPAN_WEEKS = 6
 # A last week this many standard deviations from a tenant's usual share is taken as a real change.
 CHANGE_DEVIATIONS = 3
 # A tenant's own figures for a weekday outweigh the platform's once it has this many visits on it.
@@ -27,10 +30,10 @@ WEEKDAY_PRIOR_VISITS = 500
 def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """``forecast_dau`` for ``days`` from ``first_day``, beside the ``actual_dau`` seen so far.
 
-    Every tenant with an earlier event gets a forecast, and only earlier events shape it.
+    Every tenant with an earlier event gets a forecast. All earlier events shape it, and no others.
     """
     start = datetime.combine(first_day, time.min, UTC)
-    in_view = within("event_time", start - timedelta(HISTORY_DAYS), start + timedelta(days))
+    in_view = within("event_time", None, start + timedelta(days))
     daily = Scratch(events.sparkSession).keep(
         daily_active_users(events.where(in_view)).withColumn(
             "day", F.datediff("event_date", F.lit(first_day))
@@ -38,16 +41,15 @@ def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFram
     )
     day = F.col("day")
     history = daily.where(day < 0)
-    totals = np.zeros(HISTORY_DAYS)
-    for offset, total in history.groupBy(day).agg(F.sum("dau")).collect():
-        totals[offset] = total
+    by_day = dict(history.groupBy(day).agg(F.sum("dau")).collect())
+    totals = np.zeros(7 * -(min(by_day, default=-1) // 7))
+    totals[list(by_day)] = list(by_day.values())
 
     expected = F.get(F.lit(_project(totals, days).tolist()), day) * F.get("shares", day % 7)
     # The median of a Poisson count, which has a smaller absolute error than its mean.
     median = F.floor(expected + 1 / 3).cast("double")
     return (
-        events.where(within("event_time", None, start))
-        .select("tenant_id")
+        history.select("tenant_id")
         .distinct()
         .join(_weekday_shares(history, totals), "tenant_id", "left")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -61,7 +63,7 @@ def forecast_dau(events: DataFrame, first_day: date, days: int = 14) -> DataFram
 def _weekday_shares(history: DataFrame, totals: np.ndarray) -> DataFrame:
     """Each tenant's expected ``shares`` of the platform on the next seven days."""
     day, dau = F.col("day"), F.col("dau")
-    recency = 0.5 ** (np.arange(HISTORY_DAYS, 0, -1) / SHARE_HALF_LIFE_DAYS)
+    recency = 0.5 ** (np.arange(len(totals), 0, -1) / SHARE_HALF_LIFE_DAYS)
     platform_visits = (totals * recency).reshape(-1, 7).sum(axis=0).tolist()
     visits = dau * F.pow(F.lit(0.5), -day / SHARE_HALF_LIFE_DAYS)
     usual = F.try_divide(F.sum(visits), F.lit(sum(platform_visits)))
@@ -88,12 +90,25 @@ def _weekday_shares(history: DataFrame, totals: np.ndarray) -> DataFrame:
 def _project(totals: np.ndarray, days: int) -> np.ndarray:
     """Continue whole weeks of daily ``totals`` by their growth and weekly rhythm.
 
-    Both are medians, so that a campaign or an outage does not bend them.
+    Both are weighted medians, so that a campaign does not bend them. A week without any user, as in
+    an outage or before the launch, says nothing about either.
     """
-    weeks = totals.reshape(-1, 7)
-    weeks = np.log1p(weeks[np.argmax(weeks.any(axis=1)) :])
-    apart = len(weeks) // 2
-    daily_growth = np.median(weeks[apart:] - weeks[:-apart]) / (7 * apart) if apart > 1 else 0.0
+    if not totals.any():
+        return np.zeros(days)
+    weeks = np.log1p(totals.reshape(-1, 7))
+    active = np.flatnonzero(weeks.any(axis=1))
+    apart = min(len(active) // 2, GROWTH_SPAN_WEEKS)
+    later = np.intersect1d(active, active + apart)
+    daily_growth = 0.0
+    if apart > 1 and len(later):
+        daily_growth = _recent_median(weeks[later] - weeks[later - apart]) / (7 * apart)
     trend = daily_growth * np.arange(-weeks.size, days)
-    rhythm = np.median(weeks - trend[: weeks.size].reshape(-1, 7), axis=0)
+    rhythm = _recent_median((weeks - trend[: weeks.size].reshape(-1, 7))[active], axis=0)
     return np.expm1(np.resize(rhythm, days) + trend[weeks.size :]).clip(min=0)
+
+
+def _recent_median(weeks: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The median of values with a row for each week, in which later weeks weigh more."""
+    recency = 0.5 ** (np.arange(len(weeks), 0, -1) / TOTAL_HALF_LIFE_WEEKS)
+    weights = np.broadcast_to(recency[:, None], weeks.shape)
+    return np.quantile(weeks, 0.5, axis, method="inverted_cdf", weights=weights)

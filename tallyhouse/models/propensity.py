@@ -75,15 +75,22 @@ class PropensityModel:
 
 
 def train_and_test(
-    events: DataFrame, cutoff: datetime, outcome: Outcome, warehouse: Warehouse
+    events: DataFrame,
+    cutoff: datetime,
+    outcome: Outcome,
+    warehouse: Warehouse,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """Learn from the periods before ``cutoff``, then score the users active at ``cutoff``.
 
+    The examples are the users active at the start of each of the last ``training_periods`` periods
+    of 30 days. More periods give more examples, and fewer follow a change in behavior sooner.
+
     Every training period ends by ``cutoff``, so later events affect only the actual ``outcome``
     shown beside each ``score``. The model and its held-out quality are kept in ``warehouse``.
     """
     spark = events.sparkSession
-    days_back = [HORIZON_DAYS * period for period in range(TRAINING_PERIODS + 1)]
+    days_back = [HORIZON_DAYS * period for period in range(training_periods + 1)]
     snapshots = Scratch(spark).keep(user_snapshots(events, cutoff, days_back))
     is_held_out = F.col("days_back") == 0
     model = PropensityModel.fit(snapshots.where(~is_held_out), outcome)

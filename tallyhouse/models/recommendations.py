@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.funnels import PRODUCT_CHOICE, product_choices
 from tallyhouse.operators.joins import HotKeys
+from tallyhouse.operators.ranking import with_place
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import USER_KEY
 
 _PRODUCT = ["tenant_id", "product_id"]
 # A shopper with a single product says next to nothing about which products go together.
 _LONE_CHOICE_WEIGHT = 0.01
+# A shared account that has chosen a whole catalog reads its charts in pages, over many tasks.
+_PAGE_PLACES = 1000
 
 
 def recommend_products(events: DataFrame, k: int = 5, refinements: int = 1) -> DataFrame:
@@ -40,12 +43,13 @@ def recommend_products(events: DataFrame, k: int = 5, refinements: int = 1) -> D
         shoppers = scratch.keep(_elect(hits.join(choices, votes, "inner", spread_by="user_id")))
 
     # Each product is on the chart of every taste it belongs to, and on its tenant's, with no taste.
-    charts = scratch.keep(
+    entries = (
         _affinities(choices, shoppers)
         .join(products, _PRODUCT)
         .unionByName(products, allowMissingColumns=True)
-        .withColumns({"chart": F.struct("taste"), "place": _place_within("tenant_id", "taste")})
+        .withColumn("chart", F.struct("taste"))
     )
+    charts = with_place(entries, ["tenant_id", "chart"], _by_merit(), scratch)
     return _best_unchosen(shoppers, charts, choices, k)
 
 
@@ -80,9 +84,14 @@ def _elect(voting_choices: DataFrame) -> DataFrame:
 def _best_unchosen(shoppers: DataFrame, charts: DataFrame, choices: DataFrame, k: int) -> DataFrame:
     """At most ``chosen`` entries of a chart are a shopper's own, so ``k`` more always suffice."""
     own_charts = F.array(F.struct("taste"), F.struct(F.lit(None).cast("string").alias("taste")))
+    page, depth = F.col("page"), F.col("chosen") + k
+    # Spark applies the limit on this rank before it shuffles.
+    rank = F.row_number().over(Window.partitionBy("user_id", "tenant_id").orderBy(*_by_merit()))
     return (
-        shoppers.withColumn("chart", F.explode(own_charts))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("chosen").cast("int") + k)))
+        shoppers.withColumn("page", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_PAGE_PLACES))))
+        .repartition("page", "user_id", "tenant_id")
+        .withColumn("chart", F.explode(own_charts))
+        .withColumn("place", F.explode(F.sequence(page + 1, F.least(page + _PAGE_PLACES, depth))))
         # Spark misjudges the size of exploded rows; the left side of this join is never broadcast.
         .join(charts, ["place", "tenant_id", "chart"], "left")
         .select(*PRODUCT_CHOICE, "affinity", "shoppers")
@@ -90,7 +99,7 @@ def _best_unchosen(shoppers: DataFrame, charts: DataFrame, choices: DataFrame, k
         .groupBy(*PRODUCT_CHOICE)
         .agg(*(F.max(name).alias(name) for name in ("affinity", "shoppers", "is_own")))
         .where(F.col("is_own").isNull() & F.col("shoppers").isNotNull())
-        .withColumn("rnk", _place_within("user_id", "tenant_id"))
+        .withColumn("rnk", rank)
         .where(F.col("rnk") <= k)
         .select(*USER_KEY, "rnk", "product_id")
     )
@@ -100,6 +109,5 @@ def _strongest(label: str, strength: str) -> Column:
     return F.max(F.struct(strength, label))[label].alias("taste")
 
 
-def _place_within(*group: str) -> Column:
-    by_merit = [F.desc_nulls_last("affinity"), F.desc("shoppers"), "product_id"]
-    return F.row_number().over(Window.partitionBy(*group).orderBy(*by_merit))
+def _by_merit() -> list[Column]:
+    return [F.desc_nulls_last("affinity"), F.desc("shoppers"), F.asc("product_id")]

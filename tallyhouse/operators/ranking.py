@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import Scratch
+
 # Each doubling of a value spans this many bands, so a band is about half a percent wide.
 _BANDS_PER_DOUBLING = 128
 
@@ -20,6 +22,24 @@ def top_per_tenant(rows: DataFrame, measure: str, k: int) -> DataFrame:
     return leaders.withColumn("rnk", F.col("rnk").cast("bigint"))
 
 
+def with_place(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], scratch: Scratch
+) -> DataFrame:
+    """``rows`` with their ``place`` from 1 by ``order`` in their ``group``, which is never null.
+
+    The rows are sorted into ranges of equal size, so a large group spans many tasks. Each numbers
+    its own rows, and adds those of the group in earlier ranges.
+    """
+    ranged = scratch.keep(
+        rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id())
+    )
+    part, size = [*group, "range"], F.col("count")
+    earlier = F.sum(size).over(Window.partitionBy(*group).orderBy("range")) - size
+    offsets = ranged.groupBy(*part).count().select(*part, earlier.alias("earlier"))
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    return ranged.join(offsets, part).select(*rows.columns, place.alias("place"))
+
+
 def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of the non-negative column ``value`` for each ``key``, ignoring nulls.
 

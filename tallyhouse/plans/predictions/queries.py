@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import as_utc, instant
 from tallyhouse.models.features import HORIZON_DAYS
 from tallyhouse.models.forecast import forecast_dau
-from tallyhouse.models.propensity import Outcome, train_and_test
+from tallyhouse.models.propensity import TRAINING_PERIODS, Outcome, train_and_test
 from tallyhouse.models.recommendations import recommend_products
 from tallyhouse.models.segments import segment_users
 from tallyhouse.plans import AS_OF
@@ -19,14 +19,24 @@ FORECAST_DAYS = 14
 RECOMMENDATION_TEST_DAYS = 90
 
 
-def lapse_prediction(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def lapse_prediction(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    training_periods: int = TRAINING_PERIODS,
+) -> DataFrame:
     """Each active user's chance of lapsing, as predicted 30 days ago, and whether they did."""
-    return _backtest(spark, folder, as_of, "lapsed")
+    return _backtest(spark, folder, as_of, "lapsed", training_periods)
 
 
-def purchase_propensity(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    training_periods: int = TRAINING_PERIODS,
+) -> DataFrame:
     """Each active user's chance of buying, as predicted 30 days ago, and whether they did."""
-    return _backtest(spark, folder, as_of, "purchased")
+    return _backtest(spark, folder, as_of, "purchased", training_periods)
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +57,9 @@ def product_recommendations(spark: SparkSession, folder: str, as_of: datetime =
     return recommend_products(events.where(F.col("event_time") < cutoff))
 
 
-def _backtest(spark: SparkSession, folder: str, as_of: datetime, outcome: Outcome) -> DataFrame:
+def _backtest(
+    spark: SparkSession, folder: str, as_of: datetime, outcome: Outcome, training_periods: int
+) -> DataFrame:
     cutoff = as_of - timedelta(days=HORIZON_DAYS)
     events = open_tables(spark, folder).read(EVENTS)
-    return train_and_test(events, cutoff, outcome, scratch_warehouse(spark))
+    return train_and_test(events, cutoff, outcome, scratch_warehouse(spark), training_periods)

@@ -209,3 +209,14 @@ def test_taste_outranks_popularity_and_tenants_stay_apart(spark):
     assert [row for row in found if row[0] in ("2", "8", "ann")] == [
         ("2", 1, "stove"), ("2", 2, "novel")
     ]
+
+
+def test_a_shopper_who_owns_nearly_the_whole_catalog_gets_the_rest(spark):
+    owned = {"shared": range(2500), "other": range(2490, 2505)}
+    rows = [
+        event(NOW, "purchase", user_id=name, properties=f'{{"product_id": "p{number}"}}')
+        for name, numbers in owned.items()
+        for number in numbers
+    ]
+    found = tuples(recommend_products(frame(spark, EVENTS, rows)), "user_id", "rnk", "product_id")
+    assert sorted(found)[5:] == [("shared", rank, f"p{2499 + rank}") for rank in range(1, 6)]
