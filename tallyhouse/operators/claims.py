@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, tee
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -10,13 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.identity import connected_components
 from tallyhouse.operators.joins import HotKeys
-from tallyhouse.sources.frames import union_all
 from tallyhouse.sources.scratch import Scratch
 
-_PASSES_BEFORE_WALK = 5
-_MOST_CLAIMS_WALKED = 50_000
-
 
 class Settlement(NamedTuple):
     """The claims that won their id, and the turns that failed."""
@@ -30,48 +27,39 @@ def settle_claims(
 ) -> Settlement:
     """Decide who gets each event id, exactly as if the senders had been served one at a time.
 
-    A claim has an ``event_id``, a ``received_at``, a sortable ``turn`` and ``is_valid``. A turn
-    claims an id once at most. Claims to ids that are logged at their turn are ignored. If any
-    other claim is invalid the whole turn fails; if not, its ids are logged. ``forgotten_at``
-    says, from its ``received_at``, when an entry leaves the log; by default none does.
+    A claim has an ``event_id``, a ``received_at``, a sortable ``turn`` and, unless all are valid,
+    ``is_valid``. A turn claims an id once at most. Claims to ids that are logged at their turn are
+    ignored. If any other claim is invalid the whole turn fails; if not, its ids are logged.
+    ``forgotten_at`` says, from its ``received_at``, when an entry leaves the log; by default none
+    does.
 
-    Every pass decides, for all ids at once, whatever no undecided turn can still affect, which
-    is nearly everything. A long chain of turns that wait for each other would need a pass per
-    link, so what is left after several passes is walked through in order, if it is small.
+    One pass decides, for all ids at once, what no other turn can affect, and drops the repeats
+    that this makes pointless, however many one id has. The few claims left fall into groups that
+    cannot affect each other. Those are served side by side, each streaming through in order.
     """
     verdict = F.col("verdict")
     claims = scratch.keep(claims)
     hot_ids = HotKeys.find(claims, ["event_id"])
-    holders = log.join(claims.select("event_id").distinct(), "event_id", "left_semi")
-    waiting, invalid = _census(claims)
-    passes = []
-    while waiting or not passes:
-        claims = _not_held(claims, holders, forgotten_at)
-        if len(passes) >= _PASSES_BEFORE_WALK and waiting <= _MOST_CLAIMS_WALKED:
-            passes.append(scratch.keep(_walk(claims, forgotten_at)))
-            break
-        judged = scratch.keep(_judge(claims, hot_ids, can_fail=invalid > 0))
-        passes.append(judged)
-        claims = judged.where(verdict.isNull()).drop("verdict")
-        holders = judged.where(verdict == "accepted")
-        waiting, invalid = _census(claims)
-    judged = union_all(passes)
+    logged = log.join(claims.select("event_id").distinct(), "event_id", "left_semi")
+    judged = scratch.keep(_judge(_not_held(claims, logged, forgotten_at), hot_ids))
+    waiting = _not_held(
+        judged.where(verdict.isNull()).drop("verdict"),
+        judged.where(verdict == "accepted"),
+        forgotten_at,
+    )
+    served = _serve_in_order(_with_group(waiting, hot_ids, scratch), forgotten_at)
+    judged = judged.unionByName(scratch.keep(served))
     return Settlement(
         accepted=judged.where(verdict == "accepted").drop("verdict"),
         failed_turns=judged.where(verdict == "failed").select("turn").distinct(),
     )
 
 
-def _census(claims: DataFrame) -> tuple[int, int]:
-    """The number of claims, and of invalid ones."""
-    return claims.agg(F.count("*"), F.count_if(~F.col("is_valid"))).first()
-
-
-def _judge(claims: DataFrame, hot_ids: HotKeys, can_fail: bool) -> DataFrame:
+def _judge(claims: DataFrame, hot_ids: HotKeys) -> DataFrame:
     """Add the ``verdict`` of the claims that wait for no other; it stays null for the rest."""
-    turn, is_valid, first_valid = F.col("turn"), F.col("is_valid"), F.col("first_valid")
+    turn, is_valid, first_valid = F.col("turn"), _is_valid(claims), F.col("first_valid")
     verdict = F.when(turn == first_valid, "accepted")
-    if can_fail:
+    if "is_valid" in claims.columns:
         is_hopeless = first_valid.isNull() | (turn < first_valid)
         whole_turn = Window.partitionBy("received_at", turn)
         verdict = F.when(F.bool_or(is_hopeless).over(whole_turn), "failed").when(
@@ -81,31 +69,62 @@ def _judge(claims: DataFrame, hot_ids: HotKeys, can_fail: bool) -> DataFrame:
     return ranked.select(*claims.columns, verdict.alias("verdict"))
 
 
-def _walk(claims: DataFrame, forgotten_at: Column | None) -> DataFrame:
-    """Add the final ``verdict`` to a bounded number of claims, turn by turn in one task."""
+def _with_group(claims: DataFrame, hot_ids: HotKeys, scratch: Scratch) -> DataFrame:
+    """Add a ``group`` such that no claim's verdict depends on another group.
+
+    Only a turn that may still fail ties its ids together. Every other id is a group of its own.
+    """
+    if "is_valid" not in claims.columns:
+        return claims.withColumn("group", F.col("event_id"))
+    may_fail = ~F.bool_and("is_valid").over(Window.partitionBy("received_at", "turn"))
+    doubtful = claims.withColumn("node", F.when(may_fail, F.col("turn").cast("string")))
+    tied = scratch.keep(hot_ids.with_aggregate(doubtful, "neighbor", F.min("node")))
+    rivals = tied.select("node", "neighbor").where(F.col("node") != F.col("neighbor"))
+    group = F.coalesce("neighbor", "event_id")
+    if not rivals.isEmpty():
+        components = connected_components(rivals.distinct(), scratch)
+        tied = tied.join(components.toDF("neighbor", "component"), "neighbor", "left")
+        group = F.coalesce("component", group)
+    return tied.select(*claims.columns, group.alias("group"))
+
+
+def _serve_in_order(claims: DataFrame, forgotten_at: Column | None) -> DataFrame:
+    """Replace ``group`` by the final ``verdict``, which is null for a claim that is ignored."""
+
+    def verdicts(rows: Iterator[dict]) -> Iterator[str | None]:
+        for _, group in groupby(rows, itemgetter("group")):
+            free_from: dict[str, int] = {}
+            for _, turn in groupby(group, itemgetter("turn")):
+                turn = [(row, free_from.get(row["id"], row["at"]) <= row["at"]) for row in turn]
+                commits = all(row["is_valid"] for row, is_free in turn if is_free)
+                for row, is_free in turn:
+                    if is_free and commits:
+                        free_from[row["id"]] = row["until"]
+                    yield ("accepted" if commits else "failed") if is_free else None
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        rows = [row for batch in batches for row in batch.column("claim").to_pylist()]
-        free_from: dict[str, int] = {}
-        for _, turn in groupby(rows, itemgetter("turn")):
-            unheld = [row for row in turn if free_from.get(row["event_id"], row["at"]) <= row["at"]]
-            commits = all(row["is_valid"] for row in unheld)
-            for row in unheld:
-                row["verdict"] = "accepted" if commits else "failed"
-                if commits:
-                    free_from[row["event_id"]] = row["until"]
-        verdicts = (row.get("verdict") for row in rows)
+        ahead, batches = tee(batches)
+        decided = verdicts(row for batch in ahead for row in batch["claim"].to_pylist())
         for batch in batches:
-            column = pa.array(list(islice(verdicts, batch.num_rows)), pa.string())
+            column = pa.array(list(islice(decided, batch.num_rows)), pa.string())
             yield batch.drop_columns("claim").append_column("verdict", column)
 
     until = F.lit(sys.maxsize) if forgotten_at is None else F.unix_micros(forgotten_at)
-    at = F.unix_micros("received_at")
-    claim = F.struct("turn", "event_id", "is_valid", at.alias("at"), until.alias("until"))
-    in_order = claims.repartition(1).sortWithinPartitions("turn").withColumn("claim", claim)
-    judged = claims.withColumn("verdict", F.lit(None).cast("string"))
-    return in_order.mapInArrow(serve, judged.schema)
+    claim = F.struct(
+        "group",
+        F.col("turn").cast("string").alias("turn"),
+        F.col("event_id").alias("id"),
+        _is_valid(claims).alias("is_valid"),
+        F.unix_micros("received_at").alias("at"),
+        until.alias("until"),
+    )
+    in_order = claims.repartition("group").sortWithinPartitions("group", "turn")
+    judged = claims.drop("group").withColumn("verdict", F.lit(None).cast("string"))
+    return in_order.withColumn("claim", claim).drop("group").mapInArrow(serve, judged.schema)
+
+
+def _is_valid(claims: DataFrame) -> Column:
+    return F.col("is_valid") if "is_valid" in claims.columns else F.lit(True)
 
 
 def _not_held(claims: DataFrame, holders: DataFrame, forgotten_at: Column | None) -> DataFrame:
