@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,18 @@ from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.dates import as_utc
 from tallyhouse.jobs import backup, export, ingest, lifecycle, load, maintenance, rollups, tenants
 from tallyhouse.jobs.catch_up import catch_up
-from tallyhouse.jobs.compaction import compact
+from tallyhouse.jobs.compaction import TARGET_FILE_BYTES, compact, compact_events
 from tallyhouse.jobs.integrity import Health, verify_integrity
+from tallyhouse.jobs.tenant_restore import restore_tenant
 from tallyhouse.models.features import HORIZON_DAYS
-from tallyhouse.models.propensity import PropensityModel, quality_table, train_and_test
+from tallyhouse.models.propensity import (
+    TRAINING_PERIODS,
+    PropensityModel,
+    quality_table,
+    train_and_test,
+)
 from tallyhouse.models.segments import segment_users
-from tallyhouse.operators.scope import Caller
+from tallyhouse.operators.scope import ADMINISTRATOR, Caller
 from tallyhouse.plans.catalog import named_queries
 from tallyhouse.policy import DEDUP_HOURS, RETAIN_MONTHS
 from tallyhouse.session import build_session
@@ -27,7 +33,7 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.dataset import Dataset, open_tables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import intake, journeys, metrics
-from tallyhouse.streaming.runtime import read_stream
+from tallyhouse.streaming.runtime import await_stream, read_stream
 
 _SHOWN_ROWS = 50
 
@@ -44,7 +50,6 @@ _TENANT_JOBS = {
 }
 _STREAMS = {
     "ingest": (tables.CALLS, intake.stream_ingest),
-    "ingest-deferred": (tables.CALLS, partial(intake.stream_ingest, defer_users=True)),
     "dedup": (tables.CALLS, intake.stream_dedup),
     "user-activity": (tables.CALLS, intake.stream_user_activity),
     "health": (tables.CALLS, intake.stream_ingest_health),
@@ -66,6 +71,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "metavar": "FOLDER"},
     "--inbox": {"required": True, "metavar": "FOLDER", "help": "where Parquet files arrive"},
     "--snapshot": {"required": True, "metavar": "FOLDER"},
+    "--export": {"required": True, "metavar": "FOLDER", "help": "as printed by the export command"},
     "--save-to": {"metavar": "FOLDER", "help": "write the whole result here instead of showing it"},
     "--tenant": {"metavar": "ID", "help": "the tenant to act for"},
     "--as-of": {"type": _time, "metavar": "TIME", "help": "the job's clock (default: now)"},
@@ -74,6 +80,8 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "such as '5 minutes' (default: catch up and stop)"},
     "--retain-months": {"type": int, "default": RETAIN_MONTHS},
     "--retain-hours": {"type": int, "default": DEDUP_HOURS},
+    "--periods": {"type": int, "default": TRAINING_PERIODS, "help": "of 30 days, to learn from"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size to merge up to"},
     "--dry-run": {"action": "store_true", "help": "report, but change nothing"},
     "--no-archive": {"action": "store_true", "help": "discard expired months"},
     "--quarantine": {"action": "store_true", "help": "set bad envelopes aside, keep the others"},
@@ -101,6 +109,10 @@ class _Run(Namespace):
     def now(self) -> datetime:
         return self.as_of or datetime.now(UTC)
 
+    @cached_property
+    def caller(self) -> Caller:
+        return ADMINISTRATOR if self.tenant is None else Caller(self.tenant)
+
     def pending(self, table: tables.Table) -> DataFrame:
         return Dataset(self.spark, self.input).read(table)
 
@@ -167,23 +179,30 @@ def _query(run: _Run) -> DataFrame | None:
     if query is None:
         raise TallyhouseError(f"there is no query named {run.name}")
     parameters = inspect.signature(query).parameters
-    implied = {"as_of": run.now, "tenant_id": run.tenant}
-    arguments = {name: value for name, value in implied.items() if name in parameters}
+    implied = {"as_of": run.now, "tenant_id": run.caller.tenant_id}
+    arguments = {name: value for name, value in implied.items() if value and name in parameters}
     for name, text in run.set:
         if name not in parameters:
             raise TallyhouseError(f"{run.name} has no parameter {name}")
-        arguments[name] = _time(text) if parameters[name].annotation is datetime else text
+        arguments[name] = {datetime: _time, int: int}.get(parameters[name].annotation, str)(text)
     source = open_tables(run.spark, run.input)
     if run.tenant is not None:
-        source = Caller(run.tenant).view(source)
+        source = run.caller.view(source)
     return run.deliver(query(run.spark, source, **arguments))
 
 
-@_command("train", "outcome", "--warehouse", "--as-of")
+@_command("dashboard", "--warehouse", "--tenant", "--save-to")
+def _dashboard(run: _Run) -> DataFrame | None:
+    """Show the daily dashboard from the stored rollups, without reading any event."""
+    return run.deliver(rollups.dashboard(run.caller.view(run.warehouse)))
+
+
+@_command("train", "outcome", "--warehouse", "--as-of", "--periods")
 def _train(run: _Run) -> DataFrame:
     """Train and keep a model of who will lapse or buy, and show how it did in the last 30 days."""
     cutoff = run.now - timedelta(days=HORIZON_DAYS)
-    train_and_test(run.warehouse.read(tables.EVENTS), cutoff, run.outcome, run.warehouse)
+    events = run.warehouse.read(tables.EVENTS)
+    train_and_test(events, cutoff, run.outcome, run.warehouse, run.periods)
     return run.warehouse.read(quality_table(run.outcome))
 
 
@@ -208,14 +227,22 @@ def _load(run: _Run) -> DataFrame:
     return load.load_report(warehouse)
 
 
-@_command("ingest", "--input", "--warehouse", "--quarantine")
+@_command("ingest", "--input", "--warehouse", "--tenant", "--quarantine")
 def _ingest(run: _Run) -> DataFrame:
     """Ingest batches of JSON envelopes."""
     batches = run.pending(tables.BATCHES)
     if run.quarantine:
-        outcomes = ingest.ingest_batches_with_quarantine(run.warehouse, batches)
+        outcomes = ingest.ingest_batches_with_quarantine(run.warehouse, batches, run.caller)
         return outcomes.groupBy("outcome").count()
-    return ingest.ingest_batches(run.warehouse, batches).groupBy("status").count()
+    return ingest.ingest_batches(run.warehouse, batches, run.caller).groupBy("status").count()
+
+
+@_command("ingest-requests", "--input", "--warehouse", "--tenant")
+def _ingest_requests(run: _Run) -> DataFrame:
+    """Ingest calls and batches together, each under the rights of its sender."""
+    calls, batches = run.pending(tables.CALLS), run.pending(tables.BATCHES)
+    receipts = ingest.ingest_requests(run.warehouse, calls, batches, run.caller)
+    return receipts.groupBy("request_kind", "status").count()
 
 
 @_command("stream", "stream", "--inbox", "--warehouse", "--every")
@@ -223,14 +250,12 @@ def _stream(run: _Run) -> None:
     """Run a stream over the calls or events that arrive in a folder."""
     table, start = _STREAMS[run.stream]
     rows = read_stream(run.spark, run.inbox, table.schema)
-    start(rows, run.warehouse, run.every).awaitTermination()
-    if start is journeys.stream_sessions:
-        journeys.publish_sessions(run.warehouse)
+    await_stream(start(rows, run.warehouse, run.every))
 
 
 @_command("sync-users", "--warehouse")
 def _sync_users(run: _Run) -> None:
-    """Apply to the users the activity that the ingest-deferred stream has noted."""
+    """Write the activity that ingests have noted into the files of the users."""
     ingest.sync_users(run.warehouse)
 
 
@@ -241,28 +266,35 @@ def _catch_up(run: _Run) -> DataFrame:
     return log.groupBy("step", "outcome").sum("row_count").orderBy("step", "outcome")
 
 
-@_command("import-profiles", "--input", "--warehouse", "--as-of")
+@_command("import-profiles", "--input", "--warehouse", "--tenant", "--as-of")
 def _import_profiles(run: _Run) -> None:
     """Merge imported profiles into the users."""
-    load.import_profiles(run.warehouse, run.pending(tables.USER_IMPORTS), run.now)
+    load.import_profiles(run.warehouse, run.pending(tables.USER_IMPORTS), run.now, run.caller)
 
 
-@_command("tenants", "requests", "--input", "--warehouse")
+@_command("tenants", "requests", "--input", "--warehouse", "--tenant")
 def _tenants(run: _Run) -> DataFrame:
     """Apply one kind of tenant request, and show those refused."""
     before = run.warehouse.version
-    _TENANT_JOBS[run.requests](run.warehouse, run.pending(tables.TENANT_CHANGES))
+    _TENANT_JOBS[run.requests](run.warehouse, run.pending(tables.TENANT_CHANGES), run.caller)
     return run.warehouse.read_added(tables.REJECTED_CHANGES, before)
 
 
+@_command("upkeep", "--input", "--warehouse", "--tenant", "--as-of", "--save-to")
+def _upkeep(run: _Run) -> DataFrame | None:
+    """Apply profile imports and then all tenant requests, and show what became of each."""
+    imports, changes = run.pending(tables.USER_IMPORTS), run.pending(tables.TENANT_CHANGES)
+    return run.deliver(tenants.apply_upkeep(run.warehouse, imports, changes, run.caller, run.now))
+
+
 @_command("erase", "--input", "--warehouse")
-def _erase(run: _Run) -> list[str]:
-    """Take all data of deleted tenants out of every table."""
+def _erase(run: _Run) -> None:
+    """Take all data of deleted tenants out of every table. Fails while old files may hold any."""
     erasure = tenants.erase_tenants(run.warehouse, run.pending(tables.TENANT_CHANGES))
-    return [
-        *(f"{table.name}: {rows} rows removed" for table, rows in erasure.rows_removed.items()),
-        *(f"remove to complete the erasure: {folder}" for folder in erasure.left_on_disk),
-    ]
+    _show([f"{table.name}: {rows} rows removed" for table, rows in erasure.rows_removed.items()])
+    if erasure.left_on_disk:
+        _show([f"remove to complete the erasure: {folder}" for folder in erasure.left_on_disk])
+        raise TallyhouseError("the erasure is not complete until the listed folders are removed")
 
 
 @_command("refresh", "rollups", "--warehouse")
@@ -328,6 +360,12 @@ def _compact(run: _Run) -> str:
     return f"{merged} folders merged"
 
 
+@_command("compact-events", "--warehouse", "--file-bytes")
+def _compact_events(run: _Run) -> str:
+    """Rewrite each hot month into as few files as its size needs, and prove the rows the same."""
+    return f"{len(compact_events(run.warehouse, run.file_bytes))} months compacted"
+
+
 @_command("retired", "--warehouse")
 def _retired(run: _Run) -> list[str]:
     """List the folders no table uses any more. They can be removed when no job is running."""
@@ -355,14 +393,18 @@ def _restore(run: _Run) -> None:
 
 
 @_command("export", "--warehouse", "--tenant", "--output")
-def _export(run: _Run) -> list[str]:
+def _export(run: _Run) -> str:
     """Export one tenant's hot events, and print the folder to hand over."""
-    exports = export.export_tenant(run.warehouse, run.tenant, run.output)
-    return exports.locations(export.TENANT_EXPORT)
+    return export.export_tenant(run.warehouse, run.tenant, run.output).location
 
 
 @_command("export-all", "--warehouse", "--output")
-def _export_all(run: _Run) -> list[str]:
-    """Export every tenant's whole history, and print each tenant's folder."""
-    exports = export.export_all_tenants(run.warehouse, run.output)
-    return exports.locations(export.EXPORTS_BY_TENANT)
+def _export_all(run: _Run) -> str:
+    """Export every tenant's whole history, and print the folder that holds one for each."""
+    return export.export_all_tenants(run.warehouse, run.output).location
+
+
+@_command("restore-tenant", "--tenant", "--export", "--warehouse", "--output")
+def _restore_tenant(run: _Run) -> None:
+    """Build a new warehouse from one tenant's export and its row in the live warehouse."""
+    restore_tenant(run.tenant, run.export, run.warehouse, run.output)

@@ -1,5 +1,8 @@
 """Reading and making UUIDs, always in the lower-case 8-4-4-4-12 form."""
 
+import re
+from uuid import UUID
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,12 @@ def canonical_uuid(text: Column) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
 
 
+def read_uuid(text: str) -> str | None:
+    """What :func:`canonical_uuid` makes of a single value."""
+    digits = text.replace("-", "").lower()
+    return str(UUID(digits)) if re.search(_BARE_OR_BRACED.replace(r"\z", r"\Z"), digits) else None
+
+
 def derived_uuid(namespace: str, *identity: Column | str) -> Column:
     """A version 8 UUID made from the SHA-256 of the columns that identify a row.
 

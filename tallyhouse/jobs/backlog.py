@@ -12,12 +12,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import TICK, instant, within
+from tallyhouse.functions.dates import TICK, event_date, from_micros, instant, within
 from tallyhouse.jobs.ingest import (
-    batch_receipts,
     ingest_mark,
+    new_activity,
     new_events,
     new_log_entries,
+    receipts,
     with_outcomes,
 )
 from tallyhouse.operators.admission import admit_whole_batches
@@ -40,6 +41,7 @@ from tallyhouse.sources.tables import (
     REJECTED_CHANGES,
     TENANT_CHANGES,
     TENANTS,
+    UNSYNCED_ACTIVITY,
     USERS,
 )
 from tallyhouse.sources.warehouse import Mark, TableRows, Warehouse
@@ -70,43 +72,48 @@ class Backlog:
         judged = admit_whole_batches(envelopes, log, scratch, self._forgotten_at)
         outcomes = with_outcomes(warehouse, judged, scratch)
         self._outcomes = scratch.keep(_skip_repeated_keys(outcomes))
-        self._receipts = scratch.keep(batch_receipts(batches, self._outcomes))
+        self._receipts = scratch.keep(receipts(batches, self._outcomes, "batch_id"))
         self._log = log.unionByName(new_log_entries(self._outcomes))
+        # For each hour with tenant changes, whether any is a deletion.
+        hour = F.unix_micros(F.date_trunc("hour", "requested_at"))
+        hours = self._changes.groupBy(hour).agg(F.bool_or(F.col("change_kind") == "delete"))
+        self._deletes_in = {from_micros(start): deletes for start, deletes in hours.collect()}
 
     def store(
         self, start: datetime | None, end: datetime, purged_at: datetime, marks: Mapping[str, Mark]
     ) -> None:
-        """Commit the requests from ``start`` up to ``end`` and the purges through ``purged_at``."""
+        """Commit the requests from ``start`` up to ``end`` and the purges through ``purged_at``.
+
+        The tenants are rewritten only if some may have changed, and the users if one may be gone.
+        """
         warehouse = self._warehouse
         in_stretch = within("received_at", start, end)
         outcomes = self._outcomes.where(in_stretch)
-        events = new_events(outcomes)
         log = warehouse.read(DEDUP_LOG).unionByName(new_log_entries(outcomes))
-        tenants = self._tenant_states.where(holds_at(instant(end - TICK)))
-
-        # Deleting a tenant deletes its users, even if its id is registered again afterwards.
-        registered = F.col("registered_at")
-        unbroken = tenants.where(registered.isNull() | ~within("registered_at", start, end))
-        users = sync_user_activity(
-            warehouse.read(USERS).join(unbroken, "tenant_id", "left_semi"),
-            events.join(tenants.select("tenant_id", registered), "tenant_id").where(
-                registered.isNull() | (registered <= F.col("ingested_at"))
-            ),
-        )
-        warehouse.commit(
-            append={
-                EVENTS: events,
-                BATCH_RECEIPTS: self._receipts.where(in_stretch),
-                REJECTED_CALLS: outcomes.where(_is_call() & (F.col("outcome") == "failed")),
-                REJECTED_CHANGES: self._refused.where(within("requested_at", start, end)),
-            },
-            replace={
-                TENANTS: tenants,
-                USERS: users,
-                DEDUP_LOG: log.where(self._forgotten_at > instant(purged_at)),
-            },
-            marks={**ingest_mark(warehouse), **marks},
-        )
+        append = {
+            EVENTS: new_events(outcomes),
+            BATCH_RECEIPTS: self._receipts.where(in_stretch),
+            REJECTED_CALLS: outcomes.where(_is_call() & (F.col("outcome") == "failed")),
+        }
+        replace = {DEDUP_LOG: log.where(self._forgotten_at > instant(purged_at))}
+        deletes = [
+            any_deletion
+            for hour, any_deletion in self._deletes_in.items()
+            if hour < end and (start is None or start < hour + timedelta(hours=1))
+        ]
+        if deletes:
+            replace[TENANTS] = self._tenant_states.where(holds_at(instant(end - TICK)))
+            append[REJECTED_CHANGES] = self._refused.where(within("requested_at", start, end))
+        if any(deletes):
+            replace[USERS] = self._surviving_users(replace[TENANTS], append[EVENTS], start, end)
+        else:
+            append[UNSYNCED_ACTIVITY] = new_activity(outcomes)
+        warehouse.commit(append=append, replace=replace, marks={**ingest_mark(warehouse), **marks})
+
+    def days_touched(self, start: datetime, end: datetime) -> DataFrame:
+        """The tenant and date of each event stored from ``start`` up to ``end``."""
+        events = new_events(self._outcomes.where(within("received_at", start, end)))
+        return events.select("tenant_id", event_date())
 
     def requests_by_hour(self) -> DataFrame:
         """The ``row_count`` of envelopes, calls and changes by hour, table and ``outcome``."""
@@ -128,6 +135,19 @@ class Backlog:
         by_purge = self._log.groupBy(self._forgotten_at.alias("hour_start"))
         return by_purge.agg(F.count("*").alias("row_count"))
 
+    def _surviving_users(
+        self, tenants: DataFrame, events: DataFrame, start: datetime | None, end: datetime
+    ) -> DataFrame:
+        """Deleting a tenant deletes its users, even if its id is registered again afterwards."""
+        registered = F.col("registered_at")
+        unbroken = tenants.where(registered.isNull() | ~within("registered_at", start, end))
+        return sync_user_activity(
+            self._warehouse.read(USERS).join(unbroken, "tenant_id", "left_semi"),
+            events.join(tenants.select("tenant_id", registered), "tenant_id").where(
+                registered.isNull() | (registered <= F.col("ingested_at"))
+            ),
+        )
+
     def _validated(self, calls: DataFrame, batches: DataFrame) -> DataFrame:
         """Calls and envelopes in one table, each checked against its tenant's state at the time."""
         active = self._tenant_states.where("is_active").select(

@@ -5,36 +5,33 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import TICK, as_utc, from_micros, within
+from tallyhouse.functions.dates import TICK, as_utc, from_micros, month_start, within
 from tallyhouse.jobs.backlog import ARRIVAL, Backlog
-from tallyhouse.jobs.ingest import sync_users
 from tallyhouse.jobs.lifecycle import COMPLETED, run_lifecycle
-from tallyhouse.jobs.rollups import refresh
+from tallyhouse.jobs.rollups import recount_days, refresh
+from tallyhouse.policy import RETAIN_MONTHS
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.frames import small_frame, union_all
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import DAILY_ROLLUPS, WEEKLY_ROLLUPS
+from tallyhouse.sources.tables import DAILY_ACTIVE_USERS, DAILY_ROLLUPS, TENANT_DAY, WEEKLY_ROLLUPS
 from tallyhouse.sources.warehouse import TableRows, Warehouse
 
 PURGE = "purge_dedup_log"
 DAILY_REFRESH = "refresh_daily_views"
 WEEKLY_REFRESH = "refresh_weekly_views"
 LIFECYCLE = "run_lifecycle"
-SUPERSEDED = "SUPERSEDED"
 
 _HOUR = timedelta(hours=1)
 _REPORT = "hour_start timestamp, step string, outcome string, row_count bigint"
 
 
-def catch_up(
-    warehouse: Warehouse, inbox: Tables, down_since: datetime, every_refresh: bool = False
-) -> DataFrame:
+def catch_up(warehouse: Warehouse, inbox: Tables, down_since: datetime) -> DataFrame:
     """Apply the calls, batches and tenant changes in ``inbox``, and the jobs due between them.
 
     The backlog is stored in stretches that end where a refresh or a lifecycle run fell due, so
-    each of those sees the warehouse of its time. A refresh that a later one overwrites is skipped
-    unless ``every_refresh`` is set; the tables end the same either way. A restart carries on
-    after the last stretch that was committed.
+    each of those sees the warehouse of its time. The first daily refresh is a full one, and each
+    later one recomputes the tenant days that have gained or lost events since. A restart carries
+    on after the last stretch that was committed.
 
     Returns a log with one row per hour, ``step`` and ``outcome``.
     """
@@ -49,28 +46,36 @@ def catch_up(
         return small_frame(warehouse.spark, [], _REPORT)
     hours = [hour for hour in _hours(down_since, last_arrival) if hour >= (start or hour)]
     due = {hour: job for hour in hours if (job := _job_due_at(hour))}
-    last_due = {job: hour for hour, job in due.items()}
-    runs = {
-        hour: job
-        for hour, job in due.items()
-        if every_refresh or job == LIFECYCLE or hour == last_due[job]
-    }
-
-    sync_users(warehouse)
+
     with Scratch(warehouse.spark) as scratch:
         backlog = Backlog(warehouse, pending, down_since, scratch)
-        jobs = [(hour, job, COMPLETED if hour in runs else SUPERSEDED) for hour, job in due.items()]
+        jobs = [(hour, job, COMPLETED) for hour, job in due.items()]
         report = Scratch(warehouse.spark).keep(_report(warehouse.spark, backlog, hours, jobs))
-        for end, job in [*runs.items(), (last_arrival + TICK, None)]:
+        refreshed_at, archived = None, []
+        for end, job in [*due.items(), (last_arrival + TICK, None)]:
             backlog.store(start, end, min(end, last_arrival), {progress: end.isoformat()})
             start = end
             if job == LIFECYCLE:
                 run_lifecycle(warehouse, end)
-            elif job:
-                refresh(warehouse, DAILY_ROLLUPS if job == DAILY_REFRESH else WEEKLY_ROLLUPS)
+                archived = [_expired_days(warehouse, end)] if refreshed_at else []
+            elif job == WEEKLY_REFRESH:
+                refresh(warehouse, WEEKLY_ROLLUPS)
+            elif job == DAILY_REFRESH:
+                if refreshed_at:
+                    days = union_all([backlog.days_touched(refreshed_at, end), *archived])
+                    recount_days(warehouse, days, DAILY_ROLLUPS)
+                else:
+                    refresh(warehouse, DAILY_ROLLUPS)
+                refreshed_at, archived = end, []
     return report.orderBy("hour_start", "step", "outcome")
 
 
+def _expired_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The tenant days in the rollups whose events a lifecycle run at ``as_of`` takes away."""
+    is_expired = F.col("event_date") < month_start(as_of, RETAIN_MONTHS)
+    return warehouse.read(DAILY_ACTIVE_USERS).where(is_expired).select(*TENANT_DAY)
+
+
 def _last_arrival(pending: TableRows) -> datetime | None:
     times = union_all(rows.select(ARRIVAL[table]).toDF("time") for table, rows in pending.items())
     newest = times.agg(F.unix_micros(F.max("time"))).first()[0]

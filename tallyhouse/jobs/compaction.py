@@ -1,14 +1,21 @@
 """Merging the small files that frequent writes leave, which would slow every reader down."""
 
+import math
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import WriteConflictError
-from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.errors import IntegrityError, WriteConflictError
+from tallyhouse.functions.dates import month_of
+from tallyhouse.operators.quality import fingerprint
+from tallyhouse.sources.frames import union_all
+from tallyhouse.sources.tables import EVENTS, Table
+from tallyhouse.sources.warehouse import TableRows, Warehouse
 
 MAX_LOADS = 24
+TARGET_FILE_BYTES = 128 << 20
 
 
 def compact(
@@ -26,7 +33,7 @@ def compact(
     merged = []
     for folders in warehouse.partitions(table).values():
         if len(folders) > max_loads:
-            sizes = {folder: warehouse.root.size(folder) for folder in folders}
+            sizes = {folder: warehouse.size(folder) for folder in folders}
             while sizes and 2 * max(sizes.values()) > sum(sizes.values()):
                 del sizes[max(sizes, key=sizes.get)]
             merged += sizes
@@ -40,3 +47,51 @@ def compact(
         # Another job has just rewritten these folders, which is no reason to stop a stream.
         return 0
     return len(merged)
+
+
+def compact_events(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+    """Rewrite each hot month that has more files than its bytes need, and return those months.
+
+    A month's new files hold consecutive ranges of tenants and times. They are published only if
+    their row count and checksum are the old ones'. Events appended meanwhile stay as they are.
+    """
+    wanted = {
+        month: needed
+        for month, files, size in sorted(event_files(warehouse).collect())
+        if files > (needed := math.ceil(size / target_bytes))
+    }
+    if not wanted:
+        return []
+    order = F.expr(EVENTS.partitioning.order)
+    merged = union_all(
+        warehouse.read(EVENTS, warehouse.folders_of(EVENTS, [month]))
+        .repartitionByRange(files, order, *EVENTS.key)
+        .sortWithinPartitions(order)
+        for month, files in wanted.items()
+    )
+    folders = warehouse.folders_of(EVENTS, wanted)
+
+    def require_same_rows(written: TableRows) -> None:
+        old, new = (
+            set(rows.groupBy(month_of("event_time")).agg(*fingerprint(EVENTS)).collect())
+            for rows in (warehouse.read(EVENTS, folders), written[EVENTS])
+        )
+        if old != new:
+            raise IntegrityError("the merged files differ from the old ones, which stay in use")
+
+    warehouse.commit(
+        drop={EVENTS: folders}, append={EVENTS: merged}, check=require_same_rows, arranged=True
+    )
+    return list(wanted)
+
+
+def event_files(warehouse: Warehouse) -> DataFrame:
+    """For each ``event_month``, the number of its ``files`` and their ``bytes``."""
+    return (
+        warehouse.spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(warehouse.locations(EVENTS))
+        .groupBy(F.regexp_extract("path", ".*/event_month=([^/]+)/", 1).try_cast("date"))
+        .agg(F.count("*"), F.sum("length"))
+        .toDF("event_month", "files", "bytes")
+    )

@@ -1,15 +1,22 @@
 """Handing tenants their own data: events with their users' profile fields, as Parquet.
 
-An export folder is versioned like a warehouse, so a new export replaces the last one whole and a
-stopped one is never seen. ``locations`` and ``partitions`` name the folders to hand over.
+Each export is a complete tree of its own in its destination, ``export-000001`` and so on, and
+nothing is ever added to one. It supersedes the earlier trees whole. Those are reported rather than
+removed, and a destination takes the exports of one owner only.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.errors import MissingTableError, WriteConflictError
 from tallyhouse.operators.history import all_rows, full_history
 from tallyhouse.operators.joins import HotKeys
 from tallyhouse.operators.scope import Caller
 from tallyhouse.sources.dataset import Tables
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.parquet import write_table
 from tallyhouse.sources.tables import (
     ARCHIVE,
     EVENT_KEY,
@@ -20,7 +27,6 @@ from tallyhouse.sources.tables import (
     Partitioning,
     Table,
 )
-from tallyhouse.sources.warehouse import Warehouse
 
 TENANT_EXPORT = Table(
     "tenant_export",
@@ -34,24 +40,53 @@ EXPORTS_BY_TENANT = Table(
     partitioning=Partitioning("tenant", "string", "tenant_id"),
 )
 
+_TREES = "export-" + "[0-9]" * 6
+# This file names the owner of a destination. In a tree it is written last, to mark it complete.
+_OWNER = "_OWNER"
+
+_log = logging.getLogger(__name__)
+
+
+class Export(NamedTuple):
+    """The tree to hand over, and the earlier ones in its destination, which can now be removed."""
+
+    location: str
+    superseded: list[str]
 
-def export_tenant(source: Tables, tenant_id: str, destination: str) -> Warehouse:
-    """Export one tenant's hot events as the table ``TENANT_EXPORT`` under ``destination``."""
+
+def export_tenant(source: Tables, tenant_id: str, destination: str) -> Export:
+    """Export one tenant's hot events to a new tree in ``destination``."""
     tenant = Caller(tenant_id)
     events, users = tenant.visible(source.read(EVENTS)), tenant.visible(source.read(USERS))
     rows = _with_profiles(events, users, HotKeys.find(events, USER_KEY))
-    return _publish(TENANT_EXPORT, rows, destination)
+    return _publish(TENANT_EXPORT, rows, destination, f"tenant {tenant.tenant_id}")
 
 
-def export_all_tenants(source: Tables, destination: str) -> Warehouse:
-    """Export every tenant's hot and archived events, each tenant to a folder of its own.
+def export_all_tenants(source: Tables, destination: str) -> Export:
+    """Export every tenant's hot and archived events to a new tree, with a folder for each tenant.
 
     All tenants are written by one job, with a large tenant spread over many tasks and files.
     """
     hot, archive = source.read(EVENTS), source.read(ARCHIVE)
     known = full_history(hot, archive).join(source.read(TENANTS), "tenant_id", "left_semi")
     rows = _with_profiles(known, source.read(USERS), HotKeys.find(all_rows(hot, archive), USER_KEY))
-    return _publish(EXPORTS_BY_TENANT, rows, destination)
+    return _publish(EXPORTS_BY_TENANT, rows, destination, "all tenants")
+
+
+def find_export(spark: SparkSession, location: str) -> str:
+    """``location`` if it is a complete tree, or the newest one in it if it is a destination."""
+    folder = Folder(spark, location)
+    if complete := folder.glob(f"{_TREES}/{_OWNER}"):
+        return folder / complete[-1].removesuffix(f"/{_OWNER}")
+    if not (folder.exists(_OWNER) and folder.glob("{*.parquet,tenant=*,_SUCCESS}")):
+        raise MissingTableError(f"there is no complete export at {location}")
+    return folder.location
+
+
+def read_export(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of the export that :func:`find_export` finds."""
+    rows = spark.read.schema(TENANT_EXPORT.schema).parquet(find_export(spark, location))
+    return rows.select(*TENANT_EXPORT.columns)
 
 
 def _with_profiles(events: DataFrame, users: DataFrame, busy_users: HotKeys) -> DataFrame:
@@ -59,7 +94,19 @@ def _with_profiles(events: DataFrame, users: DataFrame, busy_users: HotKeys) ->
     return busy_users.join(events, profiles, "left", spread_by="event_id")
 
 
-def _publish(table: Table, rows: DataFrame, destination: str) -> Warehouse:
-    exports = Warehouse(rows.sparkSession, destination)
-    exports.commit(replace={table: rows})
-    return exports
+def _publish(table: Table, rows: DataFrame, destination: str, owner: str) -> Export:
+    folder = Folder(rows.sparkSession, destination)
+    if not folder.exists(_OWNER):
+        if folder.glob("[!_.]*"):
+            raise WriteConflictError(f"{destination} holds files that are no export")
+        folder.publish_text(_OWNER, owner)
+    if (present := folder.read_text(_OWNER)) != owner:
+        raise WriteConflictError(f"{destination} holds the exports of {present}")
+    earlier = folder.glob(_TREES)
+    tree = f"export-{int(earlier[-1][-6:]) + 1 if earlier else 1:06d}"
+    write_table(rows.select(*table.columns), table, folder / tree)
+    folder.publish_text(f"{tree}/{_OWNER}", owner)
+    export = Export(folder / tree, [folder / name for name in earlier])
+    for location in export.superseded:
+        _log.warning("%s is superseded and can be removed", location)
+    return export

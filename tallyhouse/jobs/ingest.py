@@ -1,7 +1,8 @@
 """Taking in events: parse, validate, deduplicate, store by month and update the users.
 
 The events, the log, the users and the quarantine change in one commit, so a stopped job leaves
-no trace and a finished one is never half applied.
+no trace and a finished one is never half applied. An ingest only appends, so it costs what its
+load costs: users' new activity is noted beside them, and readers of the users see it at once.
 """
 
 from collections.abc import Mapping
@@ -9,17 +10,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_of
-from tallyhouse.operators.admission import admit_calls, admit_each_envelope, admit_whole_batches
+from tallyhouse.functions.identifiers import canonical_uuid
+from tallyhouse.operators import admission
 from tallyhouse.operators.dedup import log_entries
 from tallyhouse.operators.defaults import apply_defaults
 from tallyhouse.operators.envelopes import parse_batches
 from tallyhouse.operators.joins import absent_from, flag_present, stored_keys
-from tallyhouse.operators.profiles import sync_user_activity
+from tallyhouse.operators.profiles import outermost_activity
+from tallyhouse.operators.scope import ADMINISTRATOR, Caller, write_violation
 from tallyhouse.operators.validation import validate_events
+from tallyhouse.sources.frames import union_all
+from tallyhouse.sources.pruning import read_around
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
     BATCH_RECEIPTS,
+    CALL_RECEIPTS,
     DEDUP_LOG,
     EVENT_KEY,
     EVENTS,
@@ -32,79 +37,87 @@ from tallyhouse.sources.tables import (
 )
 from tallyhouse.sources.warehouse import Mark, TableRows, Warehouse
 
+# The bulk of an event, which plays no part in deciding its fate once it has been validated.
+_PAYLOAD = ("event_name", "properties", "session_id")
 
-def ingest_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+
+def ingest_batches(
+    warehouse: Warehouse, batches: DataFrame, caller: Caller = ADMINISTRATOR
+) -> DataFrame:
     """Ingest batches of JSON envelopes in order of arrival, each all or nothing.
 
-    Returns each batch's receipt: its ``status`` and how many envelopes were ``inserted`` and
-    ``skipped``. Receipts are kept, so a batch delivered again gets its first answer. Judged
-    afresh, a failed batch could pass on the strength of ids that later batches have logged.
+    Returns each batch's receipt: how many envelopes were ``inserted`` and ``skipped``, and its
+    ``status``. That is ``committed``, ``failed``, or ``denied`` if it has a new event of a tenant
+    that ``caller`` may not write for. Receipts are kept, so a batch delivered again gets its first
+    answer. Judged afresh, it could pass on the strength of ids that later batches have logged.
     """
-    pending = absent_from(batches, warehouse.read(BATCH_RECEIPTS), ["batch_id"])
-    with Scratch(warehouse.spark) as scratch:
-        envelopes = scratch.keep(
-            validate_events(parse_batches(pending), warehouse.read(TENANTS))
-            .withColumn("turn", F.struct("received_at", "batch_id"))
-            .drop("envelope", "parse_error")
-        )
-        judged = admit_whole_batches(envelopes, warehouse.read(DEDUP_LOG), scratch)
-        outcomes = with_outcomes(warehouse, judged, scratch)
-        _commit(warehouse, outcomes, {BATCH_RECEIPTS: batch_receipts(pending, outcomes)})
+    _ingest_whole(warehouse, batches, caller)
     return warehouse.read(BATCH_RECEIPTS).join(batches, "batch_id", "left_semi")
 
 
-def ingest_batches_with_quarantine(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
+def ingest_requests(
+    warehouse: Warehouse, calls: DataFrame, batches: DataFrame, caller: Caller
+) -> DataFrame:
+    """Ingest calls and batches together in order of arrival, each under its sender's rights.
+
+    A call is a batch of one that names its own caller, and goes first on a tie. ``caller`` sent the
+    batches. Returns receipts like :func:`ingest_batches`, by ``request_kind`` and ``request_id``.
+    """
+    _ingest_whole(warehouse, batches, caller, calls)
+    kinds = {"call": (CALL_RECEIPTS, calls), "batch": (BATCH_RECEIPTS, batches)}
+    return union_all(
+        warehouse.read(table)
+        .join(requests, list(table.key), "left_semi")
+        .select(F.lit(kind).alias("request_kind"), "*")
+        .withColumnRenamed(*table.key, "request_id")
+        for kind, (table, requests) in kinds.items()
+    )
+
+
+def ingest_batches_with_quarantine(
+    warehouse: Warehouse, batches: DataFrame, caller: Caller = ADMINISTRATOR
+) -> DataFrame:
     """Ingest the good envelopes of each batch, and set the bad ones aside with their reason.
 
-    Returns every envelope's ``outcome``: ``inserted``, ``skipped`` or ``rejected``. A rejected
-    id is not logged, so its sender can mend the event and send it again.
+    Returns every envelope's ``outcome``: ``inserted``, ``skipped`` or ``rejected``, as one of a
+    tenant that ``caller`` may not write for is. A rejected id is not logged, so its sender can mend
+    the event and send it again.
     """
     with Scratch(warehouse.spark) as scratch:
         envelopes = scratch.keep(
-            validate_events(parse_batches(batches), warehouse.read(TENANTS))
+            caller.refuse_foreign(validate_events(parse_batches(batches), warehouse.read(TENANTS)))
             .withColumn("reject_reason", F.coalesce("parse_error", "reject_reason"))
             # Only an envelope that may be rejected needs its text from here on.
             .withColumn("envelope", F.when(F.col("reject_reason").isNotNull(), F.col("envelope")))
         )
-        judged = admit_each_envelope(envelopes, warehouse.read(DEDUP_LOG))
+        judged = admission.admit_each_envelope(envelopes.drop(*_PAYLOAD), warehouse.read(DEDUP_LOG))
         outcomes = with_outcomes(warehouse, judged, scratch)
         report = Scratch(warehouse.spark).keep(
             outcomes.select("batch_id", "envelope_index", "event_id", "outcome")
         )
         rejected = outcomes.where(F.col("verdict") == "rejected")
-        _commit(warehouse, outcomes, set_aside(warehouse, REJECTED_ENVELOPES, rejected))
+        events = _with_payloads(outcomes, envelopes, "batch_id")
+        _commit(warehouse, outcomes, events, set_aside(warehouse, REJECTED_ENVELOPES, rejected))
     return report
 
 
 def ingest_calls(
-    warehouse: Warehouse,
-    calls: DataFrame,
-    marks: Mapping[str, Mark] | None = None,
-    defer_users: bool = False,
+    warehouse: Warehouse, calls: DataFrame, marks: Mapping[str, Mark] | None = None
 ) -> None:
-    """Ingest single typed events. Repeated ids are dropped, and invalid calls are set aside.
-
-    Updating the users rewrites their whole table, which can dwarf a small load. ``defer_users``
-    only notes the activity, for one later :func:`sync_users` to apply that of many loads.
-    """
+    """Ingest single typed events. Repeated ids are dropped, and invalid calls are set aside."""
     with Scratch(warehouse.spark) as scratch:
         checked = scratch.keep(validate_events(calls, warehouse.read(TENANTS)))
-        accepted = admit_calls(checked, warehouse.read(DEDUP_LOG))
+        accepted = admission.admit_calls(checked, warehouse.read(DEDUP_LOG))
         outcomes = with_outcomes(warehouse, accepted, scratch)
         rejected = checked.where(F.col("reject_reason").isNotNull())
         quarantined = set_aside(warehouse, REJECTED_CALLS, rejected)
-        _commit(warehouse, outcomes, quarantined, marks, defer_users)
+        _commit(warehouse, outcomes, new_events(outcomes), quarantined, marks)
 
 
 def sync_users(warehouse: Warehouse) -> None:
-    """Apply any deferred activity to the users, except that of tenants deleted since."""
-    if folders := warehouse.version.of(UNSYNCED_ACTIVITY):
-        tenants = warehouse.read(TENANTS)
-        activity = warehouse.read(UNSYNCED_ACTIVITY).join(tenants, "tenant_id", "left_semi")
-        warehouse.commit(
-            replace={USERS: sync_user_activity(warehouse.read(USERS), activity)},
-            drop={UNSYNCED_ACTIVITY: folders},
-        )
+    """Write the activity noted by ingests into the users, which spares their readers a join."""
+    if warehouse.version.of(UNSYNCED_ACTIVITY):
+        warehouse.commit(replace={USERS: warehouse.read(USERS)})
 
 
 def ingest_mark(warehouse: Warehouse) -> dict[str, Mark]:
@@ -115,21 +128,24 @@ def ingest_mark(warehouse: Warehouse) -> dict[str, Mark]:
 def set_aside(warehouse: Warehouse, quarantine: Table, rejected: DataFrame) -> TableRows:
     """What to append to ``quarantine`` so that it holds each of the ``rejected`` rows once."""
     fresh = rejected.select(*quarantine.columns).distinct()
-    return {quarantine: absent_from(fresh, warehouse.read(quarantine), quarantine.key)}
+    if quarantine.partitioning:
+        stored = read_around(warehouse, quarantine, rejected, "received_at")
+    else:
+        stored = warehouse.read(quarantine)
+    return {quarantine: absent_from(fresh, stored, quarantine.key)}
 
 
 def with_outcomes(warehouse: Warehouse, judged: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each row's ``outcome``: its ``verdict``, but ``inserted`` or ``skipped`` if accepted.
 
     An accepted event is skipped if its key is in hot storage, as with a replay of an event that
-    was loaded directly or has left the log. Only the keys of the months in question are read.
+    was loaded directly or has left the log. Only the keys around the times in question are read.
     """
     judged = scratch.keep(judged)
     is_accepted = F.col("verdict") == "accepted"
     accepted = judged.where(is_accepted)
-    first_month = accepted.agg(month_of(F.min("event_time"))).scalar()
-    recent = warehouse.scan(EVENTS).where(F.col("event_month") >= first_month)
-    replays = scratch.keep(stored_keys(accepted, recent, EVENT_KEY))
+    nearby = read_around(warehouse, EVENTS, accepted, "event_time")
+    replays = scratch.keep(stored_keys(accepted, nearby, EVENT_KEY))
     outcome = F.when(~is_accepted, F.col("verdict")).when(F.col("is_stored"), "skipped")
     return flag_present(judged, replays, EVENT_KEY, "is_stored").select(
         *judged.columns, outcome.otherwise("inserted").alias("outcome")
@@ -147,33 +163,70 @@ def new_log_entries(outcomes: DataFrame) -> DataFrame:
     return log_entries(outcomes.where(F.col("verdict") == "accepted"))
 
 
-def batch_receipts(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The answer to each of ``batches``, empty ones included, with its ``received_at``."""
-    outcome = F.col("outcome")
-    counts = outcomes.groupBy("batch_id").agg(
-        *(F.count_if(outcome == name).alias(name) for name in ("failed", "inserted", "skipped"))
-    )
+def new_activity(outcomes: DataFrame) -> DataFrame:
+    """The rows that bring the users of the inserted events up to date."""
+    inserted = outcomes.where(F.col("outcome") == "inserted")
+    return outermost_activity(inserted.withColumn("ingested_at", F.col("received_at")))
+
+
+def receipts(requests: DataFrame, outcomes: DataFrame, request_id: str) -> DataFrame:
+    """The answer to each of ``requests``, empty ones included, with its ``received_at``."""
+    names = ("failed", "denied", "inserted", "skipped")
+    status = F.when(F.col("failed") > 0, "failed").when(F.col("denied") > 0, "denied")
     return (
-        batches.select("batch_id", "received_at")
-        .distinct()
-        .join(counts, "batch_id", "left")
-        .fillna(0)
-        .withColumn("status", F.when(F.col("failed") > 0, "failed").otherwise("committed"))
+        outcomes.select(request_id, "received_at", "outcome")
+        .where(F.col(request_id).isNotNull())
+        .unionByName(requests.select(request_id, "received_at"), allowMissingColumns=True)
+        .groupBy(request_id, "received_at")
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in names))
+        .withColumn("status", status.otherwise("committed"))
     )
 
 
+def _ingest_whole(
+    warehouse: Warehouse, batches: DataFrame, caller: Caller, calls: DataFrame | None = None
+) -> None:
+    """Ingest the requests that have no receipt yet, and give them one."""
+    pending = {BATCH_RECEIPTS: absent_from(batches, warehouse.read(BATCH_RECEIPTS), ["batch_id"])}
+    sent = parse_batches(pending[BATCH_RECEIPTS]).withColumn("is_forbidden", caller.is_foreign())
+    if calls is not None:
+        pending[CALL_RECEIPTS] = absent_from(calls, warehouse.read(CALL_RECEIPTS), ["call_id"])
+        violation = write_violation(F.col("is_admin"), canonical_uuid(F.col("caller_tenant_id")))
+        as_envelope = {"envelope_index": F.lit(0), "is_forbidden": violation.isNotNull()}
+        singles = pending[CALL_RECEIPTS].distinct().withColumns(as_envelope)
+        sent = sent.unionByName(singles, allowMissingColumns=True)
+    all_permitted = caller.is_admin and calls is None
+    admit = admission.admit_whole_batches if all_permitted else admission.admit_permitted_batches
+
+    with Scratch(warehouse.spark) as scratch:
+        # A call's batch id is null, which sorts first.
+        turn = F.struct("received_at", *(table.key[0] for table in pending))
+        envelopes = scratch.keep(
+            validate_events(sent, warehouse.read(TENANTS))
+            .withColumn("turn", turn)
+            .drop("envelope", "parse_error", "is_admin", "caller_tenant_id")
+        )
+        judged = admit(envelopes.drop(*_PAYLOAD), warehouse.read(DEDUP_LOG), scratch)
+        outcomes = with_outcomes(warehouse, judged, scratch)
+        answers = {table: receipts(rows, outcomes, *table.key) for table, rows in pending.items()}
+        _commit(warehouse, outcomes, _with_payloads(outcomes, envelopes, "turn"), answers)
+
+
+def _with_payloads(outcomes: DataFrame, envelopes: DataFrame, request: str) -> DataFrame:
+    """The rows to add to the event table, for ``outcomes`` that were decided without payloads."""
+    position = [request, "envelope_index"]
+    return new_events(envelopes.join(outcomes.select(*position, "outcome"), position))
+
+
 def _commit(
     warehouse: Warehouse,
     outcomes: DataFrame,
+    events: DataFrame,
     also_append: TableRows,
     marks: Mapping[str, Mark] | None = None,
-    defer_users: bool = False,
 ) -> None:
-    events = new_events(outcomes)
-    append = {EVENTS: events, DEDUP_LOG: new_log_entries(outcomes), **also_append}
-    marks = {**ingest_mark(warehouse), **(marks or {})}
-    if defer_users:
-        warehouse.commit(append={**append, UNSYNCED_ACTIVITY: events}, marks=marks)
-    else:
-        users = sync_user_activity(warehouse.read(USERS), events)
-        warehouse.commit(append=append, replace={USERS: users}, marks=marks)
+    noted = {DEDUP_LOG: new_log_entries(outcomes), UNSYNCED_ACTIVITY: new_activity(outcomes)}
+    warehouse.commit(
+        append={EVENTS: events, **noted, **also_append},
+        marks={**ingest_mark(warehouse), **(marks or {})},
+    )

@@ -1,14 +1,14 @@
 """Retention: moving old months out of hot storage, and forgetting old event ids."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError, MissingTableError
-from tallyhouse.functions.dates import instant, month_start
+from tallyhouse.functions.dates import as_utc, instant, month_start
 from tallyhouse.operators.dedup import is_expired
 from tallyhouse.operators.months import named_month, partition_name, retention_standing
 from tallyhouse.policy import DEDUP_HOURS, RETAIN_MONTHS
@@ -82,13 +82,21 @@ def archive_partition(
 def purge_dedup_log(
     warehouse: Warehouse, as_of: datetime, retain_hours: int = DEDUP_HOURS, dry_run: bool = False
 ) -> int:
-    """Forget the ids accepted more than ``retain_hours`` ago, and return their number."""
-    log = warehouse.read(DEDUP_LOG)
+    """Forget the ids accepted more than ``retain_hours`` ago, and return their number.
+
+    Earlier days leave whole and later ones stay unread, so only the cutoff's day is rewritten.
+    """
+    folders = warehouse.version.of(DEDUP_LOG)
+    if warehouse.is_divided(DEDUP_LOG):
+        last_day = str((as_utc(as_of) - timedelta(hours=retain_hours)).date())
+        days = [day for day in warehouse.partitions(DEDUP_LOG) if day <= last_day]
+        folders = warehouse.folders_of(DEDUP_LOG, days)
+    log = warehouse.read(DEDUP_LOG, folders)
     expired = log.where(is_expired(as_of, retain_hours)).count()
     if expired and not dry_run:
         # Only the folders that were read make way, so a running stream may go on adding others.
         warehouse.commit(
-            drop={DEDUP_LOG: warehouse.version.of(DEDUP_LOG)},
+            drop={DEDUP_LOG: folders},
             append={DEDUP_LOG: log.where(~is_expired(as_of, retain_hours))},
         )
     return expired
@@ -142,7 +150,7 @@ def _month_sizes(warehouse: Warehouse, condition: Column) -> dict[date, int]:
 
 
 def _bytes_stored(warehouse: Warehouse, month: date) -> int:
-    return sum(map(warehouse.root.size, warehouse.folders_of(EVENTS, [month])))
+    return sum(map(warehouse.size, warehouse.folders_of(EVENTS, [month])))
 
 
 def _unarchived(warehouse: Warehouse, months: Collection[date]) -> DataFrame:

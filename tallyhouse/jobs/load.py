@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import instant
 from tallyhouse.jobs.ingest import set_aside
 from tallyhouse.jobs.rollups import refresh
 from tallyhouse.operators.profiles import check_imports, merge_profiles, sync_user_activity
-from tallyhouse.operators.scope import Caller
+from tallyhouse.operators.scope import ADMINISTRATOR, Caller
 from tallyhouse.operators.validation import validate_events
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.tables import (
@@ -89,9 +89,11 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return report.select(*columns).fillna(0)
 
 
-def import_profiles(warehouse: Warehouse, imports: DataFrame, as_of: datetime) -> None:
-    """Merge imported profile rows into the stored users, and set the unusable ones aside."""
-    checked = check_imports(imports, warehouse.read(TENANTS))
+def import_profiles(
+    warehouse: Warehouse, imports: DataFrame, as_of: datetime, caller: Caller = ADMINISTRATOR
+) -> None:
+    """Merge imported profile rows into the stored users, and set unusable or foreign ones aside."""
+    checked = caller.refuse_foreign(check_imports(imports, warehouse.read(TENANTS)))
     is_valid = F.col("reject_reason").isNull()
     warehouse.commit(
         replace={USERS: merge_profiles(warehouse.read(USERS), checked.where(is_valid), as_of)},

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import event_date, instant
-from tallyhouse.operators.activity import daily_active_users
+from tallyhouse.operators.activity import daily_active_users, rolling_average
 from tallyhouse.operators.retention import cohort_retention
 from tallyhouse.operators.revenue import revenue_summary
 from tallyhouse.operators.sketches import daily_user_sketches
 from tallyhouse.operators.traffic import event_type_summary
+from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.frames import union_all
+from tallyhouse.sources.pruning import read_days
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
     COHORT_RETENTION,
@@ -77,13 +79,19 @@ def merge_arrivals(
     and upserted. Months that received none are not read a second time. Merging the same arrivals
     twice changes nothing, so ``since`` may safely be too early.
     """
-    events = warehouse.scan(EVENTS).withColumn("event_date", event_date())
-    arrivals = events.where(F.col("ingested_at") >= instant(since))
+    arrivals = warehouse.read(EVENTS).where(F.col("ingested_at") >= instant(since))
+    recount_days(warehouse, arrivals.select("tenant_id", event_date()), rollups)
+
+
+def recount_days(warehouse: Warehouse, days: DataFrame, rollups: Iterable[Table]) -> None:
+    """Recompute daily ``rollups`` for the tenant ``days``, reading only their months."""
     with Scratch(warehouse.spark) as scratch:
-        touched = scratch.keep(arrivals.select(*TENANT_DAY, "event_month").distinct())
-        months = touched.agg(F.collect_set("event_month")).first()[0]
-        in_months = events.where(F.col("event_month").isin(months))
-        affected = in_months.join(touched, list(TENANT_DAY), "left_semi")
+        touched = scratch.keep(days.select(*TENANT_DAY).distinct())
+        affected = (
+            read_days(warehouse, EVENTS, touched)
+            .withColumn("event_date", event_date())
+            .join(touched, list(TENANT_DAY), "left_semi")
+        )
 
         def upserted(rollup: Table) -> DataFrame:
             untouched = warehouse.read(rollup).join(touched, list(TENANT_DAY), "left_anti")
@@ -92,6 +100,24 @@ def merge_arrivals(
         warehouse.commit(replace={rollup: upserted(rollup) for rollup in rollups})
 
 
+def dashboard(tables: Tables) -> DataFrame:
+    """Each tenant's days, newest first, from the stored daily rollups alone.
+
+    A day shows its events, its active users with their mean over seven active days, and its
+    purchases, buyers and revenue. It is an error if one of the rollups was never built.
+    """
+    events = tables.read(EVENT_TYPE_SUMMARY).groupBy(*TENANT_DAY)
+    sales = ["purchase_count", "unique_buyers", "total_revenue"]
+    return (
+        rolling_average(tables.read(DAILY_ACTIVE_USERS))
+        .join(events.agg(F.sum("event_count").alias("event_count")), list(TENANT_DAY), "left")
+        .join(tables.read(REVENUE_SUMMARY), list(TENANT_DAY), "left")
+        .select(*TENANT_DAY, "event_count", "dau", "dau_7day_avg", *sales)
+        .fillna(0)
+        .orderBy("tenant_id", F.desc("event_date"))
+    )
+
+
 def rollup_report(warehouse: Warehouse, rollups: Iterable[Table] = ROLLUPS) -> DataFrame:
     """Each stored rollup's ``row_count`` and the total of its main measure."""
     return union_all(

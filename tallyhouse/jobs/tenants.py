@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -12,9 +13,19 @@ from tallyhouse.errors import MissingTableError
 from tallyhouse.jobs.ingest import set_aside
 from tallyhouse.operators import tenants as requests
 from tallyhouse.operators.joins import flag_present
+from tallyhouse.operators.profiles import check_imports, import_outcomes, merge_profiles
+from tallyhouse.operators.scope import ADMINISTRATOR, WRONG_TENANT, Caller
 from tallyhouse.session import concurrently
+from tallyhouse.sources.frames import union_all
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import REJECTED_CHANGES, TENANTS, USERS, WAREHOUSE_TABLES, Table
+from tallyhouse.sources.tables import (
+    REJECTED_CHANGES,
+    REJECTED_IMPORTS,
+    TENANTS,
+    USERS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from tallyhouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -27,26 +38,77 @@ class Erasure(NamedTuple):
     left_on_disk: list[str]
 
 
-def register_tenants(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add the requested tenants. Refused requests go to ``rejected_tenant_changes``."""
-    _publish(warehouse, requests.register_tenants(warehouse.read(TENANTS), changes))
+def register_tenants(
+    warehouse: Warehouse, changes: DataFrame, caller: Caller = ADMINISTRATOR
+) -> None:
+    """Add the requested tenants. Refused and foreign requests go to ``rejected_tenant_changes``."""
+    tenants, refused = requests.register_tenants(warehouse.read(TENANTS), caller.visible(changes))
+    foreign = changes.where(caller.is_foreign() & (F.col("change_kind") == "insert"))
+    denied = foreign.withColumn("reject_reason", F.lit(WRONG_TENANT))
+    _publish(warehouse, requests.Applied(tenants, refused.unionByName(denied)))
 
 
-def update_tenants(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply the requested updates. Refused requests go to ``rejected_tenant_changes``."""
-    _publish(warehouse, requests.update_tenants(warehouse.read(TENANTS), changes))
+def update_tenants(
+    warehouse: Warehouse, changes: DataFrame, caller: Caller = ADMINISTRATOR
+) -> None:
+    """Update the tenants ``caller`` sees. Refused requests go to ``rejected_tenant_changes``."""
+    _publish(warehouse, requests.update_tenants(warehouse.read(TENANTS), caller.visible(changes)))
 
 
-def delete_tenants(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Delete the requested tenants and their profiles in one commit. Their events stay."""
+def delete_tenants(
+    warehouse: Warehouse, changes: DataFrame, caller: Caller = ADMINISTRATOR
+) -> None:
+    """Delete the requested tenants that ``caller`` sees, with their profiles. Their events stay."""
     warehouse.commit(
         replace={
-            table: requests.without_deleted(warehouse.read(table), changes)
+            table: requests.without_deleted(warehouse.read(table), caller.visible(changes))
             for table in (TENANTS, USERS)
         }
     )
 
 
+def apply_upkeep(
+    warehouse: Warehouse, imports: DataFrame, changes: DataFrame, caller: Caller, as_of: datetime
+) -> DataFrame:
+    """Apply ``caller``'s profile imports, then their tenant changes in turn, in one commit.
+
+    Returns each request's ``outcome``, and its ``reject_reason`` if it was ``denied`` or
+    ``rejected``. To a tenant, other tenants do not exist: importing into one or registering one is
+    denied, and updating or deleting one finds ``no match``. No request stops the others.
+    """
+    tenants, users = warehouse.read(TENANTS), warehouse.read(USERS)
+    checked = caller.refuse_foreign(check_imports(imports, tenants))
+    is_refused = F.col("reject_reason").isNotNull()
+    kind = F.col("change_kind")
+    out_of_reach = caller.is_foreign() & kind.isNotNull() & kind.isin("insert", "update", "delete")
+    final_tenants, own_changes = requests.apply_changes(tenants, changes.where(~out_of_reach))
+    unmet = {"reject_reason": F.when(kind == "insert", WRONG_TENANT), "outcome": F.lit("no match")}
+    foreign_changes = changes.where(out_of_reach).distinct().withColumns(unmet)
+
+    results = Scratch(warehouse.spark)
+    imported = results.keep(import_outcomes(users, checked))
+    changed = results.keep(own_changes.unionByName(foreign_changes))
+    merged = merge_profiles(users, checked.where(~is_refused), as_of)
+    deleted = changed.where(F.col("outcome") == "deleted")
+    warehouse.commit(
+        replace={TENANTS: final_tenants, USERS: merged.join(deleted, "tenant_id", "left_anti")},
+        append={
+            **set_aside(warehouse, REJECTED_IMPORTS, imported.where(is_refused)),
+            **set_aside(warehouse, REJECTED_CHANGES, changed.where(is_refused)),
+        },
+    )
+    outcome = F.when(F.col("reject_reason") == WRONG_TENANT, "denied").otherwise(F.col("outcome"))
+    return union_all(
+        rows.select(
+            F.lit(name).alias("request_kind"),
+            F.col(f"{name}_id").alias("request_id"),
+            outcome.alias("outcome"),
+            "reject_reason",
+        )
+        for name, rows in {"import": imported, "change": changed}.items()
+    )
+
+
 def erase_tenants(warehouse: Warehouse, changes: DataFrame) -> Erasure:
     """Remove the requested tenants, and any deleted earlier, from every table of the warehouse.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.claims import settle_claims
 from tallyhouse.operators.joins import HotKeys, absent_from, flag_present, stored_keys
+from tallyhouse.operators.scope import WRONG_TENANT
 from tallyhouse.operators.validation import any_null
 from tallyhouse.sources.scratch import Scratch
 
@@ -22,14 +23,11 @@ def admit_whole_batches(
     skipped unchecked. Of every other id the envelope with the earliest time is checked, and
     fails the batch if it is invalid.
     """
-    earliest_first = Window.partitionBy("event_id", "turn").orderBy(
-        F.asc_nulls_last("event_time"), "envelope_index"
-    )
     position = ["received_at", "turn", "envelope_index"]
     unreadable = envelopes.where(_is_anonymous()).select("turn")
     claims = (
         envelopes.join(unreadable, "turn", "left_anti")
-        .withColumn("copy", F.row_number().over(earliest_first))
+        .withColumn("copy", _copy_number())
         .where(F.col("copy") == 1)
         .select(*position, "event_id", _is_valid().alias("is_valid"))
     )
@@ -42,6 +40,35 @@ def admit_whole_batches(
     return flagged.select(*envelopes.columns, verdict.otherwise("skipped").alias("verdict"))
 
 
+def admit_permitted_batches(envelopes: DataFrame, log: DataFrame, scratch: Scratch) -> DataFrame:
+    """Like :func:`admit_whole_batches`, for envelopes that also say whether each ``is_forbidden``.
+
+    A batch that would otherwise commit is ``denied`` if it has such an envelope whose id is not
+    logged at its turn. Like a failed one, it leaves its ids free.
+    """
+    forbidden = F.bool_or("is_forbidden").over(Window.partitionBy("event_id", "turn"))
+    marked = envelopes.withColumns(
+        {
+            "is_flawed": ~_is_valid() & (_copy_number() == 1),
+            "reject_reason": F.coalesce("reject_reason", F.when(forbidden, WRONG_TENANT)),
+        }
+    )
+    judged = scratch.keep(admit_whole_batches(marked, log, scratch))
+    verdict, taken_at = F.col("verdict"), F.col("taken_at")
+    taken = judged.where(verdict == "accepted").select("event_id", F.col("turn").alias("taken_at"))
+    failed_anyway = (
+        absent_from(judged.where(F.col("is_flawed") & ~_is_anonymous()), log, ["event_id"])
+        .join(taken, "event_id", "left")
+        .where(taken_at.isNull() | (taken_at > F.col("turn")))
+        .select("turn")
+        .unionByName(judged.where(_is_anonymous()).select("turn"))
+        .distinct()
+    )
+    denied = F.when((verdict == "failed") & ~F.col("fails_anyway"), "denied")
+    flagged = flag_present(judged, failed_anyway, ["turn"], "fails_anyway")
+    return flagged.select(*envelopes.columns, denied.otherwise(verdict).alias("verdict"))
+
+
 def admit_each_envelope(envelopes: DataFrame, log: DataFrame) -> DataFrame:
     """Apply envelopes singly: ``accepted``, ``skipped`` or ``rejected``.
 
@@ -84,6 +111,12 @@ def admit_calls(calls: DataFrame, log: DataFrame) -> DataFrame:
     return absent_from(first, log, ["event_id"])
 
 
+def _copy_number() -> Column:
+    """Numbers a batch's envelopes with one id from 1, the earliest first."""
+    copies = Window.partitionBy("event_id", "turn")
+    return F.row_number().over(copies.orderBy(F.asc_nulls_last("event_time"), "envelope_index"))
+
+
 def _is_valid() -> Column:
     return F.col("reject_reason").isNull()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import instant
 from tallyhouse.functions.json_text import is_valid_json
 from tallyhouse.operators.defaults import apply_defaults
-from tallyhouse.operators.joins import flag_present
+from tallyhouse.operators.joins import flag_present, stored_keys
 from tallyhouse.sources.tables import USER_KEY, USERS
 
 # The columns an import may change on a stored profile.
@@ -44,6 +44,16 @@ def sync_user_activity(users: DataFrame, events: DataFrame) -> DataFrame:
     return apply_defaults(widened, USERS, F.col("arrived_at")).select(*USERS.columns)
 
 
+def outermost_activity(events: DataFrame) -> DataFrame:
+    """At most two rows for each user that do to :func:`sync_user_activity` what ``events`` do."""
+    ends = F.array_distinct(F.array(F.min("event_time"), F.max("event_time")))
+    return (
+        events.groupBy(*USER_KEY)
+        .agg(ends.alias("ends"), F.min("ingested_at").alias("ingested_at"))
+        .select(*USER_KEY, F.explode("ends").alias("event_time"), "ingested_at")
+    )
+
+
 def check_imports(imports: DataFrame, tenants: DataFrame) -> DataFrame:
     """Add ``reject_reason`` to imported profile rows; null if a row can be applied."""
     metadata = F.col("metadata")
@@ -56,6 +66,20 @@ def check_imports(imports: DataFrame, tenants: DataFrame) -> DataFrame:
     return flagged.select(*imports.columns, reason.alias("reject_reason"))
 
 
+def import_outcomes(users: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each checked import, once, as ``rejected``, ``superseded``, ``inserted`` or ``updated``."""
+    is_rejected = F.col("reject_reason").isNotNull()
+    by_user = checked.where(~is_rejected).groupBy(*USER_KEY)
+    newest = by_user.agg(F.max("import_id").alias("import_id"))
+    known = stored_keys(newest, users, USER_KEY)
+    effects = flag_present(newest, known, USER_KEY, "is_known").select(
+        "import_id", F.when(F.col("is_known"), "updated").otherwise("inserted").alias("outcome")
+    )
+    no_effect = F.when(is_rejected, "rejected").otherwise("superseded")
+    joined = checked.distinct().join(effects, "import_id", "left")
+    return joined.withColumn("outcome", F.coalesce("outcome", no_effect))
+
+
 def merge_profiles(users: DataFrame, imports: DataFrame, as_of: datetime) -> DataFrame:
     """``users`` after each user's newest import row. Null means not supplied; bounds are kept."""
     newest = imports.groupBy("user_id", "tenant_id").agg(

@@ -10,12 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import TenantScopeError
+from tallyhouse.functions.identifiers import read_uuid
 from tallyhouse.sources.dataset import Filtered, Tables
 
+WRONG_TENANT = "wrong tenant"
+
 
 @dataclass(frozen=True)
 class Caller:
-    """Someone who acts for one tenant, or an administrator who acts for all."""
+    """Someone who acts for one tenant, or an administrator who acts for all.
+
+    The id may be in any case, with any hyphens and in braces. It is kept in its canonical form.
+    """
 
     tenant_id: str | None = None
     is_admin: bool = False
@@ -23,6 +29,19 @@ class Caller:
     def __post_init__(self) -> None:
         if not (self.is_admin or self.tenant_id):
             raise TenantScopeError("a tenant id is required unless the caller is an administrator")
+        if self.tenant_id:
+            if (canonical := read_uuid(self.tenant_id)) is None:
+                raise TenantScopeError(f"{self.tenant_id!r} is not a tenant id")
+            object.__setattr__(self, "tenant_id", canonical)
+
+    def is_foreign(self) -> Column:
+        """Whether a row is out of this caller's reach, as one without a tenant is for a tenant."""
+        return F.lit(False) if self.is_admin else ~F.col("tenant_id").eqNullSafe(self.tenant_id)
+
+    def refuse_foreign(self, checked: DataFrame) -> DataFrame:
+        """``checked`` with a ``reject_reason`` for foreign rows that goes before any other."""
+        reason = F.when(self.is_foreign(), WRONG_TENANT).otherwise(F.col("reject_reason"))
+        return checked.withColumn("reject_reason", reason)
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """The rows this caller may read, of any table or rollup with a ``tenant_id``."""
@@ -34,18 +53,20 @@ class Caller:
 
     def writable(self, rows: DataFrame) -> DataFrame:
         """``rows`` unchanged if this caller may write them all. One stray row refuses the lot."""
-        violation = write_violation(F.lit(self.is_admin), F.lit(self.tenant_id))
-        if not rows.where(violation.isNotNull()).isEmpty():
+        if not rows.where(self.is_foreign()).isEmpty():
             raise TenantScopeError(f"the write holds rows that do not belong to {self.tenant_id}")
         return rows
 
 
+ADMINISTRATOR = Caller(is_admin=True)
+
+
 def write_violation(is_admin: Column, caller_tenant_id: Column) -> Column:
     """Why a caller may not write a row: ``tenant not set``, ``wrong tenant``, or null."""
     return (
         F.when(is_admin | (caller_tenant_id == F.col("tenant_id")), None)
         .when(caller_tenant_id.isNull(), "tenant not set")
-        .otherwise("wrong tenant")
+        .otherwise(WRONG_TENANT)
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.defaults import apply_defaults
+from tallyhouse.operators.joins import flag_present
 from tallyhouse.operators.validation import any_null
 from tallyhouse.policy import PLAN_TYPES
 from tallyhouse.sources.frames import union_all
@@ -66,6 +67,43 @@ def tenant_history(tenants: DataFrame, changes: DataFrame) -> Applied:
     """
     lives, refused_inserts = _lives(tenants, changes, _requests(changes, "delete"))
     updates, refused_updates = _updates(changes)
+    return Applied(_states(lives, updates), refused_inserts.unionByName(refused_updates))
+
+
+def apply_changes(tenants: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tenants after all requests in turn, and each request with its ``outcome``.
+
+    That is ``inserted``, ``updated`` or ``deleted``; ``no match`` if there was no tenant to update
+    or delete at its turn; or else ``rejected``, with a ``reject_reason``.
+    """
+    lives, refused_inserts = _lives(tenants, changes, _requests(changes, "delete"))
+    kind, turn = F.col("change_kind"), F.struct("requested_at", "change_id")
+    since, until = F.col("since"), F.col("until")
+    matched = (
+        changes.join(lives.select("tenant_id", since, until), "tenant_id")
+        .where((since < turn) & (until.isNull() | (turn <= until)))
+        .select("change_id")
+        .distinct()
+    )
+    unmatched = kind.isin("update", "delete") & ~F.col("is_matched")
+    reason = (
+        F.when(kind == "insert", F.col("reject_reason"))
+        .when(kind == "update", F.when(~unmatched & _has_unknown_plan(), "unknown plan"))
+        .when(~kind.eqNullSafe("delete"), "unknown change_kind")
+    )
+    outcome = F.when(unmatched, "no match").when(reason.isNotNull(), "rejected")
+    for name, effect in {"insert": "inserted", "update": "updated", "delete": "deleted"}.items():
+        outcome = outcome.when(kind == name, effect)
+    outcomes = (
+        flag_present(changes.distinct(), matched, ["change_id"], "is_matched")
+        .join(refused_inserts.select("change_id", "reject_reason"), "change_id", "left")
+        .select(*changes.columns, reason.alias("reject_reason"), outcome.alias("outcome"))
+    )
+    final = _states(lives, _updates(changes)[0]).where(F.col("valid_to").isNull())
+    return final.select(*TENANTS.columns), outcomes
+
+
+def _states(lives: DataFrame, updates: DataFrame) -> DataFrame:
     edits = updates.join(lives.select("tenant_id", "since", "until"), "tenant_id").where(
         _is_within(F.col("turn"), F.col("since"), F.col("until"))
     )
@@ -80,8 +118,7 @@ def tenant_history(tenants: DataFrame, changes: DataFrame) -> Applied:
             F.coalesce(F.lead("turn").over(life), "until")["requested_at"].alias("valid_to"),
         )
     )
-    lasting = states.where(F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True)))
-    return Applied(lasting, refused_inserts.unionByName(refused_updates))
+    return states.where(F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True)))
 
 
 def holds_at(time: Column) -> Column:
@@ -174,7 +211,6 @@ def _judge_inserts(candidates: DataFrame, holders: DataFrame) -> DataFrame:
     A candidate that is first in line for both gets in. That knocks out its rivals, which may put
     others first in line, and so on until nobody is waiting.
     """
-    scratch = Scratch(holders.sparkSession)
     verdict, since = F.col("verdict"), F.col("since")
     first_for_id, first_for_slug = (
         F.min(F.when(verdict.isNull(), since)).over(Window.partitionBy(column)) == since
@@ -182,13 +218,14 @@ def _judge_inserts(candidates: DataFrame, holders: DataFrame) -> DataFrame:
     )
     admission = F.when(first_for_id & first_for_slug, _ADMITTED).otherwise(verdict)
     passes = []
-    while not (passes and candidates.isEmpty()):
-        for column in _UNIQUE:
-            candidates = _refuse_if_taken(candidates, holders, column)
-        judged = scratch.keep(candidates.withColumn("verdict", admission))
-        passes.append(judged.where(verdict.isNotNull()))
-        holders, candidates = judged.where(verdict == _ADMITTED), judged.where(verdict.isNull())
-    return union_all(passes)
+    with Scratch(holders.sparkSession) as scratch:
+        while not (passes and candidates.isEmpty()):
+            for column in _UNIQUE:
+                candidates = _refuse_if_taken(candidates, holders, column)
+            judged = scratch.keep(candidates.withColumn("verdict", admission))
+            passes.append(judged.where(verdict.isNotNull()))
+            holders, candidates = judged.where(verdict == _ADMITTED), judged.where(verdict.isNull())
+        return Scratch(scratch.spark).keep(union_all(passes))
 
 
 def _refuse_if_taken(candidates: DataFrame, holders: DataFrame, column: str) -> DataFrame:

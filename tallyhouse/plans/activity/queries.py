@@ -1,16 +1,18 @@
 """Named queries about active users."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.rollups import refresh
+from tallyhouse.jobs.rollups import dashboard, refresh
 from tallyhouse.operators import activity, history, sketches
 from tallyhouse.plans import AS_OF
 from tallyhouse.sources.dataset import Tables, open_tables, working_copy
 from tallyhouse.sources.tables import (
     ARCHIVE,
     DAILY_ACTIVE_USERS,
+    DAILY_ROLLUPS,
     EVENTS,
     TENANTS,
     USER_SKETCHES,
@@ -37,7 +39,7 @@ def dau_from_rollup(
 ) -> DataFrame:
     """Daily active users of each named tenant, served from the rollup of the last refresh."""
     tables = open_tables(spark, folder)
-    stored = _stored_rollup(tables, DAILY_ACTIVE_USERS, refreshed_at)
+    stored = _with_rollups(tables, [DAILY_ACTIVE_USERS], refreshed_at).read(DAILY_ACTIVE_USERS)
     return activity.named_daily_active_users(stored, tables.read(TENANTS))
 
 
@@ -46,6 +48,13 @@ def dau_rolling_avg(spark: SparkSession, folder: str) -> DataFrame:
     return activity.rolling_average(mv_daily_active_users(spark, folder))
 
 
+def dashboard_from_rollups(
+    spark: SparkSession, folder: str, refreshed_at: datetime = LAST_REFRESH
+) -> DataFrame:
+    """Each tenant's daily events, users with their rolling mean, and sales, from stored rollups."""
+    return dashboard(_with_rollups(open_tables(spark, folder), DAILY_ROLLUPS, refreshed_at))
+
+
 def active_user_stickiness(spark: SparkSession, folder: str) -> DataFrame:
     """Exact active users over the last 1, 7 and 30 days, and the first as a share of the last."""
     return activity.stickiness(open_tables(spark, folder).read(EVENTS))
@@ -59,13 +68,15 @@ def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active users per day, week and month, merged from stored daily sketches."""
-    stored = _stored_rollup(open_tables(spark, folder), USER_SKETCHES)
+    stored = _with_rollups(open_tables(spark, folder), [USER_SKETCHES]).read(USER_SKETCHES)
     return sketches.active_users_from_sketches(stored)
 
 
-def _stored_rollup(tables: Tables, rollup: Table, built_at: datetime | None = None) -> DataFrame:
-    """``rollup`` as stored. If it never was, it is stored in a working copy as of ``built_at``."""
-    if not tables.has(rollup):
+def _with_rollups(
+    tables: Tables, rollups: Sequence[Table], built_at: datetime | None = None
+) -> Tables:
+    """``tables`` if they hold ``rollups``, or else a working copy with those as of ``built_at``."""
+    if not all(map(tables.has, rollups)):
         tables = working_copy(tables, [EVENTS])
-        refresh(tables, [rollup], arrived_before=built_at)
-    return tables.read(rollup)
+        refresh(tables, rollups, arrived_before=built_at)
+    return tables

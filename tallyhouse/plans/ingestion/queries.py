@@ -9,7 +9,8 @@ from tallyhouse.functions.dates import instant
 from tallyhouse.jobs import ingest, load
 from tallyhouse.jobs.catch_up import catch_up
 from tallyhouse.operators import dedup, defaults, envelopes, validation
-from tallyhouse.plans import AS_OF
+from tallyhouse.operators.scope import Caller
+from tallyhouse.plans import AS_OF, TENANT_ID
 from tallyhouse.sources.dataset import open_tables, scratch_warehouse, working_copy
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
@@ -98,8 +99,15 @@ def ingest_batch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_batches_with_quarantine(warehouse, tables.read(BATCHES))
 
 
+def scoped_ingest(spark: SparkSession, folder: str, tenant_id: str = TENANT_ID) -> DataFrame:
+    """The receipt of each pending call and of one tenant's batches, ingested under their rights."""
+    tables, caller = open_tables(spark, folder), Caller(tenant_id)
+    warehouse = working_copy(tables, INTAKE_TABLES)
+    return ingest.ingest_requests(warehouse, tables.read(CALLS), tables.read(BATCHES), caller)
+
+
 def catch_up_after_outage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """An hourly log of working off all pending input, with the jobs that fell due in between."""
     tables = open_tables(spark, folder)
     others = [table for table in CORE_TABLES if table != EVENTS]
-    return catch_up(working_copy(tables, others, copied=[EVENTS]), tables, down_since=as_of)
+    return catch_up(working_copy(tables, others, divided=[EVENTS]), tables, down_since=as_of)

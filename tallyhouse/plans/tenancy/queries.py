@@ -19,6 +19,7 @@ from tallyhouse.sources.tables import (
     EVENTS,
     TENANT_CHANGES,
     TENANTS,
+    USER_IMPORTS,
     USERS,
     Table,
 )
@@ -63,6 +64,16 @@ def delete_tenants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scoped_tenant_upkeep(
+    spark: SparkSession, folder: str, tenant_id: str = TENANT_ID, as_of: datetime = AS_OF
+) -> DataFrame:
+    """What becomes of each pending profile import and tenant change if one tenant submits all."""
+    tables, caller = open_tables(spark, folder), scope.Caller(tenant_id)
+    imports, changes = tables.read(USER_IMPORTS), tables.read(TENANT_CHANGES)
+    warehouse = working_copy(tables, [TENANTS, USERS])
+    return jobs.apply_upkeep(warehouse, imports, changes, caller, as_of).drop("reject_reason")
+
+
 def tenant_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state the pending requests take each tenant through, with the calls sent during it."""
     tables = open_tables(spark, folder)
@@ -73,7 +84,7 @@ def tenant_history(spark: SparkSession, folder: str) -> DataFrame:
 def erase_tenant_data(spark: SparkSession, folder: str) -> DataFrame:
     """The rows each table loses and keeps when all data of deleted tenants is erased."""
     tables = open_tables(spark, folder)
-    warehouse = working_copy(tables, CORE_TABLES)
+    warehouse = working_copy(tables, copied=CORE_TABLES)
     erasure = jobs.erase_tenants(warehouse, tables.read(TENANT_CHANGES))
     return union_all(
         warehouse.read(table).agg(
@@ -113,7 +124,7 @@ def export_tenant_data(spark: SparkSession, folder: str, tenant_id: str = TENANT
     """One tenant's hot events with their users' profile fields, read back from its export."""
     destination = Scratch(spark).new_path("export")
     exported = export.export_tenant(open_tables(spark, folder), tenant_id, destination)
-    return exported.read(export.TENANT_EXPORT)
+    return export.read_export(spark, exported.location)
 
 
 def export_all_tenants(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +132,7 @@ def export_all_tenants(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     exported = export.export_all_tenants(tables, Scratch(spark).new_path("exports"))
     summary = (
-        exported.read(export.EXPORTS_BY_TENANT)
+        export.read_export(spark, exported.location)
         .groupBy("tenant_id")
         .agg(
             F.count("*").alias("event_count"),

@@ -6,12 +6,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import backup, lifecycle, maintenance, rollups
+from tallyhouse.functions.dates import month_of
+from tallyhouse.jobs import (
+    backup,
+    compaction,
+    export,
+    lifecycle,
+    maintenance,
+    rollups,
+    tenant_restore,
+)
 from tallyhouse.operators import months
 from tallyhouse.operators.quality import table_sizes
-from tallyhouse.plans import AS_OF
-from tallyhouse.sources.dataset import divided_by_month, open_tables, working_copy
+from tallyhouse.plans import AS_OF, TENANT_ID
+from tallyhouse.sources.dataset import open_tables, scratch_warehouse, working_copy
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.frames import small_frame
+from tallyhouse.sources.parquet import COMPRESSION
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
     ARCHIVE,
@@ -24,6 +35,7 @@ from tallyhouse.sources.tables import (
     ROLLUPS,
     TENANT_DAY,
     TENANTS,
+    USER_KEY,
     USERS,
     WEEKLY_ROLLUPS,
     Table,
@@ -72,12 +84,13 @@ def list_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def lifecycle_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each hot month's rows, bytes, age and standing under the retention rule."""
-    return lifecycle.lifecycle_status(divided_by_month(open_tables(spark, folder)), as_of)
+    warehouse = working_copy(open_tables(spark, folder), divided=[EVENTS])
+    return lifecycle.lifecycle_status(warehouse, as_of)
 
 
 def drop_old_partitions(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The expired months, as they are discarded without archiving."""
-    warehouse = working_copy(open_tables(spark, folder), copied=[EVENTS])
+    warehouse = working_copy(open_tables(spark, folder), divided=[EVENTS])
     return lifecycle.drop_old_partitions(warehouse, as_of)
 
 
@@ -85,7 +98,7 @@ def archive_partition(
     spark: SparkSession, folder: str, name: str = "events_2025_03", as_of: datetime = AS_OF
 ) -> DataFrame:
     """What moving one month to the archive did, and the size of both tables afterwards."""
-    warehouse = working_copy(open_tables(spark, folder), [ARCHIVE], copied=[EVENTS])
+    warehouse = working_copy(open_tables(spark, folder), [ARCHIVE], divided=[EVENTS])
     moved = lifecycle.archive_partition(warehouse, name, as_of)
     sizes = [warehouse.read(table).count() for table in (ARCHIVE, EVENTS)]
     return small_frame(
@@ -105,14 +118,14 @@ def purge_dedup_log(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 
 def run_lifecycle(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The steps of the monthly job that archives expired months and purges the log."""
-    warehouse = working_copy(open_tables(spark, folder), [ARCHIVE, DEDUP_LOG], copied=[EVENTS])
+    warehouse = working_copy(open_tables(spark, folder), [ARCHIVE, DEDUP_LOG], divided=[EVENTS])
     return lifecycle.run_lifecycle(warehouse, as_of)
 
 
 def run_maintenance(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The size of every table and rollup after all scheduled jobs have run in order."""
     linked = [TENANTS, USERS, ARCHIVE, DEDUP_LOG]
-    warehouse = working_copy(open_tables(spark, folder), linked, copied=[EVENTS])
+    warehouse = working_copy(open_tables(spark, folder), linked, divided=[EVENTS])
     maintenance.run_maintenance(warehouse, as_of)
     return _sizes(warehouse, CORE_TABLES + ROLLUPS).drop("tenant_count")
 
@@ -129,6 +142,57 @@ def restore_snapshot(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     return _sizes(restored, CORE_TABLES + ROLLUPS)
 
 
+def restore_tenant(spark: SparkSession, folder: str, tenant_id: str = TENANT_ID) -> DataFrame:
+    """The profiles, with their event counts, in a warehouse restored from one tenant's export."""
+    tables, scratch = open_tables(spark, folder), Scratch(spark)
+    exported = export.export_tenant(tables, tenant_id, scratch.new_path("export"))
+    target = scratch.new_path("restored")
+    restored = tenant_restore.restore_tenant(tenant_id, exported.location, tables, target)
+    counts = restored.read(EVENTS).groupBy(*USER_KEY).agg(F.count("*").alias("event_count"))
+    return restored.read(USERS).drop("created_at").join(counts, list(USER_KEY))
+
+
+def compact_events(
+    spark: SparkSession, folder: str, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Each month's contents and files, after merging the files of one load for each day."""
+    warehouse = _loaded_day_by_day(open_tables(spark, folder).read(EVENTS))
+    before = compaction.event_files(warehouse).toDF("event_month", "files_before", "bytes_before")
+    compaction.compact_events(warehouse, target_bytes)
+    contents = {
+        "row_count": F.count("*"),
+        "user_count": F.count_distinct(*USER_KEY),
+        "arrival_days": F.count_distinct(F.to_date("ingested_at")),
+        "properties_bytes": F.sum(F.octet_length("properties")),
+    }
+    return (
+        warehouse.scan(EVENTS)
+        .groupBy("event_month")
+        .agg(*(measure.alias(name) for name, measure in contents.items()))
+        .join(before, "event_month")
+        .join(compaction.event_files(warehouse), "event_month")
+        .select(
+            F.date_format("event_month", "'events_'yyyy_MM").alias("partition_name"),
+            *contents,
+            "files_before",
+            F.col("files").alias("files_after"),
+            "bytes_before",
+        )
+    )
+
+
+def _loaded_day_by_day(events: DataFrame) -> Warehouse:
+    """A working copy of ``events`` in the folders that one load on each day of arrival leaves."""
+    spark = events.sparkSession
+    loads = Folder(spark, Scratch(spark).new_path("loads"))
+    layout = {"event_month": month_of("event_time"), "load": F.to_date("ingested_at")}
+    dealt = events.withColumns(layout).hint("rebalance", *layout)
+    dealt.write.parquet(loads.location, partitionBy=list(layout), compression=COMPRESSION)
+    warehouse = scratch_warehouse(spark)
+    warehouse.commit(link={EVENTS: [loads / name for name in loads.glob("*=*/load=*")]})
+    return warehouse
+
+
 def _snapshot(spark: SparkSession, folder: str, as_of: datetime) -> backup.Snapshot:
     warehouse = working_copy(open_tables(spark, folder), CORE_TABLES)
     return backup.take_snapshot(warehouse, Scratch(spark).new_path("backups"), as_of)

@@ -8,7 +8,7 @@ from tallyhouse.session import configure
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import read_plain
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import EVENTS, Table
+from tallyhouse.sources.tables import EVENTS, TENANTS, UNSYNCED_ACTIVITY, USERS, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -23,6 +23,10 @@ class Dataset:
         """Whether the folder holds ``table``."""
         return self.root.exists(f"{table.name}.parquet")
 
+    def is_divided(self, table: Table) -> bool:
+        """Never: plain tables have no partition folders."""
+        return False
+
     def locations(self, table: Table) -> list[str]:
         """The Parquet paths that make up ``table``."""
         return [self.root / f"{table.name}.parquet"]
@@ -48,6 +52,10 @@ class Filtered:
         """Whether ``table`` exists, visible rows or not."""
         return self._source.has(table)
 
+    def is_divided(self, table: Table) -> bool:
+        """Whether the rows of ``table`` lie in partition folders, which filters can skip."""
+        return self._source.is_divided(table)
+
     def read(self, table: Table) -> DataFrame:
         """The visible rows of ``table``."""
         return self._visible(self._source.read(table))
@@ -74,25 +82,32 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def working_copy(
-    source: Tables, linked: Iterable[Table] = (), copied: Iterable[Table] = ()
+    source: Tables,
+    linked: Iterable[Table] = (),
+    copied: Iterable[Table] = (),
+    divided: Iterable[Table] = (),
 ) -> Warehouse:
     """A scratch warehouse holding tables of ``source``, for a job that must leave them alone.
 
-    Jobs never change a file in place, so a table can be ``linked`` without moving a byte. Only a
-    table whose month folders are to be measured or dropped has to be ``copied``.
+    Jobs never change a file in place, so a table can be ``linked`` without moving a byte. One whose
+    months are to be measured or dropped must be ``divided``, and is linked too if it already is.
+    Only a table whose files are to be removed has to be ``copied``.
     """
+    linked, copied = list(linked), list(copied)
+    for table in divided:
+        (linked if source.is_divided(table) else copied).append(table)
     if isinstance(source, Filtered):
-        linked, copied = (), (*linked, *copied)
+        linked, copied = [], linked + copied
+    if USERS in linked and source.has(UNSYNCED_ACTIVITY):
+        linked += [UNSYNCED_ACTIVITY, TENANTS]
     warehouse = scratch_warehouse(source.spark)
     warehouse.commit(
-        link={table: source.locations(table) for table in linked},
+        link={table: source.locations(table) for table in linked if table not in copied},
         replace={table: source.read(table) for table in copied},
     )
     return warehouse
 
 
-def divided_by_month(source: Tables) -> Warehouse:
+def divided_by_month(source: Tables) -> Tables:
     """``source`` itself if its events lie in month folders, or else a copy in which they do."""
-    if isinstance(source, Warehouse) and source.is_divided(EVENTS):
-        return source
-    return working_copy(source, copied=[EVENTS])
+    return source if source.is_divided(EVENTS) else working_copy(source, copied=[EVENTS])

@@ -30,20 +30,21 @@ def read_divided(spark: SparkSession, table: Table, paths: list[str], base: str)
     )
 
 
-def write_table(rows: DataFrame, table: Table, path: str) -> None:
+def write_table(rows: DataFrame, table: Table, path: str, arranged: bool = False) -> None:
     """Write ``rows`` to the new folder ``path``, divided and sorted as ``table`` declares.
 
     A large partition is written by many tasks and a small one by few, so neither a busy month
-    nor a busy tenant holds the job up, and quiet ones leave no swarm of tiny files.
+    nor a busy tenant holds the job up, and quiet ones leave no swarm of tiny files. Rows that are
+    ``arranged`` already are written as they lie, one file for each task and partition.
     """
     layout = table.partitioning
     if layout is None:
         rows.write.parquet(path, compression=COMPRESSION)
         return
     rows = rows.withColumn(layout.column, F.expr(layout.expression))
-    if layout.order:
+    if layout.order and not arranged:
         order = F.expr(layout.order)
         rows = rows.repartitionByRange(layout.column, order, *table.key).sortWithinPartitions(order)
-    else:
+    elif not arranged:
         rows = rows.hint("rebalance", layout.column).sortWithinPartitions(layout.column)
     rows.write.parquet(path, partitionBy=layout.column, compression=COMPRESSION)

@@ -48,6 +48,7 @@ BY_MONTH = Partitioning(
     order="shiftleft(try_cast(conv(left(tenant_id, 7), 16, 10) AS bigint), 34)"
     " + unix_seconds(event_time)",
 )
+BY_ARRIVAL_DAY = Partitioning("received_on", "date", "to_date(received_at)")
 
 # What a sender supplies about an event.
 EVENT_FIELDS = {
@@ -102,10 +103,11 @@ DEDUP_LOG = Table(
     "event_dedup",
     {"event_id": "string", "tenant_id": "string", "received_at": "timestamp"},
     key=("event_id",),
+    partitioning=BY_ARRIVAL_DAY,
 )
 CORE_TABLES = (TENANTS, USERS, EVENTS, ARCHIVE, DEDUP_LOG)
 
-# Ingested events that have not been applied to the users' activity bounds yet.
+# Event times that widen the users' activity bounds on reading, until the users are next written.
 UNSYNCED_ACTIVITY = Table(
     "unsynced_activity",
     {name: EVENTS.columns[name] for name in (*USER_KEY, "event_time", "ingested_at")},
@@ -166,6 +168,11 @@ BATCH_RECEIPTS = Table(
     {"batch_id": "bigint", "status": "string", "inserted": "bigint", "skipped": "bigint"},
     key=("batch_id",),
 )
+CALL_RECEIPTS = Table(
+    "call_receipts",
+    {"call_id": "bigint", "status": "string", "inserted": "bigint", "skipped": "bigint"},
+    key=("call_id",),
+)
 REJECTED_ENVELOPES = Table(
     "rejected_envelopes",
     {
@@ -180,11 +187,11 @@ REJECTED_ENVELOPES = Table(
 )
 
 
-def _quarantine(name: str, source: Table) -> Table:
-    return Table(name, {**source.columns, "reject_reason": "string"}, key=source.key)
+def _quarantine(name: str, source: Table, partitioning: Partitioning | None = None) -> Table:
+    return Table(name, {**source.columns, "reject_reason": "string"}, source.key, partitioning)
 
 
-REJECTED_CALLS = _quarantine("rejected_calls", CALLS)
+REJECTED_CALLS = _quarantine("rejected_calls", CALLS, BY_ARRIVAL_DAY)
 REJECTED_EVENTS = _quarantine("rejected_events", EVENTS)
 REJECTED_IMPORTS = _quarantine("rejected_imports", USER_IMPORTS)
 REJECTED_CHANGES = _quarantine("rejected_tenant_changes", TENANT_CHANGES)
@@ -250,8 +257,18 @@ USER_SKETCHES = Table(
 # The results of streams. A table with ``batch_no`` holds successive versions of each key's row.
 
 
-def _live(name: str, key: Mapping[str, str], values: Mapping[str, str]) -> Table:
-    return Table(name, {**key, **values, "batch_no": "bigint"}, key=tuple(key))
+def _live(
+    name: str,
+    key: Mapping[str, str],
+    values: Mapping[str, str],
+    partitioning: Partitioning | None = None,
+) -> Table:
+    return Table(name, {**key, **values, "batch_no": "bigint"}, tuple(key), partitioning)
+
+
+def _along(time: str) -> Partitioning:
+    """Months sorted by ``time``, so that a stream reads only the days near its own rows."""
+    return Partitioning("month", "date", f"trunc({time}, 'month')", order=time)
 
 
 _USER = {"tenant_id": "string", "user_id": "string"}
@@ -268,23 +285,25 @@ LIVE_INGEST_HEALTH = _live(
     "live_ingest_health", {"hour_start": "timestamp", "outcome": "string"}, {"call_count": "bigint"}
 )
 LIVE_FUNNEL = _live("live_funnel", {"tenant_id": "string", "stage": "int"}, {"users": "bigint"})
-STAGES_REACHED = Table("funnel_stages_reached", {**_USER, "stage": "int"}, key=(*USER_KEY, "stage"))
 LIVE_CARTS = _live(
     "live_carts",
     {"event_id": "string", "event_time": "timestamp", **_USER, "product_id": "string"},
     {"purchased_at": "timestamp"},
+    _along("event_time"),
 )
 PRODUCT_PURCHASES = Table(
     "product_purchases",
     {"event_id": "string", "event_time": "timestamp", **_USER, "product_id": "string"},
     key=EVENT_KEY,
+    partitioning=_along("event_time"),
 )
-CLOSED_SESSIONS = Table(
-    "closed_sessions",
-    {**_USER, "session_start": "timestamp", "session_end": "timestamp", "event_count": "bigint"},
-    key=(*USER_KEY, "session_start"),
+# A session that has grown past its end, or merged into another, gets a last version of 0 events.
+LIVE_SESSIONS = _live(
+    "live_sessions",
+    {**_USER, "session_end": "timestamp"},
+    {"session_start": "timestamp", "event_count": "bigint"},
+    _along("session_end"),
 )
-OPEN_SESSIONS = Table("open_sessions", CLOSED_SESSIONS.columns, key=CLOSED_SESSIONS.key)
 PASSED_CALLS = Table(
     "passed_calls",
     {
@@ -300,13 +319,14 @@ REMEMBERED_IDS = Table(
     "remembered_ids",
     DEDUP_LOG.columns,
     key=("event_id", "received_at"),
-    partitioning=Partitioning("received_on", "date", "to_date(received_at)"),
+    partitioning=BY_ARRIVAL_DAY,
 )
 
 WAREHOUSE_TABLES = (
     *CORE_TABLES,
     UNSYNCED_ACTIVITY,
     BATCH_RECEIPTS,
+    CALL_RECEIPTS,
     *QUARANTINES,
     *ROLLUPS,
     USER_SKETCHES,
@@ -315,11 +335,9 @@ WAREHOUSE_TABLES = (
     LIVE_REVENUE,
     LIVE_INGEST_HEALTH,
     LIVE_FUNNEL,
-    STAGES_REACHED,
     LIVE_CARTS,
     PRODUCT_PURCHASES,
-    CLOSED_SESSIONS,
-    OPEN_SESSIONS,
+    LIVE_SESSIONS,
     PASSED_CALLS,
     REMEMBERED_IDS,
 )

@@ -13,6 +13,7 @@ A job that stops before that file appears has changed nothing.
 
 import json
 import logging
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingTableError, WriteConflictError
+from tallyhouse.operators.profiles import sync_user_activity
 from tallyhouse.session import concurrently, configure
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.frames import union_all
 from tallyhouse.sources.parquet import read_divided, read_plain, write_table
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import TENANTS, UNSYNCED_ACTIVITY, USERS, Table
 
 Mark = int | str
 TableRows = Mapping[Table, DataFrame]
@@ -87,7 +90,10 @@ class Warehouse:
         return self.version.marks.get(name)
 
     def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or of only some of its ``folders``."""
+        """The rows of ``table``, or of only some of its ``folders``.
+
+        The users as a whole come with all activity so far, though an ingest does not rewrite them.
+        """
         return self.scan(table, folders).select(*table.columns)
 
     def read_added(self, table: Table, since: Version) -> DataFrame:
@@ -99,28 +105,36 @@ class Warehouse:
         if folders is None:
             if table.derived and not self.has(table):
                 raise MissingTableError(f"{table.name} has never been built")
+            if table == USERS and self.version.of(UNSYNCED_ACTIVITY):
+                return self._current_users()
             folders = self.version.of(table)
-        own = [self.root / name for name in folders if not _is_link(name)]
-        links = list(filter(_is_link, folders))
-        if not (own and table.partitioning):
-            return read_plain(self.spark, table, own + links)
-        divided = read_divided(self.spark, table, own, self.root / table.name)
-        return divided.unionByName(read_plain(self.spark, table, links)) if links else divided
+        by_base: dict[str, list[str]] = {}
+        for name in folders:
+            by_base.setdefault(self._partition(table, name)[0], []).append(self._location(name))
+        plain = by_base.pop("", [])
+        parts = [read_divided(self.spark, table, paths, base) for base, paths in by_base.items()]
+        if plain or not parts:
+            parts.append(read_plain(self.spark, table, plain))
+        return union_all(parts)
 
     def locations(self, table: Table) -> list[str]:
         """The Parquet paths that make up ``table``, for readers outside this library."""
-        return [name if _is_link(name) else self.root / name for name in self.version.of(table)]
+        return list(map(self._location, self.version.of(table)))
+
+    def size(self, folder: str) -> int:
+        """The bytes that one of a table's folders takes."""
+        return Folder(self.spark, self._location(folder)).size(".")
 
     def is_divided(self, table: Table) -> bool:
         """Whether every row of ``table`` lies in a folder of its partition."""
-        return bool(table.partitioning) and not any(map(_is_link, self.version.of(table)))
+        values = (self._partition(table, name)[1] for name in self.version.of(table))
+        return bool(table.partitioning) and all(values)
 
     def partitions(self, table: Table) -> dict[str, list[str]]:
-        """The table's own folders by partition value as text; all under ``""`` if undivided."""
+        """The table's folders by partition value as text, its own undivided ones under ``""``."""
         by_value: dict[str, list[str]] = {}
         for name in self.version.of(table):
-            if not _is_link(name):
-                value = name.split("/")[1].partition("=")[2] if table.partitioning else ""
+            if (value := self._partition(table, name)[1]) or not _is_link(name):
                 by_value.setdefault(value, []).append(name)
         return by_value
 
@@ -140,17 +154,23 @@ class Warehouse:
         link: Mapping[Table, list[str]] | None = None,
         marks: Mapping[str, Mark] | None = None,
         check: Callable[[TableRows], object] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Write several tables at once and publish all of it as one new version.
 
         ``drop`` names folders that leave their table, and ``link`` URIs that join it. ``check``
         sees the written rows as read back, and can raise to keep them unpublished. Another job
         may have committed meanwhile, unless it changed what is replaced, dropped or marked.
+        ``arranged`` says that the rows are already partitioned and sorted into their files.
         """
         replace, drop, link, marks = replace or {}, drop or {}, link or {}, marks or {}
         rows = {**(append or {}), **replace}
+        if USERS in replace and (applied := self.version.of(UNSYNCED_ACTIVITY)):
+            drop = {UNSYNCED_ACTIVITY: applied, **drop}
         load = f"load=v{self.version.number + 1}-{uuid4().hex[:8]}"
-        written = concurrently(self.spark, lambda each: self._write(each, rows[each], load), rows)
+        written = concurrently(
+            self.spark, lambda each: self._write(each, rows[each], load, arranged), rows
+        )
         if check:
             check({table: self.read(table, folders) for table, folders in written.items()})
 
@@ -191,11 +211,25 @@ class Warehouse:
             self.root.remove(name)
         return [self.root / name for name in retired if name not in self._written_here]
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> list[str]:
+    def _location(self, folder: str) -> str:
+        return folder if _is_link(folder) else self.root / folder
+
+    def _partition(self, table: Table, folder: str) -> tuple[str, str]:
+        """The path above a folder's partition, and its value. Both are empty if it has none."""
+        layout, location = table.partitioning, self._location(folder)
+        found = layout and re.fullmatch(rf"(.*)/{layout.column}=([^/]+)/load=[^/]+", location)
+        return found.groups() if found else ("", "")
+
+    def _current_users(self) -> DataFrame:
+        # An ingest may overlap with a deletion, and must not bring that tenant's users back.
+        activity = self.read(UNSYNCED_ACTIVITY).join(self.read(TENANTS), "tenant_id", "left_semi")
+        return sync_user_activity(self.read(USERS, self.version.of(USERS)), activity)
+
+    def _write(self, table: Table, rows: DataFrame, load: str, arranged: bool) -> list[str]:
         # Spark jobs that write under one path can lose each other's files, so each has its own.
         private = f"{table.name}/{load}"
         declared = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
-        write_table(declared, table, self.root / private)
+        write_table(declared, table, self.root / private, arranged)
         folders = [private]
         if table.partitioning:
             parts = [name.rpartition("/")[2] for name in self.root.glob(f"{private}/*=*")]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import TICK, from_micros
+from tallyhouse.errors import WriteConflictError
+from tallyhouse.functions.dates import TICK, from_micros, micros
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.ingest import ingest_calls
 from tallyhouse.operators.claims import settle_claims
 from tallyhouse.operators.dedup import is_expired
-from tallyhouse.operators.profiles import activity_bounds
+from tallyhouse.operators.profiles import activity_bounds, outermost_activity
 from tallyhouse.operators.validation import validate_events
 from tallyhouse.policy import DEDUP_HOURS
 from tallyhouse.sources.scratch import Scratch
@@ -29,21 +30,34 @@ from tallyhouse.sources.tables import (
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runtime import MicroBatch, keep_current, start_stream
 
+# How long after a later call one may be delivered and still count in the health figures.
+MAX_DELIVERY_DELAY = timedelta(hours=DEDUP_HOURS)
+
+_ATTEMPTS = 5
+
 
 def stream_ingest(
-    calls: DataFrame, warehouse: Warehouse, every: str | None = None, defer_users: bool = False
+    calls: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Ingest single events continuously, judging each micro-batch by the tenants of its time.
 
     Ids are checked against the warehouse's own log rather than stream state, so that this stream
-    and the batch jobs recognize each other's events. With ``defer_users`` a micro-batch only
-    appends, and the users catch up whenever ``sync_users`` runs beside the stream.
+    and the batch jobs recognize each other's events. A micro-batch that another job's commit gets
+    in the way of is judged again on the new version.
     """
 
     def ingest(batch: MicroBatch) -> None:
-        ingest_calls(warehouse, batch.rows, batch.marks, defer_users)
-        for table in (EVENTS, DEDUP_LOG, REJECTED_CALLS, UNSYNCED_ACTIVITY):
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                ingest_calls(warehouse, batch.rows, batch.marks)
+                break
+            except WriteConflictError:
+                if not attempts_left:
+                    raise
+                warehouse.reload()
+        for table in (EVENTS, DEDUP_LOG, REJECTED_CALLS):
             compact(warehouse, table)
+        compact(warehouse, UNSYNCED_ACTIVITY, condense=outermost_activity)
 
     return start_stream("ingest", calls, warehouse, ingest, every, "append")
 
@@ -63,9 +77,7 @@ def stream_dedup(
     retention = timedelta(hours=retain_hours)
     forgotten_at = F.col("received_at") + F.lit(retention + TICK)
     claims = calls.where(F.col("event_id").isNotNull()).select(
-        *PASSED_CALLS.columns,
-        F.struct("received_at", "call_id").alias("turn"),
-        F.lit(True).alias("is_valid"),
+        *PASSED_CALLS.columns, F.struct("received_at", "call_id").alias("turn")
     )
 
     def drop_repeats(batch: MicroBatch) -> None:
@@ -100,13 +112,19 @@ def stream_user_activity(
 
 
 def stream_ingest_health(
-    calls: DataFrame, warehouse: Warehouse, every: str | None = None
+    calls: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    max_delay: timedelta = MAX_DELIVERY_DELAY,
 ) -> StreamingQuery:
     """Keep hourly counts of valid calls and of each kind of rejection in ``live_ingest_health``.
 
-    Calls are judged by the tenants as they were when the stream started.
+    Calls are judged by the tenants as they were when the stream started. The state remembers
+    ``max_delay`` of calls, to count each once. A call delivered later than that behind the newest
+    cannot be counted; ``runtime.await_stream`` reports how many there were.
     """
-    once = calls.withWatermark("received_at", "1 hour").dropDuplicates(["call_id", "received_at"])
+    delay = f"{micros(max_delay)} microseconds"
+    once = calls.withWatermark("received_at", delay).dropDuplicates(["call_id", "received_at"])
     counts = (
         validate_events(once, warehouse.read(TENANTS))
         .groupBy(

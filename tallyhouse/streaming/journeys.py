@@ -1,83 +1,91 @@
 """Sessions, funnels and cart outcomes kept up from a stream of accepted events."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import timedelta
+from itertools import accumulate
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import event_date, micros
+from tallyhouse.errors import WriteConflictError
+from tallyhouse.functions.dates import event_date, from_micros, month_start, slice_start
 from tallyhouse.functions.payloads import is_purchase
-from tallyhouse.jobs.compaction import compact
 from tallyhouse.operators.funnels import (
     CART_PATIENCE,
     PRODUCT_CHOICE,
     convert_carts,
-    furthest_stage,
     product_choices,
     stage_columns,
 )
-from tallyhouse.operators.joins import absent_from
 from tallyhouse.operators.validation import arrived_in_time
 from tallyhouse.policy import FUNNEL_STEPS, SESSION_GAP
+from tallyhouse.sources.pruning import read_days
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
-    CLOSED_SESSIONS,
     LIVE_CARTS,
     LIVE_FUNNEL,
-    OPEN_SESSIONS,
+    LIVE_SESSIONS,
     PRODUCT_PURCHASES,
-    STAGES_REACHED,
     USER_KEY,
+    Table,
 )
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.metrics import watermarked
+from tallyhouse.streaming.metrics import MAX_DISORDER
 from tallyhouse.streaming.runtime import (
     MicroBatch,
-    checkpoint_location,
     current,
+    is_news,
     newest_versions,
-    progress_mark,
+    stamped,
     start_stream,
 )
 
-_SESSIONS = "sessions"
-
 
 def stream_sessions(
     events: DataFrame, warehouse: Warehouse, every: str | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Append sessions to ``closed_sessions`` once no late event can extend or join them.
+    """Keep every session, open or not, in ``live_sessions``, current after each micro-batch.
 
-    Until then a session lives in Spark's state, from where :func:`publish_sessions` reads it.
+    A session window would hold a session back for the 90 days in which it can still change.
+    Instead each batch reduces its events to one piece for each user and ``gap`` of time, merges the
+    pieces with the stored sessions they touch, and writes the sessions that changed.
     """
-    window = F.session_window("event_time", f"{micros(gap)} microseconds")
-    sessions = watermarked(events, "event_time").groupBy(*USER_KEY, window).count()
-
-    def append_closed(batch: MicroBatch) -> None:
-        warehouse.commit(
-            append={CLOSED_SESSIONS: _session_rows(batch.rows, gap)},
-            # Sessions published as open may have closed since, and must not count twice.
-            drop={OPEN_SESSIONS: warehouse.version.of(OPEN_SESSIONS)},
-            marks=batch.marks,
-        )
-        compact(warehouse, CLOSED_SESSIONS)
 
-    return start_stream(_SESSIONS, sessions, warehouse, append_closed, every, "append")
+    def extend(batch: MicroBatch) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            pieces = scratch.keep(
+                batch.rows.withColumn("slice", slice_start(F.unix_micros("event_time"), gap))
+                .groupBy(*USER_KEY, "slice")
+                .agg(
+                    F.min("event_time").alias("session_start"),
+                    F.max("event_time").alias("session_end"),
+                    F.count("*").alias("event_count"),
+                )
+                .drop("slice")
+            )
+            earliest = pieces.agg(F.unix_micros(F.min("session_start"))).first()[0]
+            if earliest is None:
+                return
+            reach = from_micros(earliest) - gap
+            versions = (
+                warehouse.scan(LIVE_SESSIONS)
+                .where((F.col("month") >= month_start(reach)) & (F.col("session_end") >= reach))
+                .join(pieces.select(*USER_KEY).distinct(), list(USER_KEY), "left_semi")
+            )
+            stored = newest_versions(versions, LIVE_SESSIONS).where(F.col("event_count") > 0)
+            batch.upsert(LIVE_SESSIONS, scratch.keep(_changed_sessions(stored, pieces, gap)))
+
+    visits = events.where(arrived_in_time()).select(*USER_KEY, "event_time")
+    return start_stream(LIVE_SESSIONS.name, visits, warehouse, extend, every, "append")
 
 
-def publish_sessions(warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Write the sessions still in the stream's state to ``open_sessions``; return all sessions."""
-    last_batch = warehouse.mark(progress_mark(_SESSIONS))
-    if last_batch is not None:
-        state = (
-            warehouse.spark.read.format("statestore")
-            .option("batchId", last_batch)
-            .load(checkpoint_location(warehouse, _SESSIONS))
-        )
-        warehouse.commit(replace={OPEN_SESSIONS: _session_rows(state.select("value.*"), gap)})
-    return warehouse.read(CLOSED_SESSIONS).unionByName(warehouse.read(OPEN_SESSIONS))
+def current_sessions(warehouse: Warehouse) -> DataFrame:
+    """The result of :func:`stream_sessions` so far."""
+    sessions = current(warehouse, LIVE_SESSIONS).where(F.col("event_count") > 0)
+    return sessions.select(*USER_KEY, "session_start", "session_end", "event_count")
 
 
 def stream_funnel(
@@ -88,26 +96,24 @@ def stream_funnel(
 ) -> StreamingQuery:
     """Keep the users at each stage of each tenant's funnel in ``live_funnel``, in any order.
 
-    The state holds the steps each user has taken. A user only ever moves forward, so a batch adds
-    those who reached a stage for the first time to the counts so far.
+    The state holds when each user first took each step. A stage is reached in the batch that brings
+    the last of its steps, so a batch adds its newcomers to the counts and reads no other user.
     """
 
     def count_newcomers(batch: MicroBatch) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            reached = scratch.keep(batch.rows.where(F.col("stage") > 0)).withColumn(
-                "stage", F.explode(F.sequence(F.lit(1), "stage"))
-            )
-            fresh = absent_from(reached, warehouse.read(STAGES_REACHED), STAGES_REACHED.key)
-            counts = (
-                fresh.groupBy(*LIVE_FUNNEL.key)
-                .count()
-                .join(current(warehouse, LIVE_FUNNEL), list(LIVE_FUNNEL.key), "left")
-                .withColumn("users", F.zeroifnull("users") + F.col("count"))
-            )
-            batch.upsert(LIVE_FUNNEL, counts, {STAGES_REACHED: fresh})
-
-    stages = furthest_stage(events, steps)
-    return start_stream(LIVE_FUNNEL.name, stages, warehouse, count_newcomers, every)
+        reached = batch.rows.select("tenant_id", F.explode("new_stages").alias("stage"))
+        batch.count_into(LIVE_FUNNEL, "users", reached.dropna(subset="stage"))
+
+    is_step = [F.col("event_name") == step for step in steps]
+    took_all = accumulate(map(F.bool_or, is_step), and_)
+    any_new = accumulate(map(is_news, is_step), or_)
+    new_stages = map(F.when, map(and_, took_all, any_new), stage_columns(steps))
+    progress = (
+        stamped(events.where(F.col("event_name").isin(*steps)))
+        .groupBy(*USER_KEY)
+        .agg(F.array(*new_stages).alias("new_stages"))
+    )
+    return start_stream(LIVE_FUNNEL.name, progress, warehouse, count_newcomers, every)
 
 
 def current_funnel(warehouse: Warehouse, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
@@ -129,7 +135,8 @@ def stream_cart_conversion(
 
     A stream-to-stream join would pair each of a busy user's carts with each purchase, and could
     call a cart abandoned only after 90 days. Instead each batch fetches the stored carts and
-    purchases near its own, and runs an as-of join over both.
+    purchases near its own, and runs an as-of join over both. A month of purchases is let go once no
+    cart that is still acceptable could match it.
     """
 
     def match(batch: MicroBatch) -> None:
@@ -137,8 +144,8 @@ def stream_cart_conversion(
             choices = scratch.keep(batch.rows)
             carts = choices.where(~is_purchase()).select(*LIVE_CARTS.key)
             bought = choices.where(is_purchase()).select(*PRODUCT_PURCHASES.columns)
-            old_carts = _near(warehouse.read(LIVE_CARTS), bought, -patience)
-            old_bought = _near(warehouse.read(PRODUCT_PURCHASES), carts, patience)
+            old_carts = _near(warehouse, LIVE_CARTS, bought, -patience)
+            old_bought = _near(warehouse, PRODUCT_PURCHASES, carts, patience)
             outcomes = convert_carts(
                 newest_versions(old_carts, LIVE_CARTS)
                 .withColumnRenamed("purchased_at", "known")
@@ -147,29 +154,59 @@ def stream_cart_conversion(
                 patience,
                 scratch,
             ).withColumn("purchased_at", F.least("purchased_at", "known"))
-            is_news = F.col("batch_no").isNull() | ~F.col("purchased_at").eqNullSafe(F.col("known"))
-            batch.upsert(LIVE_CARTS, outcomes.where(is_news), {PRODUCT_PURCHASES: bought})
+            changed = F.col("batch_no").isNull() | ~F.col("purchased_at").eqNullSafe(F.col("known"))
+            batch.upsert(LIVE_CARTS, outcomes.where(changed), {PRODUCT_PURCHASES: bought})
+            _retire_purchases(warehouse, choices)
 
     choices = product_choices(events.where(arrived_in_time()))
     return start_stream(LIVE_CARTS.name, choices, warehouse, match, every, "append")
 
 
-def _session_rows(sessions: DataFrame, gap: timedelta) -> DataFrame:
-    return sessions.select(
-        *USER_KEY,
-        F.col("session_window.start").alias("session_start"),
-        (F.col("session_window.end") - F.lit(gap)).alias("session_end"),
-        F.col("count").alias("event_count"),
+def _changed_sessions(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that ``pieces`` start or extend, and with 0 events the ``stored`` they replace.
+
+    A user has at most two rows for each ``gap`` of time here, however many events they send.
+    """
+    start, end, is_fresh = F.col("session_start"), F.col("session_end"), F.col("batch_no").isNull()
+    in_order = Window.partitionBy(*USER_KEY).orderBy(start, end)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        stored.unionByName(pieces, allowMissingColumns=True)
+        .withColumn("after_pause", start > reached + F.lit(gap))
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .groupBy(*USER_KEY, "session")
+        .agg(
+            F.min(start).alias("session_start"),
+            F.max(end).alias("new_end"),
+            F.collect_list(F.when(~is_fresh, end)).alias("old_ends"),
+            F.sum("event_count").alias("events"),
+            F.bool_or(is_fresh).alias("has_changed"),
+        )
+    )
+    return (
+        merged.where("has_changed")
+        .withColumn("session_end", F.explode(F.array_union("old_ends", F.array("new_end"))))
+        .withColumn("event_count", F.when(end == F.col("new_end"), F.col("events")).otherwise(0))
+        .select(*LIVE_SESSIONS.key, start, "event_count")
     )
 
 
-def _near(stored: DataFrame, fresh: DataFrame, reach: timedelta) -> DataFrame:
-    """The ``stored`` rows of a ``fresh`` row's user and product, on the days in its ``reach``."""
+def _near(warehouse: Warehouse, table: Table, fresh: DataFrame, reach: timedelta) -> DataFrame:
+    """The rows in ``table`` of a ``fresh`` row's user and product, on the days in its ``reach``."""
     time = F.col("event_time")
     reached = time + F.lit(reach)
     days = F.sequence(F.to_date(time), F.to_date(reached))
-    wanted = fresh.select(*PRODUCT_CHOICE, F.explode(days).alias("event_date")).distinct()
-    # The bound lets Parquet statistics skip all older history.
-    recent = stored.where(time >= fresh.agg(F.min(F.least(time, reached))).scalar())
-    dated = recent.withColumn("event_date", event_date())
-    return dated.join(wanted, wanted.columns, "left_semi").select(*stored.columns)
+    wanted = fresh.select(*PRODUCT_CHOICE, F.explode(days).alias("event_date"))
+    dated = read_days(warehouse, table, wanted).withColumn("event_date", event_date())
+    return dated.join(wanted.distinct(), wanted.columns, "left_semi").select(*table.columns)
+
+
+def _retire_purchases(warehouse: Warehouse, choices: DataFrame) -> None:
+    if newest := choices.agg(F.unix_micros(F.max("event_time"))).first()[0]:
+        oldest_needed = str(month_start(from_micros(newest) - MAX_DISORDER))
+        over = [month for month in warehouse.partitions(PRODUCT_PURCHASES) if month < oldest_needed]
+        if over:
+            # If another job's commit gets in between, the next batch tries again.
+            with suppress(WriteConflictError):
+                folders = warehouse.folders_of(PRODUCT_PURCHASES, over)
+                warehouse.commit(drop={PRODUCT_PURCHASES: folders})

@@ -12,10 +12,17 @@ from tallyhouse.operators.validation import arrived_in_time
 from tallyhouse.policy import MAX_CLOCK_LEAD, MAX_EVENT_AGE
 from tallyhouse.sources.tables import LIVE_DAU, LIVE_REVENUE, TENANTS, USER_KEY
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runtime import current, keep_current
+from tallyhouse.streaming.runtime import (
+    MicroBatch,
+    current,
+    is_news,
+    keep_current,
+    stamped,
+    start_stream,
+)
 
 # How far an accepted event can trail the newest one, with a day to spare for rounding down.
-_MAX_DISORDER = MAX_EVENT_AGE + MAX_CLOCK_LEAD + timedelta(days=1)
+MAX_DISORDER = MAX_EVENT_AGE + MAX_CLOCK_LEAD + timedelta(days=1)
 
 
 def watermarked(events: DataFrame, time: str) -> DataFrame:
@@ -23,23 +30,23 @@ def watermarked(events: DataFrame, time: str) -> DataFrame:
 
     The bounds come first: one event dated decades ahead would push the watermark past all others.
     """
-    delay = f"{int(_MAX_DISORDER.total_seconds())} seconds"
+    delay = f"{int(MAX_DISORDER.total_seconds())} seconds"
     return events.where(arrived_in_time()).withWatermark(time, delay)
 
 
 def stream_dau(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep exact daily active users in ``live_daily_active_users``.
 
-    The state holds one entry per user and day, until no more events can arrive for that day.
+    The state holds one entry per user and day, until no more events can arrive for that day. A
+    batch adds the users it sees for the first time on a day to that day's count.
     """
-    counts = (
-        _by_day(events)
-        .select(*USER_KEY, "day")
-        .dropDuplicates()
-        .groupBy("tenant_id", "day")
-        .agg(F.count("*").alias("dau"))
-    )
-    return keep_current(LIVE_DAU, _dated(counts), warehouse, every)
+
+    def count_newcomers(batch: MicroBatch) -> None:
+        batch.count_into(LIVE_DAU, "dau", batch.rows.where("is_first"))
+
+    by_visit = _by_day(stamped(events)).groupBy(*USER_KEY, "day")
+    visits = _dated(by_visit.agg(is_news(F.lit(True)).alias("is_first")))
+    return start_stream(LIVE_DAU.name, visits, warehouse, count_newcomers, every)
 
 
 def stream_revenue(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.streaming.runtime import read_stream
+from tallyhouse.streaming.runtime import await_stream, read_stream
 
 DELIVERIES = 2
 
@@ -29,7 +29,7 @@ def replay(
         inbox = scratch.new_path("inbox")
         for delivery in _stretches(rows, arrival, deliveries):
             delivery.write.parquet(inbox, mode="append")
-            start(read_stream(spark, inbox, rows.schema)).awaitTermination()
+            await_stream(start(read_stream(spark, inbox, rows.schema)))
 
 
 def _stretches(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:

@@ -1,10 +1,11 @@
 """What every stream shares: its source, its checkpoint and the way it commits."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import IntegrityError
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.session import configure, is_local, preferring
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Mark, TableRows, Warehouse
 
@@ -26,12 +28,12 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result waits for the watermark, so old state may as well go with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A busy user's events merge into sessions where they are read, before they meet in one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # A query copies the session's settings as it starts, so they must hold still until it has.
 _starting = Lock()
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -57,6 +59,29 @@ class MicroBatch:
         for other in also_append or {}:
             compact(self.warehouse, other)
 
+    def count_into(self, table: Table, total: str, newcomers: DataFrame) -> None:
+        """Raise a live table's ``total`` by the number of ``newcomers`` with each of its keys."""
+        key = list(table.key)
+        with Scratch(self.warehouse.spark) as scratch:
+            gains = scratch.keep(newcomers.groupBy(*key).count())
+            known = newest_versions(self.warehouse.read(table).join(gains, key, "left_semi"), table)
+            raised = F.zeroifnull(total) + F.col("count")
+            self.upsert(table, gains.join(known, key, "left").withColumn(total, raised))
+
+
+def is_news(condition: Column) -> Column:
+    """An aggregate: whether this micro-batch brought a group its first row with ``condition``.
+
+    The rows must be :func:`stamped`. Unlike ``dropDuplicates``, an aggregate is reduced before the
+    shuffle, so a key that fills a third of the batch sends one row from each task.
+    """
+    return F.min(F.when(condition, F.col("batch_time"))).eqNullSafe(F.max("batch_time"))
+
+
+def stamped(rows: DataFrame) -> DataFrame:
+    """A stream with its micro-batch's ``batch_time``, which stays the same if it is repeated."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
 
 def read_stream(
     spark: SparkSession, inbox: str, schema: str | StructType, max_files: int | None = None
@@ -107,6 +132,19 @@ def start_stream(
         return writer.start()
 
 
+def await_stream(query: StreamingQuery, poll_seconds: int = 5) -> int:
+    """Wait for a stream to end, warning of rows that came too late to count; return how many."""
+    total, reported, has_ended = 0, -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(poll_seconds)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                _log.warning("batch %d: %d rows came too late to count", progress.batchId, dropped)
+                total, reported = total + dropped, progress.batchId
+    return total
+
+
 def keep_current(
     table: Table, aggregate: DataFrame, warehouse: Warehouse, every: str | None
 ) -> StreamingQuery:

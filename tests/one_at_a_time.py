@@ -49,6 +49,11 @@ class PlainWarehouse:
 
     def send(self, sent: list[dict], now: datetime) -> int | None:
         """Apply one batch or call. Returns how many events were inserted, or None if it failed."""
+        checked = self.checked(sent, now)
+        return None if checked is None else sum(self._accept(row, now) for row in checked)
+
+    def checked(self, sent: list[dict], now: datetime) -> list[dict] | None:
+        """The events that a request would have logged, or None if it would fail."""
         if any(row["event_id"] is None or row["tenant_id"] is None for row in sent):
             return None
         checked = {}
@@ -57,7 +62,7 @@ class PlainWarehouse:
                 checked.setdefault(row["event_id"], row)
         if not all(self._is_valid(row, now) for row in checked.values()):
             return None
-        return sum(self._accept(row, now) for row in checked.values())
+        return list(checked.values())
 
     def change_tenant(self, request: dict) -> None:
         """Apply one request. An id that is left open becomes ``open-<change_id>``."""

@@ -59,6 +59,14 @@ def files_in(warehouse: Warehouse) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
 
 
+def corrupt(warehouse: Warehouse, table: Table, partitions: str) -> None:
+    """Overwrite the files of the partitions that match a pattern, so that reading them fails."""
+    files = list(local_path(warehouse.root / table.name).glob(f"*={partitions}/*/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("corrupted on purpose by the test")
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in ``folder``."""
     connection = duckdb.connect()

@@ -21,18 +21,18 @@ from tallyhouse.sources.tables import (
     TENANTS,
     USERS,
 )
-from tests.builders import DAY, HOUR, NOW, at, call, three_tenants, write_tables
+from tests.builders import HOUR, NOW, at
 from tests.one_at_a_time import PlainWarehouse, in_order, parse
 from tests.support import bag, stored, tuples
 
 
 @dataclass
 class Lived:
-    """The end state of the model, what its last refreshes saw, and what happened each hour."""
+    """The end state of the model, what its refreshes saw, and what happened each hour."""
 
     plain: PlainWarehouse
     archived: set
-    daily_users: Counter = field(default_factory=Counter)
+    daily_users: list[Counter] = field(default_factory=list)
     cohort_members: int = 0
     log: Counter = field(default_factory=Counter)
 
@@ -42,7 +42,7 @@ class Lived:
         if hour.hour == 1:
             events = plain.events.values()
             visits = {(e["tenant_id"], e["event_time"].date(), e["user_id"]) for e in events}
-            self.daily_users = Counter(visit[:2] for visit in visits)
+            self.daily_users.append(Counter(visit[:2] for visit in visits))
         if (hour.weekday(), hour.hour) == (0, 2):
             self.cohort_members = sum(bool(u["first_seen_at"]) for u in plain.users.values())
         if hour == at("2026-07-01 03:00"):
@@ -65,12 +65,15 @@ class Lived:
         tenants = list(self.plain.tenants.values())
         assert bag(warehouse.read(TENANTS), *compared) == bag(tenants, *compared)
         assert sorted(tuples(warehouse.read(ARCHIVE), *EVENT_KEY)) == sorted(self.archived)
-        daily = {row[:2]: row[2] for row in tuples(warehouse.read(DAILY_ACTIVE_USERS))}
-        assert daily == self.daily_users
+        assert daily_users(warehouse) == self.daily_users[-1]
         sizes = tuples(warehouse.read(COHORT_RETENTION), "cohort_size")
         assert sum(size for (size,) in sizes) == self.cohort_members
 
 
+def daily_users(warehouse: Warehouse) -> dict:
+    return {row[:2]: row[2] for row in tuples(warehouse.read(DAILY_ACTIVE_USERS))}
+
+
 def live_through(folder: str) -> Lived:
     lived = Lived(PlainWarehouse(folder), set(bag(stored(folder, ARCHIVE), *EVENT_KEY)))
     arrival = {TENANT_CHANGES: "requested_at", CALLS: "received_at", BATCHES: "received_at"}
@@ -98,16 +101,24 @@ def copy_of(source: Dataset) -> Warehouse:
 
 def test_ends_as_if_there_had_been_no_outage(spark, sample):
     lived, source = live_through(sample), Dataset(spark, sample)
-    warehouse = copy_of(source)
+    warehouse, published = copy_of(source), []
+    commit = warehouse.commit
+
+    def watched_commit(**changes):
+        commit(**changes)
+        if DAILY_ACTIVE_USERS in changes.get("replace", ()):
+            published.append(daily_users(warehouse))
+
+    warehouse.commit = watched_commit
     report = tuples(job.catch_up(warehouse, source, NOW))
 
     lived.assert_matches(warehouse)
     counted = {step for _, step, _ in lived.log}
     assert Counter({row[:3]: row[3] for row in report if row[1] in counted}) == lived.log
     scheduled = Counter(row[1:3] for row in report)
-    assert scheduled[job.DAILY_REFRESH, "SUPERSEDED"] == 19
-    assert scheduled[job.DAILY_REFRESH, "COMPLETED"] == 1
-    assert scheduled[job.LIFECYCLE, "COMPLETED"] == 1
+    jobs = (job.DAILY_REFRESH, job.WEEKLY_REFRESH, job.LIFECYCLE)
+    assert [scheduled[name, "COMPLETED"] for name in jobs] == [20, 2, 1]
+    assert published == lived.daily_users
 
 
 def test_carries_on_after_a_stop(spark, awkward, monkeypatch):
@@ -117,7 +128,7 @@ def test_carries_on_after_a_stop(spark, awkward, monkeypatch):
     source = Dataset(spark, awkward)
     warehouse = copy_of(source)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(job, "refresh", stop)
+        patch.setattr(job, "run_lifecycle", stop)
         job.catch_up(warehouse, source, NOW)
     job.catch_up(warehouse, source, NOW)
 
@@ -125,12 +136,3 @@ def test_carries_on_after_a_stop(spark, awkward, monkeypatch):
     version = warehouse.version
     assert job.catch_up(warehouse, source, NOW).isEmpty()
     assert warehouse.reload().version == version
-
-
-def test_can_run_every_refresh(spark, tmp_path, warehouse_of, monkeypatch):
-    seen = []
-    monkeypatch.setattr(job, "refresh", lambda w, _: seen.append(w.read(EVENTS).count()))
-    calls = [call(NOW + days * DAY) for days in range(3)]
-    inbox = Dataset(spark, write_tables(tmp_path, {CALLS: calls, BATCHES: [], TENANT_CHANGES: []}))
-    job.catch_up(warehouse_of({TENANTS: three_tenants()}), inbox, NOW, every_refresh=True)
-    assert seen == [1, 2]

@@ -73,7 +73,8 @@ def test_taking_in_every_kind_of_input(spark, run, warehouse_of, tmp_path):
     run(f"merge-arrivals --warehouse {location} --since {NOW.isoformat()}")
     run(f"import-profiles {folders}")
     assert "missing name or slug" in run(f"tenants register {folders}")
-    assert "remove to complete the erasure" in run(f"erase {folders}")
+    assert "remove to complete the erasure" in run(f"erase {folders}", status=1)
+    assert "dau_7day_avg" in run(f"dashboard --warehouse {location} --tenant {SHOP.upper()}")
 
     warehouse = Warehouse.open(spark, location)
     kept = (tables.EVENTS, tables.USERS, tables.DAILY_ACTIVE_USERS)
@@ -102,7 +103,12 @@ def test_retention_and_exports(run, warehouse_of, tmp_path):
     assert "|1 " in run(f"query tenant_range_count --input {location} --tenant {BLOG} {june}")
     assert "tenant id is required" in run(f"export {where} --output {tmp_path}/one", status=1)
     assert str(tmp_path) in run(f"export {where} --tenant {BLOG} --output {tmp_path}/one")
-    assert f"tenant={SHOP}" in run(f"export-all {where} --output {tmp_path}/all")
+    assert "export-000001" in run(f"export-all {where} --output {tmp_path}/all")
+    assert "|0 " in run(f"query tenant_range_count --input {location}")
+    assert "not a tenant id" in run(f"query funnel --input {location} --tenant blog", status=1)
+    assert "never been built" in run(f"dashboard {where}", status=1)
+    assert run(f"compact-events {where}") == "0 months compacted\n"
+    run(f"restore-tenant {where} --tenant {BLOG} --export {tmp_path}/one --output {tmp_path}/own")
 
 
 def test_a_model_can_score_only_after_it_was_trained(run, warehouse_of):

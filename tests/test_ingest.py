@@ -55,7 +55,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.one_at_a_time import PlainWarehouse, in_order, parse
-from tests.support import contents, records, stored, tuples
+from tests.support import bag, contents, corrupt, records, stored, tuples
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -86,26 +86,42 @@ def test_calls_end_as_if_applied_one_at_a_time(spark, awkward):
     plain.assert_matches(warehouse)
 
 
-def test_deferred_users_end_the_same_once_synced(spark, awkward):
+def test_users_are_current_without_being_rewritten(spark, awkward):
+    plain = PlainWarehouse(awkward)
+    for row in in_order(stored(awkward, CALLS), "received_at", "call_id"):
+        plain.send([row], row["received_at"])
     source = Dataset(spark, awkward)
-    prompt, deferred = (working_copy(source, CORE_TABLES) for _ in range(2))
-    ingest_calls(prompt, source.read(CALLS))
+    warehouse = working_copy(source, CORE_TABLES)
     for span in ((None, NOW + 3 * DAY), (NOW + 3 * DAY, None)):
-        calls = source.read(CALLS).where(within("received_at", *span))
-        ingest_calls(deferred, calls, defer_users=True)
-    assert deferred.locations(USERS) == source.locations(USERS)
+        ingest_calls(warehouse, source.read(CALLS).where(within("received_at", *span)))
+    assert warehouse.locations(USERS) == source.locations(USERS)
+    assert bag(working_copy(warehouse, [USERS]).read(USERS)) == bag(list(plain.users.values()))
 
-    sync_users(deferred)
-    assert contents(deferred) == contents(prompt) | {UNSYNCED_ACTIVITY.name: {}}
+    before = contents(warehouse)
+    sync_users(warehouse)
+    assert contents(warehouse) == before | {UNSYNCED_ACTIVITY.name: {}}
+    plain.assert_matches(warehouse)
+
+
+def test_a_load_leaves_the_months_and_days_between_its_own_unread(spark, warehouse_of):
+    old = [event(NOW - days * DAY) for days in (85, 60, 30)]
+    rejected = call(NOW - 9 * DAY, reject_reason="missing field")
+    warehouse = warehouse_of({TENANTS: three_tenants(), EVENTS: old, REJECTED_CALLS: [rejected]})
+    corrupt(warehouse, EVENTS, "2026-0[45]-01")
+    corrupt(warehouse, REJECTED_CALLS, "*")
+    before = warehouse.version
+    replay = call(event_id=old[0]["event_id"], event_time=old[0]["event_time"])
+    ingest_calls(warehouse, frame(spark, CALLS, [replay, call(), call(user_id=None)]))
+    assert tuples(warehouse.read_added(EVENTS, before), "event_time") == [(NOW,)]
 
 
 def test_two_ingests_at_once_cannot_both_accept_an_id(spark, warehouse_of):
     first = warehouse_of({TENANTS: three_tenants()})
     second = Warehouse.open(spark, first.root.location)
     calls = frame(spark, CALLS, [call()])
-    ingest_calls(first, calls, defer_users=True)
+    ingest_calls(first, calls)
     with pytest.raises(WriteConflictError):
-        ingest_calls(second, calls, defer_users=True)
+        ingest_calls(second, calls)
     assert second.reload().read(EVENTS).count() == 1
 
 

@@ -74,9 +74,11 @@ def test_only_an_existing_month_can_be_archived(warehouse):
 
 def test_a_month_stays_hot_if_its_copy_loses_a_row(warehouse, monkeypatch):
     write = Warehouse._write
-    monkeypatch.setattr(
-        Warehouse, "_write", lambda self, table, rows, load: write(self, table, rows.limit(1), load)
-    )
+
+    def losing_rows(self, table, rows, *how):
+        return write(self, table, rows.limit(1), *how)
+
+    monkeypatch.setattr(Warehouse, "_write", losing_rows)
     with pytest.raises(IntegrityError):
         lifecycle.run_lifecycle(warehouse, NOW)
     assert warehouse.reload().read(EVENTS).count() == 5

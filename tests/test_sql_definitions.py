@@ -12,7 +12,14 @@ from tests.support import assert_same_result, duckdb_over, records, selected
 
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
-ORDERED = ["dau_live", "dau_rolling_avg", "funnel", "list_partitions", "weekly_retention"]
+ORDERED = [
+    "dashboard_from_rollups",
+    "dau_live",
+    "dau_rolling_avg",
+    "funnel",
+    "list_partitions",
+    "weekly_retention",
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])

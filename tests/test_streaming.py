@@ -8,13 +8,21 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import Dataset, Warehouse
 from tallyhouse.errors import IntegrityError
+from tallyhouse.jobs.ingest import ingest_calls
+from tallyhouse.jobs.load import import_profiles
 from tallyhouse.plans.catalog import sql_definitions
 from tallyhouse.sources import tables
 from tallyhouse.sources.dataset import working_copy
 from tallyhouse.sources.frames import small_frame
 from tallyhouse.sources.tables import CALLS, EVENTS, TENANTS
 from tallyhouse.streaming import intake, journeys, metrics
-from tallyhouse.streaming.runtime import MicroBatch, current, progress_mark, read_stream
+from tallyhouse.streaming.runtime import (
+    MicroBatch,
+    await_stream,
+    current,
+    progress_mark,
+    read_stream,
+)
 from tests.builders import (
     DAY,
     HOUR,
@@ -30,7 +38,7 @@ from tests.builders import (
     uuid,
     write_rows,
 )
-from tests.support import assert_same_result, duckdb_over, selected, stored, tuples
+from tests.support import assert_same_result, corrupt, duckdb_over, selected, stored, tuples
 
 ARRIVAL = {CALLS: ("received_at", "call_id"), EVENTS: ("ingested_at",)}
 STREAMS = {
@@ -52,7 +60,7 @@ STREAMS = {
     ),
     "stream_dau": (EVENTS, metrics.stream_dau, lambda w: current(w, tables.LIVE_DAU)),
     "stream_revenue_summary": (EVENTS, metrics.stream_revenue, metrics.current_revenue),
-    "stream_sessions": (EVENTS, journeys.stream_sessions, journeys.publish_sessions),
+    "stream_sessions": (EVENTS, journeys.stream_sessions, journeys.current_sessions),
     "stream_funnel": (EVENTS, journeys.stream_funnel, journeys.current_funnel),
     "stream_cart_conversion": (
         EVENTS,
@@ -145,7 +153,77 @@ def test_a_late_event_joins_two_sessions(feed):
 
     sessions.deliver(event(NOW + 200 * DAY))
     assert sessions.deliver(event(NOW + 201 * DAY)).count() == 3
-    assert tuples(sessions.warehouse.read(tables.CLOSED_SESSIONS), *shown) == [(NOW, NOW + HOUR, 3)]
+
+
+def test_sessions_can_be_read_while_their_stream_runs(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of({})
+    write_rows(tmp_path / "0.parquet", EVENTS, [event(NOW), event(NOW + MINUTE)])
+    events = read_stream(spark, tmp_path, EVENTS.schema)
+    query = journeys.stream_sessions(events, warehouse, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        sessions = journeys.current_sessions(Warehouse.open(spark, warehouse.root.location))
+        assert tuples(sessions) == [(SHOP, "ann", NOW, NOW + MINUTE, 2)]
+        assert query.isActive
+    finally:
+        query.stop()
+
+
+def test_a_busy_users_events_are_reduced_before_the_shuffle(spark, warehouse_of, tmp_path):
+    events = [event(user_id="guest" if n % 3 == 0 else f"user{n % 30}") for n in range(3000)]
+    write_rows(tmp_path / "0.parquet", EVENTS, events)
+    query = metrics.stream_dau(read_stream(spark, tmp_path, EVENTS.schema), warehouse_of({}))
+    query.awaitTermination()
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 21
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("stream_cart_conversion", tables.LIVE_CARTS), ("stream_sessions", tables.LIVE_SESSIONS)],
+)
+def test_old_rows_are_not_read_and_old_purchases_retire(feed, name, table):
+    def shopping(time):
+        product = '{"product_id": "p"}'
+        return [event(time, step, properties=product) for step in ("add_to_cart", "purchase")]
+
+    stream = feed(name)
+    stream.deliver(*shopping(NOW - 150 * DAY))
+    corrupt(stream.warehouse, table, "2026-01-01")
+    before = stream.warehouse.version
+    stream.deliver(*shopping(NOW))
+    assert stream.warehouse.read_added(table, before).count() == 1
+    assert "2026-01-01" not in stream.warehouse.partitions(tables.PRODUCT_PURCHASES)
+
+
+@pytest.mark.parametrize("max_delay, dropped", [(HOUR, 1), (2 * DAY, 0)])
+def test_calls_delivered_too_late_are_reported(spark, warehouse_of, tmp_path, max_delay, dropped):
+    warehouse, late = warehouse_of({TENANTS: three_tenants()}), 0
+    for number, time in enumerate([NOW, NOW, NOW - DAY]):
+        write_rows(tmp_path / f"{number}.parquet", CALLS, [call(time)])
+        calls = read_stream(spark, tmp_path, CALLS.schema)
+        late += await_stream(intake.stream_ingest_health(calls, warehouse, max_delay=max_delay))
+    counts = tuples(current(warehouse, tables.LIVE_INGEST_HEALTH), "call_count")
+    assert (late, sum(count for (count,) in counts)) == (dropped, 3 - dropped)
+
+
+def test_the_ingest_stream_survives_commits_during_a_trigger(spark, feed, monkeypatch):
+    stream, sent = feed("stream_ingest"), [call(), call(user_id="bob")]
+    rivals = [Warehouse.open(spark, stream.warehouse.root.location)]
+
+    def interrupted(warehouse, calls, marks):
+        if rivals:
+            imports = [{"import_id": 1, "tenant_id": SHOP, "user_id": "bob", "display_name": "Bob"}]
+            import_profiles(rivals[0], frame(spark, tables.USER_IMPORTS, imports), NOW)
+            ingest_calls(rivals.pop(), frame(spark, CALLS, sent[:1]))
+        ingest_calls(warehouse, calls, marks)
+
+    monkeypatch.setattr(intake, "ingest_calls", interrupted)
+    assert stream.deliver(*sent).count() == 2
+    users = tuples(stream.warehouse.read(tables.USERS), "display_name", "last_seen_at")
+    assert set(users) == {(None, NOW), ("Bob", NOW)}
 
 
 def test_an_event_from_the_far_future_costs_no_late_event_its_place(feed):

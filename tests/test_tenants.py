@@ -6,16 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.errors import MissingTableError, TenantScopeError
-from tallyhouse.jobs import tenants as jobs
-from tallyhouse.jobs.export import (
-    EXPORTS_BY_TENANT,
-    TENANT_EXPORT,
-    export_all_tenants,
-    export_tenant,
+from tallyhouse.errors import (
+    IntegrityError,
+    MissingTableError,
+    TenantScopeError,
+    WriteConflictError,
 )
+from tallyhouse.jobs import tenants as jobs
+from tallyhouse.jobs.export import export_all_tenants, export_tenant, read_export
 from tallyhouse.jobs.load import write_events
 from tallyhouse.jobs.rollups import refresh
+from tallyhouse.jobs.tenant_restore import restore_tenant
 from tallyhouse.operators.scope import Caller
 from tallyhouse.plans.activity.queries import dau_from_rollup
 from tallyhouse.plans.tenancy import queries
@@ -26,6 +27,7 @@ from tallyhouse.sources.tables import (
     DEDUP_LOG,
     EVENTS,
     REJECTED_CHANGES,
+    ROLLUPS,
     TENANT_CHANGES,
     TENANTS,
     USERS,
@@ -153,6 +155,16 @@ def test_erasure_reaches_every_table_and_every_file_this_run_wrote(spark, wareho
     assert warehouse.partitions(EVENTS)["2026-05-01"] == untouched
 
 
+def test_the_erasure_query_leaves_no_erased_row_in_any_file(spark, awkward):
+    files = queries.erase_tenant_data(spark, awkward).inputFiles()
+    (root,) = {file.partition("/tenants/")[0] for file in files if "/tenants/" in file}
+    changes = stored(awkward, TENANT_CHANGES)
+    deleted = {row["tenant_id"] for row in changes if row["change_kind"] == "delete"}
+    assert all(file.startswith(root) for file in files)
+    known = {row["tenant_id"] for row in stored(awkward, TENANTS)}
+    assert tenants_in_files(root) == known - deleted
+
+
 def test_erasure_names_the_folders_of_earlier_runs_instead_of_removing_them(spark, warehouse):
     later_run = Warehouse.open(spark, warehouse.root.location)
     erasure = jobs.erase_tenants(later_run, frame(spark, TENANT_CHANGES, []))
@@ -167,7 +179,7 @@ def test_erasure_refuses_a_warehouse_that_has_no_tenant_table(spark, warehouse_o
 
 
 def test_a_caller_needs_a_tenant_unless_an_administrator():
-    for tenant_id in (None, ""):
+    for tenant_id in (None, "", "shop", f"{SHOP}\n", f"{{{SHOP}"):
         with pytest.raises(TenantScopeError):
             Caller(tenant_id)
     assert Caller(is_admin=True).tenant_id is None
@@ -195,29 +207,66 @@ def test_one_stray_row_refuses_a_scoped_write(spark, warehouse_of, stray):
     assert warehouse.read(EVENTS).count() == 1
 
 
-def test_an_export_is_compressed_and_replaces_the_last_one(warehouse, tmp_path):
-    with pytest.raises(TenantScopeError):
-        export_tenant(warehouse, None, str(tmp_path))
-    export_tenant(warehouse, SHOP, str(tmp_path))
-    exports = export_tenant(warehouse, BLOG, str(tmp_path))
-
-    assert tuples(exports.read(TENANT_EXPORT), "tenant_id", "display_name") == [(BLOG, "Reader")]
-    (folder,) = exports.locations(TENANT_EXPORT)
-    assert tenants_in_files(folder) == {BLOG}
-    files = [pq.read_metadata(file) for file in local_path(folder).glob("*.parquet")]
+def test_an_export_is_a_compressed_tree_that_supersedes_the_last(spark, warehouse, tmp_path):
+    destination = str(tmp_path / "blog")
+    first = export_tenant(warehouse, BLOG, destination)
+    second = export_tenant(warehouse, BLOG.upper().replace("-", ""), destination)
+
+    assert (first.superseded, second.superseded) == ([], [first.location])
+    delivered = records(pq.read_table(local_path(second.location)))
+    assert [(row["tenant_id"], row["display_name"]) for row in delivered] == [(BLOG, "Reader")]
+    assert records(read_export(spark, destination)) == delivered
+    files = [pq.read_metadata(file) for file in local_path(second.location).glob("*.parquet")]
     assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
-    assert export_tenant(warehouse, uuid(9), str(tmp_path)).read(TENANT_EXPORT).isEmpty()
+    empty = export_tenant(warehouse, uuid(9), str(tmp_path / "empty"))
+    assert read_export(spark, empty.location).isEmpty()
+
+
+def test_a_destination_takes_one_tenants_exports_only(warehouse, tmp_path):
+    destination = str(tmp_path / "blog")
+    with pytest.raises(TenantScopeError):
+        export_tenant(warehouse, None, destination)
+    export_tenant(warehouse, BLOG, destination)
+    for taken in (destination, str(tmp_path)):
+        with pytest.raises(WriteConflictError):
+            export_tenant(warehouse, SHOP, taken)
+    with pytest.raises(WriteConflictError):
+        export_all_tenants(warehouse, destination)
+    assert tenants_in_files(str(tmp_path)) == {BLOG}
 
 
 def test_each_tenant_gets_a_folder_with_only_its_own_events(spark, warehouse, tmp_path):
-    exports = export_all_tenants(warehouse, str(tmp_path))
-    folders = exports.partitions(EXPORTS_BY_TENANT)
-    assert folders.keys() == {SHOP, BLOG}
-    for tenant_id, (folder,) in folders.items():
-        assert tenants_in_files(exports.root / folder) == {tenant_id}
+    def delivered():
+        tree = local_path(export_all_tenants(warehouse, str(tmp_path)).location)
+        return {
+            folder.name: pq.read_table(folder)["tenant_id"].to_pylist()
+            for folder in tree.glob("tenant=*")
+        }
 
+    assert delivered() == {f"tenant={SHOP}": [SHOP] * 2, f"tenant={BLOG}": [BLOG]}
     jobs.delete_tenants(
         warehouse, frame(spark, TENANT_CHANGES, [change(1, "delete", tenant_id=BLOG)])
     )
-    exports = export_all_tenants(warehouse, str(tmp_path))
-    assert exports.partitions(EXPORTS_BY_TENANT).keys() == {SHOP}
+    assert delivered() == {f"tenant={SHOP}": [SHOP] * 2}
+
+
+def test_a_tenant_is_restored_from_its_own_readable_export_only(warehouse, tmp_path):
+    export, target = export_tenant(warehouse, SHOP, str(tmp_path / "shop")), str(tmp_path / "new")
+    damaged = export_tenant(warehouse, SHOP, str(tmp_path / "damaged")).location
+    for file in local_path(damaged).glob("*.parquet"):
+        file.write_text("corrupted on purpose by the test")
+    for tenant_id, location, error in [
+        (BLOG, export.location, TenantScopeError),
+        (UNKNOWN, export.location, MissingTableError),
+        (SHOP, str(tmp_path / "nothing"), MissingTableError),
+        (SHOP, damaged, IntegrityError),
+    ]:
+        with pytest.raises(error):
+            restore_tenant(tenant_id, location, warehouse, target)
+    with pytest.raises(WriteConflictError):
+        restore_tenant(SHOP, export.location, warehouse, warehouse.root.location)
+
+    restored = restore_tenant(SHOP.upper(), export.location, warehouse, target)
+    assert bag(restored.read(EVENTS)) == bag(Caller(SHOP).visible(warehouse.read(EVENTS)))
+    assert tuples(restored.read(TENANTS), "tenant_id") == [(SHOP,)]
+    assert all(map(restored.has, ROLLUPS))

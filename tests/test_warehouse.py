@@ -12,6 +12,7 @@ from tallyhouse.errors import MissingTableError, TallyhouseError, WriteConflictE
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.jobs.lifecycle import drop_old_partitions, purge_dedup_log
 from tallyhouse.jobs.load import write_events
+from tallyhouse.operators.scope import Caller
 from tallyhouse.plans.traffic.queries import tenant_range_count
 from tallyhouse.session import PREFERRED_SETTINGS, configure
 from tallyhouse.sources.dataset import working_copy
@@ -32,7 +33,7 @@ from tests.builders import (
     uuid,
     write_tables,
 )
-from tests.support import bag, local_path, records, tuples
+from tests.support import bag, corrupt, local_path, records, tuples
 
 
 def test_events_go_to_their_half_open_month_and_later_writes_add_to_it(spark, warehouse_of):
@@ -60,9 +61,20 @@ def test_a_range_count_leaves_other_months_unread(spark, warehouse_of):
     start, end = at("2026-04-01"), at("2026-05-01")
     times = [start - TICK, start, end - TICK, end]
     warehouse = warehouse_of({EVENTS: [*map(event, times), event(start, tenant_id=BLOG)]})
-    for file in local_path(warehouse.root / EVENTS.name).glob("*=2026-0[35]-01/*/*.parquet"):
-        file.write_text("corrupted by the test: reading this would fail")
-    assert tuples(tenant_range_count(spark, warehouse.root.location, SHOP, start, end)) == [(2,)]
+    corrupt(warehouse, EVENTS, "2026-0[35]-01")
+    linked = working_copy(warehouse, divided=[EVENTS])
+    for source in (warehouse.root.location, Caller(SHOP).view(warehouse), linked):
+        assert tuples(tenant_range_count(spark, source, SHOP, start, end)) == [(2,)]
+
+
+def test_a_purge_leaves_later_days_unread_and_unwritten(warehouse_of):
+    ages = [80, 49, 47, 1]
+    warehouse = warehouse_of({DEDUP_LOG: [logged(uuid(age), NOW - age * HOUR) for age in ages]})
+    today = warehouse.folders_of(DEDUP_LOG, [NOW.date()])
+    corrupt(warehouse, DEDUP_LOG, str(NOW.date()))
+    assert purge_dedup_log(warehouse, NOW) == 2
+    assert sorted(warehouse.partitions(DEDUP_LOG)) == ["2026-06-13", "2026-06-15"]
+    assert warehouse.folders_of(DEDUP_LOG, [NOW.date()]) == today
 
 
 def test_a_reader_keeps_its_version_until_it_reloads(spark, warehouse_of):
