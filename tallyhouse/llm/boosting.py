@@ -128,6 +128,7 @@ def _grow_tree(
         features.append(feature)
         bins.append(last_left)
         node = 2 * node + (binned[feature[node], examples] > last_left[node])
-    leaf_g, leaf_h = (np.bincount(node, sums, 1 << settings.depth) for sums in (gradient, curvature))
+    leaves = 1 << settings.depth
+    leaf_g, leaf_h = (np.bincount(node, sums, leaves) for sums in (gradient, curvature))
     values = -settings.learning_rate * leaf_g / (leaf_h + settings.l2)
     return np.concatenate(features), np.concatenate(bins), values, node

@@ -11,7 +11,7 @@ Documents are read once and their text is not shuffled: only the words around a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.runtime import Workspace, broadcast_if_few, same_row
+from tallyhouse.llm.runtime import Workspace, broadcast_if_few, same_row, single_bit
 from tallyhouse.llm.strings import ascii_lower
 
 # Once A to Z are lower-cased, everything in ASCII but letters and digits separates words.
@@ -81,8 +81,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` does not call contaminated."""
     found = find_contamination(docs, benchmark, window_words, percent)
-    verdicts = Workspace(docs.sparkSession).keep(found.select("doc_id", "text_hash", "contaminated"))
-    rejected = verdicts.where("contaminated")
+    verdicts = found.select("doc_id", "text_hash", "contaminated")
+    rejected = Workspace(docs.sparkSession).keep(verdicts).where("contaminated")
     return docs.join(broadcast_if_few(rejected), same_row(docs, rejected), "left_anti")
 
 
@@ -126,7 +126,7 @@ def _sieved_marks(
     """
     fingerprint = F.col("fingerprint")
     slot = F.pmod(F.shiftright(fingerprint, 6), F.lit(_SIEVE_WORDS)).alias("slot")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), fingerprint.bitwiseAND(63).cast("int"))
+    bit = single_bit(fingerprint)
     sieve = windows.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
     passes = F.col("bits").bitwiseAND(bit) != 0
 

@@ -65,10 +65,11 @@ def embedding_duplicates(
         summarize = partial(_traverse_tiles, _summarize, threshold)
         found = work.keep(tiles.mapInArrow(summarize, "node long, neighbor long, reached long"))
         reached = found.groupBy("node").agg(F.sum("reached").alias("reached"))
-        points = reached.join(least_reachable(found.drop("reached"), work), "node", "left")
+        components = least_reachable(found.drop("reached"), work)
+        points = work.keep(reached.join(components, "node", "left"))
         component = F.coalesce("component", "representative")
         return result.keep(
-            members.join(work.keep(points), F.col("representative") == F.col("node"), "left").select(
+            members.join(points, F.col("representative") == F.col("node"), "left").select(
                 "vec_id",
                 F.coalesce(F.col("reached") - 1, F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
@@ -85,7 +86,8 @@ def threshold_pairs(
     Returns the pairs, each once as ``left_id < right_id`` with its ``cosine``, and the
     ``representative`` of every ``vec_id``. A dense cluster has a square number of pairs.
     """
-    members, tiles = _candidate_tiles(vectors, threshold, block_size, Workspace(vectors.sparkSession))
+    work = Workspace(vectors.sparkSession)
+    members, tiles = _candidate_tiles(vectors, threshold, block_size, work)
     list_pairs = partial(_traverse_tiles, _list_pairs, threshold)
     return tiles.mapInArrow(list_pairs, "left_id long, right_id long, cosine double"), members
 
@@ -272,7 +274,7 @@ def _traverse_tiles(
 
 
 def _summarize(left: _Block, right: _Block, links: np.ndarray) -> pa.RecordBatch:
-    """For each linked point: the vectors it ``reached`` here, and one ``neighbor`` for its group."""
+    """For each linked point: the vectors it ``reached`` here, and its group's ``neighbor``."""
     rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
     links = links[np.ix_(rows, columns)]
     row_seed, column_seed = np.full(len(rows), -1), np.full(len(columns), -1)

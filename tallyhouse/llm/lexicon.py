@@ -50,7 +50,7 @@ def plain_spellings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
 
 
 def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
-    """From ``text``, ``label`` and ``fold``: a lexicon without each fold, then one from them all."""
+    """From ``text``, ``label`` and ``fold``: a lexicon without each fold, then one from all."""
     toxic, total = F.col("toxic"), F.col("total")
     sizes = _without_each_fold(examples.withColumn("uses", F.lit(1)), [], folds)
     rates = sizes.select("lexicon", ((toxic + 0.5) / (total + 1)).alias("rate"))
@@ -99,7 +99,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy())[document]
         for length in TERM_LENGTHS:
             terms = _terms(plain.dictionary, length).dictionary_encode()
-            cells, uses = np.unique(group << 32 | terms.indices.to_numpy()[word], return_counts=True)
+            term = terms.indices.to_numpy()[word]
+            cells, uses = np.unique(group << 32 | term, return_counts=True)
             fold, label = np.divmod(cells >> 32, 2)
             yield pa.record_batch(
                 {

@@ -7,7 +7,7 @@ small enough to store and can be applied wherever the text is next read.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.runtime import Workspace, same_row
+from tallyhouse.llm.runtime import Workspace, same_row, single_bit
 from tallyhouse.llm.strings import WHITESPACE, ascii_lower
 
 _HASH = ("hash_high", "hash_low")
@@ -36,7 +36,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
             (F.col("documents") >= min_documents) & ~F.col("doc_id").eqNullSafe(F.col("keeper"))
         )
         word = (F.col("position") / _WORD_BITS).cast("int").alias("word")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % _WORD_BITS)
+        bit = single_bit(F.col("position"))
         return result.keep(
             dropped.groupBy("doc_id", "text_hash", word)
             .agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
@@ -117,16 +117,16 @@ def _with_holders(lines: DataFrame, work: Workspace) -> DataFrame:
     new_document = (F.row_number().over(run) == 1) | ~F.col("doc_id").eqNullSafe(
         F.lag("doc_id").over(run)
     )
+    documents = F.count_if("new_document").over(whole_run)
     return (
         lines.join(F.broadcast(frequent), list(_HASH), "left")
         .withColumn("stripe", stripe)
         .repartitionByRange(*_HASH, "stripe")
         .withColumn("new_document", new_document)
-        .withColumns(
-            {
-                "documents": F.coalesce("all_documents", F.count_if("new_document").over(whole_run)),
-                "keeper": F.coalesce("largest_id", F.first("doc_id").over(whole_run)),
-            }
+        .select(
+            "*",
+            F.coalesce("all_documents", documents).alias("documents"),
+            F.coalesce("largest_id", F.first("doc_id").over(whole_run)).alias("keeper"),
         )
     )
 

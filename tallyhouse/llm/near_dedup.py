@@ -98,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _near_links(
     texts: DataFrame, nodes: DataFrame, likeness: Likeness, block_words: int, work: Workspace
 ) -> DataFrame:
-    """Pairs of a ``node`` and its ``neighbor`` that connect all near copies with a common sketch."""
+    """Pairs of a ``node`` and its ``neighbor`` that connect near copies with a common sketch."""
     members = work.keep(_bucket_members(nodes, block_words))
     wanted = work.keep(members.select(F.col("node").alias("doc_id")).distinct())
     words = work.keep(
@@ -160,11 +160,12 @@ def _tiles_across_blocks(members: DataFrame, block_words: int, work: Workspace)
     )
     largest = F.max(F.struct("total", "nodes", "group"))
     total, nodes = F.sum("total"), F.sum("nodes")
+    outside = total - largest["total"], nodes - largest["nodes"]
     buckets = work.keep(
         groups.groupBy("bucket")
         .agg(
             largest["group"].alias("largest"),
-            _blocks_for(total - largest["total"], nodes - largest["nodes"], block_words).alias("rows"),
+            _blocks_for(*outside, block_words).alias("rows"),
             _blocks_for(total, nodes, block_words).alias("columns"),
         )
         .where(F.col("rows") > 0)
@@ -194,7 +195,8 @@ def _loners(words: DataFrame, likeness: Likeness, block_words: int, work: Worksp
     shards = 1 + (words.agg(F.sum(F.length("words") / 4)).first()[0] or 0) // block_words
     counted = (
         words.mapInArrow(
-            partial(_deal_shingles, likeness, int(shards)), "shard long, shingles binary, nodes binary"
+            partial(_deal_shingles, likeness, int(shards)),
+            "shard long, shingles binary, nodes binary",
         )
         .groupBy("shard")
         .applyInArrow(_count_shared, "node long, shingles long, shared long")
@@ -238,9 +240,9 @@ def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _check_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links within each tile. Rows come tile by tile, with the probing ones first."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    links = []
+    fields, links = itemgetter("node", "group", "probes", "words"), []
     for _, tile in groupby(rows, itemgetter("tile")):
-        nodes, groups, probes, words = zip(*map(itemgetter("node", "group", "probes", "words"), tile))
+        nodes, groups, probes, words = zip(*map(fields, tile))
         texts = [np.frombuffer(text, np.uint32) for text in words]
         found = likeness.links(texts, np.array(groups), sum(probes))
         links.extend((nodes[probe], nodes[other]) for probe, other in found)

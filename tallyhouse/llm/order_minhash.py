@@ -63,8 +63,8 @@ class Likeness:
         factors = arrays.mix(np.arange(1, self.sketches + 1)) | np.uint64(1)
         step = max(_HASHES_AT_ONCE // len(labelled), 1)
         lowest = [
-            np.sort(np.outer(factors[at : at + step], labelled).argpartition(minima - 1)[:, :minima])
-            for at in range(0, self.sketches, step)
+            np.sort(np.outer(some, labelled).argpartition(minima - 1)[:, :minima])
+            for some in np.split(factors, range(step, self.sketches, step))
         ]
         hashes = factors
         for shingle in labelled[np.concatenate(lowest)].T:

@@ -52,9 +52,10 @@ def pack_documents(
     pools = 1 + (pieces.agg(F.sum("copies")).first()[0] or 0) // pool_size
     # Equal rows are numbered, a pool's worth at a time, so that they too spread over the pools.
     last = F.col("copies") - 1
+    last_of_pool = F.least(F.col("copy") + pool_size - 1, last)
     dealt = (
         pieces.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(pool_size))))
-        .withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + pool_size - 1, last))))
+        .withColumn("copy", F.explode(F.sequence("copy", last_of_pool)))
         .drop("copies")
     )
     dealt = dealt.withColumn("pool", F.pmod(F.xxhash64(*dealt.columns), F.lit(pools))).drop("copy")

@@ -62,8 +62,13 @@ def same_row(docs: DataFrame, findings: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
 
 
+def single_bit(number: Column) -> Column:
+    """A long in which only bit ``number``, modulo 64, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def least_reachable(edges: DataFrame, work: Workspace) -> DataFrame:
     """Each ``node`` linked to another ``neighbor``, with the least node of its ``component``."""
-    members = work.keep(connected_components(edges, work))
+    members = connected_components(edges, work)
     least = work.keep(members.groupBy("component").agg(F.min("node").alias("least")))
     return members.join(least, "component").select("node", F.col("least").alias("component"))

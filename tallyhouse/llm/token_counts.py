@@ -36,11 +36,13 @@ def token_counter(
     """
     spark = prepare(docs.sparkSession)
     encoder = PieceEncoder.load(spark, tokenizer_path)
+    most_frequent = partial(_frequent_pieces, encoder, table_entries)
+    # The sample does not grow with the corpus, so one task counts it.
     frequent = (
         docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
         .select(readable("text").alias("text"))
         .repartition(1)
-        .mapInArrow(partial(_frequent_pieces, encoder, table_entries), "piece string, n_tokens long")
+        .mapInArrow(most_frequent, "piece string, n_tokens long")
         .toArrow()
     )
     table = spark.sparkContext.broadcast(_build_table(frequent))
@@ -62,7 +64,7 @@ def token_counter(
 def _frequent_pieces(
     encoder: PieceEncoder, most: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The ``most`` frequent pieces that fit a slot, most frequent first, with their token counts."""
+    """The ``most`` frequent pieces that fit a slot, in that order, with their token counts."""
     seen = pa.table({"values": pa.array([], pa.string()), "counts": pa.array([], pa.int64())})
     for batch in text_batches(batches):
         counted = pa.Table.from_struct_array(encoder.split(batch["text"])[0].value_counts())

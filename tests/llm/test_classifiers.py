@@ -1,4 +1,4 @@
-"""The boosted trees, and the toxicity and quality models on documents they have not learned from."""
+"""The boosted trees, and the toxicity and quality models on held-out documents."""
 
 import random
 
@@ -49,7 +49,7 @@ def test_calibration_pools_what_is_out_of_order():
 
 
 def test_toxicity_features():
-    texts = ["You ZORBLAT!! a b c d e f z0rbl@t whopsel", "fine, thank you", "(q.u.i.x.n.a.r.d)", ""]
+    texts = ["You ZORBLAT!! a b c d e f z0rbl@t whopsel", "thank you", "(q.u.i.x.n.a.r.d)", ""]
     features = toxicity_features(LEXICON, pa.array(texts))
     assert features["word_density_1"] == pytest.approx([0.3, 0, 1, 0])
     assert features["word_density_2"] == pytest.approx([0.2, 0, 1, 0])
@@ -94,11 +94,13 @@ def test_held_out_accuracy(spark, large_sample, query, label):
     scores = scores.toPandas()
     assert len(scores) == pq.read_metadata(f"{large_sample}/documents.parquet").num_rows
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.7)).all()
-    held = scores[scores.held_out].merge(pq.read_table(f"{large_sample}/labels.parquet").to_pandas())
+    labels = pq.read_table(f"{large_sample}/labels.parquet").to_pandas()
+    held = scores[scores.held_out].merge(labels)
     right = held.predicted == held[label]
     assert right.groupby(held[label]).mean().min() > 0.9
     # Some junk is labelled toxic although none of its words are, so prose is held to more.
-    assert right[(held.quality == 1) | (label == "quality")].groupby(held[label]).mean().min() > 0.95
+    fair = (held.quality == 1) | (label == "quality")
+    assert right[fair].groupby(held[label]).mean().min() > 0.95
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])

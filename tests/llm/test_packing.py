@@ -81,7 +81,8 @@ def test_query_packs_every_token_tightly(spark, sample):
     placed = Counter()
     for piece in pieces:
         placed[piece.doc_id] += piece.n_tokens
-    assert placed == dict(queries.token_shards(spark, sample).select("doc_id", "n_tokens").collect())
+    shards = queries.token_shards(spark, sample)
+    assert placed == dict(shards.select("doc_id", "n_tokens").collect())
 
 
 def test_empty_table(spark):

@@ -23,7 +23,8 @@ def tables():
     # The insults are made up for the test.
     texts |= {n: f"{texts[n]} zorblat quixnard zorblat" for n in TOXIC}
     texts |= {n: f"{texts[n]}\n{FOOTER}" for n in range(20, 31)}
-    texts |= {EXACT_COPY: texts[1], NEAR_COPY: f"New {texts[2]}", QUOTING: f"{texts[3][:90]} {item}"}
+    texts |= {EXACT_COPY: texts[1], NEAR_COPY: f"New {texts[2]}"}
+    texts[QUOTING] = f"{texts[3][:90]} {item}"
     rows = [*texts.items(), (REPEATED, texts[REPEATED]), *enumerate(ODD_TEXTS, start=NULL_TEXT)]
     rows += [(None, prose(chance, 50)), (500, prose(chance, 50_000))]
     documents = [

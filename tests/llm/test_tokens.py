@@ -116,7 +116,8 @@ def test_shards_hold_the_documents_in_order(spark, tmp_path):
 def test_shard_query_reads_back_what_the_tokenizer_gives(spark, large_sample):
     docs = pq.read_table(f"{large_sample}/documents.parquet").sort_by("doc_id").to_pydict()
     expected, start = [], 0
-    for doc_id, ids in zip(docs["doc_id"], whole(tokenizer_file("byte_bpe_50k.json"), docs["text"])):
+    encoded = whole(tokenizer_file(queries.TRAINING_TOKENIZER), docs["text"])
+    for doc_id, ids in zip(docs["doc_id"], encoded):
         expected.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))))
         start += len(ids) + 1
     assert sorted(map(tuple, queries.token_shards(spark, large_sample).collect())) == expected
