@@ -61,7 +61,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         F.lit(0),
         lambda total, bits: total + F.bit_count(F.bitwise_not(bits)),
     )
-    return docs.join(bitmaps, same_row(docs, bitmaps), "left").select(
+    # Bitmaps grow with the corpus, so they are never broadcast. Hashing them spares sorting text.
+    return docs.join(bitmaps.hint("shuffle_hash"), same_row(docs, bitmaps), "left").select(
         F.struct(docs["*"]).alias("doc"),
         F.when(bitmaps["keep"].isNull(), docs["text"]).otherwise(shortened).alias("kept_text"),
         F.coalesce(dropped, F.lit(0)).cast("long").alias("n_dropped"),
