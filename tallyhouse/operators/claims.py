@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import Scratch
 
 
 class Settlement(NamedTuple):
-    """The claims that won their id, and the turns that failed."""
+    """The claims that won their id, and the turns that failed, once for each of their claims."""
 
     accepted: DataFrame
     failed_turns: DataFrame
@@ -51,7 +51,7 @@ def settle_claims(
     judged = judged.unionByName(scratch.keep(served))
     return Settlement(
         accepted=judged.where(verdict == "accepted").drop("verdict"),
-        failed_turns=judged.where(verdict == "failed").select("turn").distinct(),
+        failed_turns=judged.where(verdict == "failed").select("turn"),
     )
 
 

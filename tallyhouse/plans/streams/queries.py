@@ -75,7 +75,7 @@ def stream_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions built as events arrive, extended and joined by late ones."""
     warehouse = _run(open_tables(spark, folder), EVENTS, _VISIT, journeys.stream_sessions)
-    return journeys.publish_sessions(warehouse)
+    return journeys.current_sessions(warehouse)
 
 
 def stream_funnel(spark: SparkSession, folder: str) -> DataFrame:
