@@ -73,14 +73,16 @@ def deal(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return order, used, bounds_of(sizes[used])
 
 
-def portions(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of ``texts`` that exceed ``BATCH_BYTES`` by at most their last text."""
+def portions(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive slices of ``texts`` that exceed ``size`` bytes by at most their last text."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
-        stop = min(int(np.searchsorted(bounds, bounds[start] + BATCH_BYTES)), len(texts))
+        stop = min(int(np.searchsorted(bounds, bounds[start] + size)), len(texts))
         yield slice(start, stop)
         start = stop
+        # A worker outlives its task, and Arrow would hold on to what the portion needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

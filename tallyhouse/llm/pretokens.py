@@ -19,8 +19,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, from_cells, to_cells
 
-# A worker forgets its cached pieces when they take about this many bytes.
-CACHE_BYTES = 96 << 20
+# What a cached piece takes besides its text and ids.
 _BYTES_PER_ENTRY = 150
 
 # The two ways of splitting that are known to end a pre-token at the cuts made here. Byte-level
@@ -61,9 +60,11 @@ class PieceEncoder:
     cuts: np.ndarray
     ends_space: np.ndarray
     byte_level: bool
+    # A worker forgets its cached pieces when they take about this many bytes.
+    cache_bytes: int
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str, cache_bytes: int = 96 << 20) -> Self:
         """Read a ``tokenizers`` JSON file where the job is submitted, and send it to executors."""
         definition = Path(path).read_text(encoding="utf-8")
         config = json.loads(definition)
@@ -80,7 +81,7 @@ class PieceEncoder:
         for space in filter(str.isspace, map(chr, range(0x80, 0x10000))):
             ends_space[tuple(space.encode()[-2:])] = True
         worker = spark.sparkContext.broadcast({"definition": definition})
-        return cls(worker, cuts, ends_space, byte_level)
+        return cls(worker, cuts, ends_space, byte_level, cache_bytes)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces that make up ``texts``, and the bounds of each text's pieces."""
@@ -97,7 +98,7 @@ class PieceEncoder:
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of ``pieces``, and the bounds of each piece's ids."""
         state = self._state()
-        if state["cached_bytes"] > CACHE_BYTES:
+        if state["cached_bytes"] > self.cache_bytes:
             state.update(cache={}, cached_bytes=0)
         cache = state["cache"]
         coded = pieces.dictionary_encode()

@@ -21,6 +21,9 @@ from tallyhouse.llm.runtime import prepare, readable
 _KEY_BYTES = 15
 _SLOT = np.dtype([("head", "<u8"), ("tail", "<u8"), ("n_tokens", "u1")])
 _PROBES = 3
+# The table takes the frequent pieces, so a worker gets by with a small cache and small portions.
+_CACHE_BYTES = 40 << 20
+_PORTION_BYTES = 2 << 20
 
 
 def token_counter(
@@ -35,7 +38,7 @@ def token_counter(
     ``docs``, at 34 bytes each. Both numbers affect speed only, never a count.
     """
     spark = prepare(docs.sparkSession)
-    encoder = PieceEncoder.load(spark, tokenizer_path)
+    encoder = PieceEncoder.load(spark, tokenizer_path, _CACHE_BYTES)
     most_frequent = partial(_frequent_pieces, encoder, table_entries)
     # The sample does not grow with the corpus, so one task counts it.
     frequent = (
@@ -50,7 +53,7 @@ def token_counter(
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         totals = np.zeros(len(texts), np.int64)
-        for rows in portions(texts):
+        for rows in portions(texts, _PORTION_BYTES):
             pieces, bounds = encoder.split(texts[rows])
             n_tokens = _look_up(table.value, pieces)
             missed = np.flatnonzero(n_tokens < 0)
