@@ -33,7 +33,11 @@ READS = {
     "session_gap_flags": (VISIT | {"event_id"}, 2),
 }
 # These jobs refuse to run on nothing.
-NEED_ROWS = {"archive_partition": MissingTableError, "restore_snapshot": IntegrityError}
+NEED_ROWS = {
+    "archive_partition": MissingTableError,
+    "restore_snapshot": IntegrityError,
+    "restore_tenant": MissingTableError,
+}
 
 
 @pytest.fixture
