@@ -42,6 +42,8 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Streams and catch-ups repeat their plans, and the default keeps only 100 compiled.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             CLEAN_CHECKPOINTS: "true",
             **(settings or {}),
         }

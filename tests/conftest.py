@@ -26,7 +26,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs spend more time being compiled than being run.
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
