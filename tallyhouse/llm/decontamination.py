@@ -46,22 +46,26 @@ def find_contamination(
     # A row without a hit only carries its document's word count. Its join keys match nothing,
     # and differ between documents so that such rows spread evenly.
     start = F.col("position") - F.col("offset")
-    extended = F.slice("context", start - F.col("context_start") + 1, F.col("length"))
-    window = F.when(start >= 0, F.array_join(extended, " "))
+    skipped = start - F.col("context_start")
+    extended = F.when(start >= 0, F.slice("context", skipped + 1, F.col("length")))
+    window = F.array_join(extended, " ")
+    # A document's repeats of a window meet the window's items once, not once for each repeat.
+    document = ("doc_id", "text_hash", "n_words")
     matches = (
         marks.withColumn("fingerprint", F.coalesce("fingerprint", "text_hash"))
         .join(shapes, "fingerprint", "left")
-        .withColumn("window", F.coalesce(window, F.concat(F.lit("#"), "text_hash")))
-        .join(windows.select("window", "item_id", "stretch"), "window", "left")
+        .groupBy(*document, F.coalesce(window, F.concat(F.lit("#"), "text_hash")).alias("window"))
+        .agg(F.collect_set(F.array(start, start + F.size(extended) - 1)).alias("places"))
+        .join(windows.select("window", "item_ids"), "window", "left")
     )
-    occurrence = F.when(F.col("stretch").isNotNull(), F.array(start, start + F.size(extended) - 1))
+    occurrences = F.when(F.col("item_ids").isNotNull(), F.col("places"))
     covered = F.flatten(F.transform("occurrences", lambda ends: F.sequence(ends[0], ends[1])))
     n_hit = F.size("hit").cast("long")
     return (
-        matches.groupBy("doc_id", "text_hash", "n_words")
+        matches.groupBy(*document)
         .agg(
-            F.collect_set(occurrence).alias("occurrences"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.flatten(F.collect_list(occurrences)).alias("occurrences"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         )
         .withColumn("hit", F.sort_array(F.array_distinct(covered)))
         .select(
@@ -87,7 +91,7 @@ def drop_contaminated(
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each item's windows, with the ``fingerprint`` that any occurrence keeps at ``offset``.
+    """Each distinct window: its ``item_ids``, and the ``fingerprint`` it keeps at ``offset``.
 
     A short item needs documents to be winnowed over a ``stretch`` no longer than itself. Rounding
     down to a power of two keeps the number of different stretches small.
@@ -113,7 +117,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
             F.shiftright("mark", _POSITION_BITS).alias("fingerprint"),
             _position(F.col("mark")).alias("offset"),
         )
-        .distinct()
+        .groupBy("window", "length", "stretch", "fingerprint", "offset")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
 
