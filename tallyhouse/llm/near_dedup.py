@@ -123,7 +123,7 @@ def _near_links(
     if split.isEmpty():
         return links
 
-    loners = _loners(words.join(split, "node", "left_semi"), likeness, block_words, work)
+    loners = _loners(words.join(split, "node", "left_semi"), likeness)
     grouped = work.keep(
         split.join(loners, "node", "left_anti")
         .join(least_reachable(links, work), "node", "left")
@@ -185,26 +185,24 @@ def _tiles_across_blocks(members: DataFrame, block_words: int, work: Workspace)
     return probing.unionByName(probed).select(tile, "node", "group", "probes")
 
 
-def _loners(words: DataFrame, likeness: Likeness, block_words: int, work: Workspace) -> DataFrame:
+def _loners(words: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes that have too many shingles of their own to be a near copy of any of ``words``.
 
     Such are texts that fill a bucket only because they quote one passage. Finding them takes one
-    count of shingles, where comparing them would take the square of their number.
+    count of shingles, where comparing them would take the square of their number. However many
+    texts hold a shingle, it leaves a task once.
     """
-    words = work.keep(words)
-    shards = 1 + (words.agg(F.sum(F.length("words") / 4)).first()[0] or 0) // block_words
+    size = F.col("size")
     counted = (
-        words.mapInArrow(
-            partial(_deal_shingles, likeness, int(shards)),
-            "shard long, shingles binary, nodes binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(_count_shared, "node long, shingles long, shared long")
-        .groupBy("node")
-        .agg(F.sum("shingles").alias("shingles"), F.sum("shared").alias("shared"))
+        words.mapInArrow(partial(_list_shingles, likeness), "shingle long, node long, size long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("batches"), F.max("node").alias("node"), F.max(size).alias("size"))
+        .where((F.col("batches") == 1) & F.col("node").isNotNull())
+        .groupBy("node", size)
+        .agg((size - F.count("*")).alias("shared"))
     )
     single_text = words.groupBy("node").count().where(F.col("count") == 1)
-    too_few = F.col("shared") + 1 <= likeness.threshold * F.col("shingles")
+    too_few = F.col("shared") + 1 <= likeness.threshold * size
     return counted.where(too_few).join(single_text, "node", "left_semi")
 
 
@@ -250,29 +248,22 @@ def _check_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Itera
     yield pa.record_batch({"node": node, "neighbor": neighbor})
 
 
-def _deal_shingles(
-    likeness: Likeness, shards: int, batches: Iterator[pa.RecordBatch]
+def _list_shingles(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each batch's distinct shingles. Where one text alone has it, its node and its set's size."""
     for batch in batches:
         words, bounds = arrays.from_cells(batch["words"], np.uint32)
         sets = [likeness.shingle_set(text) for text in np.split(words, bounds[1:-1])]
-        shingles = arrays.mix(np.concatenate(sets))
-        nodes = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
-        order, used, cells = arrays.deal(shingles, shards)
+        sizes = np.array([len(shingles) for shingles in sets])
+        distinct, first, holders = np.unique(
+            np.concatenate(sets), return_index=True, return_counts=True
+        )
+        owner, is_shared = np.repeat(np.arange(len(sets)), sizes)[first], holders > 1
         yield pa.record_batch(
             {
-                "shard": used,
-                "shingles": arrays.to_cells(shingles[order], cells),
-                "nodes": arrays.to_cells(nodes[order], cells),
+                "shingle": distinct.view(np.int64),
+                "node": pa.array(batch["node"].to_numpy()[owner], mask=is_shared),
+                "size": pa.array(sizes[owner], mask=is_shared),
             }
         )
-
-
-def _count_shared(shard: pa.Table) -> pa.Table:
-    """For each node, its shingles in this shard and how many of them another node has too."""
-    shingles, _ = arrays.from_cells(shard["shingles"], np.uint64)
-    _, shingle, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    owners, _ = arrays.from_cells(shard["nodes"], np.int64)
-    nodes, owner, sizes = np.unique(owners, return_inverse=True, return_counts=True)
-    shared = np.bincount(owner[holders[shingle] > 1], minlength=len(nodes))
-    return pa.table({"node": nodes, "shingles": sizes, "shared": shared})

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -102,6 +103,24 @@ def test_large_buckets_of_copies_or_of_quotations_need_no_tiles_across_blocks(sp
     assert tiles == [0]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_common_shingle_is_listed_once_and_belongs_to_nobody(spark, partitions):
+    passage = np.arange(104)
+    # The passage has 100 shingles. With 27 more of its own, a text is clearly below the threshold.
+    texts = [np.append(passage, 1000 * node + np.arange(node)) for node in range(1, 41)]
+    texts += [np.arange(90_000, 90_050)] * 2
+    batch = pa.record_batch(
+        {"node": range(1, 43), "words": [text.astype(np.uint32).tobytes() for text in texts]}
+    )
+
+    [listed] = near_dedup._list_shingles(Likeness(), [batch])
+    frame = spark.createDataFrame(pa.table(batch)).repartition(partitions, "node")
+    loners = near_dedup._loners(frame, Likeness())
+
+    assert (len(listed), listed["node"].null_count) == (146 + sum(range(41)), 146)
+    assert sorted(row.node for row in loners.collect()) == list(range(27, 41))
+
+
 def test_odd_rows(spark):
     chance = random.Random(5)
     long_text, plain = words(chance, 300_000), words(chance, 50)
