@@ -68,9 +68,9 @@ def deal(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.nd
     """The order that groups ``hashes`` by shard, the shards that get any, and their bounds."""
     shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
-    sizes = np.bincount(shard)
-    used = np.flatnonzero(sizes)
-    return order, used, bounds_of(sizes[used])
+    ordered = shard[order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return order, ordered[starts], np.append(starts, len(order))
 
 
 def portions(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:

@@ -3,8 +3,11 @@
 Documents are packed into blocks of a few megabytes. Each block sends its distinct n-grams, with
 their training counts, to the shard that owns each n-gram, and the shard answers with the sum over
 all blocks. From the answers a block builds the part of the backoff automaton that its own text can
-reach, and reads its text through it. Nothing is pruned and nothing is broadcast. However frequent
-an n-gram is, it leaves a block once, so no shard is hot.
+reach, and reads its text through it. Nothing is pruned and nothing is broadcast.
+
+However frequent an n-gram is, it leaves a block once. Blocks form regions of bounded size, and
+where there are several, each region's relays merge its requests and ask on its behalf. So even an
+n-gram that every block holds reaches its shard only once from each region.
 """
 
 from collections.abc import Iterator
@@ -45,6 +48,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     shard_tokens: int = 500_000,
+    region_blocks: int = 10_000,
 ) -> DataFrame:
     """Score every row of ``docs`` with a model of the rows for which ``is_training`` holds.
 
@@ -52,7 +56,8 @@ def score_documents(
     text. N-grams are told apart by 64-bit fingerprints, and there is a shard of them for every
     ``shard_tokens`` tokens. The result has ``doc_id``, ``trained_on``, ``n_tokens``, ``n_known``
     (tokens seen in training), the text's log10 probability by single words (``base_score``) and
-    by grams of up to ``order`` words (``score``), and the number of all ``train_tokens``.
+    by grams of up to ``order`` words (``score``), and the number of all ``train_tokens``. Neither
+    ``shard_tokens`` nor the ``region_blocks`` whose requests meet in one task affect it.
 
     A null text is empty, and a null ``is_training`` is false. Every row is counted and scored on
     its own, whatever its id. Without training rows every token is unknown and all scores are 0.
@@ -61,19 +66,17 @@ def score_documents(
     with Workspace(docs.sparkSession) as work:
         texts = texts_of(docs, F.coalesce(is_training, F.lit(False)).alias("trains"))
         blocks = work.keep(texts.mapInArrow(_to_blocks, _BLOCKS))
-        sizes = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
-        n_tokens, train_tokens = (size or 0 for size in sizes)
-        shards = 1 + n_tokens // shard_tokens
+        sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
+        n_blocks, n_tokens, train_tokens = (size or 0 for size in sizes)
+        regions = 1 + n_blocks // region_blocks
+        shards = 1 + n_tokens // (regions * shard_tokens)
 
         # One length at a time, so that only one length's requests are on disk at once.
-        answers = {
-            length: work.keep(
-                blocks.mapInArrow(partial(_request_counts, length, shards), _REQUESTS)
-                .groupBy("shard")
-                .applyInArrow(_sum_counts, _ANSWERS)
-            ).withColumn("length", F.lit(length))
-            for length in range(order, 0, -1)
-        }
+        answers = {}
+        for length in range(order, 0, -1):
+            requests = blocks.mapInArrow(partial(_request_counts, length, shards), _REQUESTS)
+            totals = work.keep(_answer_requests(requests, shards, regions))
+            answers[length] = totals.withColumn("length", F.lit(length))
         n_words = answers[1].agg(F.sum("n_seen")).first()[0] or 0
 
         def score(block: pa.Table, answered: pa.Table) -> pa.Table:
@@ -128,26 +131,76 @@ def _request_counts(
             trains = np.repeat(np.asarray(blocks["trains"][row].values), np.diff(bounds))
             trained = grams.ending_at[1:][trains]
             counts = np.bincount(trained[trained >= 0], minlength=len(grams.word))
-            order, used, cells = arrays.deal(grams.fingerprint, shards)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(blocks["block"][row], len(used)),
-                    "shard": used,
-                    "fingerprints": arrays.to_cells(grams.fingerprint[order], cells),
-                    **_write_counts(counts[order], cells),
-                }
-            )
+            yield _requests(blocks["block"][row], grams.fingerprint, counts, shards)
+
+
+def _requests(
+    sender: pa.Scalar, fingerprints: np.ndarray, counts: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """One row for each shard that owns some of the sender's distinct grams."""
+    order, used, cells = arrays.deal(fingerprints, shards)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(sender, len(used)),
+            "shard": used,
+            "fingerprints": arrays.to_cells(fingerprints[order], cells),
+            **_write_counts(counts[order], cells),
+        }
+    )
+
+
+def _answer_requests(requests: DataFrame, shards: int, regions: int) -> DataFrame:
+    """The counts over all blocks for each request, which go through relays if ``regions`` > 1.
+
+    A relay serves one shard of one region, and acts as a block towards ``shards * regions`` owners.
+    """
+    if regions == 1:
+        return requests.groupBy("shard").applyInArrow(_sum_counts, _ANSWERS)
+    owners = shards * regions
+
+    def ask(asked: pa.Table) -> pa.Table:
+        fingerprints, gram, _ = _distinct_grams(asked)
+        counts = np.bincount(gram, _read_counts(asked)).astype(np.int64)
+        return pa.table(_requests(asked["relay"][0], fingerprints, counts, owners))
+
+    def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        fingerprints, gram, cells = _distinct_grams(asked)
+        totals = _answered_counts(fingerprints, answered, owners)
+        return _answers(asked, totals[gram], cells, pc.sum(answered["n_seen"]).as_py())
+
+    relay = F.pmod(F.xxhash64("block"), F.lit(regions)) * shards + F.col("shard")
+    relays = requests.withColumn("relay", relay).groupBy("relay")
+    totals = _answer_requests(relays.applyInArrow(ask, _REQUESTS), owners, regions=1)
+    return relays.cogroup(totals.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
 
 
 def _sum_counts(requests: pa.Table) -> pa.Table:
-    """Answer one shard's requests in their own order. The first row counts the grams seen."""
-    fingerprints, cells = arrays.from_cells(requests["fingerprints"], np.uint64)
-    gram = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
+    """Answer all requests for the grams of one shard."""
+    _, gram, cells = _distinct_grams(requests)
     totals = np.bincount(gram, _read_counts(requests)).astype(np.int64)
-    n_seen = np.zeros(len(requests), np.int64)
-    n_seen[0] = np.count_nonzero(totals)
+    return _answers(requests, totals[gram], cells, np.count_nonzero(totals))
+
+
+def _distinct_grams(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct fingerprints, which of them each requested one is, and each request's bounds."""
+    fingerprints, cells = arrays.from_cells(requests["fingerprints"], np.uint64)
+    coded = pa.array(fingerprints).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), cells
+
+
+def _answers(requests: pa.Table, totals: np.ndarray, cells: np.ndarray, n_seen: int) -> pa.Table:
+    """``totals`` in the order of ``requests``. The first row also counts the grams seen."""
+    seen = np.zeros(len(requests), np.int64)
+    seen[0] = n_seen
     asked_by = {name: requests[name] for name in ("block", "shard")}
-    return pa.table({**asked_by, **_write_counts(totals[gram], cells), "n_seen": n_seen})
+    return pa.table({**asked_by, **_write_counts(totals, cells), "n_seen": seen})
+
+
+def _answered_counts(fingerprints: np.ndarray, answers: pa.Table, shards: int) -> np.ndarray:
+    """The count of each of one sender's ``fingerprints``, from the answers to its requests."""
+    counts = np.empty(len(fingerprints), np.int64)
+    counts[arrays.deal(fingerprints, shards)[0]] = _read_counts(answers.sort_by("shard"))
+    return counts
 
 
 def _score_block(
@@ -160,10 +213,10 @@ def _score_block(
 ) -> pa.Table:
     vocabulary, tokens, bounds = _read_block(block, 0)
     levels = list_grams(vocabulary, tokens, pc.max(answers["length"]).as_py())
-    counts = [np.empty(len(grams.word), np.int64) for grams in levels]
-    for length, (grams, count) in enumerate(zip(levels, counts), start=1):
-        answered = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
-        count[arrays.deal(grams.fingerprint, shards)[0]] = _read_counts(answered)
+    counts = [
+        _answered_counts(grams.fingerprint, answers.filter(pc.equal(answers["length"], n)), shards)
+        for n, grams in enumerate(levels, start=1)
+    ]
 
     word_probabilities = smoothing.word_probabilities(counts[0], train_tokens, n_words)
     automaton = Automaton.build(levels, counts, word_probabilities, smoothing)

@@ -6,11 +6,13 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.arrays import deal
 from tallyhouse.llm.automaton import Smoothing
 from tallyhouse.llm.language_model import score_documents
 from tests.llm.corpora import ODD_TEXTS, documents, words
@@ -101,3 +103,20 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     [row] = score_documents(documents(spark, [(1, "two words")]), F.lit(False)).collect()
     assert figures(row) == (3, 0, 0, 0, 0)
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
+
+
+def test_regions_change_no_score(spark, sample, stored_plans):
+    docs = queries.read_table(spark, sample, "documents").repartition(12, "doc_id")
+    direct, relayed = (
+        score_documents(docs, F.col("doc_id") % 5 != 1, shard_tokens=20_000, region_blocks=size)
+        for size in (10_000, 4)
+    )
+    assert sum("relay" in plan for plan in stored_plans) == 3
+    assert sorted(relayed.collect()) == sorted(direct.collect())
+
+
+def test_dealing_costs_nothing_for_shards_that_get_nothing():
+    order, used, bounds = deal(np.array([10**12 + 7, 5, 7, 10**12 - 1], np.uint64), 10**12)
+    assert (order.tolist(), bounds.tolist()) == ([1, 0, 2, 3], [0, 1, 3, 4])
+    assert used.tolist() == [5, 7, 10**12 - 1]
+    assert [part.tolist() for part in deal(np.empty(0, np.uint64), 3)] == [[], [], [0]]
