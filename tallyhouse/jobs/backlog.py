@@ -70,7 +70,7 @@ class Backlog:
         envelopes = scratch.keep(self._validated(pending[CALLS], batches))
         log = warehouse.read(DEDUP_LOG)
         judged = admit_whole_batches(envelopes, log, scratch, self._forgotten_at)
-        outcomes = with_outcomes(warehouse, judged, scratch)
+        outcomes = scratch.keep(with_outcomes(warehouse, judged, envelopes))
         self._outcomes = scratch.keep(_skip_repeated_keys(outcomes))
         self._receipts = scratch.keep(receipts(batches, self._outcomes, "batch_id"))
         self._log = log.unionByName(new_log_entries(self._outcomes))

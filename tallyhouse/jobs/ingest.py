@@ -91,7 +91,7 @@ def ingest_batches_with_quarantine(
             .withColumn("envelope", F.when(F.col("reject_reason").isNotNull(), F.col("envelope")))
         )
         judged = admission.admit_each_envelope(envelopes.drop(*_PAYLOAD), warehouse.read(DEDUP_LOG))
-        outcomes = with_outcomes(warehouse, judged, scratch)
+        outcomes = scratch.keep(with_outcomes(warehouse, judged, envelopes))
         report = Scratch(warehouse.spark).keep(
             outcomes.select("batch_id", "envelope_index", "event_id", "outcome")
         )
@@ -108,7 +108,7 @@ def ingest_calls(
     with Scratch(warehouse.spark) as scratch:
         checked = scratch.keep(validate_events(calls, warehouse.read(TENANTS)))
         accepted = admission.admit_calls(checked, warehouse.read(DEDUP_LOG))
-        outcomes = with_outcomes(warehouse, accepted, scratch)
+        outcomes = scratch.keep(with_outcomes(warehouse, accepted, checked))
         rejected = checked.where(F.col("reject_reason").isNotNull())
         quarantined = set_aside(warehouse, REJECTED_CALLS, rejected)
         _commit(warehouse, outcomes, new_events(outcomes), quarantined, marks)
@@ -135,18 +135,17 @@ def set_aside(warehouse: Warehouse, quarantine: Table, rejected: DataFrame) -> T
     return {quarantine: absent_from(fresh, stored, quarantine.key)}
 
 
-def with_outcomes(warehouse: Warehouse, judged: DataFrame, scratch: Scratch) -> DataFrame:
+def with_outcomes(warehouse: Warehouse, judged: DataFrame, checked: DataFrame) -> DataFrame:
     """Add each row's ``outcome``: its ``verdict``, but ``inserted`` or ``skipped`` if accepted.
 
     An accepted event is skipped if its key is in hot storage, as with a replay of an event that
-    was loaded directly or has left the log. Only the keys around the times in question are read.
+    was loaded directly or has left the log. ``checked`` holds the same rows before they were
+    judged. Only the keys around the times of its valid ones are read, which waits for no verdict.
     """
-    judged = scratch.keep(judged)
-    is_accepted = F.col("verdict") == "accepted"
-    accepted = judged.where(is_accepted)
-    nearby = read_around(warehouse, EVENTS, accepted, "event_time")
-    replays = scratch.keep(stored_keys(accepted, nearby, EVENT_KEY))
-    outcome = F.when(~is_accepted, F.col("verdict")).when(F.col("is_stored"), "skipped")
+    valid = checked.where(F.col("reject_reason").isNull())
+    replays = stored_keys(valid, read_around(warehouse, EVENTS, valid, "event_time"), EVENT_KEY)
+    verdict = F.col("verdict")
+    outcome = F.when(verdict != "accepted", verdict).when(F.col("is_stored"), "skipped")
     return flag_present(judged, replays, EVENT_KEY, "is_stored").select(
         *judged.columns, outcome.otherwise("inserted").alias("outcome")
     )
@@ -207,7 +206,7 @@ def _ingest_whole(
             .drop("envelope", "parse_error", "is_admin", "caller_tenant_id")
         )
         judged = admit(envelopes.drop(*_PAYLOAD), warehouse.read(DEDUP_LOG), scratch)
-        outcomes = with_outcomes(warehouse, judged, scratch)
+        outcomes = scratch.keep(with_outcomes(warehouse, judged, envelopes))
         answers = {table: receipts(rows, outcomes, *table.key) for table, rows in pending.items()}
         _commit(warehouse, outcomes, _with_payloads(outcomes, envelopes, "turn"), answers)
 
