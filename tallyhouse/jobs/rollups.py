@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import event_date, instant
-from tallyhouse.operators.activity import daily_active_users, rolling_average
-from tallyhouse.operators.retention import cohort_retention
+from tallyhouse.operators.activity import (
+    count_visitors,
+    daily_active_users,
+    daily_visits,
+    rolling_average,
+)
+from tallyhouse.operators.retention import retention_from_visits
 from tallyhouse.operators.revenue import revenue_summary
 from tallyhouse.operators.sketches import daily_user_sketches
 from tallyhouse.operators.traffic import event_type_summary
@@ -56,18 +61,22 @@ def refresh(
     """Recompute ``rollups`` from the hot events and publish them together, built before or not.
 
     ``arrived_before`` leaves out later arrivals, which gives :func:`merge_arrivals` an exact
-    point to carry on from.
+    point to carry on from. Active users and cohorts share one pass that finds each user's days.
     """
     events = warehouse.read(EVENTS)
     if arrived_before:
         events = events.where(F.col("ingested_at") < instant(arrived_before))
+    rollups, visits = list(rollups), daily_visits(events)
 
     def build(rollup: Table) -> DataFrame:
         if rollup == COHORT_RETENTION:
-            return cohort_retention(warehouse.read(USERS), events)
-        return _BY_DAY[rollup](events)
+            return retention_from_visits(warehouse.read(USERS), visits)
+        return count_visitors(visits) if rollup == DAILY_ACTIVE_USERS else _BY_DAY[rollup](events)
 
-    warehouse.commit(replace={rollup: build(rollup) for rollup in rollups}, marks=marks)
+    with Scratch(warehouse.spark) as scratch:
+        if DAILY_ACTIVE_USERS in rollups and COHORT_RETENTION in rollups:
+            visits = scratch.keep(visits)
+        warehouse.commit(replace={rollup: build(rollup) for rollup in rollups}, marks=marks)
 
 
 def merge_arrivals(

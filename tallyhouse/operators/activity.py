@@ -12,9 +12,19 @@ from tallyhouse.sources.tables import TENANT_DAY, USER_KEY
 _SPANS = {"dau": 1, "wau": 7, "mau": 30}
 
 
+def daily_visits(events: DataFrame) -> DataFrame:
+    """One row for each user and UTC day on which they have events."""
+    return events.select(*USER_KEY, event_date()).distinct()
+
+
+def count_visitors(visits: DataFrame) -> DataFrame:
+    """:func:`daily_active_users` from :func:`daily_visits`, which need no distinct count."""
+    return visits.groupBy(*TENANT_DAY).agg(F.count("user_id").alias("dau"))
+
+
 def daily_active_users(events: DataFrame) -> DataFrame:
     """The exact number of distinct users, ``dau``, for each tenant and UTC day with events."""
-    return events.groupBy("tenant_id", event_date()).agg(F.count_distinct("user_id").alias("dau"))
+    return count_visitors(daily_visits(events))
 
 
 def named_daily_active_users(daily: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import event_date, month_of, months_apart, week_of
 from tallyhouse.functions.ratios import percentage
+from tallyhouse.operators.activity import daily_visits
 from tallyhouse.operators.joins import with_tenant_name
 from tallyhouse.operators.revenue import purchases
 from tallyhouse.policy import RETURN_DAYS
@@ -23,7 +24,14 @@ def cohort_retention(
 
     A later day does not require the earlier ones.
     """
-    visits = events.select(*USER_KEY, event_date()).distinct().withColumn("retained", F.lit(True))
+    return retention_from_visits(users, daily_visits(events), days)
+
+
+def retention_from_visits(
+    users: DataFrame, visits: DataFrame, days: Sequence[int] = RETURN_DAYS
+) -> DataFrame:
+    """:func:`cohort_retention` from one row for each user and day with events."""
+    visits = visits.withColumn("retained", F.lit(True))
     size = F.col("cohort_size")
     return _count_returns(users, visits, days, ["retained"]).withColumns(
         {f"day{day}_ret_pct": percentage(F.col(f"retained_day{day}"), size, 2) for day in days}

@@ -62,6 +62,15 @@ def test_empty_rollups_count_as_built(warehouse_of):
     assert tuples(rollup_report(warehouse)) == [(rollup.name, 0, 0) for rollup in ROLLUPS]
 
 
+def test_a_full_refresh_finds_each_users_days_once(warehouse_of, stored_steps):
+    warehouse = warehouse_of({EVENTS: [event(), event(), event(user_id="bob")]})
+    refresh(warehouse, DAILY_ROLLUPS)
+    assert stored_steps == []
+    refresh(warehouse)
+    assert [step.columns for step in stored_steps] == [["tenant_id", "user_id", "event_date"]]
+    assert tuples(warehouse.read(DAILY_ACTIVE_USERS), "dau") == [(2,)]
+
+
 def test_merging_arrivals_equals_a_full_refresh_however_often_it_runs(spark, awkward):
     warehouse = working_copy(Dataset(spark, awkward), [USERS], copied=[EVENTS])
     refresh(warehouse, DAILY_ROLLUPS, arrived_before=at("2026-05-01"))
