@@ -4,8 +4,9 @@
 2. Nodes that share a sketch form a bucket. Only their texts are read again, as hashed words.
 3. A bucket is checked in one task if it is small, and in blocks of bounded size if not. A task
    returns a spanning forest of the near copies it found, never all pairs.
-4. In a split bucket, the nodes still outside its largest group are checked against every block,
-   unless too many of their shingles are theirs alone. No bucket is capped, so no link is lost.
+4. In a split bucket, the nodes still outside its largest group are checked against the others,
+   except where the shingles that are theirs alone rule a link out. No bucket is capped, so no link
+   is lost.
 """
 
 from collections.abc import Iterator
@@ -123,11 +124,18 @@ def _near_links(
     if split.isEmpty():
         return links
 
-    loners = _loners(words.join(split, "node", "left_semi"), likeness)
+    distinctive = _distinctive_nodes(words.join(split, "node", "left_semi"), likeness)
     grouped = work.keep(
-        split.join(loners, "node", "left_anti")
+        split.join(distinctive, "node", "left")
+        .where(~F.col("is_loner").eqNullSafe(True))
         .join(least_reachable(links, work), "node", "left")
-        .select("bucket", "node", "weight", F.coalesce("component", "node").alias("group"))
+        .select(
+            "bucket",
+            "node",
+            "weight",
+            F.coalesce("component", "node").alias("group"),
+            F.col("is_loner").isNotNull().alias("is_distinctive"),
+        )
     )
     return links.unionByName(check(_tiles_across_blocks(grouped, block_words, work)))
 
@@ -154,42 +162,57 @@ def _bucket_members(nodes: DataFrame, block_words: int) -> DataFrame:
 
 
 def _tiles_across_blocks(members: DataFrame, block_words: int, work: Workspace) -> DataFrame:
-    """Tiles in which each node outside its bucket's largest group meets all of the bucket."""
-    groups = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("nodes"), F.sum("weight").alias("total")
-    )
-    largest = F.max(F.struct("total", "nodes", "group"))
-    total, nodes = F.sum("total"), F.sum("nodes")
-    outside = total - largest["total"], nodes - largest["nodes"]
-    buckets = work.keep(
-        groups.groupBy("bucket")
-        .agg(
-            largest["group"].alias("largest"),
-            _blocks_for(*outside, block_words).alias("rows"),
-            _blocks_for(total, nodes, block_words).alias("columns"),
-        )
-        .where(F.col("rows") > 0)
+    """Tiles in which each node outside its bucket's largest group meets all that it may link to.
+
+    A bucket has two grids of tiles. In the first, the plain outsiders meet the whole bucket. That
+    leaves the distinctive outsiders to meet only the largest group's plain nodes, in the second.
+    """
+    largest = work.keep(
+        members.groupBy("bucket", "group")
+        .agg(F.sum("weight").alias("total"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("total", "group"))["group"].alias("largest"))
     )
-    placed = members.join(buckets, "bucket")
+    outside, distinctive = F.col("group") != F.col("largest"), F.col("is_distinctive")
+    probes = F.col("probes")
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    def seat(grid: int, probing: bool, taken: Column) -> Column:
+        return F.when(taken, F.struct(F.lit(grid).alias("grid"), F.lit(probing).alias("probes")))
 
-    probing = placed.where(F.col("group") != F.col("largest")).withColumns(
-        {"row": _block_among("rows"), "column": every("columns"), "probes": F.lit(True)}
+    def blocks_of(side: Column) -> Column:
+        return _blocks_for(F.sum(F.when(side, F.col("weight"))), F.count_if(side), block_words)
+
+    def along(blocks: str, in_one: Column) -> Column:
+        every = F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.explode(F.when(in_one, F.array(_block_among(blocks))).otherwise(every))
+
+    seats = F.array(
+        seat(0, True, outside & ~distinctive),
+        seat(0, False, F.lit(True)),
+        seat(1, True, outside & distinctive),
+        seat(1, False, ~outside & ~distinctive),
+    )
+    seated = members.join(largest, "bucket").select("*", F.inline(F.array_compact(seats)))
+    grids = work.keep(
+        seated.groupBy("bucket", "grid")
+        .agg(blocks_of(probes).alias("rows"), blocks_of(~probes).alias("columns"))
+        .where((F.col("rows") > 0) & (F.col("columns") > 0))
     )
-    probed = placed.withColumns(
-        {"row": every("rows"), "column": _block_among("columns"), "probes": F.lit(False)}
+    tile = F.xxhash64("bucket", "grid", "row", "column").alias("tile")
+    return (
+        seated.join(grids, ["bucket", "grid"])
+        .withColumn("row", along("rows", probes))
+        .withColumn("column", along("columns", ~probes))
+        .select(tile, "node", "group", "probes")
     )
-    tile = F.xxhash64("bucket", "row", "column").alias("tile")
-    return probing.unionByName(probed).select(tile, "node", "group", "probes")
 
 
-def _loners(words: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes that have too many shingles of their own to be a near copy of any of ``words``.
+def _distinctive_nodes(words: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes with so many shingles of their own that no two of them can be near copies.
 
-    Such are texts that fill a bucket only because they quote one passage. Finding them takes one
-    count of shingles, where comparing them would take the square of their number. However many
+    Such are form letters, and texts that fill a bucket only because they quote one passage. One
+    ``is_loner`` if it cannot be a near copy of any other of ``words`` either. Finding them takes
+    one count of shingles, where comparing them would take the square of their number. However many
     texts hold a shingle, it leaves a task once.
     """
     size = F.col("size")
@@ -202,8 +225,16 @@ def _loners(words: DataFrame, likeness: Likeness) -> DataFrame:
         .agg((size - F.count("*")).alias("shared"))
     )
     single_text = words.groupBy("node").count().where(F.col("count") == 1)
-    too_few = F.col("shared") + 1 <= likeness.threshold * size
-    return counted.where(too_few).join(single_text, "node", "left_semi")
+
+    def shares_under(part: float) -> Column:
+        return F.col("shared") + 1 <= part * size
+
+    # Sets with a Jaccard similarity of t have 2t / (1 + t) of their mean size in common.
+    return (
+        counted.where(shares_under(2 * likeness.threshold / (1 + likeness.threshold)))
+        .join(single_text, "node", "left_semi")
+        .select("node", shares_under(likeness.threshold).alias("is_loner"))
+    )
 
 
 def _blocks_for(weight: Column | str, nodes: Column | str, block_words: int) -> Column:

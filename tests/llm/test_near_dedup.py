@@ -85,28 +85,47 @@ def test_groups_are_those_of_all_pairs(spark, block_words):
     assert {row.doc_id for row in found if row.kept} == set(expected.values())
 
 
-def test_large_buckets_of_copies_or_of_quotations_need_no_tiles_across_blocks(spark, monkeypatch):
-    chance = random.Random(2)
-    original, passage = words(chance, 200), words(chance, 120)
-    texts = [edited(chance, original, 1) for _ in range(600)]
-    texts += [passage + words(chance, 50) for _ in range(600)]
-    tiles, plan_tiles = [], near_dedup._tiles_across_blocks
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """Collects the number of texts sent to tiles across blocks."""
+    counts, plan_tiles = [], near_dedup._tiles_across_blocks
 
     def counting(*arguments):
         planned = plan_tiles(*arguments)
-        tiles.append(planned.count())
+        counts.append(planned.count())
         return planned
 
     monkeypatch.setattr(near_dedup, "_tiles_across_blocks", counting)
+    return counts
+
+
+def test_large_buckets_of_copies_or_of_quotations_need_no_tiles_across_blocks(spark, tiles):
+    chance = random.Random(2)
+    original, passage = words(chance, 200), words(chance, 120)
+    texts = [edited(chance, original, 1) for _ in range(600)]
+    texts += [passage + words(chance, 50) for _ in range(600)]
     found = near_duplicates(documents(spark, enumerate(map(" ".join, texts))), block_words=8000)
     assert sorted(row.group_id for row in found.collect()) == [0] * 600 + list(range(600, 1200))
     assert tiles == [0]
 
 
+def test_form_letters_meet_their_blank_form_but_not_each_other(spark, tiles):
+    chance = random.Random(3)
+    form, lost_form = words(chance, 120), words(chance, 120)
+    texts = [form, *(blank + words(chance, 20) for blank in (form, lost_form) for _ in range(600))]
+    assert are_near(texts[0], texts[1]) and not are_near(texts[1], texts[2])
+
+    found = near_duplicates(documents(spark, enumerate(map(" ".join, texts))), block_words=2000)
+
+    assert sorted(row.group_id for row in found.collect()) == [0] * 601 + list(range(601, 1201))
+    assert 0 < sum(tiles) <= 600 * Likeness.sketches
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_common_shingle_is_listed_once_and_belongs_to_nobody(spark, partitions):
     passage = np.arange(104)
     # The passage has 100 shingles. With 27 more of its own, a text is clearly below the threshold.
+    # Two texts with 14 each are too.
     texts = [np.append(passage, 1000 * node + np.arange(node)) for node in range(1, 41)]
     texts += [np.arange(90_000, 90_050)] * 2
     batch = pa.record_batch(
@@ -115,10 +134,11 @@ def test_a_common_shingle_is_listed_once_and_belongs_to_nobody(spark, partitions
 
     [listed] = near_dedup._list_shingles(Likeness(), [batch])
     frame = spark.createDataFrame(pa.table(batch)).repartition(partitions, "node")
-    loners = near_dedup._loners(frame, Likeness())
+    distinctive = near_dedup._distinctive_nodes(frame, Likeness()).collect()
 
     assert (len(listed), listed["node"].null_count) == (146 + sum(range(41)), 146)
-    assert sorted(row.node for row in loners.collect()) == list(range(27, 41))
+    assert sorted(row.node for row in distinctive if row.is_loner) == list(range(27, 41))
+    assert sorted(row.node for row in distinctive) == list(range(14, 41))
 
 
 def test_odd_rows(spark):
