@@ -30,6 +30,8 @@ from tallyhouse.sources.frames import union_all
 _FOLDING = arrays.folding(WHITESPACE.encode())
 # A count travels as one byte. This value stands for the next of a list of larger ones.
 _LARGE = 255
+# A relayed request is shuffled twice, so relays serve half of the shards at a time.
+_RELAY_SWEEPS = 2
 
 _BLOCKS = (
     "block long, doc_ids array<long>, trains array<boolean>, vocabulary binary, tokens binary, "
@@ -70,12 +72,14 @@ def score_documents(
         n_blocks, n_tokens, train_tokens = (size or 0 for size in sizes)
         regions = 1 + n_blocks // region_blocks
         shards = 1 + n_tokens // (regions * shard_tokens)
+        sweeps = _RELAY_SWEEPS if regions > 1 else 1
 
-        # One length at a time, so that only one length's requests are on disk at once.
+        # One sweep of one length at a time, so that only its requests are on disk at once.
         answers = {}
         for length in range(order, 0, -1):
             requests = blocks.mapInArrow(partial(_request_counts, length, shards), _REQUESTS)
-            totals = work.keep(_answer_requests(requests, shards, regions))
+            parts = (requests.where(F.col("shard") % sweeps == sweep) for sweep in range(sweeps))
+            totals = union_all(work.keep(_answer_requests(part, shards, regions)) for part in parts)
             answers[length] = totals.withColumn("length", F.lit(length))
         n_words = answers[1].agg(F.sum("n_seen")).first()[0] or 0
 

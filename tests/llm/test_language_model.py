@@ -111,7 +111,8 @@ def test_regions_change_no_score(spark, sample, stored_plans):
         score_documents(docs, F.col("doc_id") % 5 != 1, shard_tokens=20_000, region_blocks=size)
         for size in (10_000, 4)
     )
-    assert sum("relay" in plan for plan in stored_plans) == 3
+    # Three lengths of grams, in two sweeps each.
+    assert sum("relay" in plan for plan in stored_plans) == 6
     assert sorted(relayed.collect()) == sorted(direct.collect())
 
 
