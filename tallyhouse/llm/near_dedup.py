@@ -99,7 +99,11 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _near_links(
     texts: DataFrame, nodes: DataFrame, likeness: Likeness, block_words: int, work: Workspace
 ) -> DataFrame:
-    """Pairs of a ``node`` and its ``neighbor`` that connect near copies with a common sketch."""
+    """Pairs of a ``node`` and its ``neighbor`` that connect near copies with a common sketch.
+
+    Copies meet again in the bucket of every sketch they share, but a link is kept only once. Groups
+    that had to be worked out on the way are handed on as one link for each member.
+    """
     members = work.keep(_bucket_members(nodes, block_words))
     wanted = work.keep(members.select(F.col("node").alias("doc_id")).distinct())
     words = work.keep(
@@ -114,6 +118,7 @@ def _near_links(
             .repartition("tile")
             .sortWithinPartitions("tile", F.desc("probes"), "node")
             .mapInArrow(partial(_check_tiles, likeness), "node long, neighbor long")
+            .distinct()
         )
 
     own_block = F.xxhash64("bucket", _block_among("blocks")).alias("tile")
@@ -124,11 +129,12 @@ def _near_links(
     if split.isEmpty():
         return links
 
+    connected = work.keep(least_reachable(links, work))
     distinctive = _distinctive_nodes(words.join(split, "node", "left_semi"), likeness)
     grouped = work.keep(
         split.join(distinctive, "node", "left")
         .where(~F.col("is_loner").eqNullSafe(True))
-        .join(least_reachable(links, work), "node", "left")
+        .join(connected, "node", "left")
         .select(
             "bucket",
             "node",
@@ -137,7 +143,8 @@ def _near_links(
             F.col("is_loner").isNotNull().alias("is_distinctive"),
         )
     )
-    return links.unionByName(check(_tiles_across_blocks(grouped, block_words, work)))
+    between_groups = check(_tiles_across_blocks(grouped, block_words, work))
+    return connected.toDF("node", "neighbor").unionByName(between_groups)
 
 
 def _bucket_members(nodes: DataFrame, block_words: int) -> DataFrame:
@@ -267,14 +274,14 @@ def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _check_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links within each tile. Rows come tile by tile, with the probing ones first."""
+    """The links between the groups in each tile. Rows come tile by tile, the probing ones first."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    fields, links = itemgetter("node", "group", "probes", "words"), []
+    fields, links = itemgetter("group", "probes", "words"), []
     for _, tile in groupby(rows, itemgetter("tile")):
-        nodes, groups, probes, words = zip(*map(fields, tile))
+        groups, probes, words = zip(*map(fields, tile))
         texts = [np.frombuffer(text, np.uint32) for text in words]
         found = likeness.links(texts, np.array(groups), sum(probes))
-        links.extend((nodes[probe], nodes[other]) for probe, other in found)
+        links.extend(sorted((groups[probe], groups[other])) for probe, other in found)
     node, neighbor = np.array(links, np.int64).reshape(-1, 2).T
     yield pa.record_batch({"node": node, "neighbor": neighbor})
 

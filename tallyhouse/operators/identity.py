@@ -58,13 +58,14 @@ def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
     renamings = []
     edges = scratch.keep(_both_ways(edges))
     while not edges.isEmpty():
-        contender = F.explode(F.array("node", "neighbor")).alias("contender")
-        shuffled = F.xxhash64("contender", F.lit(len(renamings)))
         # The first pass goes by name, so that a star around its least node collapses at once.
-        lowest = F.min_by("contender", shuffled) if renamings else F.min("contender")
-        names = scratch.keep(
-            edges.select("node", contender).groupBy("node").agg(lowest.alias("component"))
+        own, other = (
+            F.xxhash64(end, F.lit(len(renamings))) if renamings else F.col(end)
+            for end in ("node", "neighbor")
         )
+        contender = F.when(other < own, F.col("neighbor")).otherwise(F.col("node"))
+        lowest = F.min_by(contender, F.least(own, other))
+        names = scratch.keep(edges.groupBy("node").agg(lowest.alias("component")))
         renamings.append(names)
         edges = scratch.keep(
             edges.join(names.toDF("node", "new_node"), "node")

@@ -109,6 +109,26 @@ def test_large_buckets_of_copies_or_of_quotations_need_no_tiles_across_blocks(sp
     assert tiles == [0]
 
 
+@pytest.mark.parametrize("block_words", [400_000, 8000])
+def test_a_large_group_is_not_linked_again_for_every_sketch(spark, monkeypatch, block_words):
+    graphs, connect = [], near_dedup.least_reachable
+
+    def recording(edges, work):
+        graphs.append([frozenset(edge) for edge in edges.collect()])
+        return connect(edges, work)
+
+    monkeypatch.setattr(near_dedup, "least_reachable", recording)
+    original = words(random.Random(4), 200)
+    texts = [[*original[:at], "changed", *original[at + 1 :]] for at in range(200)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+
+    found = near_duplicates(docs, block_words=block_words)
+
+    assert [row.group_id for row in found.collect()] == [0] * len(texts)
+    assert all(len(links) == len(set(links)) for links in graphs)
+    assert len(graphs[-1]) <= 4 * len(texts)
+
+
 def test_form_letters_meet_their_blank_form_but_not_each_other(spark, tiles):
     chance = random.Random(3)
     form, lost_form = words(chance, 120), words(chance, 120)
