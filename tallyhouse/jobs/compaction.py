@@ -1,7 +1,7 @@
 """Merging the small files that frequent writes leave, which would slow every reader down."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -62,13 +62,7 @@ def compact_events(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
     }
     if not wanted:
         return []
-    order = F.expr(EVENTS.partitioning.order)
-    merged = union_all(
-        warehouse.read(EVENTS, warehouse.folders_of(EVENTS, [month]))
-        .repartitionByRange(files, order, *EVENTS.key)
-        .sortWithinPartitions(order)
-        for month, files in wanted.items()
-    )
+    merged = union_all(_arranged_into_files(warehouse, wanted))
     folders = warehouse.folders_of(EVENTS, wanted)
 
     def require_same_rows(written: TableRows) -> None:
@@ -95,3 +89,20 @@ def event_files(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*"), F.sum("length"))
         .toDF("event_month", "files", "bytes")
     )
+
+
+def _arranged_into_files(warehouse: Warehouse, files: Mapping[date, int]) -> Iterator[DataFrame]:
+    """The rows of some months, in one sorted Spark partition for each of a month's ``files``."""
+
+    def rows_of(months: list[date]) -> DataFrame:
+        return warehouse.read(EVENTS, warehouse.folders_of(EVENTS, months))
+
+    order = F.expr(EVENTS.partitioning.order)
+    # Spark runs a union of single partitions as one task, so one shuffle deals these months out.
+    if small := [month for month, count in files.items() if count == 1]:
+        place = (F.array_position(F.lit(small), month_of("event_time")) - 1).cast("int")
+        yield rows_of(small).repartitionById(len(small), place).sortWithinPartitions(order)
+    for month, count in files.items():
+        if count > 1:
+            ranges = rows_of([month]).repartitionByRange(count, order, *EVENTS.key)
+            yield ranges.sortWithinPartitions(order)

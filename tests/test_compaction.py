@@ -42,6 +42,23 @@ def test_months_get_the_files_their_size_needs_and_lose_no_concurrent_event(spar
     assert warehouse.folders_of(EVENTS, [MAY]) == compact_month
 
 
+@pytest.mark.parametrize("busy_rows", [0, 2000])
+def test_each_merged_file_is_written_by_a_task_of_its_own(spark, warehouse_of, busy_rows):
+    rows = [event(NOW - months * 30 * DAY) for months in range(1, 4) for _ in range(3)]
+    rows += [event(user_id=f"user{n}") for n in range(busy_rows)]
+    warehouse = warehouse_of({})
+    for load in range(3):
+        write_events(warehouse, frame(spark, EVENTS, rows[load::3]))
+    largest = max(size for (size,) in tuples(event_files(warehouse), "bytes"))
+
+    compact_events(warehouse, largest - 1 if busy_rows else largest)
+
+    merged = warehouse.read(EVENTS)
+    tasks = [path.rpartition("/part-")[2].partition("-")[0] for path in merged.inputFiles()]
+    assert len(set(tasks)) == len(tasks) == (5 if busy_rows else 3)
+    assert bag(merged) == bag(rows)
+
+
 def test_files_that_differ_are_not_published(warehouse, monkeypatch):
     def altering(frames):
         return union_all(frames).withColumn("properties", F.lit("{ }"))
