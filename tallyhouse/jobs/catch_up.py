@@ -2,13 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import TICK, as_utc, from_micros, month_start, within
+from tallyhouse.functions.dates import TICK, as_utc, from_micros, instant, month_start, within
 from tallyhouse.jobs.backlog import ARRIVAL, Backlog
 from tallyhouse.jobs.lifecycle import COMPLETED, run_lifecycle
-from tallyhouse.jobs.rollups import recount_days, refresh
+from tallyhouse.jobs.rollups import Tallies, recount_days, refresh
 from tallyhouse.policy import RETAIN_MONTHS
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.frames import small_frame, union_all
@@ -30,8 +30,9 @@ def catch_up(warehouse: Warehouse, inbox: Tables, down_since: datetime) -> DataF
 
     The backlog is stored in stretches that end where a refresh or a lifecycle run fell due, so
     each of those sees the warehouse of its time. The first daily refresh is a full one, and each
-    later one recomputes the tenant days that have gained or lost events since. A restart carries
-    on after the last stretch that was committed.
+    later one recomputes the tenant days that have gained or lost events since, from tallies that
+    are counted once for all of them. A restart carries on after the last stretch that was
+    committed.
 
     Returns a log with one row per hour, ``step`` and ``outcome``.
     """
@@ -46,34 +47,50 @@ def catch_up(warehouse: Warehouse, inbox: Tables, down_since: datetime) -> DataF
         return small_frame(warehouse.spark, [], _REPORT)
     hours = [hour for hour in _hours(down_since, last_arrival) if hour >= (start or hour)]
     due = {hour: job for hour in hours if (job := _job_due_at(hour))}
+    dailies = [hour for hour, job in due.items() if job == DAILY_REFRESH]
 
     with Scratch(warehouse.spark) as scratch:
         backlog = Backlog(warehouse, pending, down_since, scratch)
         jobs = [(hour, job, COMPLETED) for hour, job in due.items()]
         report = Scratch(warehouse.spark).keep(_report(warehouse.spark, backlog, hours, jobs))
-        refreshed_at, archived = None, []
+        refreshed_at, archived, tallies = None, [], None
         for end, job in [*due.items(), (last_arrival + TICK, None)]:
             backlog.store(start, end, min(end, last_arrival), {progress: end.isoformat()})
             start = end
             if job == LIFECYCLE:
                 run_lifecycle(warehouse, end)
-                archived = [_expired_days(warehouse, end)] if refreshed_at else []
+                if tallies:
+                    archived = [_expired_days(warehouse, end)]
+                    tallies = tallies.where(~_is_expired(end))
             elif job == WEEKLY_REFRESH:
                 refresh(warehouse, WEEKLY_ROLLUPS)
             elif job == DAILY_REFRESH:
                 if refreshed_at:
                     days = union_all([backlog.days_touched(refreshed_at, end), *archived])
-                    recount_days(warehouse, days, DAILY_ROLLUPS)
+                    delivered = tallies.where(F.col("delivery") <= dailies.index(end))
+                    recount_days(warehouse, days, DAILY_ROLLUPS, delivered)
                 else:
                     refresh(warehouse, DAILY_ROLLUPS)
+                    if end < dailies[-1]:
+                        tallies = Tallies.count(warehouse, _deliveries(backlog, dailies), scratch)
                 refreshed_at, archived = end, []
     return report.orderBy("hour_start", "step", "outcome")
 
 
+def _deliveries(backlog: Backlog, dailies: list[datetime]) -> DataFrame:
+    """The events between the ``dailies``. Their ``delivery`` numbers the first one to see them."""
+    whole_days = F.timestamp_diff("DAY", instant(dailies[0]), F.col("ingested_at"))
+    return backlog.events(dailies[0], dailies[-1]).withColumn("delivery", whole_days + 1)
+
+
+def _is_expired(as_of: datetime) -> Column:
+    """Whether an ``event_date`` is past retention. No event that old is accepted afterwards."""
+    return F.col("event_date") < month_start(as_of, RETAIN_MONTHS)
+
+
 def _expired_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The tenant days in the rollups whose events a lifecycle run at ``as_of`` takes away."""
-    is_expired = F.col("event_date") < month_start(as_of, RETAIN_MONTHS)
-    return warehouse.read(DAILY_ACTIVE_USERS).where(is_expired).select(*TENANT_DAY)
+    return warehouse.read(DAILY_ACTIVE_USERS).where(_is_expired(as_of)).select(*TENANT_DAY)
 
 
 def _last_arrival(pending: TableRows) -> datetime | None:

@@ -1,9 +1,11 @@
 """Building and refreshing the stored rollups. Readers see the old rows until the commit."""
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import event_date, instant
@@ -16,7 +18,16 @@ from tallyhouse.operators.activity import (
 from tallyhouse.operators.retention import retention_from_visits
 from tallyhouse.operators.revenue import revenue_summary
 from tallyhouse.operators.sketches import daily_user_sketches
+from tallyhouse.operators.tallies import (
+    sum_event_types,
+    sum_revenue,
+    sum_visitors,
+    tally_event_types,
+    tally_revenue,
+    tally_visitors,
+)
 from tallyhouse.operators.traffic import event_type_summary
+from tallyhouse.session import concurrently
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.frames import union_all
 from tallyhouse.sources.pruning import read_days
@@ -33,7 +44,7 @@ from tallyhouse.sources.tables import (
     USERS,
     Table,
 )
-from tallyhouse.sources.warehouse import Mark, Warehouse
+from tallyhouse.sources.warehouse import Mark, TableRows, Warehouse
 
 # The rollups whose rows for one tenant and day depend only on that tenant's events of that day.
 _BY_DAY: dict[Table, Callable[[DataFrame], DataFrame]] = {
@@ -43,6 +54,13 @@ _BY_DAY: dict[Table, Callable[[DataFrame], DataFrame]] = {
     USER_SKETCHES: daily_user_sketches,
 }
 
+# How deliveries of events are tallied for a rollup, and how those tallies sum to its rows.
+_BY_DELIVERY = {
+    DAILY_ACTIVE_USERS: (tally_visitors, sum_visitors),
+    REVENUE_SUMMARY: (tally_revenue, sum_revenue),
+    EVENT_TYPE_SUMMARY: (tally_event_types, sum_event_types),
+}
+
 # The column whose total a refresh report shows for each rollup.
 _MEASURES = {
     DAILY_ACTIVE_USERS: "dau",
@@ -52,6 +70,35 @@ _MEASURES = {
 }
 
 
+@dataclass(frozen=True)
+class Tallies:
+    """What each ``delivery`` of events adds to the daily rollups, counted once for many refreshes.
+
+    Late events bring the same days up again and again. Recounting those from the events would read
+    months of them for every delivery.
+    """
+
+    rows: TableRows
+
+    @classmethod
+    def count(cls, warehouse: Warehouse, coming: DataFrame, scratch: Scratch) -> Self:
+        """Tally the ``coming`` deliveries, from 1 on, and the stored events of their days as 0."""
+        days = scratch.keep(coming.select("tenant_id", event_date()).distinct())
+        stored = _events_of(warehouse, days).withColumn("delivery", F.lit(0))
+        events = coming.unionByName(stored.select(*coming.columns))
+        counted = {rollup: tally(events) for rollup, (tally, _) in _BY_DELIVERY.items()}
+        return cls(concurrently(warehouse.spark, lambda each: scratch.keep(counted[each]), counted))
+
+    def where(self, condition: Column) -> Self:
+        """Only the tallies whose tenant, date and delivery meet ``condition``."""
+        return type(self)({rollup: rows.where(condition) for rollup, rows in self.rows.items()})
+
+    def total(self, rollup: Table, days: DataFrame) -> DataFrame:
+        """The rows of ``rollup`` for the tenant ``days``."""
+        _, add_up = _BY_DELIVERY[rollup]
+        return add_up(self.rows[rollup].join(days, list(TENANT_DAY), "left_semi"))
+
+
 def refresh(
     warehouse: Warehouse,
     rollups: Iterable[Table] = ROLLUPS,
@@ -92,19 +139,21 @@ def merge_arrivals(
     recount_days(warehouse, arrivals.select("tenant_id", event_date()), rollups)
 
 
-def recount_days(warehouse: Warehouse, days: DataFrame, rollups: Iterable[Table]) -> None:
-    """Recompute daily ``rollups`` for the tenant ``days``, reading only their months."""
+def recount_days(
+    warehouse: Warehouse, days: DataFrame, rollups: Iterable[Table], tallies: Tallies | None = None
+) -> None:
+    """Recompute daily ``rollups`` for the tenant ``days``, reading only their months.
+
+    Given ``tallies`` of all the hot events of those days, it sums them and reads no month again.
+    """
     with Scratch(warehouse.spark) as scratch:
         touched = scratch.keep(days.select(*TENANT_DAY).distinct())
-        affected = (
-            read_days(warehouse, EVENTS, touched)
-            .withColumn("event_date", event_date())
-            .join(touched, list(TENANT_DAY), "left_semi")
-        )
+        affected = None if tallies else _events_of(warehouse, touched)
 
         def upserted(rollup: Table) -> DataFrame:
             untouched = warehouse.read(rollup).join(touched, list(TENANT_DAY), "left_anti")
-            return untouched.unionByName(_BY_DAY[rollup](affected))
+            recounted = tallies.total(rollup, touched) if tallies else _BY_DAY[rollup](affected)
+            return untouched.unionByName(recounted)
 
         warehouse.commit(replace={rollup: upserted(rollup) for rollup in rollups})
 
@@ -137,3 +186,11 @@ def rollup_report(warehouse: Warehouse, rollups: Iterable[Table] = ROLLUPS) -> D
         )
         for rollup in rollups
     )
+
+
+def _events_of(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    return (
+        read_days(warehouse, EVENTS, days)
+        .withColumn("event_date", event_date())
+        .join(days, list(TENANT_DAY), "left_semi")
+    )

@@ -17,9 +17,9 @@ def daily_visits(events: DataFrame) -> DataFrame:
     return events.select(*USER_KEY, event_date()).distinct()
 
 
-def count_visitors(visits: DataFrame) -> DataFrame:
+def count_visitors(visits: DataFrame, *also_by: str) -> DataFrame:
     """:func:`daily_active_users` from :func:`daily_visits`, which need no distinct count."""
-    return visits.groupBy(*TENANT_DAY).agg(F.count("user_id").alias("dau"))
+    return visits.groupBy(*TENANT_DAY, *also_by).agg(F.count("user_id").alias("dau"))
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:

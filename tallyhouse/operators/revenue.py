@@ -1,6 +1,6 @@
 """Revenue by day, tenant, buyer, product and signup channel, always in exact decimals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import event_date
@@ -22,7 +22,7 @@ def purchases(events: DataFrame) -> DataFrame:
     return events.where(is_purchase()).withColumn("amount", purchase_amount())
 
 
-def _paid_totals(events: DataFrame, *key) -> DataFrame:
+def paid_totals(events: DataFrame, *key) -> DataFrame:
     """The ``revenue`` and number of ``purchases`` with an amount, for each ``key`` that has any."""
     # Filtering after the sum rather than before it parses each purchase once.
     return (
@@ -33,9 +33,14 @@ def _paid_totals(events: DataFrame, *key) -> DataFrame:
     )
 
 
+def in_cents(amount: Column) -> Column:
+    """``amount`` rounded to two decimal places."""
+    return F.round(amount, 2).cast("decimal(38,2)")
+
+
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Unrounded revenue for each tenant and UTC day, safe to add up over any period."""
-    return _paid_totals(events, "tenant_id", event_date()).withColumnsRenamed(
+    return paid_totals(events, "tenant_id", event_date()).withColumnsRenamed(
         {"revenue": "total_revenue", "purchases": "purchase_count"}
     )
 
@@ -43,11 +48,11 @@ def daily_revenue(events: DataFrame) -> DataFrame:
 def revenue_summary(events: DataFrame) -> DataFrame:
     """Purchases, revenue rounded to cents, and buyers for each tenant and UTC day."""
     return (
-        _paid_totals(events, *USER_KEY, event_date())
+        paid_totals(events, *USER_KEY, event_date())
         .groupBy(*TENANT_DAY)
         .agg(
             F.sum("purchases").alias("purchase_count"),
-            F.round(F.sum("revenue"), 2).cast("decimal(38,2)").alias("total_revenue"),
+            in_cents(F.sum("revenue")).alias("total_revenue"),
             F.count("*").alias("unique_buyers"),
         )
     )
@@ -65,7 +70,7 @@ def revenue_per_tenant(events: DataFrame, tenants: DataFrame) -> DataFrame:
 
 def above_average_spenders(events: DataFrame) -> DataFrame:
     """The buyers whose ``spend`` is strictly above the mean of their tenant's buyers."""
-    buyers = _paid_totals(events, *USER_KEY).select(*USER_KEY, F.col("revenue").alias("spend"))
+    buyers = paid_totals(events, *USER_KEY).select(*USER_KEY, F.col("revenue").alias("spend"))
     tenants = buyers.groupBy("tenant_id").agg(
         F.sum("spend").alias("tenant_spend"), F.count("*").alias("tenant_buyers")
     )
@@ -80,7 +85,7 @@ def above_average_spenders(events: DataFrame) -> DataFrame:
 def top_products(events: DataFrame, k: int = 5) -> DataFrame:
     """Each tenant's ``k`` products with the highest revenue. Ties share a rank."""
     products = (
-        _paid_totals(events, *USER_KEY, string_property("product_id").alias("product_id"))
+        paid_totals(events, *USER_KEY, string_property("product_id").alias("product_id"))
         .groupBy("tenant_id", "product_id")
         .agg(
             F.sum("revenue").alias("revenue"),

@@ -15,9 +15,9 @@ from tallyhouse.sources.tables import TENANT_DAY, USER_KEY
 UNKNOWN = "unknown"
 
 
-def event_type_summary(events: DataFrame) -> DataFrame:
+def event_type_summary(events: DataFrame, *also_by: str) -> DataFrame:
     """The number of events for each tenant, UTC day and event name."""
-    return events.groupBy("tenant_id", event_date(), "event_name").agg(
+    return events.groupBy("tenant_id", event_date(), "event_name", *also_by).agg(
         F.count("*").alias("event_count")
     )
 

@@ -110,4 +110,5 @@ def catch_up_after_outage(spark: SparkSession, folder: str, as_of: datetime = AS
     """An hourly log of working off all pending input, with the jobs that fell due in between."""
     tables = open_tables(spark, folder)
     others = [table for table in CORE_TABLES if table != EVENTS]
-    return catch_up(working_copy(tables, others, divided=[EVENTS]), tables, down_since=as_of)
+    warehouse = working_copy(tables, others, divided=[EVENTS], sort=False)
+    return catch_up(warehouse, tables, down_since=as_of)

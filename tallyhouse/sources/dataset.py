@@ -86,12 +86,14 @@ def working_copy(
     linked: Iterable[Table] = (),
     copied: Iterable[Table] = (),
     divided: Iterable[Table] = (),
+    sort: bool = True,
 ) -> Warehouse:
     """A scratch warehouse holding tables of ``source``, for a job that must leave them alone.
 
     Jobs never change a file in place, so a table can be ``linked`` without moving a byte. One whose
     months are to be measured or dropped must be ``divided``, and is linked too if it already is.
-    Only a table whose files are to be removed has to be ``copied``.
+    Only a table whose files are to be removed has to be ``copied``. Without ``sort``, rows go into
+    their folders in the order they lie in, which needs no shuffle.
     """
     linked, copied = list(linked), list(copied)
     for table in divided:
@@ -104,6 +106,7 @@ def working_copy(
     warehouse.commit(
         link={table: source.locations(table) for table in linked if table not in copied},
         replace={table: source.read(table) for table in copied},
+        arranged=not sort,
     )
     return warehouse
 

@@ -7,6 +7,10 @@ import pytest
 
 from tallyhouse import Dataset, Warehouse
 from tallyhouse.jobs import catch_up as job
+from tallyhouse.jobs import rollups
+from tallyhouse.operators.activity import daily_active_users
+from tallyhouse.operators.revenue import revenue_summary
+from tallyhouse.operators.traffic import event_type_summary
 from tallyhouse.sources.dataset import working_copy
 from tallyhouse.sources.tables import (
     ARCHIVE,
@@ -16,12 +20,14 @@ from tallyhouse.sources.tables import (
     DAILY_ACTIVE_USERS,
     DEDUP_LOG,
     EVENT_KEY,
+    EVENT_TYPE_SUMMARY,
     EVENTS,
+    REVENUE_SUMMARY,
     TENANT_CHANGES,
     TENANTS,
     USERS,
 )
-from tests.builders import HOUR, NOW, at
+from tests.builders import DAY, HOUR, NOW, TICK, at, call, event, purchase, tenant, write_tables
 from tests.one_at_a_time import PlainWarehouse, in_order, parse
 from tests.support import bag, stored, tuples
 
@@ -136,3 +142,49 @@ def test_carries_on_after_a_stop(spark, awkward, monkeypatch):
     version = warehouse.version
     assert job.catch_up(warehouse, source, NOW).isEmpty()
     assert warehouse.reload().version == version
+
+
+def test_late_events_are_counted_exactly_from_one_read_of_their_days(spark, tmp_path, monkeypatch):
+    first_refresh, day = at("2026-06-29 01:00"), at("2026-05-10 12:00")
+
+    def late(received_at, user_id, amount):
+        bought = {"event_name": "purchase", "properties": f'{{"amount": {amount}}}'}
+        return call(received_at, event_time=day, user_id=user_id, **bought)
+
+    hot = [purchase("0.004", day), event(day, user_id="bob"), purchase("5", at("2025-06-20"))]
+    calls = [
+        late(first_refresh, "ann", "0.004"),
+        late(first_refresh + DAY - TICK, "cy", "null"),
+        late(first_refresh + DAY, "bob", "0.004"),
+        late(first_refresh + 2 * DAY, "cy", "0.004"),
+        call(first_refresh + 2 * DAY + 5 * HOUR),
+        late(first_refresh + 3 * DAY, "dee", "9"),
+    ]
+    tables = dict.fromkeys([USERS, ARCHIVE, DEDUP_LOG, BATCHES, TENANT_CHANGES], [])
+    tables |= {TENANTS: [tenant()], EVENTS: hot, CALLS: calls}
+    source = Dataset(spark, write_tables(tmp_path, tables))
+    from_scratch = {
+        DAILY_ACTIVE_USERS: daily_active_users,
+        REVENUE_SUMMARY: revenue_summary,
+        EVENT_TYPE_SUMMARY: event_type_summary,
+    }
+    warehouse, published, reads = copy_of(source), Counter(), []
+    commit, read_days = warehouse.commit, rollups.read_days
+
+    def checked_commit(**changes):
+        commit(**changes)
+        for rollup in from_scratch.keys() & changes.get("replace", {}).keys():
+            expected = from_scratch[rollup](warehouse.read(EVENTS)).select(*rollup.columns)
+            assert sorted(warehouse.read(rollup).collect()) == sorted(expected.collect())
+            published[rollup] += 1
+
+    def counted_read(*arguments):
+        reads.append(arguments)
+        return read_days(*arguments)
+
+    warehouse.commit = checked_commit
+    monkeypatch.setattr(rollups, "read_days", counted_read)
+    job.catch_up(warehouse, source, first_refresh - HOUR)
+
+    assert published == dict.fromkeys(from_scratch, 4)
+    assert len(reads) == 1
