@@ -18,12 +18,12 @@ def read_around(warehouse: Warehouse, table: Table, rows: DataFrame, time: str)
     """
     layout, micros = table.partitioning, F.unix_micros(time)
     spans = rows.groupBy(F.expr(layout.expression).cast("string")).agg(F.min(micros), F.max(micros))
-    conditions = [
-        (F.col(layout.column) == F.lit(value).cast(layout.data_type))
-        & F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
-        for value, *ends in spans.collect()
-    ]
-    return warehouse.scan(table).where(_any_of(conditions)).select(*table.columns)
+    partitions, times = [], []
+    for value, *ends in spans.collect():
+        partitions.append(F.col(layout.column) == F.lit(value).cast(layout.data_type))
+        times.append(F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
+    # Kept apart: undivided files compute their partition, and Parquet gets no filter that uses it.
+    return warehouse.scan(table).where(_any_of(partitions) & _any_of(times)).select(*table.columns)
 
 
 def read_days(warehouse: Warehouse, table: Table, days: DataFrame) -> DataFrame:

@@ -60,5 +60,14 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_divided(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like :meth:`keep`, with a folder for each of the few values of ``column``.
+
+        A later read that filters on that column opens only the folders it asks for.
+        """
+        path = self.new_path("rows")
+        rows.write.parquet(path, partitionBy=column)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
     def _remove(self) -> None:
         self._parent.remove(self._name)

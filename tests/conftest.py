@@ -75,13 +75,17 @@ def warehouse_of(spark, tmp_path_factory) -> Callable[[dict[Table, list[dict]]],
 @pytest.fixture
 def stored_steps(monkeypatch) -> list[DataFrame]:
     """Collects the intermediate results written during a test, one for each pass over the data."""
-    steps, keep = [], Scratch.keep
+    steps = []
 
-    def recording(self, rows):
-        steps.append(rows)
-        return keep(self, rows)
+    def recording(keep):
+        def record(self, rows, *layout):
+            steps.append(rows)
+            return keep(self, rows, *layout)
 
-    monkeypatch.setattr(Scratch, "keep", recording)
+        return record
+
+    for name in ("keep", "keep_divided"):
+        monkeypatch.setattr(Scratch, name, recording(getattr(Scratch, name)))
     return steps
 
 

@@ -11,6 +11,7 @@ from tallyhouse.sources.tables import (
     BATCHES,
     CALLS,
     CORE_TABLES,
+    DEDUP_LOG,
     EVENTS,
     REJECTED_CHANGES,
     REJECTED_ENVELOPES,
@@ -27,9 +28,11 @@ from tests.builders import (
     SHOP,
     UNKNOWN,
     batch,
+    call,
     change,
     envelope,
     frame,
+    logged,
     three_tenants,
     user,
     uuid,
@@ -87,6 +90,54 @@ def test_one_foreign_envelope_denies_its_batch_unless_its_id_is_logged(spark, wa
     assert tuples(warehouse.read(EVENTS), "tenant_id") == [(SHOP,)] * 2
 
 
+def test_a_scoped_load_is_stored_with_its_verdicts_once(spark, warehouse_of, stored_steps):
+    warehouse = warehouse_of({TENANTS: three_tenants(), DEDUP_LOG: [logged(uuid(1))]})
+    batches = frame(spark, BATCHES, [batch(1, [envelope(), envelope(tenant_id=BLOG)])])
+    ingest.ingest_requests(warehouse, frame(spark, CALLS, [call()]), batches, Caller(SHOP))
+
+    assert sum({"verdict", "user_id"} <= set(step.columns) for step in stored_steps) == 1
+    assert sum(DEDUP_LOG.name in str(step.inputFiles()) for step in stored_steps) == 1
+
+
+def test_null_repeated_and_empty_requests_each_get_one_answer(spark, warehouse_of):
+    def with_foreign(number):
+        return [envelope(event_id=uuid(number), event_name=""), envelope(tenant_id=BLOG)]
+
+    calls = [
+        (call(event_id=uuid(1)), ("committed", 1, 0)),
+        (call(event_id=uuid(1), caller_tenant_id=None), ("committed", 0, 1)),
+        (call(None, event_id=uuid(2), event_time=NOW), ("committed", 0, 1)),
+        (call(event_id=None), ("failed", 0, 0)),
+        (call(tenant_id=None), ("failed", 0, 0)),
+        (call(tenant_id=BLOG, user_id=None), ("failed", 0, 0)),
+        (call(is_admin=None, caller_tenant_id=None), ("denied", 0, 0)),
+    ]
+    batches = [
+        (batch(1, None), ("committed", 0, 0)),
+        (batch(2, []), ("committed", 0, 0)),
+        (batch(3, [None, envelope(tenant_id=BLOG)]), ("failed", 0, 0)),
+        (batch(4, [envelope()] * 2), ("committed", 1, 1)),
+        (batch(5, with_foreign(1)), ("denied", 0, 0)),
+        (batch(6, with_foreign(2)), ("failed", 0, 0)),
+        (batch(7, with_foreign(3)), ("denied", 0, 0)),
+        (batch(8, with_foreign(4)), ("failed", 0, 0)),
+        (batch(9, [envelope(event_id=uuid(4))]), ("committed", 1, 0)),
+    ]
+    warehouse = warehouse_of({TENANTS: three_tenants(), DEDUP_LOG: [logged(uuid(3))]})
+    found = ingest.ingest_requests(
+        warehouse,
+        frame(spark, CALLS, [row for row, _ in calls] * 2),
+        frame(spark, BATCHES, [row for row, _ in batches] * 2),
+        Caller(SHOP),
+    )
+    assert sorted(tuples(found)) == [
+        (kind, row[f"{kind}_id"], *answer)
+        for kind, cases in (("batch", batches), ("call", calls))
+        for row, answer in cases
+    ]
+    assert (warehouse.read(EVENTS).count(), warehouse.read(DEDUP_LOG).count()) == (3, 4)
+
+
 def test_upkeep_answers_each_request_and_leaves_other_tenants_alone(spark, warehouse_of):
     imports = [
         ({"user_id": "ann"}, "updated"),
