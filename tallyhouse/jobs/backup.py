@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyhouse.errors import IntegrityError, MissingTableError, WriteConflictError
 from tallyhouse.functions.dates import as_utc
@@ -73,9 +73,11 @@ def take_snapshot(warehouse: Warehouse, backups: str, as_of: datetime) -> Snapsh
 
     def save(table: Table) -> dict:
         rows, path = warehouse.read(table), folder / _file_name(table)
-        rows.write.parquet(path, compression=COMPRESSION)
+        # The table is measured as it is copied, so only the copy has to be read back.
+        original = Observation()
+        rows.observe(original, *fingerprint(table)).write.parquet(path, compression=COMPRESSION)
         found = _fingerprint(table, spark.read.schema(table.schema).parquet(path))
-        if found != _fingerprint(table, rows):
+        if found != original.get:
             raise IntegrityError(f"the copy of {table.name} differs from the table")
         return {"schema": table.schema, **found}
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError
+from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.quality import SHORT_NAMES, key_health
 from tallyhouse.session import concurrently
 from tallyhouse.sources.frames import small_frame
@@ -49,17 +50,17 @@ class Health(NamedTuple):
 
 def verify_integrity(warehouse: Warehouse) -> Health:
     """Count rows, months, repeated keys, untagged rows and rollups that were never built."""
+    # An event's time is part of its key, so the pass over the keys can count the months too.
+    also = {EVENTS: [F.size(F.collect_set(month_of("event_time"))).alias("months")]}
     measurements = {
-        SHORT_NAMES[table]: key_health(warehouse.read(table), table.key)
+        SHORT_NAMES[table]: key_health(warehouse.read(table), table.key, *also.get(table, ()))
         for table in _CHECKED_TABLES
     }
-    measurements["months"] = warehouse.scan(EVENTS).agg(F.count_distinct("event_month"))
     tables = concurrently(warehouse.spark, lambda name: measurements[name].first(), measurements)
-    (months,) = tables.pop("months")
     health = Health(
         {
             **{name: table.row_count for name, table in tables.items()},
-            "partitions": months,
+            "partitions": tables[SHORT_NAMES[EVENTS]].months,
             "duplicate_keys": sum(table.duplicate_keys for table in tables.values()),
             "null_tenant_ids": sum(table.null_tenant_ids for table in tables.values()),
             "unbuilt_rollups": sum(not warehouse.has(rollup) for rollup in ROLLUPS),

@@ -60,8 +60,11 @@ def check_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``row_count``, ``duplicate_keys`` and ``null_tenant_ids``, from a single scan."""
+def key_health(rows: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
+    """One row: ``row_count``, ``duplicate_keys`` and ``null_tenant_ids``, from a single scan.
+
+    ``also`` holds further aggregates, which are taken over the distinct keys.
+    """
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("copies"), F.count("tenant_id").alias("tagged"))
@@ -69,6 +72,7 @@ def key_health(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             F.sum("copies").alias("row_count"),
             F.sum(F.col("copies") - 1).alias("duplicate_keys"),
             F.sum(F.col("copies") - F.col("tagged")).alias("null_tenant_ids"),
+            *also,
         )
         .fillna(0)
     )

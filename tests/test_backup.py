@@ -5,16 +5,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import Dataset, Warehouse
 from tallyhouse.errors import IntegrityError, MissingTableError, WriteConflictError
 from tallyhouse.jobs.backup import MANIFEST, Snapshot, restore_snapshot, take_snapshot
+from tallyhouse.jobs.integrity import verify_integrity
 from tallyhouse.operators.quality import fingerprint
 from tallyhouse.plans.upkeep.queries import snapshot_tables
 from tallyhouse.sources.dataset import working_copy
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import CORE_TABLES, EVENTS, ROLLUPS, TENANTS, USERS
-from tests.builders import NOW, event, frame, tenant, user
+from tallyhouse.sources.tables import (
+    CORE_TABLES,
+    EVENTS,
+    ROLLUPS,
+    TENANTS,
+    UNSYNCED_ACTIVITY,
+    USERS,
+)
+from tests.builders import DAY, NOW, event, frame, tenant, user, write_tables
 from tests.support import bag, local_path, stored, tuples
 
 
@@ -23,6 +32,24 @@ def warehouse(warehouse_of) -> Warehouse:
     return warehouse_of({TENANTS: [tenant()], EVENTS: [event(), event()]})
 
 
+@pytest.fixture
+def events_read(spark, monkeypatch):
+    """Counts the rows that Spark takes from a warehouse's hot events."""
+    counter, scan = spark.sparkContext.accumulator(0), Warehouse.scan
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    def counting(self, table, folders=None):
+        rows = scan(self, table, folders)
+        return rows.mapInArrow(count, rows.schema) if table == EVENTS else rows
+
+    monkeypatch.setattr(Warehouse, "scan", counting)
+    return counter
+
+
 def empty_out(file: Path) -> None:
     pq.write_table(pq.read_table(file).slice(0, 0), file)
     file.with_name(f".{file.name}.crc").unlink()
@@ -69,6 +96,48 @@ def test_a_damaged_snapshot_fails_and_restores_nothing(spark, warehouse, tmp_pat
     assert Warehouse(spark, str(tmp_path / "new")).is_new
 
 
+def test_a_backup_reads_a_table_once(warehouse, tmp_path, events_read):
+    take_snapshot(warehouse, str(tmp_path), NOW)
+    assert events_read.value == 2
+
+
+def test_the_health_check_reads_the_events_once(warehouse, events_read):
+    assert verify_integrity(warehouse).observed["partitions"] == 1
+    assert events_read.value == 2
+
+
+def test_a_backup_fails_if_its_copy_loses_rows(warehouse, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def losing_events(self, path, **options):
+        write(self, path, **options)
+        if path.endswith(f"{EVENTS.name}.parquet"):
+            for file in local_path(path).glob("*.parquet"):
+                empty_out(file)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", losing_events)
+    with pytest.raises(IntegrityError, match=f"{EVENTS.name} differs"):
+        take_snapshot(warehouse, str(tmp_path), NOW)
+
+
+def test_null_and_repeated_keys_are_saved_and_counted(spark, warehouse_of, tmp_path):
+    events = [event(), event(None)] * 2 + [event(NOW - 40 * DAY, event_id=None, tenant_id=None)]
+    linked = working_copy(Dataset(spark, write_tables(tmp_path, {EVENTS: events})), [EVENTS])
+    for warehouse in (linked, warehouse_of({EVENTS: events})):
+        snapshot = take_snapshot(warehouse, str(tmp_path / "backups"), NOW)
+        assert bag(snapshot.read(EVENTS)) == bag(events)
+        assert tuples(snapshot.report(), "row_count") == [(0,), (0,), (5,), (0,), (0,)]
+        expected = {"events": 5, "partitions": 2, "duplicate_keys": 2, "null_tenant_ids": 1}
+        assert expected.items() <= verify_integrity(warehouse).observed.items()
+    assert verify_integrity(warehouse_of({EVENTS: []})).observed["partitions"] == 0
+
+
+@pytest.mark.parametrize("tenants", [[], [tenant()]])
+def test_a_backup_holds_the_users_known_only_from_their_activity(warehouse_of, tmp_path, tenants):
+    warehouse = warehouse_of({TENANTS: tenants, USERS: [], UNSYNCED_ACTIVITY: [event()]})
+    assert take_snapshot(warehouse, str(tmp_path), NOW).read(USERS).count() == len(tenants)
+
+
 def test_a_stopped_backup_is_no_snapshot_and_harms_no_earlier_one(
     spark, warehouse, tmp_path, monkeypatch
 ):
