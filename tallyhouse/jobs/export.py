export_all_tenants: shuffle the events once

Symptom: Exporting 0.07 GB of tables shuffled 321 MB.
Evidence: Whole events were shuffled twice: 137 MB by user to meet their profiles, then 174 MB by tenant, profiles attached, to be written.
Fix: Send events and profiles straight to the task that writes them and join there. A large tenant gets tasks in proportion to its rows, small ones share, and busy users are still spread. Nothing is forced into a broadcast. On a cluster the job now needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 358 s, shuffle 3.14 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 319 -> 34 MB; at 6 GB of input CPU 1193 -> 1052 s, shuffle 18.88 -> 8.63 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.19 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 604 MB; with hot keys, at 1 GB of input CPU 377 -> 372 s, shuffle 3.11 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.03 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 34 MB.

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MissingTableError, WriteConflictError
 from tallyhouse.operators.history import all_rows, full_history
-from tallyhouse.operators.joins import HotKeys
+from tallyhouse.operators.joins import HotKeys, TenantTasks, sample_share
 from tallyhouse.operators.scope import Caller
 from tallyhouse.sources.dataset import Tables
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.parquet import write_table
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import (
     ARCHIVE,
     EVENT_KEY,
@@ -65,12 +66,19 @@ def export_tenant(source: Tables, tenant_id: str, destination: str) -> Export:
 def export_all_tenants(source: Tables, destination: str) -> Export:
     """Export every tenant's hot and archived events to a new tree, with a folder for each tenant.
 
-    All tenants are written by one job, with a large tenant spread over many tasks and files.
+    All tenants are written by one job, with a large tenant spread over many tasks and files. The
+    events are shuffled once: they meet their profiles in the task that writes them.
     """
-    hot, archive = source.read(EVENTS), source.read(ARCHIVE)
-    known = full_history(hot, archive).join(source.read(TENANTS), "tenant_id", "left_semi")
-    rows = _with_profiles(known, source.read(USERS), HotKeys.find(all_rows(hot, archive), USER_KEY))
-    return _publish(EXPORTS_BY_TENANT, rows, destination, "all tenants")
+    hot, archive, users = source.read(EVENTS), source.read(ARCHIVE), source.read(USERS)
+    keys = all_rows(hot, archive).select(*USER_KEY).unionByName(users.select(*USER_KEY))
+    with Scratch(source.spark) as scratch:
+        # The sample only decides which task a row goes to.
+        share = sample_share(source.spark)
+        sample = scratch.keep(keys.sample(share, seed=0))
+        busy_users = HotKeys.find(sample, USER_KEY, share)
+        tasks = TenantTasks.plan(source.read(TENANTS), sample, share, scratch)
+        rows = _with_profiles(full_history(hot, archive), users, busy_users, tasks)
+        return _publish(EXPORTS_BY_TENANT, rows, destination, "all tenants")
 
 
 def find_export(spark: SparkSession, location: str) -> str:
@@ -89,9 +97,11 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     return rows.select(*TENANT_EXPORT.columns)
 
 
-def _with_profiles(events: DataFrame, users: DataFrame, busy_users: HotKeys) -> DataFrame:
+def _with_profiles(
+    events: DataFrame, users: DataFrame, busy_users: HotKeys, tasks: TenantTasks | None = None
+) -> DataFrame:
     profiles = users.withColumnRenamed("metadata", "user_metadata")
-    return busy_users.join(events, profiles, "left", spread_by="event_id")
+    return busy_users.join(events, profiles, "left", spread_by="event_id", tasks=tasks)
 
 
 def _publish(table: Table, rows: DataFrame, destination: str, owner: str) -> Export:
@@ -104,7 +114,7 @@ def _publish(table: Table, rows: DataFrame, destination: str, owner: str) -> Exp
         raise WriteConflictError(f"{destination} holds the exports of {present}")
     earlier = folder.glob(_TREES)
     tree = f"export-{int(earlier[-1][-6:]) + 1 if earlier else 1:06d}"
-    write_table(rows.select(*table.columns), table, folder / tree)
+    write_table(rows.select(*table.columns), table, folder / tree, arranged=True)
     folder.publish_text(f"{tree}/{_OWNER}", owner)
     export = Export(folder / tree, [folder / name for name in earlier])
     for location in export.superseded:

@@ -6,11 +6,15 @@ No table is forced into a broadcast. Spark broadcasts a side only if its measure
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.frames import small_frame
+from tallyhouse.sources.scratch import Scratch
+
 # The session setting for how many rows make a key hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 HOT_KEY_ROWS = 200_000
@@ -20,6 +24,57 @@ _SAMPLE_HITS = 100
 _MOST_HOT_KEYS = 10_000
 
 
+def sample_share(spark: SparkSession) -> float:
+    """The share of a table's rows that is enough to tell which of its keys are large."""
+    return min(1.0, _SAMPLE_HITS / _hot_key_rows(spark))
+
+
+@dataclass(frozen=True)
+class TenantTasks:
+    """Which tasks join each tenant's rows, so that those can be written by tenant where they lie.
+
+    A large tenant has tasks of its own, as many as its size calls for. Any other lies whole in a
+    task that it shares. ``ranges`` holds each tenant's ``first_task`` and its number of ``tasks``.
+    """
+
+    ranges: DataFrame
+    total: int
+
+    @classmethod
+    def plan(cls, tenants: DataFrame, sample: DataFrame, share: float, scratch: Scratch) -> Self:
+        """Give all ``tenants`` tasks, sized by a random ``share`` of both sides of the join."""
+        spark = tenants.sparkSession
+        task_rows = share * _hot_key_rows(spark)
+        # Shared tasks fill unevenly and may have to sort by tenant, so they are planned smaller.
+        shared_rows = task_rows / 4
+        sizes = sample.groupBy("tenant_id").count().where(F.col("count") > shared_rows / 2)
+        largest = sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+        other_rows = sample.count() - sum(rows for _, rows in largest)
+        total = shared = max(1, ceil(other_rows / shared_rows))
+        own = []
+        for tenant_id, rows in largest:
+            tasks = ceil(rows / task_rows)
+            own.append((tenant_id, total, tasks))
+            total += tasks
+
+        large = small_frame(spark, own, "tenant_id string, first_task int, tasks int")
+        shared_task = F.pmod(F.hash("tenant_id"), F.lit(shared))
+        ranges = (
+            tenants.select("tenant_id")
+            .distinct()
+            .join(large, "tenant_id", "left")
+            .withColumn("first_task", F.coalesce("first_task", shared_task))
+            .fillna({"tasks": 1})
+        )
+        return cls(scratch.keep(ranges), total)
+
+    def deal(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Shuffle ``rows`` to the ``task`` of their ``key``, leaving out unknown tenants."""
+        task = F.col("first_task") + F.pmod(F.hash(*key), F.col("tasks"))
+        placed = rows.join(self.ranges, "tenant_id").select(*rows.columns, task.alias("task"))
+        return placed.repartitionById(self.total, "task")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a key that have too many rows for one task, known by their hashes.
@@ -33,9 +88,9 @@ class HotKeys:
     hashes: tuple[int, ...]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Sequence[str]) -> Self:
-        """Estimate which values of ``key`` are hot in ``rows``."""
-        min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    def find(cls, rows: DataFrame, key: Sequence[str], share: float = 1.0) -> Self:
+        """Estimate which values of ``key`` are hot, from all ``rows`` or a random ``share``."""
+        min_rows = round(share * _hot_key_rows(rows.sparkSession))
         hot = (
             rows.select(*key)
             .sample(min(1.0, _SAMPLE_HITS / min_rows), seed=0)
@@ -54,20 +109,33 @@ class HotKeys:
         """Whether a row has one of these keys."""
         return F.xxhash64(*self.key).isin(*self.hashes)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        how: str,
+        spread_by: str,
+        tasks: TenantTasks | None = None,
+    ) -> DataFrame:
         """Inner, left, semi or anti join ``rows`` to a ``lookup`` with few rows for each key.
 
         A hot key's rows are dealt out over all tasks by their ``spread_by`` column, and its
-        lookup rows are repeated to meet them.
+        lookup rows are repeated to meet them. Given ``tasks``, only their tenants' rows are
+        joined, each in its tenant's tasks. The tenant must then be part of the key.
         """
-        if not self:
-            return rows.join(lookup, list(self.key), how)
-        salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        own_salt = F.when(self.is_hot(), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-        last_salt = F.when(self.is_hot(), salts - 1).otherwise(0)
-        repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        salted = rows.withColumn("salt", own_salt)
-        return salted.join(repeated, [*self.key, "salt"], how).drop("salt")
+        added = []
+        if self:
+            salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            own_salt = F.when(self.is_hot(), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+            last_salt = F.when(self.is_hot(), salts - 1).otherwise(0)
+            lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            rows = rows.withColumn("salt", own_salt)
+            added.append("salt")
+        if tasks:
+            rows, lookup = (tasks.deal(side, [*self.key, *added]) for side in (rows, lookup))
+            # With the task among its keys, the join leaves both sides where they lie.
+            added.append("task")
+        return rows.join(lookup, [*self.key, *added], how).drop(*added)
 
     def with_aggregate(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         """``rows`` with ``aggregate`` over all rows of the same key, which must not be null.
@@ -114,3 +182,7 @@ def with_tenant_name(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     names = tenants.select("tenant_id", F.col("name").alias("tenant_name"))
     others = [column for column in rows.columns if column != "tenant_id"]
     return rows.join(names, "tenant_id").select("tenant_id", "tenant_name", *others)
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
